@@ -18,7 +18,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

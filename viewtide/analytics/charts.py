@@ -1,4 +1,4 @@
-"""Life on the regional charts. Every function takes the entries that ``top_chart_entries`` returns.
+"""Life on the regional charts. Every function takes the entries that ``chart_entries`` returns.
 
 Entries are reduced to days before any window, so the calendar bounds each window's rows.
 """

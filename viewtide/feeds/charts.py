@@ -12,15 +12,18 @@ from viewtide.feeds.responses import CHARTS, distinct_responses, explode_items,
 REGIONS = ("IN", "US", "GB", "JP", "BR")
 
 
-def top_chart_entries(
-    responses: DataFrame, regions: Sequence[str] = REGIONS, k: int = CHARTS.page_size
-) -> DataFrame:
-    """The top ``k`` of each chart of the given regions, from a batch or a stream.
+def chart_entries(responses: DataFrame) -> DataFrame:
+    """The ``top_chart_entries`` of a batch or stream of responses, with copies counted once."""
+    return top_chart_entries(distinct_responses(responses))
+
+
+def top_chart_entries(responses: DataFrame, regions: Sequence[str] = REGIONS, k: int = CHARTS.page_size) -> DataFrame:
+    """The top ``k`` of each successful chart of the given regions, with their ``chart_rank``.
 
     A chart with a hole in its top ``k`` is skipped whole, since its ranks cannot be trusted.
     """
     feed = replace(CHARTS, page_size=k)
-    charts = distinct_responses(responses.where(F.col("region").isin(*regions) & page_is_sound(feed)))
+    charts = responses.where(F.col("region").isin(*regions) & page_is_sound(feed))
     return explode_items(charts, first_page(feed)).select(
         "response_id",
         F.col("position").alias("chart_rank"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide import schemas
-from viewtide.feeds.charts import REGIONS, top_chart_entries
+from viewtide.feeds.charts import REGIONS, chart_entries
 from viewtide.feeds.comments import comment_metrics
 from viewtide.feeds.flatten import channel_lookup, counter_snapshots, video_details
 from viewtide.feeds.responses import CHANNELS, CHARTS, COMMENTS, COUNTERS, VIDEOS, Feed, Landed, select_requested
@@ -52,7 +52,7 @@ class PollBatch:
         self._landed = landed
         self._known = known.select("video_id")
 
-        entries = top_chart_entries(self._responses(CHARTS))
+        entries = chart_entries(self._responses(CHARTS))
         in_region = (F.max(F.col("region") == region).alias(name) for region, name in _REGION_COUNTS.items())
         self._trending = stage(entries.groupBy("poll_id", "video_id").agg(*in_region))
 

@@ -11,7 +11,7 @@ from viewtide.sources.tables import Tables
 
 def chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked top 50 of every usable chart of the five polled regions."""
-    return charts.top_chart_entries(Tables(spark, data_dir).read("chart_responses"))
+    return charts.chart_entries(Tables(spark, data_dir).read("chart_responses"))
 
 
 def discover_videos(spark: SparkSession, data_dir: str) -> DataFrame:

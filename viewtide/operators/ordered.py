@@ -69,12 +69,12 @@ def magnitude_block(number: ColumnOrName) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * 1000)
 
 
-def with_even_blocks(rows: DataFrame, column: str, name: str) -> DataFrame:
+def with_even_blocks(rows: DataFrame, column: str, name: str, count: int | None = None) -> DataFrame:
     """Add block numbers that cut a numeric column into stretches with about equally many rows.
 
     This takes a scan of its own, and suits values that crowd into a narrow range.
     """
-    count = 4 * shuffle_partitions(rows.sparkSession)
+    count = count or 4 * shuffle_partitions(rows.sparkSession)
     cuts = rows.approxQuantile(column, [step / count for step in range(1, count)], 0.25 / count)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     numbered = rows.withColumn("_number", F.col(column).cast("double"))
