@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtide.features.catalogue import published_videos
 from viewtide.features.labels import rated_videos
 from viewtide.features.snapshots import aged_views, readings
-from viewtide.functions.metrics import BUCKETS
+from viewtide.functions.metrics import BUCKETS, length_band
 from viewtide.functions.numbers import duration_seconds, is_finite
 from viewtide.functions.text import topic_set
 from viewtide.functions.times import hour_start, utc_day, utc_hour
@@ -19,8 +19,6 @@ from viewtide.operators.skew import find_hot_keys, lookup
 from viewtide.schemas import COMMENT_COLUMNS
 from viewtide.sources.scratch import stage
 
-SHORT_SECONDS, MEDIUM_SECONDS = 60, 1200
-
 
 def outcomes_by(rated: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     """Per non-null group: ``video_count``, ``trend_rate``, exact ``median_peak_views`` and ``more``."""
@@ -33,13 +31,6 @@ def performance_cube(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     ``rolled_up`` adds 4, 2 and 1 for those dimensions when they are totalled over.
     """
-    seconds = F.col("seconds")
-    band = (
-        F.when(seconds <= 0, "unknown")
-        .when(seconds <= SHORT_SECONDS, "short")
-        .when(seconds <= MEDIUM_SECONDS, "medium")
-        .otherwise("long")
-    )
     dimensions = ["category_id", "channel_country", "length_band"]
     measures = {
         "video_count": F.count("*"),
@@ -50,7 +41,7 @@ def performance_cube(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     return (
         rated_videos(videos, snapshots, "category_id", "channel_country", "duration", "peak_like_count")
         .withColumn("seconds", duration_seconds("duration"))
-        .withColumn("length_band", band)
+        .withColumn("length_band", length_band("seconds"))
         .cube(*dimensions)
         .agg(F.grouping_id().cast("int").alias("rolled_up"), *(value.alias(name) for name, value in measures.items()))
         .select("rolled_up", *dimensions, *measures)

@@ -30,6 +30,12 @@ def views_per_day(views: ColumnOrName, age_days: ColumnOrName) -> Column:
     return as_column(views) / (as_column(age_days) + 1)
 
 
+def length_band(seconds: ColumnOrName) -> Column:
+    """'short' up to a minute, 'medium' up to twenty, then 'long'; 'unknown' without a positive length."""
+    seconds = as_column(seconds)
+    return F.when(seconds <= 0, "unknown").when(seconds <= 60, "short").when(seconds <= 1200, "medium").otherwise("long")
+
+
 def will_trend(peak: ColumnOrName, threshold: Column | float | None) -> Column:
     """1 if the peak reaches the threshold, otherwise 0."""
     return F.when(as_column(peak) >= F.lit(threshold), 1).otherwise(0).cast("long")
