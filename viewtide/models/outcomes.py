@@ -1,7 +1,7 @@
 """Predicting a video's three labels from its catalogue row alone."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewtide.features.labels import rated_videos
 from viewtide.functions.metrics import BUCKETS
 from viewtide.models.inputs import VideoInputs
-from viewtide.models.training import SupervisedModel, derive, is_held_out, ridge_stages
+from viewtide.models.training import SupervisedModel, derive, ridge_stages
 from viewtide.operators.quantiles import exact_median
 from viewtide.sources.outputs import replace_table
 
@@ -17,22 +17,16 @@ from viewtide.sources.outputs import replace_table
 def outcome_examples(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The catalogue row of each video with a peak, beside its labels and the targets made from them."""
     labelled = videos.drop("description").join(rated_videos(videos, snapshots), "video_id")
-    return labelled.withColumns(
-        {
-            "log_peak": F.log1p(F.greatest("peak_view_count", F.lit(0))),
-            "log_days": F.log1p("days_to_peak"),
-            "bucket_index": F.array_position(F.lit(list(BUCKETS)), F.col("performance_bucket")) - 1.0,
-        }
-    )
+    log_peak = F.log1p(F.greatest("peak_view_count", F.lit(0)))
+    return labelled.withColumns({"log_peak": log_peak, "log_days": F.log1p("days_to_peak")})
 
 
 def _reach_stages(fitted: DataFrame) -> list:
-    """Estimate peak views as the vector ``reach``.
+    """Stages that add an ``estimate`` of the peak views, on a log scale.
 
     Both classes are cuts of the peak, and the peak itself teaches more per example than either.
     """
-    ridge = ridge_stages(fitted, VideoInputs.LEVELS, VideoInputs.NUMBERS, "log_peak")
-    return [VideoInputs(), *ridge, VectorAssembler(inputCols=["estimate"], outputCol="reach")]
+    return [VideoInputs(), *ridge_stages(fitted, VideoInputs.LEVELS, VideoInputs.NUMBERS, "log_peak")]
 
 
 class TrendModel(SupervisedModel):
@@ -46,7 +40,7 @@ class TrendModel(SupervisedModel):
         calibration = GeneralizedLinearRegression(
             family="binomial", featuresCol="reach", labelCol=self.LABEL, predictionCol="probability", regParam=1e-3
         )
-        return [*_reach_stages(fitted), calibration]
+        return [*_reach_stages(fitted), VectorAssembler(inputCols=["estimate"], outputCol="reach"), calibration]
 
     def quality(self, predictions: DataFrame) -> DataFrame:
         # The curve is drawn through at most 10,001 points, so its window stays small.
@@ -72,18 +66,13 @@ class BucketModel(SupervisedModel):
     OUTPUTS = (LABEL, "predicted_bucket")
     UNTRAINED = f"'{BUCKETS[0]}' AS predicted_bucket"
 
-    def train(self, examples: DataFrame) -> DataFrame:
-        # Each bucket gets the same total weight, or the rare ones would never be predicted.
-        sizes = dict(examples.where(~is_held_out()).groupBy(self.LABEL).count().collect())
-        weights = F.lit([1 / sizes.get(bucket, 1) for bucket in BUCKETS])
-        return super().train(examples.withColumn("weight", weights[F.col("bucket_index").cast("int")]))
-
     def stages(self, fitted: DataFrame) -> list:
-        return [
-            *_reach_stages(fitted),
-            LogisticRegression(family="multinomial", featuresCol="reach", labelCol="bucket_index", weightCol="weight"),
-            IndexToString(inputCol="prediction", outputCol="predicted_bucket", labels=list(BUCKETS)),
-        ]
+        # A video gets the bucket whose mean estimate is nearest to its own. That treats all buckets
+        # alike, whereas the likeliest bucket would nearly always be the largest.
+        reach = Pipeline(stages=_reach_stages(fitted)).fit(fitted)
+        centres = reach.transform(fitted).groupBy(self.LABEL).agg(F.avg("estimate")).collect()
+        distances = (f"named_struct('distance', abs(estimate - {mean}D), 'name', '{name}')" for name, mean in centres)
+        return [*reach.stages, derive(f"array_min(array({', '.join(distances)})).name AS predicted_bucket")]
 
     def quality(self, predictions: DataFrame) -> DataFrame:
         return predictions.where("held_out").groupBy(*self.OUTPUTS).count()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from viewtide.functions.text import words
 from viewtide.models.inputs import CorpusWords
 from viewtide.models.training import SupervisedModel
+from viewtide.operators.skew import spread
 from viewtide.schemas import DOUBLE, INT, TEXT, record
 from viewtide.sources.scratch import stage
 from viewtide.sources.tables import empty_table
@@ -38,24 +39,37 @@ class CategoryModel(SupervisedModel):
 
 
 def corpus_topics(
-    corpus: DataFrame, topics: int = 12, vocabulary_size: int = 1 << 16, passes: int = 20, seed: int = 1
+    corpus: DataFrame, topics: int = 12, vocabulary_size: int = 1 << 16, passes: int = 25, seed: int = 1
 ) -> DataFrame:
     """Each video's mix of themes by latent Dirichlet allocation: one row per video and topic.
 
     ``topic_terms`` are the topic's ten likeliest words, and a video's ``weight`` values add up to 1.
     """
     documents = stage(corpus.select("video_id", words("record").alias("words")))
-    if documents.where(F.size("words") > 0).isEmpty():
+    counter = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=vocabulary_size, minDF=3, binary=True
+    ).fit(documents)
+    vocabulary = counter.vocabulary
+    if not vocabulary:
         return empty_table(corpus.sparkSession, record(video_id=TEXT, topic_id=INT, topic_terms=TEXT, weight=DOUBLE))
 
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size).fit(documents)
-    counts = counter.transform(documents)
-    # Every pass reads the whole corpus, so the online optimizer can take large steps from the start.
-    model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(counts)
+    counts = spread(counter.transform(documents).drop("words"))
+    # With the whole corpus in every pass and next to no decay, the online optimizer is batch
+    # variational Bayes. The smooth priors keep such short records from locking into their first topic.
+    model = LDA(
+        k=topics,
+        maxIter=passes,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        learningDecay=0.01,
+        docConcentration=[0.5],
+        optimizeDocConcentration=False,
+        topicConcentration=0.5,
+        seed=seed,
+    ).fit(counts)
 
-    vocabulary = counter.vocabulary
     terms = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in sorted(model.describeTopics().collect())]
-    # The model gives a blank record no weight at all; it gets an even mix instead.
+    # The model gives a record without known words no weight at all; it gets an even mix instead.
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / topics] * topics))
     return (
         model.transform(counts)

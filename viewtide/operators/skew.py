@@ -1,4 +1,4 @@
-"""Finding the keys that would overload one task, and joining in spite of them."""
+"""Keeping tasks evenly loaded: finding the keys that would overload one, and joining in spite of them."""
 
 import math
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from viewtide.session import shuffle_partitions
 _MAX_HOT_KEYS = 512
 _SKETCH_SIZE = 16 * _MAX_HOT_KEYS
 _SHARDS_PER_PARTITION = 4
+_SMALL_SPLIT_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -77,4 +78,14 @@ def salted_join(facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str =
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly per-row work. A large one is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _SMALL_SPLIT_BYTES else rows
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
