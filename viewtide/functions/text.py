@@ -1,15 +1,21 @@
 """Cleaning and splitting of titles, tags and topics."""
 
+from collections.abc import Callable
+from string import ascii_lowercase, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from viewtide.functions import ColumnOrName
 
-# Unicode white space, as the inside of a character class. Java's \s lacks most of these,
-# among them the no-break space and the ideographic space of Japanese titles.
-WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+# Unicode white space and the four ASCII separators, as the inside of a character class. Java's \s
+# lacks most of these, among them the no-break space and the ideographic space of Japanese titles.
+# Characters are listed singly because Java tests those in one step, but each range in another,
+# which makes a class of several ranges many times slower.
+WHITE_SPACE = r"\p{IsWhite_Space}\x1c\x1d\x1e\x1f"
 
 _WORD = f"[^{WHITE_SPACE}]+"
+_UNWANTED = f"[^{ascii_lowercase}{digits}|{WHITE_SPACE}]+"
 
 
 def clean_text(text: ColumnOrName) -> Column:
@@ -17,7 +23,7 @@ def clean_text(text: ColumnOrName) -> Column:
 
     Nothing is trimmed, collapsed or transliterated, so other scripts simply disappear.
     """
-    kept = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"[^a-z0-9|{WHITE_SPACE}]+", "")
+    kept = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _UNWANTED, "")
     return F.replace(kept, F.lit("|"), F.lit(" "))
 
 
@@ -56,6 +62,6 @@ def topic_set(topic_urls: ColumnOrName) -> Column:
     return _distinct_pieces(topic_urls, lambda url: F.substring_index(url, "/", -1))
 
 
-def _distinct_pieces(joined: ColumnOrName, tidy) -> Column:
+def _distinct_pieces(joined: ColumnOrName, tidy: Callable[[Column], Column]) -> Column:
     pieces = F.split(F.coalesce(joined, F.lit("")), r"\|")
     return F.array_remove(F.array_distinct(F.transform(pieces, lambda piece: tidy(piece))), "")
