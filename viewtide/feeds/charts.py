@@ -1,4 +1,4 @@
-"""Ranked chart entries, and the ids that they put on the fetch list."""
+"""Ranked chart entries."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -39,25 +39,6 @@ def chart_points() -> Column:
     return CHARTS.page_size + 1 - F.col("chart_rank")
 
 
-def tracked_videos(entries: DataFrame, known: DataFrame) -> DataFrame:
-    """Every id that has charted or is ``known``. Only those in ``state`` 'new' need details."""
-    trending = (
-        entries.groupBy("video_id", "poll_id")
-        .agg(F.array_sort(F.collect_set("region")).alias("regions"))
-        .groupBy("video_id")
-        .agg(
-            F.count("*").alias("poll_count"),
-            F.size(F.array_distinct(F.flatten(F.collect_set("regions")))).cast("long").alias("region_count"),
-            F.min("poll_id").alias("first_poll_id"),
-        )
-    )
-    state = (
-        F.when(F.col("is_known").isNull(), "new")
-        .when(F.col("first_poll_id").isNull(), "known_idle")
-        .otherwise("known_trending")
-    )
-    return (
-        trending.join(known.select("video_id", F.lit(True).alias("is_known")), "video_id", "full")
-        .select("video_id", state.alias("state"), "poll_count", "region_count", "first_poll_id")
-        .fillna(0, subset=["poll_count", "region_count"])
-    )
+def region_bit() -> Column:
+    """An entry's region as one bit of an integer, so that ``F.bit_or`` gathers a set of regions."""
+    return sum(F.when(F.col("region") == region, 1 << bit).otherwise(0) for bit, region in enumerate(REGIONS))

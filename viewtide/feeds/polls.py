@@ -9,10 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide import schemas
-from viewtide.feeds.charts import REGIONS, chart_entries
+from viewtide.feeds.charts import REGIONS, top_chart_entries
 from viewtide.feeds.comments import comment_metrics
-from viewtide.feeds.flatten import channel_lookup, counter_snapshots, video_details
-from viewtide.feeds.responses import CHANNELS, CHARTS, COMMENTS, COUNTERS, VIDEOS, Feed, Landed, select_requested
+from viewtide.feeds.flatten import channel_lookup, flatten_statistics, video_details
+from viewtide.feeds.responses import (
+    CHANNELS,
+    CHARTS,
+    COMMENTS,
+    COUNTERS,
+    VIDEOS,
+    Feed,
+    Landed,
+    distinct_responses,
+    select_requested,
+    sound_items,
+)
 from viewtide.functions.times import ingest_timestamp
 from viewtide.operators.ordered import Running, magnitude_block, with_preceding
 from viewtide.operators.rows import dedupe_first, dedupe_last, union_all
@@ -20,7 +31,7 @@ from viewtide.operators.skew import lookup
 from viewtide.sources.scratch import stage
 
 _REGION_COUNTS = {region: f"{region.lower()}_count" for region in REGIONS}
-_TALLIES = ("trending_count", *_REGION_COUNTS.values(), "new_count", "videos_saved", "snapshots_saved")
+_SIGHTING = ["poll_id", "video_id"]
 
 
 def enrich_channels(details: DataFrame, channels: DataFrame) -> DataFrame:
@@ -32,8 +43,8 @@ def enrich_channels(details: DataFrame, channels: DataFrame) -> DataFrame:
 
 def enrich_comments(details: DataFrame, metrics: DataFrame) -> DataFrame:
     """Add the comment columns, given one row of ``metrics`` per poll and video; 0.0 without one."""
-    facts = metrics.select("poll_id", "video_id", *schemas.COMMENT_COLUMNS)
-    return details.join(facts, ["poll_id", "video_id"], "left").fillna(0.0, subset=list(schemas.COMMENT_COLUMNS))
+    facts = metrics.select(*_SIGHTING, *schemas.COMMENT_COLUMNS)
+    return details.join(facts, _SIGHTING, "left").fillna(0.0, subset=list(schemas.COMMENT_COLUMNS))
 
 
 def unfinished_polls(markers: DataFrame, landed: Landed) -> DataFrame:
@@ -46,26 +57,20 @@ class PollBatch:
     """Finished ``polls`` set against the ``known`` video ids. A poll with a fatal reject is aborted."""
 
     def __init__(self, polls: DataFrame, landed: Landed, rejects: DataFrame, known: DataFrame):
-        aborted = rejects.where("fatal").select("poll_id", F.lit("aborted").alias("status")).distinct()
-        self._outcomes = stage(polls.select("poll_id").join(aborted, "poll_id", "left").fillna("applied"))
-        self._applied = self._outcomes.where(F.col("status") == "applied").select("poll_id")
         self._landed = landed
         self._known = known.select("video_id")
-
-        entries = chart_entries(self._responses(CHARTS))
-        in_region = (F.max(F.col("region") == region).alias(name) for region, name in _REGION_COUNTS.items())
-        self._trending = stage(entries.groupBy("poll_id", "video_id").agg(*in_region))
-
-        details = select_requested(video_details(self._responses(VIDEOS)), self._trending.select("poll_id", "video_id"))
-        first_details = dedupe_first(details, ["video_id"], ["poll_id", "response_id", "position"])
-        self._new = stage(first_details.join(self._known, "video_id", "left_anti"))
+        aborted = rejects.where("fatal").select("poll_id", F.lit("aborted").alias("status")).distinct()
+        self._outcomes = stage(polls.select("poll_id").join(aborted, "poll_id", "left").fillna("applied"))
+        self._trending = stage(self._trending_videos())
+        self._added = stage(self._first_details())
+        self._new = stage(self._with_is_stored(self._trending.select(*_SIGHTING)).where("NOT is_stored"))
 
     def catalogue_rows(self, lexicon: DataFrame) -> DataFrame:
         """The videos that these polls add, each with the ``poll_id`` that adds it."""
-        # Comments are narrowed to the new videos first, since scoring is the costly step.
-        comments = select_requested(self._landed[COMMENTS], self._new.select("poll_id", "video_id"))
-        metrics = comment_metrics(dedupe_last(comments, ["poll_id", "video_id"], ["response_id"]), lexicon)
-        with_channels = enrich_channels(self._new, channel_lookup(self._responses(CHANNELS)))
+        # Comments are narrowed to the added videos first, since scoring is the costly step.
+        comments = dedupe_last(self._landed[COMMENTS], _SIGHTING, ["response_id"])
+        metrics = comment_metrics(comments.join(self._added, _SIGHTING, "left_semi"), lexicon)
+        with_channels = enrich_channels(self._added, channel_lookup(self._landed[CHANNELS]))
         return (
             enrich_comments(with_channels, metrics)
             .withColumn("added_at", ingest_timestamp("fetched_at"))
@@ -73,46 +78,68 @@ class PollBatch:
         )
 
     def snapshots(self) -> DataFrame:
-        """The counters of the videos that each poll tracks: those stored before it, and its charts'."""
-        responses = self._responses(COUNTERS)
-        ids = responses.select("poll_id", F.explode("items.id").alias("video_id"))
-        charting = self._trending.select("poll_id", "video_id", F.lit(True).alias("is_charting"))
-        counted = lookup(counter_snapshots(responses), self._arrivals(), ["video_id"], "left", census=ids)
+        """The counters of the videos that each poll tracks: those stored before it, and its new ones."""
+        ids = self._sightings(COUNTERS)
+        counted = self._with_is_stored(flatten_statistics(sound_items(self._responses(COUNTERS), COUNTERS)), ids)
         return (
-            lookup(counted, charting, ["poll_id", "video_id"], "left", census=ids)
-            .where(_stored_before_poll() | F.col("is_charting"))
+            lookup(counted, self._new.select(*_SIGHTING, F.lit(True).alias("is_new")), _SIGHTING, "left", ids)
+            .where("is_stored OR is_new")
             .select("poll_id", *schemas.SNAPSHOTS.names)
         )
 
     def ingest_counts(self, snapshots: DataFrame) -> DataFrame:
         """One log row per poll, given the batch's ``snapshots``. An aborted poll has no counts."""
-        charted = lookup(self._trending, self._arrivals(), ["video_id"], "left")
-        events = union_all(
-            [
-                self._applied,
-                charted.withColumns({"trending_count": F.lit(True), "new_count": ~_stored_before_poll()}),
-                self._new.select("poll_id", F.lit(True).alias("videos_saved")),
-                snapshots.select("poll_id", F.lit(True).alias("snapshots_saved")),
-            ]
+        counted = {
+            "trending_count": self._trending,
+            "new_count": self._new,
+            "videos_saved": self._added.select("poll_id"),
+            "snapshots_saved": snapshots.select("poll_id"),
+        }
+        tallies = (
+            union_all([self._applied(), *(rows.withColumn(name, F.lit(True)) for name, rows in counted.items())])
+            .groupBy("poll_id")
+            .agg(*(F.count_if(name).alias(name) for name in (*counted, *_REGION_COUNTS.values())))
         )
-        tallies = events.groupBy("poll_id").agg(*(F.count_if(name).alias(name) for name in _TALLIES))
         saved_earlier = {"saved_earlier": Running(F.sum, "videos_saved")}
-        counts = (
-            with_preceding(tallies, [], ["poll_id"], magnitude_block("poll_id"), saved_earlier)
-            .withColumn("known_count", F.zeroifnull("saved_earlier") + self._known.agg(F.count("*")).scalar())
+        applied = (
+            with_preceding(stage(tallies), [], ["poll_id"], magnitude_block("poll_id"), saved_earlier)
+            .withColumn("known_count", F.zeroifnull("saved_earlier") + self._known.count())
             .withColumn("tracked_count", F.col("known_count") + F.col("new_count"))
             .withColumn("status", F.lit("applied"))
         )
-        return union_all([counts, self._outcomes.where(F.col("status") != "applied")]).select(*schemas.POLL_LOG.names)
+        aborted = self._outcomes.where(F.col("status") == "aborted")
+        return union_all([applied, aborted]).select(*schemas.POLL_LOG.names)
 
-    def _responses(self, feed: Feed) -> DataFrame:
-        return select_requested(self._landed[feed], self._applied)
+    def _applied(self) -> DataFrame:
+        return self._outcomes.where(F.col("status") == "applied").select("poll_id")
 
-    def _arrivals(self) -> DataFrame:
-        """Every video that is stored after the batch, and the poll that added it if one did."""
-        known = self._known.withColumn("was_known", F.lit(True))
-        return union_all([known, self._new.select("video_id", F.col("poll_id").alias("added_by"))])
+    def _responses(self, feed: Feed) -> DataFrame:
+        return select_requested(distinct_responses(self._landed[feed]), self._applied())
 
+    def _sightings(self, feed: Feed) -> DataFrame:
+        """A feed's bare poll and video ids: a cheap census of its join keys."""
+        return self._landed[feed].select("poll_id", F.explode("items.id").alias("video_id"))
 
-def _stored_before_poll() -> Column:
-    return F.coalesce("was_known", F.col("added_by") < F.col("poll_id"), F.lit(False))
+    def _trending_videos(self) -> DataFrame:
+        """One row per applied poll and video on its charts, with a flag for each region."""
+        in_region = (F.max(F.col("region") == region).alias(name) for region, name in _REGION_COUNTS.items())
+        return top_chart_entries(self._responses(CHARTS)).groupBy(*_SIGHTING).agg(*in_region)
+
+    def _first_details(self) -> DataFrame:
+        """For each unknown video, the earliest details that came in a poll in which it was trending."""
+        trending = self._trending.select(*_SIGHTING)
+        details = lookup(video_details(self._landed[VIDEOS]), trending, _SIGHTING, "left_semi", self._sightings(VIDEOS))
+        earliest = dedupe_first(details, ["video_id"], ["poll_id", "response_id", "position"])
+        return earliest.join(self._known, "video_id", "left_anti")
+
+    def _with_is_stored(self, sightings: DataFrame, census: DataFrame | None = None) -> DataFrame:
+        """Add whether each row's video was in the catalogue when the row's poll began."""
+        arrivals = union_all(
+            [
+                self._known.withColumn("was_known", F.lit(True)),
+                self._added.select("video_id", F.col("poll_id").alias("added_by")),
+            ]
+        )
+        is_stored = F.coalesce("was_known", F.col("added_by") < F.col("poll_id"), F.lit(False))
+        joined = lookup(sightings, arrivals, ["video_id"], "left", census)
+        return joined.select(*sightings.columns, is_stored.alias("is_stored"))

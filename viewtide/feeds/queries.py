@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.feeds import charts, comments, flatten
+from viewtide.feeds import charts, comments, discovery, flatten
 from viewtide.feeds.polls import PollBatch, unfinished_polls
 from viewtide.feeds.responses import all_rejects, read_feeds
 from viewtide.operators.rows import union_all
@@ -16,7 +16,13 @@ def chart_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetch list: every id to track, marked as new, known and trending, or known and idle."""
-    return charts.tracked_videos(chart_entries(spark, data_dir), Tables(spark, data_dir).videos)
+    return discovery.tracked_videos(chart_entries(spark, data_dir), Tables(spark, data_dir).videos)
+
+
+def plan_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetch list as API requests: the ids to ask each feed for, in full batches."""
+    entries, details = chart_entries(spark, data_dir), flatten_video_details(spark, data_dir)
+    return discovery.fetch_requests(entries, details, Tables(spark, data_dir).videos)
 
 
 def flatten_video_details(spark: SparkSession, data_dir: str) -> DataFrame:

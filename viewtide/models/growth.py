@@ -33,7 +33,7 @@ def forecast_examples(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
             F.col("week.view_count").alias("views_168h"),
         )
         .withColumn("log_growth", F.log(F.col("views_168h") / F.col("views_48h")))
-        .join(videos.drop("description"), "video_id")
+        .join(videos.select("video_id", *VideoInputs.SOURCES), "video_id")
     )
 
 

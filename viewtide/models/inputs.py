@@ -12,8 +12,9 @@ from viewtide.functions.times import parse_utc, utc_day, utc_hour, week_start, w
 
 
 class VideoInputs(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """The pipeline stage that adds ``LEVELS`` (text, may be null) and ``NUMBERS`` (always finite)."""
+    """The pipeline stage that turns ``SOURCES`` into ``LEVELS`` (text or null) and finite ``NUMBERS``."""
 
+    SOURCES = ["published_at", "added_at", "category_id", "duration", "subscriber_count", "avg_comment_sentiment"]
     LEVELS = ["category_id", "length_band", "part_of_day", "publish_week"]
     NUMBERS = ["log_subscribers", "subscribers_unknown", "sentiment", "comments_unknown", "log_days_unnoticed"]
 

@@ -15,8 +15,8 @@ from viewtide.sources.outputs import replace_table
 
 
 def outcome_examples(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The catalogue row of each video with a peak, beside its labels and the targets made from them."""
-    labelled = videos.drop("description").join(rated_videos(videos, snapshots), "video_id")
+    """The raw inputs of each video with a peak, beside its labels and the targets made from them."""
+    labelled = videos.select("video_id", *VideoInputs.SOURCES).join(rated_videos(videos, snapshots), "video_id")
     log_peak = F.log1p(F.greatest("peak_view_count", F.lit(0)))
     return labelled.withColumns({"log_peak": log_peak, "log_days": F.log1p("days_to_peak")})
 

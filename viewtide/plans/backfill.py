@@ -3,6 +3,7 @@
 The jobs take the exports as frames of raw cells with a ``line_no``, as ``read_legacy_csv`` gives them.
 """
 
+import logging
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ from viewtide.sources.scratch import stage
 from viewtide.sources.store import CATALOGUE, HISTORY, LEGACY, LEGACY_REJECTS, Load, Store
 from viewtide.sources.tables import conform
 
+log = logging.getLogger(__name__)
+
 # The spellings of "no value" that spreadsheet and dataframe tools leave in CSV cells.
 MISSING_CELLS = (
     "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
@@ -65,7 +68,9 @@ def import_legacy(store: Store, master: DataFrame, daily: DataFrame, added_at: d
     snapshots = load.append_statistics(conform_legacy_statistics(null_missing_cells(daily)))
     load.append(LEGACY_REJECTS, _set_aside(master, "master", _lacks_id()))
     load.publish()
-    return Imported(videos.count(), snapshots.count())
+    imported = Imported(videos.count(), snapshots.count())
+    log.info("imported %d videos and %d snapshots", *imported)
+    return imported
 
 
 def import_conflicts(store: Store, master: DataFrame) -> DataFrame:

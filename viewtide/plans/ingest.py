@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from viewtide import schemas
 from viewtide.feeds.polls import PollBatch
 from viewtide.feeds.responses import Landed, all_rejects, select_requested
-from viewtide.sources.store import FEED_REJECTS, POLL_LOG, POLLED, Load, Store
+from viewtide.sources.scratch import stage
+from viewtide.sources.store import CATALOGUE, FEED_REJECTS, HISTORY, POLL_LOG, POLLED, Load, Store
 from viewtide.sources.tables import empty_table
 
 
@@ -33,5 +34,13 @@ def write_new_videos(load: Load, polls: DataFrame, landed: Landed, lexicon: Data
     """The first half of an ingest: validate the polls, keep their rejects and append their videos."""
     rejects = load.append(FEED_REJECTS, select_requested(all_rejects(landed), polls.select("poll_id")))
     batch = PollBatch(polls, landed, rejects, load.video_ids)
-    load.append_videos(batch.catalogue_rows(lexicon))
+    load.append_videos(stage(batch.catalogue_rows(lexicon)))
     return batch
+
+
+def consolidate_polls(store: Store) -> None:
+    """Merge the many small folders that frequent ingests leave behind. The tables' rows stay the same."""
+    load = Load(store, POLLED)
+    for table in (CATALOGUE, HISTORY, POLL_LOG, FEED_REJECTS):
+        load.consolidate(table)
+    load.publish()

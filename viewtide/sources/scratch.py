@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.sources import files
+from viewtide.sources.files import TransientFolder
+
+_scoped_folder: ContextVar[TransientFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,8 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet. What is written there lasts until the application exits."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path. What is written there lasts as long as the ``scratch_scope`` or the application."""
+    folder = _scoped_folder.get() or _application_folder(spark, shared_folder(spark))
+    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -35,8 +41,18 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block scratch space of its own that goes when it ends, as each batch of a stream needs."""
+    folder = TransientFolder(spark, shared_folder(spark))
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
+
+
 @cache
-def _run_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/viewtide-{uuid.uuid4().hex}"
-    files.make_transient_folder(spark, folder)
-    return folder
+def _application_folder(spark: SparkSession, parent: str) -> TransientFolder:
+    return TransientFolder(spark, parent)

@@ -2,7 +2,7 @@
 
 A load writes its rows to new folders and then publishes a numbered manifest that lists every folder
 of the store. Readers follow the newest manifest, so they see all tables of a load or none of them,
-and a load that stops halfway needs no repair. Nothing is ever rewritten or deleted.
+and a load that stops halfway needs no repair. No file is ever changed or deleted.
 """
 
 import json
@@ -139,6 +139,14 @@ class Load:
             raise FileNotFoundError(path)
         self._parts.append(Part(table, self._origin, files.qualified(self._store.spark, path)))
 
+    def consolidate(self, table: str) -> None:
+        """Rewrite a table's folders of this load's origin as one, since many small loads slow its scans."""
+        pieces = {part for part in self._parts if (part.table, part.origin) == (table, self._origin)}
+        if len(pieces) > 1:
+            reader = self._store.spark.read.schema(_schema(table, with_poll_id=self._origin == POLLED))
+            self._parts = [part for part in self._parts if part not in pieces]
+            self.append(table, reader.parquet(*(part.path for part in pieces)))
+
     def publish(self) -> None:
         """Show all of the load's appends at once."""
         spark, folder = self._store.spark, f"{self._store.root}/_manifests"

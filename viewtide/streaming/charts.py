@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtide.feeds.charts import REGIONS, chart_entries, chart_points, top_chart_entries
+from viewtide.feeds.charts import chart_entries, chart_points, region_bit, top_chart_entries
 from viewtide.feeds.flatten import counter_snapshots
 from viewtide.functions.times import DAY, MINUTE, micros_between, utc_day
 from viewtide.operators.rows import dedupe_last, top_k, union_all
@@ -20,7 +20,7 @@ class NewVideoIds(StreamJob):
     def start(self, responses: DataFrame, videos: DataFrame) -> StreamingQuery:
         debuts = top_chart_entries(responses).select("video_id", "poll_id", "region").dropDuplicates(["video_id"])
         unknown = debuts.join(videos.select("video_id"), "video_id", "left_anti")
-        return self._launch(unknown.writeStream.foreachBatch(self._ids().append))
+        return self._launch(unknown, "append", self._ids().append)
 
     def result(self) -> DataFrame:
         return self._ids().read()
@@ -45,7 +45,7 @@ class ChartLeaders(StreamJob):
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-        return self._launch(totals.writeStream.outputMode("update").foreachBatch(self._rerank))
+        return self._launch(totals, "update", self._rerank)
 
     def result(self) -> DataFrame:
         return self._boards().read()
@@ -76,7 +76,6 @@ class ChartSessions(StreamJob):
     )
 
     def start(self, responses: DataFrame) -> StreamingQuery:
-        region_bit = sum(F.when(F.col("region") == region, 1 << bit).otherwise(0) for bit, region in enumerate(REGIONS))
         days = (
             chart_entries(responses)
             .groupBy("video_id", utc_day("fetched_at").alias("day"))
@@ -84,11 +83,11 @@ class ChartSessions(StreamJob):
                 F.min("fetched_at").alias("first_seen"),
                 F.max("fetched_at").alias("last_seen"),
                 F.count("*").alias("entries"),
-                F.bit_or(region_bit).alias("regions"),
+                F.bit_or(region_bit()).alias("regions"),
                 F.min("chart_rank").alias("best_rank"),
             )
         )
-        return self._launch(days.writeStream.outputMode("update").foreachBatch(self._days().upsert))
+        return self._launch(days, "update", self._days().upsert)
 
     def result(self) -> DataFrame:
         by_day = Window.partitionBy("video_id").orderBy("day")
@@ -139,7 +138,7 @@ class ChartCounterJoin(StreamJob):
         )
         in_time = micros_between("charted_at", "counted_at").between(0, self.MAX_DELAY)
         matches = entries.join(counts, ["poll_id", "video_id"]).where(in_time)
-        return self._launch(union_all([matches, entries]).writeStream.foreachBatch(self._rows().append))
+        return self._launch(union_all([matches, entries]), "append", self._rows().append)
 
     def result(self) -> DataFrame:
         rows = self._rows().read()

@@ -1,14 +1,15 @@
 """What all streaming jobs share: their source, their checkpoint and their state settings."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from viewtide import schemas
 from viewtide.sources.batch_tables import KeyedTable
+from viewtide.sources.scratch import scratch_scope
 
 # Used unless the session says otherwise. State that never expires must not live on the heap.
 _STATE_SETTINGS = {
@@ -16,6 +17,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -49,7 +51,14 @@ class StreamJob(ABC):
     def _keyed_table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
-    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _launch(self, rows: DataFrame, mode: str, write_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Start handing each batch of ``rows``, in the given output mode, to ``write_batch``."""
+
+        def write_in_scope(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                write_batch(batch, batch_id)
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(write_in_scope)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         # A query copies the session's settings as it starts, so they can be put back at once.

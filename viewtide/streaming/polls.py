@@ -31,7 +31,7 @@ class PollIngest(StreamJob):
             # The feeds are opened anew for each batch, to take in the files that have landed since.
             ingest_polls(self._store, finished, read_feeds(self._landing), self._landing.lexicon)
 
-        return self._launch(markers.writeStream.foreachBatch(ingest))
+        return self._launch(markers, "append", ingest)
 
     def result(self) -> DataFrame:
         """One row per video to which the polls gave a catalogue row or a snapshot."""
@@ -85,7 +85,7 @@ class FeedHealth(StreamJob):
             )
             .withColumn("failure_rate", F.try_divide("failed_count", "response_count"))
         )
-        return self._launch(hourly.writeStream.outputMode("update").foreachBatch(self._hours().upsert))
+        return self._launch(hourly, "update", self._hours().upsert)
 
     def result(self) -> DataFrame:
         return self._hours().read()
