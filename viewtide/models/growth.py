@@ -94,7 +94,8 @@ def cluster_shapes(shapes: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
     if shapes.isEmpty():
         return shapes.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=[f"share_{days}" for days in SHAPE_DAYS], outputCol="features").transform(shapes)
-    clustered = KMeans(k=k, seed=seed, initSteps=k, maxIter=100, tol=1e-4).fit(points).transform(points)
+    # The default block solver fails when there are fewer than k distinct points.
+    clustered = KMeans(k=k, seed=seed, initSteps=k, maxIter=100, solver="row").fit(points).transform(points)
     speeds = clustered.groupBy("prediction").agg(F.avg("share_2")).collect()
     slowest_first = [cluster for cluster, _ in sorted(speeds, key=lambda row: row[::-1])]
     cluster_id = F.array_position(F.lit(slowest_first), F.col("prediction")) - 1

@@ -13,13 +13,24 @@ def read_legacy_csv(spark: SparkSession, path: str, schema: StructType, multilin
     Other columns are ignored, and a missing one is an error. A file cannot be split among tasks
     while cells may hold line breaks, so turn ``multiline`` off where they never do.
     """
-    cells = spark.read.csv(path, header=True, enforceSchema=False, multiLine=multiline, escape='"')
+    # Left to detect CRLF line ends itself, the parser would also rewrite the line breaks inside cells.
+    cells = spark.read.csv(path, header=True, enforceSchema=False, multiLine=multiline, escape='"', lineSep="\n")
+    header = spark.read.text(path, lineSep="\n").first()
+    if header and header.value.endswith("\r"):
+        cells = _without_carriage_returns(cells)
     wanted = [name for name in schema.names if name != "line_no"]
     if absent := [name for name in wanted if name not in cells.columns]:
         raise ValueError(f"{path} lacks the columns {absent}")
     return _in_file_order(cells, wanted, "line_no")
 
 
+def _without_carriage_returns(cells: DataFrame) -> DataFrame:
+    """Remove what CRLF line ends leave behind: blank lines, and a return after each line's last cell."""
+    first, last = cells.columns[0], cells.columns[-1]
+    records = cells.where(~F.col(f"`{first}`").eqNullSafe("\r"))
+    return records.withColumn(last.removesuffix("\r"), F.regexp_replace(f"`{last}`", r"\r\z", ""))
+
+
 def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``line_id``, ``feed`` and ``raw_line`` of the files that lie in ``<folder>/<feed>/``."""
     feed = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))

@@ -7,14 +7,14 @@ file, and ``{{name(expression)}}`` includes one with ``$value`` standing for the
 import re
 from pathlib import Path
 
+STATEMENT_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
 _INCLUDE = re.compile(r"\{\{(\w+)(?:\((.*?)\))?\}\}")
 
 
 def statement(name: str) -> str:
     """The SQL called ``name`` with its includes expanded, ready to run over the input tables."""
-    for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
-        return expand(path.read_text(encoding="utf-8"))
-    raise KeyError(f"there is no SQL statement called {name!r}")
+    return expand(STATEMENT_FILES[name].read_text(encoding="utf-8"))
 
 
 def expand(sql: str) -> str:
