@@ -31,8 +31,8 @@ BAD_COUNTERS = ["", "1,204", "12.0", "\t5", "5\n", "1234567890123456789", "٣"]
 CELL_NUMBERS = [*COUNTERS, *BAD_COUNTERS, "12.00", "12.7", "12.", "NA", "hidden", "1e3"]
 VIEWS = [None, -5, 0, 1, 9_999, 10_000, 10_000, 19_999, 20_000, 40_000, 100_000, 1_000_000, 5_000_000_000]
 TAGS = ["pop", "Pop", " pop ", "hip hop", "rock", "jazz", "news", "live", "", " ", "é", "東京", "😀", "～", "a\tb"]
-WORDS = ["Hello,", "world", "WORLD", "top", "10", "Café", "東京", "a|b", "İ", "K", '"quoted"', "back\\", "#1", "NA"]
-SPACES = [" ", " ", " ", "  ", "\n", "\r\n", "\xa0", "　", "\x1c", "​", " "]
+WORDS = ["Hello,", "world", "WORLD", "top", "10", "Café", "東京", "a|b", "\u0130", "\u212a", '"quoted"', "back\\", "#1", "NA"]
+SPACES = [" ", " ", " ", "  ", "\n", "\r\n", "\xa0", "\u3000", "\x1c", "\u200b", "\u2028"]
 LEXICON = {
     "good": (1.9, "word"), "bad": (-1.9, "word"), "meh": (0.0, "word"), "😍": (2.7, "word"), "ótimo": (1.8, "word"),
     "very": (0.3, "booster"), "barely": (-0.2, "booster"), "not": (9.0, "negator"), "isn't": (0.0, "negator"),
@@ -164,7 +164,8 @@ class AwkwardTables(random.Random):
         return {"region": self.mostly(self.choice(["IN", "US", "GB", "JP", "BR"]), [None, "us", "DE"]), "items": items}
 
     def counters(self, *names: str) -> dict | None:
-        return self.mostly({name: self.mostly(self.choice(COUNTERS), BAD_COUNTERS, 0.0005) for name in names}, rate=0.001)
+        counters = {name: self.mostly(self.choice(COUNTERS), BAD_COUNTERS, 0.0005) for name in names}
+        return self.mostly(counters, rate=0.001)
 
     def topics(self) -> dict | None:
         return self.mostly({"topicCategories": self.mostly(self.several(lambda: self.mostly("x/Music"), 2))})
@@ -221,7 +222,8 @@ class AwkwardTables(random.Random):
                 line = json.dumps(body, ensure_ascii=self.random() < 0.5)
                 # Damage of the kinds that an interrupted or doubled write leaves behind.
                 damaged = [line[:-1], line[:40], f"{line}{line}", f"{line},{line}", f"{line}]", f"[{line}]", "", "null"]
-                lines.append({"feed": self.mostly(feed, ["Charts"], 0.03), "raw_line": self.mostly(line, damaged, 0.25)})
+                label = self.mostly(feed, ["Charts"], rate=0.03)
+                lines.append({"feed": label, "raw_line": self.mostly(line, damaged, rate=0.25)})
         return [line | {"line_id": number} for number, line in enumerate(self.with_copies(lines))]
 
     def cells(self, **cells: str | None) -> dict:

@@ -61,9 +61,10 @@ def test_importing_twice_is_refused_unless_merging(spark, tmp_path):
     header = "video_id,title,channel_id,channel_title,video_published_at,category_id,tags,duration_seconds"
     (tmp_path / "videos.csv").write_text(f"{header},subscriber_count\na,Title,c,C,2023-10-01,1,pop,60,5\n")
     (tmp_path / "daily.csv").write_text("video_id,fetch_date,view_count,like_count,comment_count\na,2023-10-02,3,2,1\n")
-    command = ["import-csv", f"--videos={tmp_path}/videos.csv", f"--daily={tmp_path}/daily.csv", f"--store={tmp_path}/s"]
+    store = str(tmp_path / "store")
+    command = ["import-csv", f"--videos={tmp_path}/videos.csv", f"--daily={tmp_path}/daily.csv", f"--store={store}"]
     assert [main(command), main(command), main([*command, "--merge", "--split-daily"])] == [0, 1, 0]
-    assert values(Store(spark, f"{tmp_path}/s").scan_table(HISTORY)) == [("a", "2023-10-02", 3, 2, 1)]
+    assert values(Store(spark, store).scan_table(HISTORY)) == [("a", "2023-10-02", 3, 2, 1)]
 
 
 def test_a_named_query_is_written_as_parquet(spark, inputs, tmp_path):

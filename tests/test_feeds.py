@@ -28,7 +28,7 @@ def test_each_sentiment_rule(spark, make_tables):
         "(good)": 2,
         "GOOD": 2,
         "so GOOD": 2.733,
-        "very　bad": -2.3,
+        "very\u3000bad": -2.3,
         "very ... very much good": 2 + 0.3 * 0.95 + 0.3 * 0.9,
         "isn't very good": 2.3 * -0.74,
         "isn't it all so good": 2,

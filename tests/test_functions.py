@@ -75,7 +75,7 @@ def test_cleaning(spark):
         None: "",
         "hip hop|K-Pop": "hip hop kpop",
         "Café 東京": "caf ",
-        "a\xa0b　c\n": "a\xa0b　c\n",
+        "a\xa0b\u3000c\n": "a\xa0b\u3000c\n",
         "https://example.org/wiki/Pop_music": "httpsexampleorgwikipopmusic",
     }
     check(spark, text.clean_text, expected)

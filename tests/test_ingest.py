@@ -11,7 +11,8 @@ from viewtide.sources.store import CATALOGUE, FEED_REJECTS, HISTORY, POLL_LOG, P
 EVERYONE = {"a": "1", "b": None, "c": "3", "d": "4", "e": "5"}
 
 ADDED = [("c", 1, "first"), ("d", 3, "third")]
-SNAPSHOTS = [(poll, name) for poll, names in {1: "abcd", 3: "abcd", 4: "abcd"}.items() for name in names]
+SNAPSHOTS = [(poll, name) for poll in (1, 3, 4) for name in "abcd"]
+REJECTS = [(1, "charts"), (2, "channels"), (3, "comments")]
 
 
 @pytest.fixture
@@ -52,7 +53,7 @@ def ingest(store, tables, polls: str = "true"):
 def assert_each_poll_landed_once(store):
     assert values(store.scan_table(CATALOGUE, POLLED, with_poll_id=True), "video_id", "poll_id", "title") == ADDED
     assert values(store.scan_table(HISTORY, with_poll_id=True), "poll_id", "video_id") == SNAPSHOTS
-    assert values(store.scan_table(FEED_REJECTS), "poll_id", "feed") == [(1, "charts"), (2, "channels"), (3, "comments")]
+    assert values(store.scan_table(FEED_REJECTS), "poll_id", "feed") == REJECTS
     assert values(store.scan_table(POLL_LOG)) == [
         (1, "applied", 2, 3, 0, 2, 2, 0, 0, 2, 4, 1, 4),
         (2, "aborted", *[None] * 11),

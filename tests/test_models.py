@@ -40,24 +40,24 @@ def reported_quality(folder: Path) -> list[dict]:
 
 
 def test_trend_model(examples, tmp_path):
-    _, judged = split(outcomes.TrendModel(str(tmp_path)).train(examples))
-    hits, misses = (judged.probability[judged.will_trend == label].values for label in (1, 0))
+    _, unseen = split(outcomes.TrendModel(str(tmp_path)).train(examples))
+    hits, misses = (unseen.probability[unseen.will_trend == label].values for label in (1, 0))
     area = (np.sign(hits[:, None] - misses).mean() + 1) / 2
     assert area >= 0.70
     assert reported_quality(tmp_path) == [{"area_under_roc": pytest.approx(area, abs=0.001)}]
 
 
 def test_bucket_model(examples, tmp_path):
-    _, judged = split(outcomes.BucketModel(str(tmp_path)).train(examples))
-    is_right = judged.predicted_bucket == judged.performance_bucket
-    assert is_right.groupby(judged.performance_bucket).mean().mean() >= 0.32
-    assert sum(cell["count"] for cell in reported_quality(tmp_path)) == len(judged)
+    _, unseen = split(outcomes.BucketModel(str(tmp_path)).train(examples))
+    is_right = unseen.predicted_bucket == unseen.performance_bucket
+    assert is_right.groupby(unseen.performance_bucket).mean().mean() >= 0.32
+    assert sum(cell["count"] for cell in reported_quality(tmp_path)) == len(unseen)
 
 
 def test_days_to_peak_model(examples, tmp_path):
-    fitted, judged = split(outcomes.DaysToPeakModel(str(tmp_path)).train(examples))
-    guesses = (judged.predicted_days, fitted.days_to_peak.median())
-    error, baseline = ((np.log1p(guess) - np.log1p(judged.days_to_peak)).abs().mean() for guess in guesses)
+    fitted, unseen = split(outcomes.DaysToPeakModel(str(tmp_path)).train(examples))
+    guesses = (unseen.predicted_days, fitted.days_to_peak.median())
+    error, baseline = ((np.log1p(guess) - np.log1p(unseen.days_to_peak)).abs().mean() for guess in guesses)
     assert error <= 0.93 * baseline
     assert reported_quality(tmp_path) == [pytest.approx({"mean_log_error": error, "baseline_error": baseline})]
 
@@ -65,22 +65,22 @@ def test_days_to_peak_model(examples, tmp_path):
 def test_week_views_model(sample, tmp_path):
     model = growth.WeekViewsModel(str(tmp_path))
     examples = stage(growth.forecast_examples(sample.videos, sample.snapshots))
-    fitted, judged = split(model.train(examples))
-    guesses = (judged.predicted_views, judged.views_48h * np.exp(np.log(fitted.views_168h / fitted.views_48h).mean()))
-    error, baseline = (np.sqrt((np.log(guess / judged.views_168h) ** 2).mean()) for guess in guesses)
+    fitted, unseen = split(model.train(examples))
+    guesses = (unseen.predicted_views, unseen.views_48h * np.exp(np.log(fitted.views_168h / fitted.views_48h).mean()))
+    error, baseline = (np.sqrt((np.log(guess / unseen.views_168h) ** 2).mean()) for guess in guesses)
     assert error <= 0.9 * baseline
     assert reported_quality(tmp_path) == [pytest.approx({"rms_log_error": error, "baseline_error": baseline})]
 
     assert examples.where("greatest(hours_first, hours_48h) > 48").isEmpty()
     blind = model.predict(examples.drop("views_168h", "log_growth"))
-    assert values(blind, "predicted_views") == sorted([*fitted.predicted_views, *judged.predicted_views])
+    assert values(blind, "predicted_views") == sorted([*fitted.predicted_views, *unseen.predicted_views])
 
 
 def test_category_model(sample, tmp_path):
-    fitted, judged = split(text.CategoryModel(str(tmp_path)).train(sample.videos))
-    accuracy = (judged.predicted_category == judged.category_id)[judged.category_id.notna()].mean()
+    fitted, unseen = split(text.CategoryModel(str(tmp_path)).train(sample.videos))
+    accuracy = (unseen.predicted_category == unseen.category_id)[unseen.category_id.notna()].mean()
     assert accuracy >= 0.5
-    assert set(judged.predicted_category) <= set(fitted.category_id.dropna())
+    assert set(unseen.predicted_category) <= set(fitted.category_id.dropna())
     assert reported_quality(tmp_path) == [{"accuracy": pytest.approx(accuracy)}]
 
 

@@ -18,9 +18,10 @@ from viewtide.streaming.job import read_stream
 
 
 def land(inbox, table: str, rows: list[dict]) -> str:
-    (inbox / table).mkdir(exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])), inbox / table / f"{uuid.uuid4()}.parquet")
-    return str(inbox / table)
+    folder = inbox / table
+    folder.mkdir(exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])), folder / f"{uuid.uuid4()}.parquet")
+    return str(folder)
 
 
 @pytest.fixture
@@ -68,9 +69,9 @@ def test_the_newest_counters_win_even_if_lower(deliver):
 
 def test_a_late_equal_count_moves_the_peak_back(deliver, make_tables):
     videos = make_tables(videos=[video("a")]).videos
-    columns = ("snapshot_count", "peak_view_count", "days_to_peak")
-    assert values(deliver(VideoPeaks, videos, video_statistics=[snapshot("a", 99, 7)]).result(), *columns) == [(1, 7, 4)]
-    assert values(deliver(VideoPeaks, videos, video_statistics=[snapshot("a", 25, 7)]).result(), *columns) == [(2, 7, 1)]
+    for hours, expected in [(99, (1, 7, 4)), (25, (2, 7, 1))]:
+        job = deliver(VideoPeaks, videos, video_statistics=[snapshot("a", hours, 7)])
+        assert values(job.result(), "snapshot_count", "peak_view_count", "days_to_peak") == [expected]
 
 
 def test_late_rows_raise_withdraw_and_restore_an_alert(deliver):

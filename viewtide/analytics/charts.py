@@ -36,7 +36,8 @@ def chart_runs(entries: DataFrame) -> DataFrame:
     is_new_to_run = F.coalesce(F.col("listed_before") < F.col("first_day"), F.lit(True))
     return (
         days.withColumn("start", F.when(starts_run, F.col("day")))
-        .withColumns({"run_number": F.count("start").over(by_day).cast("int"), "first_day": F.max("start").over(by_day)})
+        .withColumn("run_number", F.count("start").over(by_day).cast("int"))
+        .withColumn("first_day", F.max("start").over(by_day))
         .groupBy(*listing, "run_number", "first_day")
         .agg(
             F.max("day").alias("last_day"),

@@ -16,7 +16,9 @@ def metadata_drift(videos: DataFrame, details: DataFrame) -> DataFrame:
     arrival = ["poll_id", "response_id", "position"]
     landed = details.select("video_id", *arrival, "fetched_at", F.struct(*DRIFT_FIELDS).alias("latest"))
     comparisons = (
-        F.struct(F.lit(name).alias("field"), F.col(name).alias("stored_value"), F.col("latest")[name].alias("latest_value"))
+        F.struct(
+            F.lit(name).alias("field"), F.col(name).alias("stored_value"), F.col("latest")[name].alias("latest_value")
+        )
         for name in DRIFT_FIELDS
     )
     return (

@@ -33,7 +33,7 @@ def views_per_day(views: ColumnOrName, age_days: ColumnOrName) -> Column:
 def length_band(seconds: ColumnOrName) -> Column:
     """'short' up to a minute, 'medium' up to twenty, then 'long'; 'unknown' without a positive length."""
     seconds = as_column(seconds)
-    return F.when(seconds <= 0, "unknown").when(seconds <= 60, "short").when(seconds <= 1200, "medium").otherwise("long")
+    return F.when(seconds > 1200, "long").when(seconds > 60, "medium").when(seconds > 0, "short").otherwise("unknown")
 
 
 def will_trend(peak: ColumnOrName, threshold: Column | float | None) -> Column:

@@ -65,8 +65,9 @@ def suggest_texts(chain: DataFrame, videos: DataFrame, max_words: int = 10, seed
             F.when(goes_on, F.col("next_total")).otherwise(1 << 40).alias("total"),
             F.concat_ws(" ", "text.text", "next").alias("text"),
         )
-    suggestions = (F.trim(F.max(F.when(F.col("field") == name, F.col("text")))).alias(f"suggested_{name}") for name in FIELDS)
-    return videos.select("video_id", "category_id").join(texts.groupBy("video_id").agg(*suggestions), "video_id", "left")
+    text_of = {name: F.max(F.when(F.col("field") == name, F.trim("text"))) for name in FIELDS}
+    suggestions = texts.groupBy("video_id").agg(*(text.alias(f"suggested_{name}") for name, text in text_of.items()))
+    return videos.select("video_id", "category_id").join(suggestions, "video_id", "left")
 
 
 def _openings(chain: DataFrame, videos: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def forecast_examples(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 class WeekViewsModel(SupervisedModel):
-    """A video's ``predicted_views`` after a week, judged against one growth factor for all videos."""
+    """A video's ``predicted_views`` after a week, measured against one growth factor for all videos."""
 
     LABEL = "views_168h"
     OUTPUTS = ("views_48h", LABEL, "predicted_views")
@@ -63,8 +63,8 @@ class WeekViewsModel(SupervisedModel):
             return F.log(F.col(self.LABEL) / F.col(views))
 
         usual = predictions.where("NOT held_out").agg(F.avg(log_ratio("views_48h"))).scalar()
-        judged = predictions.where("held_out").withColumn("baseline_views", F.col("views_48h") * F.exp(usual))
-        return judged.agg(
+        held_out = predictions.where("held_out").withColumn("baseline_views", F.col("views_48h") * F.exp(usual))
+        return held_out.agg(
             F.sqrt(F.avg(log_ratio("predicted_views") ** 2)).alias("rms_log_error"),
             F.sqrt(F.avg(log_ratio("baseline_views") ** 2)).alias("baseline_error"),
         )

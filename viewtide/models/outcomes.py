@@ -30,7 +30,7 @@ def _reach_stages(fitted: DataFrame) -> list:
 
 
 class TrendModel(SupervisedModel):
-    """The ``probability`` that a video will trend, judged by the area under the ROC curve."""
+    """The ``probability`` that a video will trend, measured by the area under the ROC curve."""
 
     LABEL = "will_trend"
     OUTPUTS = (LABEL, "probability")
@@ -60,7 +60,7 @@ class TrendModel(SupervisedModel):
 
 
 class BucketModel(SupervisedModel):
-    """A video's ``predicted_bucket``, judged by the counts of actual against predicted buckets."""
+    """A video's ``predicted_bucket``, measured by the counts of actual against predicted buckets."""
 
     LABEL = "performance_bucket"
     OUTPUTS = (LABEL, "predicted_bucket")
@@ -79,7 +79,7 @@ class BucketModel(SupervisedModel):
 
 
 class DaysToPeakModel(SupervisedModel):
-    """A video's ``predicted_days`` to its peak, judged on a log scale against the median."""
+    """A video's ``predicted_days`` to its peak, measured on a log scale against the median."""
 
     LABEL = "days_to_peak"
     OUTPUTS = (LABEL, "predicted_days")
@@ -91,8 +91,8 @@ class DaysToPeakModel(SupervisedModel):
 
     def quality(self, predictions: DataFrame) -> DataFrame:
         median = exact_median(predictions.where("NOT held_out"), self.LABEL, [], "median").scalar()
-        judged = predictions.where("held_out").withColumn("baseline_days", median)
-        return judged.agg(
+        held_out = predictions.where("held_out").withColumn("baseline_days", median)
+        return held_out.agg(
             F.avg(F.abs(F.log1p("predicted_days") - F.log1p(self.LABEL))).alias("mean_log_error"),
             F.avg(F.abs(F.log1p("baseline_days") - F.log1p(self.LABEL))).alias("baseline_error"),
         )

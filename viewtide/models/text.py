@@ -17,7 +17,7 @@ from viewtide.sources.tables import empty_table
 
 
 class CategoryModel(SupervisedModel):
-    """A video's ``predicted_category`` from its title and tags, judged by accuracy."""
+    """A video's ``predicted_category`` from its title and tags, measured by accuracy."""
 
     LABEL = "category_id"
     OUTPUTS = (LABEL, "predicted_category")
@@ -68,7 +68,8 @@ def corpus_topics(
         seed=seed,
     ).fit(counts)
 
-    terms = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in sorted(model.describeTopics().collect())]
+    described = sorted(model.describeTopics().collect())
+    terms = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
     # The model gives a record without known words no weight at all; it gets an even mix instead.
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / topics] * topics))
     return (

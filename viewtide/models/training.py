@@ -60,7 +60,7 @@ class SupervisedModel(ABC):
 
 
 def is_held_out() -> Column:
-    """Videos published on every fifth day of the month are kept out of the fit to judge it."""
+    """Videos published on every fifth day of the month are kept out of the fit to test it."""
     return F.coalesce(F.dayofmonth(utc_day(parse_utc("published_at"))) % 5 == 0, F.lit(False))
 
 

@@ -20,7 +20,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, m
     """
     arcs = _both_ways(stage(edges.select("a", "b", "weight")))
     nodes = stage(arcs.groupBy("a").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
-    passed_on = lookup(arcs, nodes, ["a"]).select("a", "b", (damping * F.col("weight") / F.col("strength")).alias("share"))
+    share = damping * F.col("weight") / F.col("strength")
+    passed_on = lookup(arcs, nodes, ["a"]).select("a", "b", share.alias("share"))
     # A link without a share carries a node's own scores to the next step, which saves a join.
     links = stage(union_all([passed_on, nodes.select("a", F.col("a").alias("b"))]))
     hubs = find_hot_keys(links, ["a"])
@@ -43,8 +44,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, m
             scores = stage(scores)
             error, total = scores.agg(F.max("earlier_error"), F.sum("earlier")).first()
             if error is None or error <= tolerance / 2:
-                score = F.col("earlier") / F.lit(total)
-                return nodes.join(scores, "a").select(F.col("a").alias("node"), "degree", "strength", score.alias("score"))
+                score = (F.col("earlier") / F.lit(total)).alias("score")
+                return nodes.join(scores, "a").select(F.col("a").alias("node"), "degree", "strength", score)
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps")
 
 
@@ -68,7 +69,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grows with the logarithm of a component's size, not with the length of its chains.
     """
     # From here on every edge points from its greater end, a, to its smaller end, b.
-    pointers = stage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
+    pointers = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    pointers = stage(pointers.where("a != b").distinct())
     while not _is_star_forest(pointers):
         # Greater neighbours are handed to the smallest node in sight, and then the smaller ones.
         large = _with_smallest(_both_ways(pointers)).where("b > a")

@@ -77,7 +77,7 @@ def _file_under_stems(sets: DataFrame, viable: Column, kept_per_kind: int, split
         longer = _lengthen_stems(lookup(filings, crowded.select("stem"), ["stem"], "left_semi"), viable)
         parent = F.slice("stem", 1, F.size("stem") - 1)
         work_if_split = _workload(longer, kept_per_kind).groupBy(parent.alias("stem")).agg(F.sum("work").alias("split"))
-        splits = stage(crowded.join(work_if_split, "stem").where(F.col("split") < F.col("work")).select("stem", "split"))
+        splits = stage(crowded.join(work_if_split, "stem").where("split < work").select("stem", "split"))
 
         # A stem that is split stays only for the pairs that share nothing beyond it.
         rest = F.when(F.col("split").isNull(), F.col("rest")).otherwise(_no_items())
@@ -99,7 +99,8 @@ def _workload(filings: DataFrame, kept_per_kind: int) -> DataFrame:
     """Per stem: its number of ``partners``, and the comparisons it would take as ``work``."""
     kinds = filings.groupBy("stem", F.xxhash64("rest", "size")).count()
     partners = F.sum(F.least("count", F.lit(kept_per_kind)))
-    return kinds.groupBy("stem").agg(partners.alias("partners"), (F.sum("count") * partners.cast("double")).alias("work"))
+    work = F.sum("count") * partners.cast("double")
+    return kinds.groupBy("stem").agg(partners.alias("partners"), work.alias("work"))
 
 
 def _no_items() -> Column:

@@ -168,7 +168,7 @@ def _lacks_id() -> Column:
 
 def _set_aside(export: DataFrame, name: str, reason: Column) -> DataFrame:
     cells = F.struct(*(column for column in export.columns if column != "line_no"))
-    judged = export.select(
+    checked = export.select(
         F.lit(name).alias("export"), "line_no", reason.alias("reason"), F.to_json(cells).alias("evidence")
     )
-    return judged.where(F.col("reason").isNotNull())
+    return checked.where(F.col("reason").isNotNull())

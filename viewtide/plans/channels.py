@@ -84,8 +84,8 @@ def channel_versions(lookups: DataFrame) -> DataFrame:
 
 def _version_boundaries(lookups: DataFrame) -> DataFrame:
     """The sightings that open a version, and one blank row after each channel's last sighting."""
-    sightings = stage(lookups.select("channel_id", "poll_id", "fetched_at", F.struct(*VERSIONED_COLUMNS).alias("facts")))
-    sightings = with_even_blocks(sightings, "poll_id", "block")
+    sightings = lookups.select("channel_id", "poll_id", "fetched_at", F.struct(*VERSIONED_COLUMNS).alias("facts"))
+    sightings = with_even_blocks(stage(sightings), "poll_id", "block")
     ends = sightings.groupBy("channel_id").agg(F.max("poll_id").alias("poll_id"), F.max("block").alias("block"))
     compared = with_preceding(
         union_all([sightings, ends]),

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.features.table import LABEL_COLUMNS
 from viewtide.feeds.responses import read_feeds
 from viewtide.operators.rows import union_all
 from viewtide.plans.backfill import merge_legacy
@@ -72,9 +71,6 @@ def exported_videos(store: Store, features: DataFrame, corpus: DataFrame) -> Dat
         store.scan_table(CATALOGUE, origin).select("video_id", F.lit(origin).alias("origin"))
         for origin in (STORED, POLLED, LEGACY)
     )
-    labels = features.groupBy("video_id", *LABEL_COLUMNS).agg(F.count("*").alias("snapshot_count"))
-    return (
-        origins.join(labels, "video_id")
-        .select("video_id", "origin", "snapshot_count", "peak_view_count", "days_to_peak", "will_trend", "performance_bucket")
-        .join(corpus, "video_id")
-    )
+    labels = ["peak_view_count", "days_to_peak", "will_trend", "performance_bucket"]
+    videos = features.groupBy("video_id", *labels).agg(F.count("*").alias("snapshot_count"))
+    return origins.join(videos.select("video_id", "snapshot_count", *labels), "video_id").join(corpus, "video_id")

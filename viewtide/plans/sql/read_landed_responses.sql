@@ -7,7 +7,8 @@ WITH lines AS MATERIALIZED (
   SELECT *, doc->>'fetched_at' AS time_text,
          CASE WHEN json_type(doc, '$.poll_id') IN ('BIGINT', 'UBIGINT')
               THEN try_cast(doc->>'poll_id' AS BIGINT) END AS poll_id,
-         CASE WHEN poll_id IS NULL THEN 'corrupt' WHEN (doc->>'error') IS NOT NULL THEN 'failed' ELSE 'ok' END AS status,
+         CASE WHEN poll_id IS NULL THEN 'corrupt'
+              WHEN (doc->>'error') IS NOT NULL THEN 'failed' ELSE 'ok' END AS status,
          CASE WHEN status = 'ok' THEN json_extract(doc, '$.items[*]') END AS items
   FROM lines
 ), items AS (
