@@ -31,7 +31,7 @@ BAD_COUNTERS = ["", "1,204", "12.0", "\t5", "5\n", "1234567890123456789", "٣"]
 CELL_NUMBERS = [*COUNTERS, *BAD_COUNTERS, "12.00", "12.7", "12.", "NA", "hidden", "1e3"]
 VIEWS = [None, -5, 0, 1, 9_999, 10_000, 10_000, 19_999, 20_000, 40_000, 100_000, 1_000_000, 5_000_000_000]
 TAGS = ["pop", "Pop", " pop ", "hip hop", "rock", "jazz", "news", "live", "", " ", "é", "東京", "😀", "～", "a\tb"]
-WORDS = ["Hello,", "world", "WORLD", "top", "10", "Café", "東京", "a|b", "\u0130", "\u212a", '"quoted"', "back\\", "#1", "NA"]
+WORDS = ["Hello,", "world", "WORLD", "10", "Café", "東京", "a|b", "\u0130", "\u212a", '"quoted"', "back\\", "#1", "NA"]
 SPACES = [" ", " ", " ", "  ", "\n", "\r\n", "\xa0", "\u3000", "\x1c", "\u200b", "\u2028"]
 LEXICON = {
     "good": (1.9, "word"), "bad": (-1.9, "word"), "meh": (0.0, "word"), "😍": (2.7, "word"), "ótimo": (1.8, "word"),

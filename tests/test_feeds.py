@@ -116,6 +116,7 @@ def test_requests_are_full_and_only_new_videos_need_details(spark, make_tables):
 def test_landed_files_become_tables_that_the_other_jobs_read(spark, tmp_path):
     sound = '{"poll_id": 7, "fetched_at": "2024-05-01", "region": "US", "new": 1, "items": [{"id": "\\u00e9"}]}'
     damaged = [sound[:-1], sound + "}", sound.replace('"', "'"), sound.replace("7", '"7"'), ""]
+    damaged += [sound.replace("}]", ",}]"), sound.replace("[{", "[oops, {"), sound.replace("u00", "q")]
     (tmp_path / "landing/charts").mkdir(parents=True)
     (tmp_path / "landing/charts/1.jsonl").write_text(f"{sound}\n")
     (tmp_path / "landing/charts/2.jsonl").write_text("\n".join([*damaged, sound]))
@@ -123,6 +124,7 @@ def test_landed_files_become_tables_that_the_other_jobs_read(spark, tmp_path):
 
     report = parse_landing(read_landing_lines(spark, str(tmp_path / "landing")), output)
 
-    assert values(report.where("status = 'ok'"), "line_id", "item_id", "item_value") == [(1, "é", "US"), (7, "é", "US")]
+    accepted = report.where("status = 'ok'")
+    assert values(accepted, "line_id", "item_id", "item_value") == [(1, "é", "US"), (10, "é", "US")]
     assert values(spark.read.parquet(output.path("corrupt_lines")), "line_id", "raw_line") == [*enumerate(damaged, 2)]
     assert values(queries.chart_entries(spark, output.folder), "response_id", "video_id") == [(1, "é")]

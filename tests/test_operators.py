@@ -16,7 +16,7 @@ from viewtide.operators.quantiles import exact_quantiles
 from viewtide.operators.rows import dedupe_first, dedupe_last
 from viewtide.operators.search import first_at_least
 from viewtide.operators.similarity import nearest_sets
-from viewtide.operators.skew import find_hot_keys, lookup, salted_join
+from viewtide.operators.skew import find_hot_keys, lookup
 from viewtide.sources.scratch import stage
 
 
@@ -55,7 +55,7 @@ def test_a_lookup_spreads_hot_keys_over_tasks(spark, configure, skewed):
 
 def test_salting_refuses_joins_that_it_would_get_wrong(skewed):
     with pytest.raises(ValueError, match="full"):
-        salted_join(skewed, skewed, find_hot_keys(skewed, ["key"]), "full")
+        lookup(skewed, skewed, ["key"], "full")
 
 
 @pytest.mark.parametrize("only_hot_keys", [False, True])

@@ -30,8 +30,9 @@ def build_features(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     """
     labels = video_labels(videos, snapshots).select("video_id", *LABEL_COLUMNS)
     labelled = video_features(videos.join(labels, "video_id"))
-    rows = join_snapshots(labelled, snapshots).withColumnRenamed("fetched_at", "fetch_timestamp")
-    return rows.select(*FEATURE_COLUMNS)
+    # A merge join leaves a video's rows side by side, so Parquet stores its long texts only once.
+    rows = join_snapshots(labelled.hint("merge"), snapshots)
+    return rows.withColumnRenamed("fetched_at", "fetch_timestamp").select(*FEATURE_COLUMNS)
 
 
 def corpus_videos(videos: DataFrame, snapshots: DataFrame) -> DataFrame:

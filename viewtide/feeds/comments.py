@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtide.feeds.responses import COMMENTS, distinct_responses, first_page, page_is_sound, sound_items
 from viewtide.feeds.sentiment import score_sentiment
+from viewtide.operators.skew import spread
 
 _TEXT = "item.snippet.topLevelComment.snippet.textOriginal"
 _REPLIES = "item.snippet.totalReplyCount"
@@ -15,7 +16,7 @@ _UNITS_PER_POINT = 10_000
 
 def top_comments(responses: DataFrame, k: int = COMMENTS.page_size) -> DataFrame:
     """The ``text`` and ``replies`` of those among each response's first ``k`` threads that have text."""
-    return sound_items(distinct_responses(responses), replace(COMMENTS, page_size=k)).select(
+    return sound_items(_pages(responses), replace(COMMENTS, page_size=k)).select(
         "response_id", "position", "video_id", *_thread_columns()
     )
 
@@ -34,7 +35,7 @@ def comment_metrics(responses: DataFrame, lexicon: DataFrame) -> DataFrame:
     usable_page = F.when(page_is_sound(COMMENTS), first_page(COMMENTS))
     # An unusable response goes on as one blank thread, which scores 0 and has no replies.
     threads = (
-        distinct_responses(responses)
+        _pages(responses)
         .select(*response, F.posexplode_outer(usable_page).alias("position", "item"))
         .select(*response, "position", *_thread_columns())
     )
@@ -66,6 +67,11 @@ def avg_top_comment_replies(replies: str) -> Column:
     return F.bround(F.avg(F.col(replies).cast("decimal(23,4)")), 2).cast("double")
 
 
+def _pages(responses: DataFrame) -> DataFrame:
+    """The distinct responses. Scoring and summarising reuse their partitioning and add no shuffle."""
+    return spread(distinct_responses(responses), "response_id")
+
+
 def _thread_columns() -> list[Column]:
     return [F.coalesce(_REPLIES, F.lit(0)).alias("replies"), F.col(_TEXT).alias("text")]
 

@@ -10,7 +10,7 @@ from viewtide.functions.times import parse_utc
 from viewtide.operators.rows import union_all
 from viewtide.operators.skew import lookup
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 # The id and the one telling value that the line report shows for each feed.
 _REPORTED_FIELDS = {
@@ -35,19 +35,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _response(feed: Feed) -> Column:
-    """A line as a struct, if it is exactly one JSON object and has an integer ``poll_id``."""
+    """A line as a struct, if it is exactly one JSON object of the declared types and has a ``poll_id``."""
     fields = {field.name: field.dataType for field in schemas.TABLES[feed.table] if field.name != "response_id"}
-    schema = schemas.record(**fields | {"fetched_at": schemas.TEXT})
+    response = schemas.record(**fields | {"fetched_at": schemas.TEXT})
     # Spark's parser ignores whatever follows the first value. So the line is parsed as a list with
     # an end mark, which is only found in second place if the line holds one value and no more.
     mark = F.xxhash64("raw_line")
-    listed = F.concat(F.lit("["), "raw_line", F.lit(',{"poll_id":'), mark.cast("string"), F.lit("}]"))
+    wrapped = F.concat(F.lit('{"list":['), "raw_line", F.lit(',{"poll_id":'), mark.cast("string"), F.lit("}]}"))
+    wrapper = F.from_json(wrapped, schemas.record(list=ArrayType(response), fault=schemas.TEXT), _STRICT_JSON)
 
-    def sole_object(values: Column) -> Column:
-        is_whole = (F.size(values) == 2) & (F.get(values, 1)["poll_id"] == mark)
-        return F.when(is_whole & F.get(values, 0)["poll_id"].isNotNull(), F.get(values, 0))
+    def sole_object(parsed: Column) -> Column:
+        first, second = F.get(parsed["list"], 0), F.get(parsed["list"], 1)
+        return F.when(parsed["fault"].isNull() & first["poll_id"].isNotNull() & (second["poll_id"] == mark), first)
 
-    return F.transform(F.array(F.from_json(listed, ArrayType(schema), _STRICT_JSON)), sole_object)[0]
+    # Binding the parsed value to a lambda's argument keeps it from being parsed once per use.
+    return F.transform(F.array(wrapper), sole_object)[0]
 
 
 def corrupt_lines(parsed: DataFrame) -> DataFrame:

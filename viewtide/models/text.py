@@ -53,7 +53,7 @@ def corpus_topics(
     if not vocabulary:
         return empty_table(corpus.sparkSession, record(video_id=TEXT, topic_id=INT, topic_terms=TEXT, weight=DOUBLE))
 
-    counts = spread(counter.transform(documents).drop("words"))
+    counts = spread(counter.transform(documents).drop("words"), "video_id")
     # With the whole corpus in every pass and next to no decay, the online optimizer is batch
     # variational Bayes. The smooth priors keep such short records from locking into their first topic.
     model = LDA(

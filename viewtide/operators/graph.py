@@ -1,65 +1,68 @@
 """Iterative algorithms on undirected graphs, given as one row per edge with the ends ``a`` and ``b``."""
 
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.rows import union_all
-from viewtide.operators.skew import find_hot_keys, lookup, salted_join
+from viewtide.operators.skew import find_hot_keys, fits_broadcast, lookup, spread
 from viewtide.sources.scratch import stage
 
-_STEPS_PER_STAGE = 8
+_STEPS_PER_STAGE = 4
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_steps: int = 400) -> DataFrame:
     """``node``, ``degree``, ``strength`` and PageRank ``score``, for edges with a ``weight``.
 
-    Every score is within ``tolerance`` of the exact solution, as a share of its own value.
+    The errors of all scores add up to no more than ``tolerance``.
     """
     arcs = _both_ways(stage(edges.select("a", "b", "weight")))
     nodes = stage(arcs.groupBy("a").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
-    share = damping * F.col("weight") / F.col("strength")
-    passed_on = lookup(arcs, nodes, ["a"]).select("a", "b", share.alias("share"))
-    # A link without a share carries a node's own scores to the next step, which saves a join.
-    links = stage(union_all([passed_on, nodes.select("a", F.col("a").alias("b"))]))
-    hubs = find_hot_keys(links, ["a"])
+    advance = _pagerank_step(arcs, nodes, damping)
 
     # Scores average 1 until the end, so that the iteration does not need the number of nodes.
-    plain_step = (1 - damping) + F.sum(F.col("share") * F.col("score"))
-    current, earlier = (F.max(F.when(F.col("share").isNull(), F.col(name))) for name in ("score", "earlier"))
-    scores = nodes.select("a", F.lit(1.0).alias("score"), F.lit(1.0).alias("earlier"))
-    for step, boost in enumerate(islice(_chebyshev_boosts(damping), max_steps), start=1):
-        scores = (
-            salted_join(links, scores.select("a", "score", "earlier"), hubs)
-            .groupBy(F.col("b").alias("a"))
-            .agg(
-                (earlier + boost * (plain_step - earlier)).alias("score"),
-                current.alias("earlier"),
-                (F.abs(plain_step - current) / (1 - damping)).alias("earlier_error"),
-            )
-        )
-        if step % _STEPS_PER_STAGE == 0:
-            scores = stage(scores)
-            error, total = scores.agg(F.max("earlier_error"), F.sum("earlier")).first()
-            if error is None or error <= tolerance / 2:
-                score = (F.col("earlier") / F.lit(total)).alias("score")
-                return nodes.join(scores, "a").select(F.col("a").alias("node"), "degree", "strength", score)
+    scores = nodes.select("a", *(F.lit(1.0).alias(name) for name in ("score", "earlier", "boost")))
+    for _ in range(0, max_steps, _STEPS_PER_STAGE):
+        for _ in range(_STEPS_PER_STAGE):
+            scores = advance(scores)
+        scores = stage(scores)
+        residual, total = scores.agg(F.zeroifnull(F.avg("residual")), F.sum("earlier")).first()
+        if 2 * residual / (1 - damping) <= tolerance:
+            score = (F.col("earlier") / F.lit(total)).alias("score")
+            return nodes.join(scores, "a").select(F.col("a").alias("node"), "degree", "strength", score)
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps")
 
 
-def _chebyshev_boosts(damping: float) -> Iterator[float]:
-    """The weights of Chebyshev acceleration (Golub and Varga, 1961).
+def _pagerank_step(arcs: DataFrame, nodes: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
+    """A function that moves each ``score`` to ``earlier``, with its ``residual``, and computes the next.
 
-    An undirected graph has a real spectrum, on which they reach the same solution as the plain
-    iteration in less than a third of the steps.
+    A step overshoots by the ``boost`` of Chebyshev acceleration (Golub and Varga, 1961). An undirected
+    graph has a real spectrum, on which this reaches the solution in under a third of the steps.
     """
-    yield 1.0
-    boost = 2.0
-    while True:
-        boost = 1 / (1 - damping**2 * boost / 4)
-        yield boost
+    share = damping * F.col("weight") / F.col("strength")
+    passed_on = lookup(arcs, nodes, ["a"]).select("a", "b", share.alias("share"))
+    hubs = find_hot_keys(arcs, ["a"])
+    # A link without a share carries a node's own values to the next step, which saves a join.
+    links = stage(spread(hubs.deal(union_all([passed_on, nodes.select("a", F.col("a").alias("b"))])), "b"))
+    strategy = "broadcast" if fits_broadcast(nodes) else "shuffle_hash"
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.col("share").isNull(), F.col(name)))
+
+    plain_step = (1 - damping) + F.sum(F.col("share") * F.col("score"))
+    updates = [
+        (own("earlier") + own("boost") * (plain_step - own("earlier"))).alias("score"),
+        own("score").alias("earlier"),
+        F.abs(plain_step - own("score")).alias("residual"),
+        (1 / (1 - damping**2 / 4 * F.when(own("boost") == 1, 2).otherwise(own("boost")))).alias("boost"),
+    ]
+
+    def advance(scores: DataFrame) -> DataFrame:
+        received = links.join(hubs.repeat(scores).hint(strategy), ["a", "_shard"])
+        return received.groupBy(F.col("b").alias("a")).agg(*updates)
+
+    return advance
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def with_preceding(
     if split is not None and not split:
         return rows.withColumns(over_earlier(by, order))
 
-    is_split = F.lit(True) if split is None else split.is_hot()
+    is_split = F.lit(True) if split is None else split.is_hot
     rows = rows.withColumns({"_block": F.when(is_split, as_column(block)), "_is_row": F.lit(True)})
     openings = (
         rows.where(is_split)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +29,24 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.shards_by_hash)
 
+    @cached_property
     def is_hot(self) -> Column:
         return F.xxhash64(*self.key).isin(*self.shards_by_hash)
 
-    def shard_count(self) -> Column:
+    def deal(self, facts: DataFrame) -> DataFrame:
+        """Give each row a ``_shard``: one of its key's shards, which is 0 unless the key is hot."""
+        # A retried task deals its rows the same way. The partition number separates exact copies.
+        shard = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), self._shard_count)
+        return facts.withColumn("_shard", F.when(self.is_hot, shard).otherwise(0))
+
+    def repeat(self, dimension: DataFrame) -> DataFrame:
+        """Repeat each row for every ``_shard`` of its key."""
+        return dimension.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shard_count - 1)))
+
+    @cached_property
+    def _shard_count(self) -> Column:
         counts = F.create_map(*(F.lit(number) for entry in self.shards_by_hash.items() for number in entry))
-        return F.when(self.is_hot(), counts[F.xxhash64(*self.key)]).otherwise(1)
+        return F.when(self.is_hot, counts[F.xxhash64(*self.key)]).otherwise(1) if self else F.lit(1)
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
@@ -55,24 +68,14 @@ def lookup(
     """Join ``facts``, in which one key may dominate, to a ``dimension`` with few rows per key.
 
     A dimension within the session's broadcast limit is left for Spark to broadcast; beyond it the
-    join is salted. ``census`` is a frame with the key distribution of ``facts`` that is cheaper to scan.
+    hot keys are salted. ``census`` has the key distribution of ``facts`` but is cheaper to scan.
     """
-    if fits_broadcast(dimension):
-        return facts.join(dimension, list(on), how)
-    return salted_join(facts, dimension, find_hot_keys(facts if census is None else census, on), how)
-
-
-def salted_join(facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
-    """Deal the facts of each hot key into shards, and repeat only those keys' dimension rows."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the repeated dimension rows")
+        raise ValueError(f"a salted {how} join would return the repeated dimension rows")
+    hot = None if fits_broadcast(dimension) else find_hot_keys(facts if census is None else census, on)
     if not hot:
-        return facts.join(dimension, list(hot.key), how)
-    # A retried task deals its rows the same way. The partition number separates exact copies.
-    shard = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), hot.shard_count())
-    dealt = facts.withColumn("_shard", F.when(hot.is_hot(), shard).otherwise(0))
-    repeated = dimension.withColumn("_shard", F.explode(F.sequence(F.lit(0), hot.shard_count() - 1)))
-    return dealt.join(repeated, [*hot.key, "_shard"], how).drop("_shard")
+        return facts.join(dimension, list(on), how)
+    return hot.deal(facts).join(hot.repeat(dimension), [*on, "_shard"], how).drop("_shard")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -81,10 +84,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= limit
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. A large one is left as it is."""
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal a small input out to all cores by ``key``, ahead of costly per-row work. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _SMALL_SPLIT_BYTES else rows
+    return rows.repartition(cores, *key) if _estimated_bytes(rows) < cores * _SMALL_SPLIT_BYTES else rows
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -46,7 +46,7 @@ class Refresh:
 
     def create(self) -> None:
         """Set up the store if it is absent, from the input's catalogue and history if it has them."""
-        self.store.create_tables(self._inputs if self._inputs.has(CATALOGUE) else None)
+        self.store.create_tables(starting_from=self._inputs)
 
     def ingest(self) -> DataFrame:
         inputs = self._inputs

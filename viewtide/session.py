@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this encoding has statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # An ingest generates more classes than the default cache holds, so a stream would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

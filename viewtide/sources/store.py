@@ -65,13 +65,13 @@ class Store:
     def create_tables(self, starting_from: Tables | None = None) -> "Store":
         """Set the store up if it is absent, and otherwise leave it alone.
 
-        It starts empty, or with the catalogue and history of ``starting_from``. These are read where
-        they lie and never written to.
+        The catalogue and the history start empty unless ``starting_from`` has them. Then they are read
+        where they lie and never written to.
         """
         if self.manifest().version == 0:
             load = Load(self, STORED)
             for table in (CATALOGUE, HISTORY):
-                if starting_from:
+                if starting_from and starting_from.has(table):
                     load.include(table, starting_from.path(table))
                 else:
                     load.append(table, empty_table(self.spark, _SCHEMAS[table]))
@@ -135,8 +135,6 @@ class Load:
 
     def include(self, table: str, path: str) -> None:
         """Make existing Parquet data a part of a table without copying or checking it."""
-        if not files.exists(self._store.spark, path):
-            raise FileNotFoundError(path)
         self._parts.append(Part(table, self._origin, files.qualified(self._store.spark, path)))
 
     def consolidate(self, table: str) -> None:
