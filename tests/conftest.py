@@ -1,12 +1,13 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_tables import AwkwardTables, write_tables
-from viewtide.session import build_session
+from viewtide.session import build_session, overridden
 from viewtide.sources.tables import Tables
 
 
@@ -21,18 +22,8 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    originals = {}
-
-    def change(key: str, value) -> None:
-        originals.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in originals.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(overridden(spark, {key: value}))
 
 
 @pytest.fixture

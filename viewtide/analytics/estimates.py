@@ -7,6 +7,7 @@ from viewtide.analytics.tags import tag_uses
 from viewtide.features.snapshots import aged_views
 from viewtide.functions.metrics import EDGE_PERCENTS
 from viewtide.functions.times import utc_day, week_start
+from viewtide.operators.skew import for_sketching
 from viewtide.session import shuffle_partitions
 from viewtide.sources.outputs import replace_table
 
@@ -46,7 +47,7 @@ def velocity_percentiles(videos: DataFrame, snapshots: DataFrame, rank_error: fl
     percents = (50, 90, 99)
     sketch = F.percentile_approx("views_per_day", [percent / 100 for percent in percents], int(5 / rank_error))
     return (
-        aged_views(videos, snapshots.where(F.col("view_count").isNotNull()), "category_id")
+        for_sketching(aged_views(videos, snapshots.where(F.col("view_count").isNotNull()), "category_id"))
         .groupBy(F.coalesce("category_id", F.lit("unknown")).alias("category_id"), band.alias("age_band"))
         .agg(F.count("*").alias("row_count"), *(sketch[i].alias(f"p{percent}") for i, percent in enumerate(percents)))
     )
@@ -83,7 +84,7 @@ def frequent_tags(videos: DataFrame, min_share: float = 0.002) -> DataFrame:
     cutoff = 0.75 * min_share
     sketch = F.call_function("approx_top_k", F.col("tag"), F.lit(int(2 / min_share)), F.lit(int(20 / min_share)))
     return (
-        tag_uses(videos)
+        for_sketching(tag_uses(videos))
         .agg(sketch.alias("top"), F.count("*").alias("total_uses"))
         .select(F.inline("top").alias("tag", "estimated_count"), "total_uses")
         .where(F.col("estimated_count") >= cutoff * F.col("total_uses"))

@@ -43,10 +43,13 @@ def counter_anomalies(snapshots: DataFrame) -> DataFrame:
     A fall is 'zeroed' if it went to 0, which is what a poll stores for an absent counter; a 'dip' if
     the very next reading made up for it; and otherwise a 'correction'.
     """
+    # A fall lies below the highest count so far, and a recovery directly follows a reading that does.
+    # All other readings, nearly the whole history, play no further part.
     series = stage(
-        _sequenced_readings(snapshots).select(
-            "video_id", "place", "fetched_at", "view_count", F.col("previous.view_count").alias("previous_count")
-        )
+        _sequenced_readings(snapshots, place=Running(F.sum, F.lit(1)), highest=Running(F.max, "view_count"))
+        .withColumn("previous_count", F.col("previous.view_count"))
+        .where("least(view_count, previous_count) < highest")
+        .select("video_id", "place", "fetched_at", "view_count", "previous_count")
     )
     falls = series.where("view_count < previous_count").withColumns(
         {"after": F.col("place"), "threshold": F.col("previous_count")}
@@ -67,17 +70,16 @@ def counter_anomalies(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _sequenced_readings(snapshots: DataFrame) -> DataFrame:
-    """Each reading with the ``previous`` one of its video, and its ``place`` among them from 0."""
-    sequenced = with_preceding(
+def _sequenced_readings(snapshots: DataFrame, **more: Running) -> DataFrame:
+    """Each reading with the ``previous`` one of its video, and ``more`` aggregates of the earlier ones."""
+    return with_preceding(
         readings(timed_views(snapshots)),
-        ["video_id"],
-        ["fetched_at"],
-        hour_start("fetched_at"),
-        {"previous": Running(F.max, _reading()), "place": Running(F.sum, F.lit(1))},
+        by=["video_id"],
+        order=["fetched_at"],
+        block=hour_start("fetched_at"),
+        aggregates={"previous": Running(F.max, _reading()), **more},
         split=find_hot_keys(snapshots, ["video_id"]),
     )
-    return sequenced.fillna(0, subset="place")
 
 
 def daily_view_series(snapshots: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ next is which videos are stored, and a video is stored by the first poll that bo
 has its details: a minimum per video.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,9 +63,6 @@ class PollBatch:
         self._known = known.select("video_id")
         aborted = rejects.where("fatal").select("poll_id", F.lit("aborted").alias("status")).distinct()
         self._outcomes = stage(polls.select("poll_id").join(aborted, "poll_id", "left").fillna("applied"))
-        self._trending = stage(self._trending_videos())
-        self._added = stage(self._first_details())
-        self._new = stage(self._with_is_stored(self._trending.select(*_SIGHTING)).where("NOT is_stored"))
 
     def catalogue_rows(self, lexicon: DataFrame) -> DataFrame:
         """The videos that these polls add, each with the ``poll_id`` that adds it."""
@@ -110,6 +109,11 @@ class PollBatch:
         aborted = self._outcomes.where(F.col("status") == "aborted")
         return union_all([applied, aborted]).select(*schemas.POLL_LOG.names)
 
+    @cached_property
+    def _new(self) -> DataFrame:
+        """Each poll's trending videos that were not stored when it began."""
+        return stage(self._with_is_stored(self._trending.select(*_SIGHTING)).where("NOT is_stored"))
+
     def _applied(self) -> DataFrame:
         return self._outcomes.where(F.col("status") == "applied").select("poll_id")
 
@@ -120,17 +124,19 @@ class PollBatch:
         """A feed's bare poll and video ids: a cheap census of its join keys."""
         return self._landed[feed].select("poll_id", F.explode("items.id").alias("video_id"))
 
-    def _trending_videos(self) -> DataFrame:
+    @cached_property
+    def _trending(self) -> DataFrame:
         """One row per applied poll and video on its charts, with a flag for each region."""
         in_region = (F.max(F.col("region") == region).alias(name) for region, name in _REGION_COUNTS.items())
-        return top_chart_entries(self._responses(CHARTS)).groupBy(*_SIGHTING).agg(*in_region)
+        return stage(top_chart_entries(self._responses(CHARTS)).groupBy(*_SIGHTING).agg(*in_region))
 
-    def _first_details(self) -> DataFrame:
+    @cached_property
+    def _added(self) -> DataFrame:
         """For each unknown video, the earliest details that came in a poll in which it was trending."""
         trending = self._trending.select(*_SIGHTING)
         details = lookup(video_details(self._landed[VIDEOS]), trending, _SIGHTING, "left_semi", self._sightings(VIDEOS))
         earliest = dedupe_first(details, ["video_id"], ["poll_id", "response_id", "position"])
-        return earliest.join(self._known, "video_id", "left_anti")
+        return stage(earliest.join(self._known, "video_id", "left_anti"))
 
     def _with_is_stored(self, sightings: DataFrame, census: DataFrame | None = None) -> DataFrame:
         """Add whether each row's video was in the catalogue when the row's poll began."""

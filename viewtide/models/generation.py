@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.text import clean_text, words
 from viewtide.operators.ordered import Running, with_preceding
-from viewtide.operators.skew import lookup
+from viewtide.operators.skew import find_hot_keys, lookup
 from viewtide.sources.outputs import replace_table
 from viewtide.sources.scratch import stage
 
@@ -33,8 +33,14 @@ def write_word_chain(videos: DataFrame, path: str) -> DataFrame:
         .groupBy(*_STATE, "next")
         .agg(F.count("*").alias("tickets"))
     )
-    earlier = {"first_ticket": Running(F.sum, "tickets")}
-    numbered = with_preceding(counts, _STATE, ["next"], F.left("next", F.lit(2)), earlier).fillna(0)
+    numbered = with_preceding(
+        counts,
+        by=_STATE,
+        order=[F.hash("next"), "next"],
+        block=F.shiftright(F.hash("next"), 22),
+        aggregates={"first_ticket": Running(F.sum, "tickets")},
+        split=find_hot_keys(counts, _STATE),
+    ).fillna(0)
     lotteries = counts.groupBy("style", "field", F.col("word").alias("next")).agg(F.sum("tickets").alias("next_total"))
     last_ticket = F.col("first_ticket") + F.col("tickets") - 1
     slots = F.explode(F.sequence(_slot(F.col("first_ticket")), _slot(last_ticket)))

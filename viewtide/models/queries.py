@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.features.table import build_corpus, corpus_videos
+from viewtide.feeds.polls import PollBatch
+from viewtide.feeds.responses import all_rejects, read_feeds
 from viewtide.models import generation, growth, outcomes, text
-from viewtide.plans.queries import ingest_polls
 from viewtide.sources.scratch import scratch_path, stage
 from viewtide.sources.tables import Tables
 
@@ -33,7 +34,10 @@ def score_new_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of trending of each video that the polls add, by a model of the videos stored before."""
     model = outcomes.TrendModel(scratch_path(spark, "trend-model"))
     model.train(_outcome_examples(spark, data_dir))
-    return model.score(ingest_polls(spark, data_dir), scratch_path(spark, "trend-scores"))
+    tables = Tables(spark, data_dir)
+    landed = read_feeds(tables)
+    polls = PollBatch(tables.read("poll_markers"), landed, all_rejects(landed), tables.videos)
+    return model.score(polls.catalogue_rows(tables.lexicon), scratch_path(spark, "trend-scores"))
 
 
 def forecast_week_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from viewtide.sources.scratch import stage
 def first_at_least(series: DataFrame, probes: DataFrame, key: str, chunk_size: int = 256) -> DataFrame:
     """Add to each probe, as the struct ``found``, the first row of its series that answers it.
 
-    ``series`` has ``key``, ``place`` (0, 1, 2, ... within a key), ``value`` and any other columns.
+    ``series`` has ``key``, ``place`` (a row number within the key), ``value`` and any other columns.
     A probe has ``key``, ``after`` and ``threshold``, and asks for the lowest place beyond ``after``
     whose value is at least ``threshold``. ``found`` is null if there is none.
     """

@@ -53,7 +53,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """Scan the key columns once, through a sketch of fixed size, for values that fill a task."""
     partitions = shuffle_partitions(rows.sparkSession)
     sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(_MAX_HOT_KEYS), F.lit(_SKETCH_SIZE))
-    heaviest, total = rows.agg(sketch, F.count("*")).first()
+    heaviest, total = for_sketching(rows).agg(sketch, F.count("*")).first()
     shard_rows = max(total / (partitions * _SHARDS_PER_PARTITION), 1)
     return HotKeys(key, {hashed: math.ceil(n / shard_rows) for hashed, n in heaviest if n > shard_rows})
 
@@ -90,5 +90,11 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, *key) if _estimated_bytes(rows) < cores * _SMALL_SPLIT_BYTES else rows
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let a task read many splits, so that the number of sketches to merge does not grow with the data."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

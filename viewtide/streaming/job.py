@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from viewtide import schemas
+from viewtide.session import is_local, overridden, shuffle_partitions
 from viewtide.sources.batch_tables import KeyedTable
 from viewtide.sources.scratch import scratch_scope
 
@@ -35,10 +36,16 @@ class StreamJob(ABC):
     """A job that keeps its checkpoint and its output tables under ``folder``, and resumes from them.
 
     Without an ``interval`` such as '5 minutes', it takes in what has arrived and then stops.
+    ``state_partitions`` is fixed by the first start. It defaults to the session's shuffle partitions,
+    or on a single machine to its cores, since each costs a RocksDB instance and a commit per batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, interval: str | None = None, state_partitions: int | None = None
+    ):
         self.spark, self.folder, self.interval = spark, folder, interval
+        usual = spark.sparkContext.defaultParallelism if is_local(spark) else shuffle_partitions(spark)
+        self.state_partitions = state_partitions or usual
 
     @abstractmethod
     def start(self, *inputs: DataFrame) -> StreamingQuery:
@@ -61,12 +68,7 @@ class StreamJob(ABC):
         writer = rows.writeStream.outputMode(mode).foreachBatch(write_in_scope)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+        settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
         # A query copies the session's settings as it starts, so they can be put back at once.
-        unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
-        for key in unset:
-            self.spark.conf.set(key, _STATE_SETTINGS[key])
-        try:
+        with overridden(self.spark, settings | {"spark.sql.shuffle.partitions": str(self.state_partitions)}):
             return writer.start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
