@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.metrics import length_band
-from viewtide.functions.numbers import duration_seconds, is_finite
+from viewtide.functions.numbers import duration_seconds
 from viewtide.functions.text import clean_text, corpus_line, words
 from viewtide.functions.times import parse_utc, utc_day, utc_hour, week_start, whole_days_between
 
@@ -21,7 +21,7 @@ class VideoInputs(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     def _transform(self, videos: DataFrame) -> DataFrame:
         parsed = videos.withColumns({"published": parse_utc("published_at"), "seconds": duration_seconds("duration")})
         subscribers = F.when(F.col("subscriber_count") > 0, F.col("subscriber_count"))
-        sentiment = F.when(is_finite("avg_comment_sentiment"), F.nullifzero("avg_comment_sentiment"))
+        sentiment = F.when(F.abs("avg_comment_sentiment") <= 1, F.nullifzero("avg_comment_sentiment"))
         days_unnoticed = F.greatest(whole_days_between("published", parse_utc("added_at")), F.lit(0))
         return parsed.withColumns(
             {
