@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.rows import chart, counters, details, marker, values
 from viewtide.cli import main
@@ -67,6 +68,9 @@ def test_importing_twice_is_refused_unless_merging(spark, tmp_path):
     assert values(Store(spark, store).scan_table(HISTORY)) == [("a", "2023-10-02", 3, 2, 1)]
 
 
-def test_a_named_query_is_written_as_parquet(spark, inputs, tmp_path):
-    assert main(["query", "discover_videos", "--input", inputs.folder, "--output", str(tmp_path)]) == 0
-    assert values(spark.read.parquet(str(tmp_path))) == [("a", "new", 1, 1, 1)]
+def test_a_named_query_is_written_to_a_new_folder_only(spark, inputs, tmp_path):
+    command = ["query", "discover_videos", "--input", inputs.folder, "--output", str(tmp_path / "report")]
+    assert main(command) == 0
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(command)
+    assert values(spark.read.parquet(str(tmp_path / "report"))) == [("a", "new", 1, 1, 1)]

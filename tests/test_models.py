@@ -160,7 +160,7 @@ def test_suggestions_follow_the_odds_of_their_category(make_tables, tmp_path):
     titles = ["Red fox"] * 60 + ["red HEN runs!"] * 20
     corpus = [video(f"v{n}", category_id="1", title=title, tags="pets") for n, title in enumerate(titles)]
     corpus += [video("other", category_id="2", title="Blue", tags="sky|sea"), video("blank", category_id="2")]
-    chain = generation.write_word_chain(make_tables(videos=corpus).videos, str(tmp_path))
+    chain = generation.write_word_chain(make_tables(videos=corpus).videos, str(tmp_path / "chain"))
     new = [video(f"n{n}", category_id="1") for n in range(1000)] + [video("x", category_id="2"), video("y")]
 
     texts = generation.suggest_texts(chain, make_tables(videos=new).videos).toPandas().set_index("video_id")

@@ -9,7 +9,7 @@ from viewtide.functions.metrics import EDGE_PERCENTS
 from viewtide.functions.times import utc_day, week_start
 from viewtide.operators.skew import for_sketching
 from viewtide.session import shuffle_partitions
-from viewtide.sources.outputs import replace_table
+from viewtide.sources.outputs import write_table
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
@@ -58,7 +58,7 @@ def write_chart_sketches(entries: DataFrame, path: str) -> DataFrame:
     daily = entries.groupBy("region", utc_day("fetched_at").alias("day")).agg(
         F.count("*").alias("entry_count"), F.hll_sketch_agg(F.xxhash64("video_id"), _HLL_BITS).alias("sketch")
     )
-    return replace_table(daily, path)
+    return write_table(daily, path)
 
 
 def distinct_charting(sketches: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from viewtide.plans.ingest import consolidate_polls
 from viewtide.plans.landing import parse_landing
 from viewtide.plans.refresh import JOBS, JobFailedError, Refresh
 from viewtide.session import build_session
-from viewtide.sources.outputs import replace_table
+from viewtide.sources.outputs import write_table
 from viewtide.sources.store import CatalogueKeyError, Store
 from viewtide.sources.tables import Tables
 from viewtide.sources.text_files import read_landing_lines, read_legacy_csv
@@ -58,7 +58,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _parse_landing(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """turn JSON Lines files in <landing>/<feed>/ into response tables"""
+    """turn JSON Lines files in <landing>/<feed>/ into new response tables"""
     parse_landing(read_landing_lines(spark, arguments.landing), Tables(spark, arguments.output))
 
 
@@ -86,8 +86,8 @@ def _consolidate(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """run a named query and write its result as Parquet"""
-    replace_table(named_queries()[arguments.name](spark, arguments.input), arguments.output)
+    """run a named query and write its result as Parquet to a new folder"""
+    write_table(named_queries()[arguments.name](spark, arguments.input), arguments.output)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from viewtide.functions.text import clean_text, words
 from viewtide.operators.ordered import Running, with_preceding
 from viewtide.operators.skew import find_hot_keys, lookup
-from viewtide.sources.outputs import replace_table
+from viewtide.sources.outputs import write_table
 from viewtide.sources.scratch import stage
 
 FIELDS = ("title", "tags")
@@ -45,7 +45,7 @@ def write_word_chain(videos: DataFrame, path: str) -> DataFrame:
     last_ticket = F.col("first_ticket") + F.col("tickets") - 1
     slots = F.explode(F.sequence(_slot(F.col("first_ticket")), _slot(last_ticket)))
     chain = lookup(numbered, lotteries, ["style", "field", "next"], census=counts).withColumn("slot", slots)
-    return replace_table(chain, path)
+    return write_table(chain, path)
 
 
 def suggest_texts(chain: DataFrame, videos: DataFrame, max_words: int = 10, seed: int = 1) -> DataFrame:

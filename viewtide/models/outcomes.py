@@ -11,7 +11,7 @@ from viewtide.functions.metrics import BUCKETS
 from viewtide.models.inputs import VideoInputs
 from viewtide.models.training import SupervisedModel, derive, ridge_stages
 from viewtide.operators.quantiles import exact_median
-from viewtide.sources.outputs import replace_table
+from viewtide.sources.outputs import write_table
 
 
 def outcome_examples(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ class TrendModel(SupervisedModel):
 
     def score(self, videos: DataFrame, path: str) -> DataFrame:
         """Write the probabilities of newly ingested catalogue rows as a table, and return it."""
-        return replace_table(self.predict(videos).select("video_id", "poll_id", "channel_id", "probability"), path)
+        return write_table(self.predict(videos).select("video_id", "poll_id", "channel_id", "probability"), path)
 
 
 class BucketModel(SupervisedModel):

@@ -1 +1 @@
-"""The batch jobs: each reads its inputs, writes its outputs, and is safe to run again."""
+"""The batch jobs: each reads its inputs and writes its outputs, and none adds anything twice."""

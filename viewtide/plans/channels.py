@@ -8,7 +8,7 @@ from viewtide.functions.times import parse_utc
 from viewtide.operators.ordered import Running, with_even_blocks, with_preceding
 from viewtide.operators.rows import dedupe_last, union_all
 from viewtide.sources.batch_tables import KeyedTable
-from viewtide.sources.outputs import replace_table
+from viewtide.sources.outputs import write_table
 from viewtide.sources.scratch import stage
 
 VERSIONED_COLUMNS = ("subscriber_count", "channel_country", "channel_keywords")
@@ -56,8 +56,8 @@ def _channels_in_catalogue(videos: DataFrame) -> DataFrame:
 
 
 def write_channel_history(lookups: DataFrame, path: str) -> DataFrame:
-    """Write ``channel_versions`` as a table and return it as read back."""
-    return replace_table(channel_versions(lookups), path)
+    """Write ``channel_versions`` as a new table and return it as read back."""
+    return write_table(channel_versions(lookups), path)
 
 
 def channel_versions(lookups: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 
 from viewtide.feeds.landing import corrupt_lines, line_report, parse_lines, parsed_responses
 from viewtide.feeds.responses import FEEDS
-from viewtide.sources.outputs import replace_table
+from viewtide.sources.outputs import write_table
 from viewtide.sources.scratch import stage
 from viewtide.sources.tables import Tables
 
 
 def parse_landing(lines: DataFrame, output: Tables) -> DataFrame:
-    """Write one response table per feed and a table of corrupt lines; return the line report."""
+    """Write one new response table per feed and a table of corrupt lines; return the line report."""
     parsed = stage(parse_lines(lines))
-    responses = {feed: replace_table(parsed_responses(parsed, feed), output.path(feed.table)) for feed in FEEDS}
-    return line_report(responses, replace_table(corrupt_lines(parsed), output.path("corrupt_lines")))
+    responses = {feed: write_table(parsed_responses(parsed, feed), output.path(feed.table)) for feed in FEEDS}
+    return line_report(responses, write_table(corrupt_lines(parsed), output.path("corrupt_lines")))

@@ -12,7 +12,7 @@ from viewtide.feeds.flatten import channel_lookup
 from viewtide.feeds.responses import all_rejects, read_feeds
 from viewtide.functions.times import parse_utc
 from viewtide.plans import backfill, channels, compaction, exports, ingest, inventory, landing, refresh, relabel
-from viewtide.sources.outputs import replace_table
+from viewtide.sources.outputs import write_table
 from viewtide.sources.scratch import scratch_path
 from viewtide.sources.store import CATALOGUE, HISTORY, POLLED, STORED, CatalogueKeyError, Load, Store
 from viewtide.sources.tables import Tables
@@ -50,7 +50,7 @@ def read_landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the failed responses and defective items of all feeds; ``fatal`` ones abort a poll."""
     defects = all_rejects(read_feeds(Tables(spark, data_dir)))
-    return replace_table(defects, scratch_path(spark, "quarantine")).drop("evidence")
+    return write_table(defects, scratch_path(spark, "quarantine")).drop("evidence")
 
 
 def ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
+    """The sorted names of the folders in ``parent`` that hold a file called ``marker``."""
+    system, pattern = _resolve(spark, f"{parent}/*/{marker}")
+    return sorted(entry.getPath().getParent().getName() for entry in system.globStatus(pattern))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. An existing target is an error and is never replaced."""
     system, destination = _resolve(spark, target)

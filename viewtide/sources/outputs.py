@@ -1,4 +1,4 @@
-"""Outputs that each run rebuilds whole."""
+"""Writing outputs. Only the ``replace_`` functions take the place of what an earlier run wrote."""
 
 import re
 
@@ -10,6 +10,12 @@ from viewtide.sources import files
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a path that must be new, and return them as read back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier run's output, and return them as read back."""
     _require_own_output(rows.sparkSession, path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.session import is_local
 from viewtide.sources.files import TransientFolder
+from viewtide.sources.outputs import write_table
 
 _scoped_folder: ContextVar[TransientFolder | None] = ContextVar("scoped_folder", default=None)
 
@@ -37,9 +38,7 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. Later steps also get column pruning and the
     table's real size, from which Spark decides whether it may be broadcast.
     """
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_table(rows, scratch_path(rows.sparkSession, "stage"))
 
 
 @contextmanager
