@@ -21,7 +21,7 @@ from viewtide.sources.scratch import stage
 
 
 def nearest_sets(
-    sets: DataFrame, k: int, min_shared: int, min_similarity: float, split_above: int = 256
+    sets: DataFrame, k: int, min_shared: int, min_similarity: float, split_above: int = 64
 ) -> DataFrame:
     """For ``id`` and ``items`` (no repeats): ``id``, ``rank``, ``other_id``, ``shared``, ``similarity``.
 
