@@ -32,6 +32,17 @@ def test_a_second_refresh_gives_the_same_exports(spark, inputs, tmp_path):
         assert values(spark.read.text(str(tmp_path / "corpus"))) == ["a title ", "old one "]
 
 
+def test_queries_read_a_store_as_their_input(spark, inputs, tmp_path):
+    assert main(["refresh", "--input", inputs.folder, "--output", str(tmp_path), "--jobs", "create", "backfill"]) == 0
+    assert main(["query", "video_labels", f"--input={tmp_path}/store", f"--output={tmp_path}/labels"]) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/labels")) == [("old", 1, 10, 4, 1, "Standard")]
+
+
+def test_a_mistyped_input_does_not_set_up_an_empty_store(spark, tmp_path):
+    assert main(["refresh", f"--input={tmp_path}/typo", f"--output={tmp_path}"]) == 1
+    assert not (tmp_path / "store").exists()
+
+
 def test_a_failed_job_stops_the_later_ones(spark, inputs, tmp_path):
     # A made-up corrupt file.
     Path(inputs.path("legacy_daily")).write_text("not Parquet")

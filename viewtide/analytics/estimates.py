@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.analytics.tags import tag_uses
-from viewtide.features.snapshots import aged_views
+from viewtide.features.snapshots import join_snapshots
 from viewtide.functions.metrics import EDGE_PERCENTS
 from viewtide.functions.times import utc_day, week_start
 from viewtide.operators.skew import for_sketching
@@ -47,7 +47,7 @@ def velocity_percentiles(videos: DataFrame, snapshots: DataFrame, rank_error: fl
     percents = (50, 90, 99)
     sketch = F.percentile_approx("views_per_day", [percent / 100 for percent in percents], int(5 / rank_error))
     return (
-        for_sketching(aged_views(videos, snapshots.where(F.col("view_count").isNotNull()), "category_id"))
+        for_sketching(join_snapshots(videos, snapshots.where(F.col("view_count").isNotNull()), "category_id"))
         .groupBy(F.coalesce("category_id", F.lit("unknown")).alias("category_id"), band.alias("age_band"))
         .agg(F.count("*").alias("row_count"), *(sketch[i].alias(f"p{percent}") for i, percent in enumerate(percents)))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from viewtide.features.catalogue import published_videos
 from viewtide.features.labels import with_labels
-from viewtide.features.snapshots import aged_views, readings, timed_views
+from viewtide.features.snapshots import join_snapshots, readings, timed_views
 from viewtide.functions.times import HOUR, SECOND, hour_start, micros_between, utc_day
 from viewtide.operators.ordered import Running, with_even_blocks, with_preceding
 from viewtide.operators.quantiles import exact_median
@@ -151,7 +151,7 @@ def view_milestones(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def early_readings(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The readings of each video's first week, with its ``age`` at each in microseconds."""
-    aged = aged_views(videos, snapshots.where(F.col("view_count").isNotNull()))
+    aged = join_snapshots(videos, snapshots.where(F.col("view_count").isNotNull()))
     aged = aged.select("video_id", micros_between("published_at", "fetched_at").alias("age"), "view_count")
     return readings(aged.where(F.col("age").between(0, max(EARLY_HOURS) * HOUR)))
 
@@ -172,7 +172,7 @@ def early_views(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
 def growth_curves(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per performance bucket and age in days, the share of their peak that videos have reached."""
     by_age = stage(
-        aged_views(videos, snapshots)
+        join_snapshots(videos, snapshots)
         .groupBy("video_id", "days_since_published")
         .agg(F.count("*").alias("snapshot_count"), F.max("view_count").alias("views"))
         .withColumn("peak_view_count", F.max("views").over(Window.partitionBy("video_id")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtide.features.catalogue import published_videos
 from viewtide.features.labels import rated_videos
-from viewtide.features.snapshots import aged_views, readings
+from viewtide.features.snapshots import join_snapshots, readings
 from viewtide.functions.metrics import BUCKETS, length_band
 from viewtide.functions.numbers import duration_seconds, is_finite
 from viewtide.functions.text import topic_set
@@ -116,7 +116,7 @@ def channel_track_record(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def _peak_rises(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The moments since publication at which a video's known peak appears or rises, and by how much."""
-    seen = aged_views(videos, snapshots.where(F.col("view_count").isNotNull()), "channel_id")
+    seen = join_snapshots(videos, snapshots.where(F.col("view_count").isNotNull()), "channel_id")
     seen = seen.where("fetched_at >= published_at").select("video_id", "channel_id", "fetched_at", "view_count")
     compared = with_preceding(
         readings(seen),

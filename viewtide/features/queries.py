@@ -23,7 +23,7 @@ def snapshot_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable snapshot with its video's age in days and its views per day."""
     tables = Tables(spark, data_dir)
     return (
-        snapshots.aged_views(tables.videos, tables.snapshots)
+        snapshots.join_snapshots(tables.videos, tables.snapshots)
         .withColumnRenamed("fetched_at", "fetch_timestamp")
         .select("video_id", "fetch_timestamp", "view_count", "days_since_published", "views_per_day")
     )

@@ -26,22 +26,17 @@ def readings(views: DataFrame) -> DataFrame:
     return views.groupBy(*others).agg(F.max("view_count").alias("view_count"))
 
 
-def join_snapshots(published: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Give each timed snapshot its video's columns, ``days_since_published`` and ``views_per_day``.
+def with_velocity(joined: DataFrame) -> DataFrame:
+    """Add ``days_since_published`` and ``views_per_day`` to snapshots that carry ``published_at``."""
+    aged = joined.withColumn("days_since_published", days_since_published("fetched_at", "published_at"))
+    return aged.withColumn("views_per_day", views_per_day("view_count", "days_since_published"))
 
-    ``published`` has a parsed ``published_at``. Orphans and unobserved videos drop out.
-    """
-    return (
-        lookup(timed_snapshots(snapshots), published, ["video_id"], census=snapshots)
-        .withColumn("days_since_published", days_since_published("fetched_at", "published_at"))
-        .withColumn("views_per_day", views_per_day("view_count", "days_since_published"))
-    )
 
-
-def aged_views(videos: DataFrame, snapshots: DataFrame, *carry: str) -> DataFrame:
-    """``join_snapshots`` for view counts alone, with only the catalogue columns named in ``carry``."""
+def join_snapshots(videos: DataFrame, snapshots: DataFrame, *carry: str) -> DataFrame:
+    """The timed view counts of published videos, ``with_velocity`` and the catalogue columns in ``carry``."""
     published = published_videos(videos.select("video_id", "published_at", *carry))
-    return join_snapshots(published, snapshots.select("video_id", "fetch_timestamp", "view_count"))
+    views = timed_snapshots(snapshots).select("video_id", "fetched_at", "view_count")
+    return with_velocity(lookup(views, published, ["video_id"], census=snapshots))
 
 
 def orphan_statistics(snapshots: DataFrame, videos: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from viewtide import schemas
 from viewtide.features.catalogue import published_videos, video_features
 from viewtide.features.labels import video_labels
-from viewtide.features.snapshots import join_snapshots, timed_snapshots
+from viewtide.features.snapshots import timed_snapshots, with_velocity
 from viewtide.functions.text import clean_text, corpus_line
+from viewtide.operators.skew import find_hot_keys, salted_join
 
 LABEL_COLUMNS = ("peak_view_count", "will_trend", "days_to_peak", "performance_bucket")
 FEATURE_COLUMNS = (
@@ -31,8 +32,8 @@ def build_features(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     labels = video_labels(videos, snapshots).select("video_id", *LABEL_COLUMNS)
     labelled = video_features(videos.join(labels, "video_id"))
     # A merge join leaves a video's rows side by side, so Parquet stores its long texts only once.
-    rows = join_snapshots(labelled.hint("merge"), snapshots)
-    return rows.withColumnRenamed("fetched_at", "fetch_timestamp").select(*FEATURE_COLUMNS)
+    rows = salted_join(timed_snapshots(snapshots), labelled.hint("merge"), find_hot_keys(snapshots, ["video_id"]))
+    return with_velocity(rows).withColumnRenamed("fetched_at", "fetch_timestamp").select(*FEATURE_COLUMNS)
 
 
 def corpus_videos(videos: DataFrame, snapshots: DataFrame) -> DataFrame:

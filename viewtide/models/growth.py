@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.analytics.growth import early_readings, latest_within
-from viewtide.features.snapshots import aged_views
+from viewtide.features.snapshots import join_snapshots
 from viewtide.functions.times import HOUR
 from viewtide.models.inputs import VideoInputs
 from viewtide.models.training import SupervisedModel, derive, ridge_stages
@@ -80,7 +80,7 @@ def growth_shapes(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     total = views_within(SHAPE_HORIZON)
     shares = (F.try_divide(views_within(days), total).alias(f"share_{days}") for days in SHAPE_DAYS)
     return (
-        aged_views(videos, snapshots)
+        join_snapshots(videos, snapshots)
         .groupBy("video_id")
         .agg(*shares, ((total > 0) & (F.max(age) >= SHAPE_HORIZON)).alias("is_complete"))
         .where("is_complete")

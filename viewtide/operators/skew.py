@@ -70,12 +70,18 @@ def lookup(
     A dimension within the session's broadcast limit is left for Spark to broadcast; beyond it the
     hot keys are salted. ``census`` has the key distribution of ``facts`` but is cheaper to scan.
     """
+    if fits_broadcast(dimension):
+        return facts.join(dimension, list(on), how)
+    return salted_join(facts, dimension, find_hot_keys(facts if census is None else census, on), how)
+
+
+def salted_join(facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """Join on the key of ``hot``, with each hot key's facts dealt into shards."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would return the repeated dimension rows")
-    hot = None if fits_broadcast(dimension) else find_hot_keys(facts if census is None else census, on)
     if not hot:
-        return facts.join(dimension, list(on), how)
-    return hot.deal(facts).join(hot.repeat(dimension), [*on, "_shard"], how).drop("_shard")
+        return facts.join(dimension, list(hot.key), how)
+    return hot.deal(facts).join(hot.repeat(dimension), [*hot.key, "_shard"], how).drop("_shard")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

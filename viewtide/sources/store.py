@@ -5,9 +5,7 @@ of the store. Readers follow the newest manifest, so they see all tables of a lo
 and a load that stops halfway needs no repair. No file is ever changed or deleted.
 """
 
-import json
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from viewtide import schemas
 from viewtide.sources import files
+from viewtide.sources.manifests import Manifest, Part, newest_manifest, publish_manifest
 from viewtide.sources.tables import Tables, conform, empty_table
 
 CATALOGUE, HISTORY = "videos", "video_statistics"
@@ -40,21 +39,6 @@ class ConcurrentLoadError(RuntimeError):
     """Another load was published after this one began."""
 
 
-class Part(NamedTuple):
-    """One folder of one table."""
-
-    table: str
-    origin: str
-    path: str
-
-
-class Manifest(NamedTuple):
-    """The folders that make up the store after ``version`` loads."""
-
-    version: int
-    parts: list[Part]
-
-
 class Store:
     """The tables under ``root``. Any number of jobs may read them; one at a time may load."""
 
@@ -68,11 +52,13 @@ class Store:
         The catalogue and the history start empty unless ``starting_from`` has them. Then they are read
         where they lie and never written to.
         """
+        if starting_from and not files.exists(self.spark, starting_from.folder):
+            raise FileNotFoundError(f"there is no input folder {starting_from.folder}")
         if self.manifest().version == 0:
             load = Load(self, STORED)
             for table in (CATALOGUE, HISTORY):
                 if starting_from and starting_from.has(table):
-                    load.include(table, starting_from.path(table))
+                    load.include(table, *starting_from.sources(table))
                 else:
                     load.append(table, empty_table(self.spark, _SCHEMAS[table]))
             load.publish()
@@ -84,7 +70,7 @@ class Store:
         A store that was never set up is empty; a folder that has gone missing is an error.
         """
         schema = _schema(table, with_poll_id)
-        paths = [part.path for part in self.manifest().parts if part.table == table and origin in (None, part.origin)]
+        paths = self.manifest().paths(table, origin)
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
     def known_video_ids(self) -> DataFrame:
@@ -93,15 +79,14 @@ class Store:
 
     def manifest(self) -> Manifest:
         """The newest manifest."""
-        published = [name for name in files.names_in(self.spark, f"{self.root}/_manifests") if name.isdigit()]
-        if not published:
-            return Manifest(0, [])
-        parts = json.loads(files.read_text(self.spark, f"{self.root}/_manifests/{published[-1]}"))
-        return Manifest(int(published[-1]), [Part(**part) for part in parts])
+        return newest_manifest(self.spark, self.root)
 
 
 class Load:
-    """Appends to a store that stay invisible until ``publish``. Each returns its rows as read back."""
+    """Appends to a store that stay invisible until ``publish``. Each returns its rows as read back.
+
+    ``video_ids`` are the catalogue's ids, with those that the load has appended so far.
+    """
 
     def __init__(self, store: Store, origin: str):
         self._store = store
@@ -133,9 +118,9 @@ class Load:
         self.include(table, path)
         return self._store.spark.read.schema(schema).parquet(path)
 
-    def include(self, table: str, path: str) -> None:
+    def include(self, table: str, *paths: str) -> None:
         """Make existing Parquet data a part of a table without copying or checking it."""
-        self._parts.append(Part(table, self._origin, files.qualified(self._store.spark, path)))
+        self._parts += [Part(table, self._origin, files.qualified(self._store.spark, path)) for path in paths]
 
     def consolidate(self, table: str) -> None:
         """Rewrite a table's folders of this load's origin as one, since many small loads slow its scans."""
@@ -147,11 +132,8 @@ class Load:
 
     def publish(self) -> None:
         """Show all of the load's appends at once."""
-        spark, folder = self._store.spark, f"{self._store.root}/_manifests"
-        draft = f"{folder}/draft-{uuid.uuid4().hex}"
-        files.write_text(spark, draft, json.dumps([part._asdict() for part in self._parts], indent=1))
         try:
-            files.move(spark, draft, f"{folder}/{self._version + 1:010d}")
+            publish_manifest(self._store.spark, self._store.root, Manifest(self._version + 1, self._parts))
         except FileExistsError as error:
             raise ConcurrentLoadError(f"{self._store.root} changed during the load; run it again") from error
 

@@ -8,23 +8,32 @@ from pyspark.sql.types import StructType
 
 from viewtide import schemas
 from viewtide.sources import files
+from viewtide.sources.manifests import newest_manifest
 
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables of one folder, read with their declared schemas."""
+    """The input tables of one folder, read with their declared schemas.
+
+    If the folder is the root of a store, the catalogue and the history are the store's.
+    """
 
     spark: SparkSession
     folder: str
 
     def path(self, name: str) -> str:
+        """Where the folder keeps a table that is not part of a store."""
         return f"{self.folder}/{name}.parquet"
 
+    def sources(self, name: str) -> list[str]:
+        """The paths that hold a table's rows."""
+        return newest_manifest(self.spark, self.folder).paths(name) or [self.path(name)]
+
     def has(self, name: str) -> bool:
-        return files.exists(self.spark, self.path(name))
+        return files.exists(self.spark, self.sources(name)[0])
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(*self.sources(name))
 
     @property
     def videos(self) -> DataFrame:

@@ -34,7 +34,7 @@ def _without_carriage_returns(cells: DataFrame) -> DataFrame:
 def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``line_id``, ``feed`` and ``raw_line`` of the files that lie in ``<folder>/<feed>/``."""
     feed = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-    lines = spark.read.text(f"{folder}/*").withColumns({"feed": feed, "raw_line": F.col("value")})
+    lines = spark.read.text(folder, recursiveFileLookup=True).withColumns({"feed": feed, "raw_line": F.col("value")})
     return _in_file_order(lines, ["feed", "raw_line"], "line_id")
 
 
