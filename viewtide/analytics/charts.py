@@ -8,11 +8,12 @@ from itertools import combinations, permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtide.features.catalogue import published_videos
 from viewtide.features.snapshots import timed_views
 from viewtide.feeds.charts import REGIONS, chart_points
 from viewtide.functions.times import DAY, HOUR, micros_between, utc_day, week_start
 from viewtide.operators.ordered import with_even_blocks
-from viewtide.operators.quantiles import exact_median
+from viewtide.operators.quantiles import exact_median, exact_quantiles
 from viewtide.operators.rows import dedupe_first, union_all
 from viewtide.operators.skew import lookup
 from viewtide.sources.scratch import stage
@@ -153,7 +154,7 @@ def views_at_entry(entries: DataFrame, counters: DataFrame, snapshots: DataFrame
     ``counters`` are landed counter items, which are pooled with the stored ``snapshots``.
     """
     entry = ["region", "video_id", "entered_at"]
-    debuts = stage(entries.groupBy("region", "video_id").agg(F.min("fetched_at").alias("entered_at")))
+    debuts = stage(_debuts(entries))
     # The bare ids keep a video without any reading in the result.
     pooled = union_all(
         [timed_views(snapshots), counters.select("video_id", "fetched_at", "view_count"), debuts.select("video_id")]
@@ -175,23 +176,71 @@ def views_at_entry(entries: DataFrame, counters: DataFrame, snapshots: DataFrame
 
 
 def category_share(entries: DataFrame, videos: DataFrame, details: DataFrame) -> DataFrame:
-    """Each category's share of a region's chart points in a week.
-
-    A video has its catalogue category, or else that of its first landed ``details``.
-    """
-    arrival = ["poll_id", "response_id", "position"]
-    # Catalogue rows have a null arrival, which sorts first.
-    claims = union_all([videos.select("video_id", "category_id"), details.select("video_id", "category_id", *arrival)])
-    categories = dedupe_first(claims, ["video_id"], arrival).drop(*arrival)
+    """Each category's share of a region's chart points in a week."""
     return (
         entries.groupBy("region", week_start(utc_day("fetched_at")).alias("week_start"), "video_id")
         .agg(F.count("*").alias("entries"), F.sum(chart_points()).alias("points"))
-        .join(categories, "video_id", "left")
+        .join(_first_known(videos, details, "category_id"), "video_id", "left")
         .groupBy("region", "week_start", F.coalesce("category_id", F.lit("unknown")).alias("category_id"))
         .agg(F.sum("entries").alias("entry_count"), F.count("*").alias("video_count"), F.sum("points").alias("points"))
         .withColumn("share", F.col("points") / F.sum("points").over(Window.partitionBy("region", "week_start")))
     )
 
 
+def time_to_trend(entries: DataFrame, videos: DataFrame, details: DataFrame) -> DataFrame:
+    """Per region and category, the exact median and 90th percentile of hours from publication to debut.
+
+    Debuts on a region's first day of charts are left out, since they may have charted unseen before.
+    """
+    debuts = stage(_debuts(entries))
+    first_days = stage(debuts.groupBy("region").agg(F.min(utc_day("entered_at")).alias("first_day")))
+    waits = stage(
+        lookup(debuts, first_days, ["region"])
+        .where(utc_day("entered_at") > F.col("first_day"))
+        .join(published_videos(_first_known(videos, details, "category_id", "published_at")), "video_id")
+        .select(
+            "region",
+            F.coalesce("category_id", F.lit("unknown")).alias("category_id"),
+            (F.greatest(micros_between("published_at", "entered_at"), F.lit(0)) / HOUR).alias("hours"),
+        )
+    )
+    cell = ["region", "category_id"]
+    return (
+        exact_quantiles(with_even_blocks(waits, "hours", "block"), "hours", [50, 90], cell, block="block")
+        .groupBy(*cell, F.col("row_count").alias("video_count"))
+        .agg(F.min("quantile").alias("median_hours"), F.max("quantile").alias("p90_hours"))
+    )
+
+
+def label_agreement(entries: DataFrame, rated: DataFrame) -> DataFrame:
+    """Per performance bucket of the ``rated`` videos, how many of them really charted, and how well.
+
+    The labels come from view counts alone, so this shows how far they stand for trending.
+    """
+    charted = entries.groupBy("video_id").agg(F.sum(chart_points()).alias("points"))
+    return (
+        rated.join(charted, "video_id", "left")
+        .groupBy("performance_bucket")
+        .agg(
+            F.count("*").alias("video_count"),
+            F.count("points").alias("charted_count"),
+            (F.count("points") / F.count("*")).alias("chart_rate"),
+            F.avg("points").alias("mean_points"),
+        )
+    )
+
+
+def _debuts(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("region", "video_id").agg(F.min("fetched_at").alias("entered_at"))
+
+
+def _first_known(videos: DataFrame, details: DataFrame, *columns: str) -> DataFrame:
+    """A video's ``columns`` from the catalogue, even if null, or else from its first landed ``details``."""
+    arrival = ["poll_id", "response_id", "position"]
+    # Catalogue rows have a null arrival, which sorts first.
+    claims = union_all([videos.select("video_id", *columns), details.select("video_id", *columns, *arrival)])
+    return dedupe_first(claims, ["video_id"], arrival).drop(*arrival)
+
+
 def _day() -> Column:
     return utc_day("fetched_at").alias("day")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.analytics import charts, estimates, growth, performance, quality, tags, titles
-from viewtide.features.labels import video_peaks
+from viewtide.features.labels import rated_videos, video_peaks
 from viewtide.feeds.flatten import counter_snapshots
 from viewtide.feeds.queries import chart_entries, flatten_video_details
 from viewtide.plans.backfill import conform_legacy_statistics, null_missing_cells
@@ -144,6 +144,18 @@ def chart_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.category_share(entries, Tables(spark, data_dir).videos, details)
 
 
+def time_to_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours after publication the videos of each category reach each region's chart."""
+    entries, details = chart_entries(spark, data_dir), flatten_video_details(spark, data_dir)
+    return charts.time_to_trend(entries, Tables(spark, data_dir).videos, details)
+
+
+def label_chart_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the videos of each performance bucket really appear on a chart."""
+    tables = Tables(spark, data_dir)
+    return charts.label_agreement(chart_entries(spark, data_dir), rated_videos(tables.videos, tables.snapshots))
+
+
 def metadata_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored titles, tags and other metadata that differ from the latest landed details."""
     return quality.metadata_drift(Tables(spark, data_dir).videos, flatten_video_details(spark, data_dir))
