@@ -62,10 +62,10 @@ def channel_scorecard(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     ranks = with_preceding(
         channels.groupBy("total_peak_views").count(),
-        [],
-        [F.desc("total_peak_views")],
-        -magnitude_block("total_peak_views"),
-        {"ahead": Running(F.sum, "count")},
+        by=[],
+        order=[F.desc("total_peak_views")],
+        block=-magnitude_block("total_peak_views"),
+        aggregates={"ahead": Running(F.sum, "count")},
     )
     return lookup(channels, ranks, ["total_peak_views"]).select(
         "channel_id",
@@ -97,14 +97,19 @@ def channel_track_record(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
             F.max("view_count").alias("highest"),
         )
     )
-    so_far = {
-        "prior_videos": Running(F.sum, "debuts"),
-        "prior_views": Running(F.sum, "rise"),
-        "prior_best_views": Running(F.max, "highest"),
-    }
-    busiest = find_hot_keys(timeline, ["channel_id"])
-    records = with_preceding(timeline, ["channel_id"], ["moment"], hour_start("moment"), so_far, split=busiest)
-    at_uploads = records.where(F.col("uploads") > 0).select("channel_id", "moment", *so_far)
+    records = with_preceding(
+        timeline,
+        by=["channel_id"],
+        order=["moment"],
+        block=hour_start("moment"),
+        aggregates={
+            "prior_videos": Running(F.sum, "debuts"),
+            "prior_views": Running(F.sum, "rise"),
+            "prior_best_views": Running(F.max, "highest"),
+        },
+        split=find_hot_keys(timeline, ["channel_id"]),
+    )
+    at_uploads = records.where(F.col("uploads") > 0)
     return lookup(uploads, at_uploads, ["channel_id", "moment"]).select(
         "video_id",
         "channel_id",
@@ -120,10 +125,10 @@ def _peak_rises(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     seen = seen.where("fetched_at >= published_at").select("video_id", "channel_id", "fetched_at", "view_count")
     compared = with_preceding(
         readings(seen),
-        ["video_id"],
-        ["fetched_at"],
-        hour_start("fetched_at"),
-        {"peak": Running(F.max, "view_count")},
+        by=["video_id"],
+        order=["fetched_at"],
+        block=hour_start("fetched_at"),
+        aggregates={"peak": Running(F.max, "view_count")},
         split=find_hot_keys(snapshots, ["video_id"]),
     )
     return compared.where("peak IS NULL OR view_count > peak").select(

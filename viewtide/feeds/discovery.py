@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtide.feeds.charts import region_bit
 from viewtide.feeds.responses import CHANNELS, COMMENTS, COUNTERS, VIDEOS
-from viewtide.operators.ordered import Running, with_preceding
+from viewtide.operators.ordered import with_row_number
 from viewtide.operators.rows import union_all
 from viewtide.sources.scratch import stage
 
@@ -47,13 +47,13 @@ def fetch_requests(entries: DataFrame, details: DataFrame, known: DataFrame) ->
         COMMENTS: new,
         COUNTERS: tracked_video_ids(known, new),
     }
-    ids = union_all(
-        ids.toDF("id").withColumns({"feed": F.lit(feed.name), "size": F.lit(IDS_PER_REQUEST[feed])})
+    queue = union_all(
+        ids.toDF("id").withColumns({"feed": F.lit(feed.name), "batch_size": F.lit(IDS_PER_REQUEST[feed])})
         for feed, ids in wanted.items()
     )
     digest = F.md5("id")
-    queued = with_preceding(ids, ["feed"], [digest, "id"], digest.substr(1, 3), {"ahead": Running(F.sum, F.lit(1))})
-    return queued.select("feed", (F.floor(F.zeroifnull("ahead") / F.col("size")) + 1).alias("request_no"), "id")
+    queue = with_row_number(queue, "place", by=["feed"], order=[digest, "id"], block=digest.substr(1, 3))
+    return queue.select("feed", F.ceil(F.col("place") / F.col("batch_size")).alias("request_no"), "id")
 
 
 def tracked_videos(entries: DataFrame, known: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ from viewtide.operators.skew import lookup
 from viewtide.sources.scratch import stage
 
 _REGION_COUNTS = {region: f"{region.lower()}_count" for region in REGIONS}
+# The key of a video within one poll.
 _SIGHTING = ["poll_id", "video_id"]
 
 
@@ -99,10 +100,15 @@ class PollBatch:
             .groupBy("poll_id")
             .agg(*(F.count_if(name).alias(name) for name in (*counted, *_REGION_COUNTS.values())))
         )
-        saved_earlier = {"saved_earlier": Running(F.sum, "videos_saved")}
+        tallies = with_preceding(
+            stage(tallies),
+            by=[],
+            order=["poll_id"],
+            block=magnitude_block("poll_id"),
+            aggregates={"saved_earlier": Running(F.sum, "videos_saved")},
+        )
         applied = (
-            with_preceding(stage(tallies), [], ["poll_id"], magnitude_block("poll_id"), saved_earlier)
-            .withColumn("known_count", F.zeroifnull("saved_earlier") + self._known.count())
+            tallies.withColumn("known_count", F.zeroifnull("saved_earlier") + self._known.count())
             .withColumn("tracked_count", F.col("known_count") + F.col("new_count"))
             .withColumn("status", F.lit("applied"))
         )

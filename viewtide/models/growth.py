@@ -17,15 +17,20 @@ SHAPE_HORIZON = 14
 
 
 def forecast_examples(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The videos with views by 48 hours and a later reading by 168, with two of their early readings."""
-    first_counted = F.min(F.when(F.col("view_count") > 0, F.struct("age", "view_count")))
+    """The videos with views by 48 hours and a later reading by 168, with their early counts."""
     return (
         early_readings(videos, snapshots)
         .groupBy("video_id")
-        .agg(first_counted.alias("first"), latest_within(48).alias("early"), latest_within(168).alias("week"))
+        .agg(
+            F.min(F.when(F.col("view_count") > 0, F.struct("age", "view_count"))).alias("first"),
+            F.max(F.when(F.col("age") <= 48 * HOUR, F.col("view_count"))).alias("highest_48h"),
+            latest_within(48).alias("early"),
+            latest_within(168).alias("week"),
+        )
         .where("early.view_count > 0 AND week.view_count > 0 AND week.age > early.age")
         .select(
             "video_id",
+            "highest_48h",
             (F.col("first.age") / HOUR).alias("hours_first"),
             F.col("first.view_count").alias("views_first"),
             (F.col("early.age") / HOUR).alias("hours_48h"),
@@ -46,15 +51,16 @@ class WeekViewsModel(SupervisedModel):
 
     def stages(self, fitted: DataFrame) -> list:
         # Early views follow a power of the age. Its exponent so far, the momentum, tells how much of
-        # the remaining time will turn into growth.
+        # the remaining time will turn into growth. A last reading that dipped will mostly bounce back.
         curve = derive(
             "ln(169 / (1 + hours_48h)) AS time_left",
-            "try_divide(ln(views_48h / views_first), ln((1 + hours_48h) / (1 + hours_first))) AS exponent",
+            "try_divide(ln(highest_48h / views_first), ln((1 + hours_48h) / (1 + hours_first))) AS exponent",
             "exponent IS NULL AS seen_once",
             "least(greatest(coalesce(exponent, 0.7), 0), 2) AS momentum",
             "momentum * time_left AS growth_left",
+            "ln(highest_48h / views_48h) AS dip",
         )
-        numbers = ["time_left", "seen_once", "momentum", "growth_left"]
+        numbers = ["time_left", "seen_once", "momentum", "growth_left", "dip"]
         ridge = ridge_stages(fitted, ["category_id", "length_band"], numbers, "log_growth")
         return [VideoInputs(), curve, *ridge, derive("views_48h * exp(estimate) AS predicted_views")]
 

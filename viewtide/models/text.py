@@ -1,5 +1,6 @@
 """Models that read titles and tags: a category classifier and a topic model."""
 
+import numpy as np
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
@@ -43,7 +44,7 @@ def corpus_topics(
 ) -> DataFrame:
     """Each video's mix of themes by latent Dirichlet allocation: one row per video and topic.
 
-    ``topic_terms`` are the topic's ten likeliest words, and a video's ``weight`` values add up to 1.
+    ``topic_terms`` are the ten words that mark the topic, and a video's ``weight`` values add up to 1.
     """
     documents = stage(corpus.select("video_id", words("record").alias("words")))
     counter = CountVectorizer(
@@ -68,8 +69,7 @@ def corpus_topics(
         seed=seed,
     ).fit(counts)
 
-    described = sorted(model.describeTopics().collect())
-    terms = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+    terms = _telling_terms(model.topicsMatrix().toArray(), vocabulary)
     # The model gives a record without known words no weight at all; it gets an even mix instead.
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / topics] * topics))
     return (
@@ -78,3 +78,10 @@ def corpus_topics(
         .select("video_id", F.posexplode(mix).alias("topic_id", "weight"))
         .select("video_id", "topic_id", F.lit(terms)[F.col("topic_id")].alias("topic_terms"), "weight")
     )
+
+
+def _telling_terms(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """For each topic's column of word weights, the words that are both likely in it and rare in the others."""
+    in_topic = weights / weights.sum(axis=0)
+    salience = in_topic * np.log(in_topic / in_topic.mean(axis=1, keepdims=True))
+    return [" ".join(vocabulary[index] for index in np.argsort(-column)[:10]) for column in salience.T]

@@ -63,6 +63,14 @@ def with_preceding(
     )
 
 
+def with_row_number(
+    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[ColumnOrName], block: ColumnOrName
+) -> DataFrame:
+    """Number each group's rows from 1, block by block as in ``with_preceding``."""
+    counted = with_preceding(rows, by, order, block, {name: Running(F.sum, F.lit(1))})
+    return counted.withColumn(name, F.zeroifnull(name) + 1)
+
+
 def magnitude_block(number: ColumnOrName) -> Column:
     """A block number for counts: the values of one block lie within 0.1% of each other."""
     number = as_column(number).cast("double")

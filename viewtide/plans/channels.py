@@ -66,10 +66,10 @@ def channel_versions(lookups: DataFrame) -> DataFrame:
     opening = F.struct("polls_before", "fetched_at", "facts", "subscriber_change")
     closings = with_preceding(
         _version_boundaries(lookups),
-        ["channel_id"],
-        ["polls_before"],
-        "block",
-        {"opening": Running(F.max, opening), "version": Running(F.sum, F.lit(1))},
+        by=["channel_id"],
+        order=["polls_before"],
+        block="block",
+        aggregates={"opening": Running(F.max, opening), "version": Running(F.sum, F.lit(1))},
     )
     return closings.where(F.col("version").isNotNull()).select(
         "channel_id",
@@ -89,10 +89,10 @@ def _version_boundaries(lookups: DataFrame) -> DataFrame:
     ends = sightings.groupBy("channel_id").agg(F.max("poll_id").alias("poll_id"), F.max("block").alias("block"))
     compared = with_preceding(
         union_all([sightings, ends]),
-        ["channel_id"],
-        ["poll_id", F.col("facts").isNull()],
-        "block",
-        {"previous": Running(F.max, F.struct("poll_id", "facts")), "polls_before": Running(F.sum, F.lit(1))},
+        by=["channel_id"],
+        order=["poll_id", F.col("facts").isNull()],
+        block="block",
+        aggregates={"previous": Running(F.max, F.struct("poll_id", "facts")), "polls_before": Running(F.sum, F.lit(1))},
     )
     return stage(
         compared.where(~F.col("facts").eqNullSafe(F.col("previous.facts"))).select(

@@ -49,16 +49,20 @@ class Refresh:
         self.store.create_tables(starting_from=self._inputs)
 
     def ingest(self) -> DataFrame:
+        """Apply the finished polls that the store has not seen."""
         inputs = self._inputs
         return ingest_polls(self.store, inputs.read("poll_markers"), read_feeds(inputs), inputs.lexicon)
 
     def backfill(self) -> DataFrame:
+        """Insert what the old exports have and the store lacks."""
         return merge_legacy(self.store, self._inputs.read("legacy_master"), self._inputs.read("legacy_daily"))
 
     def features(self) -> DataFrame:
+        """Rebuild ``<output>/features``."""
         return write_features(*self._stored_tables(), f"{self._output_dir}/features")
 
     def corpus(self) -> DataFrame:
+        """Rebuild ``<output>/corpus``."""
         return write_corpus(*self._stored_tables(), f"{self._output_dir}/corpus")
 
     def _stored_tables(self) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,6 @@
 """Keep video labels current from increments of the history, without rereading the rest of it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.features.labels import attach_days_to_peak, peak_aggregates, snapshot_peaks, with_labels
@@ -47,7 +47,7 @@ def label_changes(table: KeyedTable, increment: int) -> DataFrame:
         F.col("performance_bucket").alias("old_bucket"),
     )
 
-    def differs(now: str, before: str):
+    def differs(now: str, before: str) -> Column:
         return ~F.col(now).eqNullSafe(F.col(before))
 
     kind = (

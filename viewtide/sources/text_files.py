@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewtide.operators.ordered import Running, with_preceding
+from viewtide.operators.ordered import with_row_number
 
 
 def read_legacy_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
@@ -45,5 +45,4 @@ def _in_file_order(scan: DataFrame, columns: list[str], number: str) -> DataFram
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
     )
-    counted = with_preceding(placed, [], ["place"], "split", {"earlier": Running(F.sum, F.lit(1))})
-    return counted.select((F.zeroifnull("earlier") + 1).alias(number), *columns)
+    return with_row_number(placed, number, by=[], order=["place"], block="split").select(number, *columns)
