@@ -51,6 +51,14 @@ def test_a_lookup_spreads_hot_keys_over_tasks(spark, configure, skewed):
     dimension = spark.range(1000).toDF("key")
     assert largest_task_share(skewed.join(dimension, "key", "left")) > 0.33
     assert largest_task_share(lookup(skewed, dimension, ["key"], "left")) < 0.08
+    exact_copies = skewed.select("key").coalesce(1)
+    assert largest_task_share(lookup(exact_copies, dimension, ["key"], "left")) < 0.08
+
+
+def test_a_task_deals_its_rows_alike_in_whatever_order_they_come(skewed):
+    hot = find_hot_keys(skewed, ["key"])
+    forwards, backwards = (stage(skewed.coalesce(1).sortWithinPartitions(order)) for order in ("id", F.desc("id")))
+    assert values(hot.deal(forwards)) == values(hot.deal(backwards))
 
 
 def test_salting_refuses_joins_that_it_would_get_wrong(skewed):

@@ -1,7 +1,7 @@
 """How view counts develop over time.
 
 A *reading* is a snapshot with an id, a valid time and a view count; of several for one video and
-instant, the highest counts. Windows over a video's readings are cut into hours for hot videos.
+instant, the highest counts. Windows over a video's readings are cut into blocks for hot videos.
 Plain windows appear only over one row per day, where the calendar bounds them.
 """
 
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from viewtide.features.catalogue import published_videos
 from viewtide.features.labels import with_labels
 from viewtide.features.snapshots import join_snapshots, readings, timed_views
-from viewtide.functions.times import HOUR, SECOND, hour_start, micros_between, utc_day
-from viewtide.operators.ordered import Running, with_even_blocks, with_preceding
+from viewtide.functions.times import HOUR, SECOND, micros_between, utc_day
+from viewtide.operators.ordered import Running, with_earlier, with_even_blocks
 from viewtide.operators.quantiles import exact_median
 from viewtide.operators.rows import top_k
 from viewtide.operators.search import first_at_least
@@ -72,14 +72,9 @@ def counter_anomalies(snapshots: DataFrame) -> DataFrame:
 
 def _sequenced_readings(snapshots: DataFrame, **more: Running) -> DataFrame:
     """Each reading with the ``previous`` one of its video, and ``more`` aggregates of the earlier ones."""
-    return with_preceding(
-        readings(timed_views(snapshots)),
-        by=["video_id"],
-        order=["fetched_at"],
-        block=hour_start("fetched_at"),
-        aggregates={"previous": Running(F.max, _reading()), **more},
-        split=find_hot_keys(snapshots, ["video_id"]),
-    )
+    hot = find_hot_keys(snapshots, ["video_id"])
+    previous = Running(F.max, _reading())
+    return with_earlier(readings(timed_views(snapshots)), hot, "fetched_at", previous=previous, **more)
 
 
 def daily_view_series(snapshots: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from viewtide.features.snapshots import join_snapshots, readings
 from viewtide.functions.metrics import BUCKETS, length_band
 from viewtide.functions.numbers import duration_seconds, is_finite
 from viewtide.functions.text import topic_set
-from viewtide.functions.times import hour_start, utc_day, utc_hour
-from viewtide.operators.ordered import Running, magnitude_block, with_preceding
+from viewtide.functions.times import utc_day, utc_hour
+from viewtide.operators.ordered import Running, magnitude_block, with_earlier, with_preceding
 from viewtide.operators.quantiles import exact_median
 from viewtide.operators.rows import union_all
 from viewtide.operators.skew import find_hot_keys, lookup
@@ -97,17 +97,13 @@ def channel_track_record(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
             F.max("view_count").alias("highest"),
         )
     )
-    records = with_preceding(
+    records = with_earlier(
         timeline,
-        by=["channel_id"],
-        order=["moment"],
-        block=hour_start("moment"),
-        aggregates={
-            "prior_videos": Running(F.sum, "debuts"),
-            "prior_views": Running(F.sum, "rise"),
-            "prior_best_views": Running(F.max, "highest"),
-        },
-        split=find_hot_keys(timeline, ["channel_id"]),
+        find_hot_keys(timeline, ["channel_id"]),
+        "moment",
+        prior_videos=Running(F.sum, "debuts"),
+        prior_views=Running(F.sum, "rise"),
+        prior_best_views=Running(F.max, "highest"),
     )
     at_uploads = records.where(F.col("uploads") > 0)
     return lookup(uploads, at_uploads, ["channel_id", "moment"]).select(
@@ -123,14 +119,8 @@ def _peak_rises(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The moments since publication at which a video's known peak appears or rises, and by how much."""
     seen = join_snapshots(videos, snapshots.where(F.col("view_count").isNotNull()), "channel_id")
     seen = seen.where("fetched_at >= published_at").select("video_id", "channel_id", "fetched_at", "view_count")
-    compared = with_preceding(
-        readings(seen),
-        by=["video_id"],
-        order=["fetched_at"],
-        block=hour_start("fetched_at"),
-        aggregates={"peak": Running(F.max, "view_count")},
-        split=find_hot_keys(snapshots, ["video_id"]),
-    )
+    hot = find_hot_keys(snapshots, ["video_id"])
+    compared = with_earlier(readings(seen), hot, "fetched_at", peak=Running(F.max, "view_count"))
     return compared.where("peak IS NULL OR view_count > peak").select(
         "channel_id",
         F.col("fetched_at").alias("moment"),

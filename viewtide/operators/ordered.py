@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions import ColumnOrName, as_column
+from viewtide.functions.times import HOUR, MINUTE
 from viewtide.operators.rows import union_all
 from viewtide.operators.skew import HotKeys
 from viewtide.session import shuffle_partitions
@@ -63,6 +64,16 @@ def with_preceding(
     )
 
 
+def with_earlier(rows: DataFrame, hot: HotKeys, instant: str, **aggregates: Running) -> DataFrame:
+    """``with_preceding`` for timelines: groups by the key of ``hot`` that have one row per ``instant``.
+
+    Hot timelines are cut into hours, and the very largest into minutes. So no block has more rows
+    than a minute has instants, even if a whole timeline falls into one burst.
+    """
+    width = HOUR if hot.most_rows <= MINUTE else MINUTE
+    return with_preceding(rows, hot.key, [instant], F.floor(F.unix_micros(instant) / width), aggregates, split=hot)
+
+
 def with_row_number(
     rows: DataFrame, name: str, by: Sequence[str], order: Sequence[ColumnOrName], block: ColumnOrName
 ) -> DataFrame:

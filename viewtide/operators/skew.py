@@ -25,6 +25,7 @@ class HotKeys:
 
     key: Sequence[str]
     shards_by_hash: dict[int, int]
+    most_rows: int
 
     def __bool__(self) -> bool:
         return bool(self.shards_by_hash)
@@ -35,9 +36,11 @@ class HotKeys:
 
     def deal(self, facts: DataFrame) -> DataFrame:
         """Give each row a ``_shard``: one of its key's shards, which is 0 unless the key is hot."""
-        # A retried task deals its rows the same way. The partition number separates exact copies.
-        shard = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), self._shard_count)
-        return facts.withColumn("_shard", F.when(self.is_hot, shard).otherwise(0))
+        # Dealing by position spreads even exact copies. Sorting each task's hot rows first makes a
+        # retried task deal them the same way, so that none is lost or doubled.
+        in_order = facts.sortWithinPartitions(F.when(self.is_hot, F.xxhash64(*facts.columns)))
+        shard = F.pmod(F.hash(F.monotonically_increasing_id()), self._shard_count)
+        return in_order.withColumn("_shard", F.when(self.is_hot, shard).otherwise(0))
 
     def repeat(self, dimension: DataFrame) -> DataFrame:
         """Repeat each row for every ``_shard`` of its key."""
@@ -55,7 +58,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(_MAX_HOT_KEYS), F.lit(_SKETCH_SIZE))
     heaviest, total = for_sketching(rows).agg(sketch, F.count("*")).first()
     shard_rows = max(total / (partitions * _SHARDS_PER_PARTITION), 1)
-    return HotKeys(key, {hashed: math.ceil(n / shard_rows) for hashed, n in heaviest if n > shard_rows})
+    shards = {hashed: math.ceil(n / shard_rows) for hashed, n in heaviest if n > shard_rows}
+    return HotKeys(key, shards, most_rows=max((n for _, n in heaviest), default=0))
 
 
 def lookup(

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.feeds.charts import chart_entries, chart_points, region_bit, top_chart_entries
 from viewtide.feeds.flatten import counter_snapshots
-from viewtide.functions.times import DAY, MINUTE, micros_between, utc_day
+from viewtide.functions.times import DAY, MINUTE, hour_start, micros_between, utc_day
 from viewtide.operators.rows import dedupe_last, top_k, union_all
 from viewtide.schemas import DATE, INSTANT, INT, LONG, TEXT, record
 from viewtide.sources.batch_tables import AppendTable, KeyedTable
@@ -136,8 +136,14 @@ class ChartCounterJoin(StreamJob):
         counts = counter_snapshots(counter_responses).select(
             "poll_id", "video_id", F.col("fetched_at").alias("counted_at"), "view_count"
         )
-        in_time = micros_between("charted_at", "counted_at").between(0, self.MAX_DELAY)
-        matches = entries.join(counts, ["poll_id", "video_id"]).where(in_time)
+        # With the hour in the key, even a huge poll only compares rows that are close in time.
+        deadline = F.timestamp_micros(F.unix_micros("charted_at") + self.MAX_DELAY)
+        hours = F.array_distinct(F.array(hour_start("charted_at"), hour_start(deadline)))
+        matches = (
+            entries.withColumn("hour", F.explode(hours))
+            .join(counts.withColumn("hour", hour_start("counted_at")), ["poll_id", "video_id", "hour"])
+            .where(micros_between("charted_at", "counted_at").between(0, self.MAX_DELAY))
+        )
         return self._launch(union_all([matches, entries]), "append", self._rows().append)
 
     def result(self) -> DataFrame:
