@@ -9,7 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from viewtide.functions import metrics, numbers, text, times
+from viewtide.functions import extremes, metrics, numbers, text, times
+
+EXTREME_COUNTS = [-(2**63), -1, 0, 1, 2**63 - 2, 2**63 - 1]
+EXTREME_MICROS = [-62_135_596_800_000_000, -1, 0, 1, 253_402_300_799_999_999]
 
 
 def evaluate(spark, function, inputs) -> list:
@@ -101,6 +104,24 @@ def test_lists(spark):
     assert evaluate(spark, text.pipe_join, [["a", None, "", "a"], [], None]) == ["a||a", "", ""]
 
 
+@settings(max_examples=10, deadline=None, database=None)
+@given(st.lists(st.tuples(st.sampled_from(EXTREME_COUNTS), st.sampled_from(EXTREME_MICROS)), min_size=1))
+def test_packed_extremes_are_exact_over_the_whole_range(spark, pairs):
+    counts, micros = zip(*pairs)
+    rows = spark.createDataFrame(pa.table({"n": counts, "micros": micros}))
+    instant = F.timestamp_micros("micros")
+    picks = rows.agg(
+        F.unix_micros(extremes.earliest_time_of_peak("n", instant)),
+        extremes.latest_count("n", instant),
+        extremes.earliest_count("n", instant),
+    )
+    assert tuple(picks.first()) == (
+        min(at for n, at in pairs if n == max(counts)),
+        max(n for n, at in pairs if at == max(micros)),
+        max(n for n, at in pairs if at == min(micros)),
+    )
+
+
 def test_a_peak_on_an_edge_falls_in_the_lower_bucket_yet_trends(spark):
     peaks = [30, 40, 41, 50, None]
     buckets = evaluate(spark, lambda x: metrics.performance_bucket(x, {50: 30.0, 75: 40.0, 90: 46.0}), peaks)

@@ -64,6 +64,8 @@ def test_a_task_deals_its_rows_alike_in_whatever_order_they_come(skewed):
 def test_salting_refuses_joins_that_it_would_get_wrong(skewed):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, skewed, find_hot_keys(skewed, ["key"]), "full")
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(skewed, skewed.select(F.col("key").cast("int")), find_hot_keys(skewed, ["key"]))
 
 
 @pytest.mark.parametrize("only_hot_keys", [False, True])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from viewtide.features.catalogue import published_videos
 from viewtide.features.snapshots import timed_views
 from viewtide.feeds.charts import REGIONS, chart_points
+from viewtide.functions.extremes import earliest_count, latest_count
 from viewtide.functions.times import DAY, HOUR, micros_between, utc_day, week_start
 from viewtide.operators.ordered import with_even_blocks
 from viewtide.operators.quantiles import exact_median, exact_quantiles
@@ -153,24 +154,22 @@ def views_at_entry(entries: DataFrame, counters: DataFrame, snapshots: DataFrame
 
     ``counters`` are landed counter items, which are pooled with the stored ``snapshots``.
     """
-    entry = ["region", "video_id", "entered_at"]
     debuts = stage(_debuts(entries))
     # The bare ids keep a video without any reading in the result.
     pooled = union_all(
         [timed_views(snapshots), counters.select("video_id", "fetched_at", "view_count"), debuts.select("video_id")]
     )
     since_entry = micros_between("entered_at", "fetched_at")
-    reading = F.struct("fetched_at", "view_count")
-    earliest_then_highest = F.struct(-since_entry, "view_count")
+    before, after = F.when(since_entry <= 0, F.col("fetched_at")), F.when(since_entry >= DAY, F.col("fetched_at"))
     return (
         lookup(pooled, debuts, ["video_id"], census=snapshots.select("video_id").union(counters.select("video_id")))
-        .groupBy(*entry)
+        .groupBy("region", "video_id", "entered_at")
         .agg(
-            F.max(F.when(since_entry <= 0, reading)).alias("before"),
-            F.max_by(reading, F.when(since_entry >= DAY, earliest_then_highest)).alias("after"),
+            F.max(before).alias("before_at"),
+            latest_count("view_count", before).alias("views_before"),
+            F.min(after).alias("after_at"),
+            earliest_count("view_count", after).alias("views_after"),
         )
-        .select(*entry, "before.*", "after.*")
-        .toDF(*entry, "before_at", "views_before", "after_at", "views_after")
         .withColumn("view_gain", F.col("views_after") - F.col("views_before"))
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from viewtide.features.catalogue import published_videos
 from viewtide.features.labels import with_labels
 from viewtide.features.snapshots import join_snapshots, readings, timed_views
+from viewtide.functions.extremes import latest_count
 from viewtide.functions.times import HOUR, SECOND, micros_between, utc_day
 from viewtide.operators.ordered import Running, with_earlier, with_even_blocks
 from viewtide.operators.quantiles import exact_median
@@ -73,7 +74,7 @@ def counter_anomalies(snapshots: DataFrame) -> DataFrame:
 def _sequenced_readings(snapshots: DataFrame, **more: Running) -> DataFrame:
     """Each reading with the ``previous`` one of its video, and ``more`` aggregates of the earlier ones."""
     hot = find_hot_keys(snapshots, ["video_id"])
-    previous = Running(F.max, _reading())
+    previous = Running(F.max, F.struct("fetched_at", "view_count"))
     return with_earlier(readings(timed_views(snapshots)), hot, "fetched_at", previous=previous, **more)
 
 
@@ -114,15 +115,10 @@ def daily_top_gainers(videos: DataFrame, snapshots: DataFrame, k: int = 10) -> D
 
 def _daily_closes(views: DataFrame, *more: Column) -> DataFrame:
     """Per video and UTC ``day``, the count of its latest reading."""
-    close = F.max(_reading())["view_count"].alias("view_count")
+    close = latest_count("view_count", "fetched_at").alias("view_count")
     return views.groupBy("video_id", utc_day("fetched_at").alias("day")).agg(close, *more)
 
 
-def _reading() -> Column:
-    """Sorts by time and then by count, so that its maximum is the latest reading."""
-    return F.struct("fetched_at", "view_count")
-
-
 def view_milestones(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     """When each video was first seen at each of the ``MILESTONES``, and how many hours that took."""
     first_sightings = (

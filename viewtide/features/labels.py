@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewtide.features.catalogue import published_videos
 from viewtide.features.snapshots import timed_snapshots
+from viewtide.functions.extremes import earliest_time_of_peak
 from viewtide.functions.metrics import (
     EDGE_PERCENTS,
     TREND_PERCENT,
@@ -24,9 +25,7 @@ PEAK_COLUMNS = ("video_id", "snapshot_count", "peak_view_count", "days_to_peak")
 
 def peak_aggregates(views: str, seen_at: str) -> list[Column]:
     """Aggregates for ``peak_view_count`` and ``peak_at``, the earliest time with that count."""
-    candidate = F.struct(F.col(views).alias("views"), (-F.unix_micros(seen_at)).alias("earliness"))
-    peak = F.max(F.when(F.col(views).isNotNull(), candidate))
-    return [peak["views"].alias("peak_view_count"), F.timestamp_micros(-peak["earliness"]).alias("peak_at")]
+    return [F.max(views).alias("peak_view_count"), earliest_time_of_peak(views, seen_at).alias("peak_at")]
 
 
 def snapshot_peaks(timed: DataFrame, *more: Column) -> DataFrame:

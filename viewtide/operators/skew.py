@@ -83,6 +83,8 @@ def salted_join(facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str =
     """Join on the key of ``hot``, with each hot key's facts dealt into shards."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would return the repeated dimension rows")
+    if facts.select(*hot.key).dtypes != dimension.select(*hot.key).dtypes:
+        raise TypeError(f"{hot.key} must have the same types on both sides, or their hashes would differ")
     if not hot:
         return facts.join(dimension, list(hot.key), how)
     return hot.deal(facts).join(hot.repeat(dimension), [*hot.key, "_shard"], how).drop("_shard")
