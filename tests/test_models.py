@@ -36,7 +36,7 @@ def split(predictions) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 
 def reported_quality(folder: Path) -> list[dict]:
-    return [json.loads(line) for part in folder.glob("quality/part-*") for line in part.read_text().splitlines()]
+    return json.loads((folder / "quality.json").read_text())
 
 
 def test_trend_model(examples, tmp_path):

@@ -1,5 +1,6 @@
 """What all supervised models share: split, fit, save, load back and evaluate."""
 
+import json
 import logging
 from abc import ABC, abstractmethod
 
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.times import parse_utc, utc_day
+from viewtide.sources import files
 from viewtide.sources.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -20,7 +22,7 @@ _PRIOR_EXAMPLES = 5
 
 
 class SupervisedModel(ABC):
-    """A model that lives in ``folder``: its pipeline in ``model``, its held-out scores in ``quality``."""
+    """A model that lives in ``folder``: its pipeline in ``model``, its held-out scores in ``quality.json``."""
 
     # The column to learn, and the columns that ``train`` returns beside ``video_id`` and ``held_out``.
     LABEL: str
@@ -37,7 +39,7 @@ class SupervisedModel(ABC):
 
     @abstractmethod
     def quality(self, predictions: DataFrame) -> DataFrame:
-        """A small table of how good the held-out predictions are."""
+        """A few rows on how good the held-out predictions are."""
 
     def train(self, examples: DataFrame) -> DataFrame:
         """Fit on the labelled examples that are not held out, and predict for all with the saved model.
@@ -50,8 +52,9 @@ class SupervisedModel(ABC):
         Pipeline(stages=stages).fit(fitted).save(f"{self.folder}/model")
 
         predictions = stage(self.predict(examples).select("video_id", "held_out", *self.OUTPUTS))
-        self.quality(predictions).write.json(f"{self.folder}/quality")
-        log.info("saved a model of %s and its held-out quality in %s", self.LABEL, self.folder)
+        report = json.dumps([row.asDict() for row in self.quality(predictions).collect()])
+        files.write_text(examples.sparkSession, f"{self.folder}/quality.json", report)
+        log.info("held-out quality of the %s model: %s", self.LABEL, report)
         return predictions
 
     def predict(self, rows: DataFrame) -> DataFrame:
