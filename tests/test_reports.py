@@ -86,7 +86,7 @@ def test_a_return_to_earlier_values_is_a_new_channel_version(spark, make_tables)
 
 
 def test_a_shared_tag_template_does_not_pair_up_its_videos(spark):
-    # All 2.5 billion pairs of these videos are related. Each one's best peers are its group of six.
+    # Any two of these videos are related: over a billion pairs. Each one's best peers are its group of six.
     number = F.col("id")
     template = F.format_string("a|b|c|d|e|f|group%d|own%d", F.floor(number / 6), number)
     videos = spark.range(50_004).select(number.alias("video_id"), template.alias("tags"))

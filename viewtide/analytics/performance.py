@@ -36,7 +36,7 @@ def performance_cube(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
         "video_count": F.count("*"),
         "total_peak_views": F.sum("peak_view_count"),
         "trend_rate": F.avg("will_trend"),
-        "likes_per_view": F.try_divide(F.sum(F.zeroifnull("peak_like_count")), F.sum("peak_view_count")),
+        "likes_per_view": F.try_divide(F.sum(F.coalesce("peak_like_count", F.lit(0.0))), F.sum("peak_view_count")),
     }
     return (
         rated_videos(videos, snapshots, "category_id", "channel_country", "duration", "peak_like_count")
