@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.rows import chart, counters, details, marker, values
+from tests.rows import chart, counters, details, marker, values, video
 from viewtide.cli import main
 from viewtide.plans.refresh import JobFailedError, Refresh
+from viewtide.schemas import TABLES
 from viewtide.sources.store import HISTORY, Store
 
 
@@ -69,6 +70,14 @@ def test_from_landed_lines_to_the_store(spark, inputs, tmp_path):
     assert values(Store(spark, store).scan_table(HISTORY)) == [("a", "2024-05-01T00:00:00.000000", 50, 0, 0)]
 
 
+def test_following_starts_a_new_store_from_the_given_catalogue(spark, make_tables, tmp_path):
+    given = make_tables(videos=[video("a")], poll_markers=[marker(1)], counter_responses=[counters(1, {"a": "5"})])
+    for name in TABLES:
+        given.read(name).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    assert main(["follow", f"--input={tmp_path}/in", f"--store={tmp_path}/store", f"--progress={tmp_path}/at"]) == 0
+    assert values(Store(spark, f"{tmp_path}/store").scan_table(HISTORY), "video_id", "view_count") == [("a", 5)]
+
+
 def test_importing_twice_is_refused_unless_merging(spark, tmp_path):
     header = "video_id,title,channel_id,channel_title,video_published_at,category_id,tags,duration_seconds"
     (tmp_path / "videos.csv").write_text(f"{header},subscriber_count\na,Title,c,C,2023-10-01,1,pop,60,5\n")

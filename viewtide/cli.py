@@ -75,7 +75,8 @@ def _import_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """ingest polls as their completion markers arrive"""
-    landing, store = Tables(spark, arguments.input), Store(spark, arguments.store).create_tables()
+    landing = Tables(spark, arguments.input)
+    store = Store(spark, arguments.store).create_tables(starting_from=landing)
     job = PollIngest(store, landing, arguments.progress, arguments.interval)
     job.start(read_stream(spark, "poll_markers", landing.path("poll_markers"))).awaitTermination()
 
