@@ -23,6 +23,11 @@ def hash_block(hashed: ColumnOrName) -> Column:
     return F.shiftright(hashed, 64 - _BLOCK_BITS)
 
 
+def held_out(doc_id: ColumnOrName = "doc_id", folds: int = 5) -> Column:
+    """Whether a document is in the fold that no model learns from, as is one without an id."""
+    return F.coalesce(F.crc32(as_column(doc_id).cast("string")) % folds == 0, F.lit(True))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. An array function would compute it anew for each element."""
     return F.transform(F.array(value), body)[0]

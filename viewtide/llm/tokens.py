@@ -6,12 +6,11 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 SPACE, SYMBOL, DIGIT, MARK, LETTER = range(5)
 
-_CODE_POINT_BITS = 21
-
 
 class Ragged(NamedTuple):
     """One list per text, end to end: that of text ``i`` is ``values[offsets[i] : offsets[i + 1]]``."""
@@ -44,6 +43,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def sorted_set(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. On hashes this is several times faster than ``np.unique``."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def code_points(texts: Sequence[str], padding: int = 1) -> Ragged:
     """The characters of each text, followed by ``padding`` spaces."""
     joined = (" " * padding).join([*texts, ""])
@@ -67,12 +72,15 @@ def hash_runs(characters: Ragged, classes: np.ndarray) -> Ragged:
     changes = np.ones(len(classes), bool)
     np.not_equal(classes[1:], classes[:-1], out=changes[1:])
     starts = np.flatnonzero(changes)
-    placed = np.arange(len(classes)) - np.repeat(starts, np.diff(starts, append=len(classes)))
-    placed <<= _CODE_POINT_BITS
-    placed |= characters.values
-    hashes = np.add.reduceat(mix(placed.view(np.uint64)), starts)
+    lengths = np.diff(starts, append=len(classes))
+    places = np.arange(len(classes))
+    places -= np.repeat(starts, lengths)
+    # Each place in a run has a random factor, which makes the sum a universal hash.
+    terms = mix(np.arange(lengths.max(), dtype=np.uint64)).take(places)
+    terms *= characters.values + np.uint32(1)
+    hashes = np.add.reduceat(terms, starts)
     is_token = classes[starts] != 0
-    return Ragged(hashes[is_token], np.searchsorted(starts[is_token], characters.offsets))
+    return Ragged(mix(hashes[is_token]), np.searchsorted(starts[is_token], characters.offsets))
 
 
 def hash_words(texts: Sequence[str], with_symbols: bool = False) -> Ragged:
@@ -80,3 +88,11 @@ def hash_words(texts: Sequence[str], with_symbols: bool = False) -> Ragged:
     characters = code_points([text.lower() for text in texts])
     kinds = character_kinds().take(characters.values)
     return hash_runs(characters, np.minimum(kinds, DIGIT) if with_symbols else kinds >= DIGIT)
+
+
+def bytes_of(texts: pa.Array) -> Ragged:
+    """The bytes of each string or binary value, without copying them."""
+    _, offsets, data = texts.buffers()
+    is_large = texts.type in (pa.large_string(), pa.large_binary())
+    offsets = np.frombuffer(offsets, np.int64 if is_large else np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return Ragged(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])

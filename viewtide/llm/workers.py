@@ -46,16 +46,18 @@ def readable(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
-def slices(values: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
-    """Cut texts or lists into runs of about ``_SLICE_LENGTH`` bytes or elements. No value is ever split."""
+def slices(values: pa.Array | pa.ChunkedArray, length: int = _SLICE_LENGTH) -> Iterator[pa.Array]:
+    """Cut texts or lists into runs of about ``length`` bytes or elements. No value is ever split."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     lengths = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy()
-    run = np.cumsum(lengths.astype(np.int64) + 1) // _SLICE_LENGTH
+    run = np.cumsum(lengths.astype(np.int64) + 1) // length
     for start, end in pairwise([*np.flatnonzero(np.diff(run, prepend=-1)), len(values)]):
         yield values[start:end]
 
 
-def with_derived(rows: DataFrame, source: Column, derive: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
+def with_derived(
+    rows: DataFrame, source: Column, derive: Callable[[pa.Array], Sequence], columns: str, length: int = _SLICE_LENGTH
+) -> DataFrame:
     """Add ``columns``, given as DDL, in place of any of the same names.
 
     ``derive`` takes a slice of ``source`` and returns one sequence of values per column. Only
@@ -71,6 +73,6 @@ def with_derived(rows: DataFrame, source: Column, derive: Callable[[pa.Array], S
 
     @F.arrow_udf(schema)
     def derived(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_struct(derive(piece)) for piece in slices(values)])
+        return pa.concat_arrays([as_struct(derive(piece)) for piece in slices(values, length)])
 
     return rows.drop(*schema.names).select("*", F.inline(F.array(derived(source))))
