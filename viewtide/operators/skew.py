@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from viewtide.session import shuffle_partitions
 
-_MAX_HOT_KEYS = 512
-_SKETCH_SIZE = 16 * _MAX_HOT_KEYS
 _SHARDS_PER_PARTITION = 4
+_SKETCH_SIZES = range(1 << 13, 1_000_001)
 _SMALL_SPLIT_BYTES = 16 << 20
+_ORDER_KEEPING_STEPS = {"LogicalRelation", "Project", "Filter", "Generate", "Union"}
 
 
 @dataclass(frozen=True)
@@ -32,15 +32,18 @@ class HotKeys:
 
     @cached_property
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.key).isin(*self.shards_by_hash)
+        # As SQL text, thousands of keys take one call into the JVM and not one each.
+        hashes = ", ".join(f"{hashed}L" for hashed in self.shards_by_hash)
+        return F.expr(f"xxhash64({', '.join(self.key)}) IN ({hashes})") if self else F.lit(False)
 
     def deal(self, facts: DataFrame) -> DataFrame:
         """Give each row a ``_shard``: one of its key's shards, which is 0 unless the key is hot."""
-        # Dealing by position spreads even exact copies. Sorting each task's hot rows first makes a
-        # retried task deal them the same way, so that none is lost or doubled.
-        in_order = facts.sortWithinPartitions(F.when(self.is_hot, F.xxhash64(*facts.columns)))
+        # Dealing by position spreads even exact copies, but a retried task must deal them the same way.
+        # Rows from files always come in one order. After a shuffle the hot ones have to be sorted.
+        if not _is_plain_scan(facts._jdf.queryExecution().analyzed()):
+            facts = facts.sortWithinPartitions(F.when(self.is_hot, F.xxhash64(*facts.columns)))
         shard = F.pmod(F.hash(F.monotonically_increasing_id()), self._shard_count)
-        return in_order.withColumn("_shard", F.when(self.is_hot, shard).otherwise(0))
+        return facts.withColumn("_shard", F.when(self.is_hot, shard).otherwise(0))
 
     def repeat(self, dimension: DataFrame) -> DataFrame:
         """Repeat each row for every ``_shard`` of its key."""
@@ -48,18 +51,24 @@ class HotKeys:
 
     @cached_property
     def _shard_count(self) -> Column:
-        counts = F.create_map(*(F.lit(number) for entry in self.shards_by_hash.items() for number in entry))
+        counts = F.expr(f"map({', '.join(f'{hashed}L, {n}' for hashed, n in self.shards_by_hash.items())})")
         return F.when(self.is_hot, counts[F.xxhash64(*self.key)]).otherwise(1) if self else F.lit(1)
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Scan the key columns once, through a sketch of fixed size, for values that fill a task."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(_MAX_HOT_KEYS), F.lit(_SKETCH_SIZE))
+    """Scan the key columns once, through a sketch that the partition count bounds, for values that fill a shard."""
+    n_shards = _shard_total(rows)
+    size = min(max(16 * n_shards, _SKETCH_SIZES[0]), _SKETCH_SIZES[-1])
+    sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(min(n_shards, size)), F.lit(size))
     heaviest, total = for_sketching(rows).agg(sketch, F.count("*")).first()
-    shard_rows = max(total / (partitions * _SHARDS_PER_PARTITION), 1)
-    shards = {hashed: math.ceil(n / shard_rows) for hashed, n in heaviest if n > shard_rows}
-    return HotKeys(key, shards, most_rows=max((n for _, n in heaviest), default=0))
+    return _hot_among(key, heaviest, total / n_shards)
+
+
+def hot_keys_of_counts(counts: DataFrame, key: Sequence[str], count: str) -> HotKeys:
+    """The same from a stored table that already has each key's ``count`` of rows, which saves the scan."""
+    n_shards = _shard_total(counts)
+    heaviest = counts.select(F.xxhash64(*key), count).orderBy(F.desc(count)).take(n_shards)
+    return _hot_among(key, heaviest, (counts.agg(F.sum(count)).first()[0] or 0) / n_shards)
 
 
 def lookup(
@@ -108,5 +117,21 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
+def _shard_total(rows: DataFrame) -> int:
+    """How many shards all rows would fill. No more keys than that can be hot."""
+    return shuffle_partitions(rows.sparkSession) * _SHARDS_PER_PARTITION
+
+
+def _hot_among(key: Sequence[str], heaviest: Sequence[tuple[int, int]], shard_rows: float) -> HotKeys:
+    shard_rows = max(shard_rows, 1)
+    shards = {hashed: math.ceil(n / shard_rows) for hashed, n in heaviest if n > shard_rows}
+    return HotKeys(key, shards, most_rows=max((n for _, n in heaviest), default=0))
+
+
+def _is_plain_scan(plan) -> bool:
+    inputs = plan.children()
+    return plan.nodeName() in _ORDER_KEEPING_STEPS and all(_is_plain_scan(inputs.apply(n)) for n in range(inputs.size()))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
