@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.feeds.responses import CHARTS, distinct_responses, explode_items, first_page, page_is_sound
+from viewtide.feeds.responses import CHARTS, distinct_successes, explode_items, first_page, page_is_sound
 
 # The regions whose charts are polled.
 REGIONS = ("IN", "US", "GB", "JP", "BR")
@@ -14,7 +14,7 @@ REGIONS = ("IN", "US", "GB", "JP", "BR")
 
 def chart_entries(responses: DataFrame) -> DataFrame:
     """The ``top_chart_entries`` of a batch or stream of responses, with copies counted once."""
-    return top_chart_entries(distinct_responses(responses))
+    return top_chart_entries(distinct_successes(responses.where(F.col("region").isin(*REGIONS))))
 
 
 def top_chart_entries(responses: DataFrame, regions: Sequence[str] = REGIONS, k: int = CHARTS.page_size) -> DataFrame:

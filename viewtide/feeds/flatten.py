@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.feeds.responses import CHANNELS, COUNTERS, VIDEOS, distinct_responses, sound_items
+from viewtide.feeds.responses import CHANNELS, COUNTERS, VIDEOS, distinct_successes, sound_items
 from viewtide.functions.numbers import counter
 from viewtide.functions.text import pipe_join
 from viewtide.functions.times import ingest_timestamp
@@ -73,16 +73,16 @@ def _flatten(items: DataFrame, **columns: str | Column) -> DataFrame:
 
 def video_details(responses: DataFrame) -> DataFrame:
     """Every sound item of the video feed, flattened. An id may come many times."""
-    return flatten_videos(sound_items(distinct_responses(responses), VIDEOS))
+    return flatten_videos(sound_items(distinct_successes(responses), VIDEOS))
 
 
 def channel_lookup(responses: DataFrame) -> DataFrame:
     """One row per poll and channel, taken whole from the last item that names the channel."""
-    channels = flatten_channels(sound_items(distinct_responses(responses), CHANNELS))
+    channels = flatten_channels(sound_items(distinct_successes(responses), CHANNELS))
     last_items = dedupe_last(channels, ["poll_id", "channel_id"], ["response_id", "position"])
     return last_items.select("poll_id", "channel_id", "fetched_at", *CHANNEL_COLUMNS)
 
 
 def counter_snapshots(responses: DataFrame) -> DataFrame:
     """Every sound item of the counter feed as a snapshot, from a batch or a stream."""
-    return flatten_statistics(sound_items(distinct_responses(responses), COUNTERS))
+    return flatten_statistics(sound_items(distinct_successes(responses), COUNTERS))

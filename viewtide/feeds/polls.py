@@ -22,7 +22,10 @@ from viewtide.feeds.responses import (
     VIDEOS,
     Feed,
     Landed,
+    all_rejects,
     distinct_responses,
+    distinct_successes,
+    read_feeds,
     select_requested,
     sound_items,
 )
@@ -31,6 +34,7 @@ from viewtide.operators.ordered import Running, magnitude_block, with_preceding
 from viewtide.operators.rows import dedupe_first, dedupe_last, union_all
 from viewtide.operators.skew import lookup
 from viewtide.sources.scratch import stage
+from viewtide.sources.tables import Tables
 
 _REGION_COUNTS = {region: f"{region.lower()}_count" for region in REGIONS}
 # The key of a video within one poll.
@@ -56,6 +60,13 @@ def unfinished_polls(markers: DataFrame, landed: Landed) -> DataFrame:
     return started.join(markers, "poll_id", "left_anti").withColumn("status", F.lit("unfinished"))
 
 
+def videos_to_add(tables: Tables) -> DataFrame:
+    """The catalogue rows that ingesting a folder's finished polls would add. No store is touched."""
+    landed = read_feeds(tables)
+    polls = PollBatch(tables.read("poll_markers"), landed, all_rejects(landed), tables.videos)
+    return polls.catalogue_rows(tables.lexicon)
+
+
 class PollBatch:
     """Finished ``polls`` set against the ``known`` video ids. A poll with a fatal reject is aborted."""
 
@@ -67,9 +78,11 @@ class PollBatch:
 
     def catalogue_rows(self, lexicon: DataFrame) -> DataFrame:
         """The videos that these polls add, each with the ``poll_id`` that adds it."""
-        # Comments are narrowed to the added videos first, since scoring is the costly step.
-        comments = dedupe_last(self._landed[COMMENTS], _SIGHTING, ["response_id"])
-        metrics = comment_metrics(comments.join(self._added, _SIGHTING, "left_semi"), lexicon)
+        # The wanted responses are picked from the key columns, so the comments themselves move only once.
+        comments = self._landed[COMMENTS]
+        latest = comments.groupBy(*_SIGHTING).agg(F.max("response_id").alias("response_id"))
+        wanted = stage(latest.join(self._added, _SIGHTING, "left_semi").select("response_id"))
+        metrics = comment_metrics(distinct_responses(comments).join(wanted, "response_id", "left_semi"), lexicon)
         with_channels = enrich_channels(self._added, channel_lookup(self._landed[CHANNELS]))
         return (
             enrich_comments(with_channels, metrics)
@@ -80,7 +93,8 @@ class PollBatch:
     def snapshots(self) -> DataFrame:
         """The counters of the videos that each poll tracks: those stored before it, and its new ones."""
         ids = self._sightings(COUNTERS)
-        counted = self._with_is_stored(flatten_statistics(sound_items(self._responses(COUNTERS), COUNTERS)), ids)
+        responses = select_requested(distinct_successes(self._landed[COUNTERS]), self._applied())
+        counted = self._with_is_stored(flatten_statistics(sound_items(responses, COUNTERS)), ids)
         return (
             lookup(counted, self._new.select(*_SIGHTING, F.lit(True).alias("is_new")), _SIGHTING, "left", ids)
             .where("is_stored OR is_new")
@@ -123,8 +137,11 @@ class PollBatch:
     def _applied(self) -> DataFrame:
         return self._outcomes.where(F.col("status") == "applied").select("poll_id")
 
-    def _responses(self, feed: Feed) -> DataFrame:
-        return select_requested(distinct_responses(self._landed[feed]), self._applied())
+    @cached_property
+    def _stored(self) -> DataFrame:
+        """Those of the batch's video ids that are known, found in one pass over the catalogue."""
+        ids = union_all(rows.select("video_id") for rows in (self._trending, self._sightings(COUNTERS))).distinct()
+        return stage(self._known.join(ids, "video_id", "left_semi"))
 
     def _sightings(self, feed: Feed) -> DataFrame:
         """A feed's bare poll and video ids: a cheap census of its join keys."""
@@ -134,7 +151,9 @@ class PollBatch:
     def _trending(self) -> DataFrame:
         """One row per applied poll and video on its charts, with a flag for each region."""
         in_region = (F.max(F.col("region") == region).alias(name) for region, name in _REGION_COUNTS.items())
-        return stage(top_chart_entries(self._responses(CHARTS)).groupBy(*_SIGHTING).agg(*in_region))
+        # The aggregate absorbs the copies of a chart, so they need no shuffle of their own.
+        sightings = top_chart_entries(self._landed[CHARTS]).groupBy(*_SIGHTING).agg(*in_region)
+        return stage(lookup(sightings, self._applied(), ["poll_id"], "left_semi", census=self._landed[CHARTS]))
 
     @cached_property
     def _added(self) -> DataFrame:
@@ -142,13 +161,13 @@ class PollBatch:
         trending = self._trending.select(*_SIGHTING)
         details = lookup(video_details(self._landed[VIDEOS]), trending, _SIGHTING, "left_semi", self._sightings(VIDEOS))
         earliest = dedupe_first(details, ["video_id"], ["poll_id", "response_id", "position"])
-        return stage(earliest.join(self._known, "video_id", "left_anti"))
+        return stage(earliest.join(self._stored, "video_id", "left_anti"))
 
     def _with_is_stored(self, sightings: DataFrame, census: DataFrame | None = None) -> DataFrame:
         """Add whether each row's video was in the catalogue when the row's poll began."""
         arrivals = union_all(
             [
-                self._known.withColumn("was_known", F.lit(True)),
+                self._stored.withColumn("was_known", F.lit(True)),
                 self._added.select("video_id", F.col("poll_id").alias("added_by")),
             ]
         )

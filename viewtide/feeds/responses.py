@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.numbers import is_counter
-from viewtide.operators.rows import union_all
+from viewtide.operators.rows import arrival_lane, first_arrivals, union_all
 from viewtide.operators.skew import lookup
 from viewtide.sources.tables import Tables
 
@@ -82,9 +82,16 @@ def read_feeds(tables: Tables) -> Landed:
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """One copy of each response. On a stream, ids are remembered for good, as a copy may be days late."""
+    if responses.isStreaming:
+        return first_arrivals(responses.select("*", arrival_lane()), ["response_id"])
     return responses.dropDuplicates(["response_id"])
 
 
+def distinct_successes(responses: DataFrame) -> DataFrame:
+    """One copy of each response that did not fail. Copies are identical, so failures can go at the scan."""
+    return distinct_responses(responses.where(F.col("error").isNull()))
+
+
 def select_requested(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match some row of ``keys`` in all of its columns."""
     return lookup(rows, keys, keys.columns, "left_semi")

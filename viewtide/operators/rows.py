@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from viewtide.functions import ColumnOrName
 
+_LANES = 1024
+
 
 def dedupe_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The whole row that comes first by ``order`` for each key. Nulls sort first."""
@@ -26,6 +28,20 @@ def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], ex
     return picked.select(*key, "_values.*").select(*rows.columns)
 
 
+def arrival_lane() -> Column:
+    """A ``lane`` for each row of a file stream. It goes by the row's place, so copies differ and retries agree."""
+    return F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.lit(_LANES)).alias("lane")
+
+
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each key in a stream with an ``arrival_lane``. Keys are remembered for good.
+
+    Streaming deduplication has no map-side step. Removing copies within each lane first spreads a hot
+    key over the tasks, and lets at most one of its rows per lane reach the task that owns it.
+    """
+    return stream.dropDuplicates([*key, "lane"]).drop("lane").dropDuplicates(list(key))
+
+
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.rows import union_all
-from viewtide.sources.store import CATALOGUE, HISTORY, Store
+from viewtide.sources.store import CATALOGUE, HISTORY, POLLED, Store
 
 
 def column_inventory(store: Store) -> DataFrame:
@@ -41,3 +41,19 @@ def video_inventory(store: Store) -> DataFrame:
             F.max("view_count").alias("max_view_count"),
         )
     )
+
+
+def poll_gains(store: Store) -> DataFrame:
+    """One row per video to which the polls gave a catalogue row or a snapshot."""
+    added = store.scan_table(CATALOGUE, POLLED, with_poll_id=True).withColumnRenamed("poll_id", "added_poll_id")
+    observed = (
+        store.scan_table(HISTORY, POLLED)
+        .groupBy("video_id")
+        .agg(
+            F.count("*").alias("new_snapshots"),
+            F.max("fetch_timestamp").alias("last_fetch_timestamp"),
+            F.max("view_count").alias("max_view_count"),
+        )
+    )
+    facts = added.select("video_id", "added_poll_id", "title", "subscriber_count", "avg_comment_sentiment", "added_at")
+    return facts.join(observed, "video_id", "full").fillna(0, subset="new_snapshots")

@@ -15,18 +15,24 @@ from viewtide.streaming.job import StreamJob
 
 
 class NewVideoIds(StreamJob):
-    """Emits each id that the catalogue lacks once, with the first of its chart entries to arrive."""
+    """Emits each id that the catalogue lacks once, with its earliest chart entry in the batch that brought it.
+
+    The output is the only state. Each task reduces its entries to one per id before any shuffle.
+    """
 
     def start(self, responses: DataFrame, videos: DataFrame) -> StreamingQuery:
-        debuts = top_chart_entries(responses).select("video_id", "poll_id", "region").dropDuplicates(["video_id"])
-        unknown = debuts.join(videos.select("video_id"), "video_id", "left_anti")
-        return self._launch(unknown, "append", self._ids().append)
+        def emit(entries: DataFrame, batch_id: int) -> None:
+            seen = videos.select("video_id").union(self._ids().read(before=batch_id).select("video_id"))
+            debuts = dedupe_first(entries, ["video_id"], ["poll_id", "region"])
+            self._ids().upsert(debuts.join(seen, "video_id", "left_anti"), batch_id)
+
+        return self._launch(top_chart_entries(responses).select("video_id", "poll_id", "region"), "append", emit)
 
     def result(self) -> DataFrame:
         return self._ids().read()
 
-    def _ids(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/ids", record(video_id=TEXT, poll_id=LONG, region=TEXT))
+    def _ids(self) -> KeyedTable:
+        return self._keyed_table("ids", record(video_id=TEXT, poll_id=LONG, region=TEXT), ["video_id"])
 
 
 class ChartLeaders(StreamJob):

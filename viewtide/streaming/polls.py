@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtide.feeds.responses import FEEDS, read_feeds
 from viewtide.functions.times import hour_start
-from viewtide.operators.rows import union_all
+from viewtide.operators.rows import arrival_lane, first_arrivals, union_all
 from viewtide.plans.ingest import ingest_polls
+from viewtide.plans.inventory import poll_gains
 from viewtide.schemas import DOUBLE, INSTANT, LONG, TEXT, record
 from viewtide.sources.batch_tables import KeyedTable
-from viewtide.sources.store import CATALOGUE, HISTORY, POLLED, Store
+from viewtide.sources.store import Store
 from viewtide.sources.tables import Tables
 from viewtide.streaming.job import StreamJob
 
@@ -35,15 +36,7 @@ class PollIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per video to which the polls gave a catalogue row or a snapshot."""
-        added = self._store.scan_table(CATALOGUE, POLLED, with_poll_id=True).select(
-            "video_id", F.col("poll_id").alias("added_poll_id"), "title", "subscriber_count", "avg_comment_sentiment"
-        )
-        observed = (
-            self._store.scan_table(HISTORY, POLLED)
-            .groupBy("video_id")
-            .agg(F.count("*").alias("new_snapshots"), F.max("fetch_timestamp").alias("last_fetch_timestamp"))
-        )
-        return added.join(observed, "video_id", "full").fillna(0, subset="new_snapshots")
+        return poll_gains(self._store).drop("added_at", "max_view_count")
 
 
 class FeedHealth(StreamJob):
@@ -69,10 +62,11 @@ class FeedHealth(StreamJob):
                 hour_start("fetched_at").alias("hour_start"),
                 "response_id",
                 items.alias("items"),
+                arrival_lane(),
             )
             for feed, responses in zip(FEEDS, feeds, strict=True)
         )
-        distinct = deliveries.dropDuplicates(["feed", "response_id"])
+        distinct = first_arrivals(deliveries, ["feed", "response_id"])
         hourly = (
             union_all([distinct, deliveries.select("feed", "hour_start", F.lit(True).alias("delivered"))])
             .groupBy("feed", "hour_start")
