@@ -50,3 +50,19 @@ def test_time_text_is_parsed_once_per_row(plans_of):
 
 def test_a_filter_on_counts_reaches_the_scan(plans_of):
     assert "GreaterThanOrEqual(view_count,10000)" in plans_of("view_milestones")
+
+
+def test_failed_and_foreign_charts_go_at_the_scan(plans_of):
+    assert re.search(r"PushedFilters: \[In\(region.*IsNull\(error\)", plans_of("chart_entries"))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_the_feature_build_scans_the_history_twice_and_sorts_it_once(plans_of):
+    plans = plans_of("build_features")
+    assert plans.count("/video_statistics.parquet]") == 2
+    assert "Sort [CASE WHEN" not in plans
+
+
+def test_an_ingest_probes_the_catalogue_once(plans_of):
+    plans = plans_of("ingest_polls")
+    assert plans.count("/videos.parquet]") == 1

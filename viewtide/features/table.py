@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from viewtide import schemas
 from viewtide.features.catalogue import published_videos, video_features
-from viewtide.features.labels import video_labels
+from viewtide.features.labels import PEAK_COLUMNS, attach_days_to_peak, snapshot_peaks, with_labels
 from viewtide.features.snapshots import timed_snapshots, with_velocity
 from viewtide.functions.text import clean_text, corpus_line
-from viewtide.operators.skew import find_hot_keys, salted_join
+from viewtide.operators.skew import hot_keys_of_counts, salted_join
+from viewtide.sources.scratch import stage
 
 LABEL_COLUMNS = ("peak_view_count", "will_trend", "days_to_peak", "performance_bucket")
 FEATURE_COLUMNS = (
@@ -29,17 +30,24 @@ def build_features(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     The labels look ahead: they come from the whole history, ``view_count`` included.
     """
-    labels = video_labels(videos, snapshots).select("video_id", *LABEL_COLUMNS)
-    labelled = video_features(videos.join(labels, "video_id"))
+    timed = timed_snapshots(snapshots)
+    # Counted before the catalogue is joined, the peaks also reveal an orphan id that is hot.
+    peaks = stage(snapshot_peaks(timed))
+    labels = with_labels(stage(attach_days_to_peak(peaks, videos).select(*PEAK_COLUMNS)))
+    labelled = video_features(videos.join(labels.select("video_id", *LABEL_COLUMNS), "video_id"))
     # A merge join leaves a video's rows side by side, so Parquet stores its long texts only once.
-    rows = salted_join(timed_snapshots(snapshots), labelled.hint("merge"), find_hot_keys(snapshots, ["video_id"]))
+    rows = salted_join(timed, labelled.hint("merge"), hot_keys_of_counts(peaks, ["video_id"], "snapshot_count"))
     return with_velocity(rows).withColumnRenamed("fetched_at", "fetch_timestamp").select(*FEATURE_COLUMNS)
 
 
+def observed_ids(snapshots: DataFrame) -> DataFrame:
+    """The video ids that were seen at some valid time."""
+    return timed_snapshots(snapshots).select("video_id").distinct()
+
+
 def corpus_videos(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The videos that reach the feature table: published, and seen at some valid time."""
-    observed = timed_snapshots(snapshots).select("video_id").distinct()
-    return published_videos(videos).join(observed, "video_id", "left_semi")
+    return published_videos(videos).join(observed_ids(snapshots), "video_id", "left_semi")
 
 
 def build_corpus(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
