@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, run_sql
 from tests.rows import snapshot, values, video
 from viewtide.functions.metrics import BUCKETS
-from viewtide.models import generation, growth, outcomes, queries, text
+from viewtide.models import explanation, generation, growth, outcomes, queries, text
 from viewtide.models.training import is_held_out
 from viewtide.sources.scratch import stage
 from viewtide.sources.tables import Tables
@@ -47,6 +47,19 @@ def test_trend_model(examples, tmp_path):
     assert reported_quality(tmp_path) == [{"area_under_roc": pytest.approx(area, abs=0.001)}]
 
 
+def test_contributions_add_up_and_follow_the_subscribers(examples, tmp_path):
+    model = outcomes.TrendModel(str(tmp_path))
+    predicted = dict(values(model.train(examples), "video_id", "probability"))
+    rows = explanation.explain_trend_scores(model, examples).toPandas()
+    parts = rows.pivot(index="video_id", columns="input_column", values="contribution")
+    (base,) = set(rows.base_probability)
+    assert parts.shape[1] == 30 and not parts.description.any()
+    assert (base + parts.sum(axis=1, skipna=False)).to_dict() == pytest.approx(predicted, abs=1e-7)
+    assert "subscriber_count" in list(json.loads((tmp_path / "importance.json").read_text()))[:3]
+    subscribers = pd.Series(dict(values(examples.where("subscriber_count > 0"), "video_id", "subscriber_count")))
+    assert subscribers.rank().corr(parts.subscriber_count[subscribers.index].rank()) >= 0.5
+
+
 def test_bucket_model(examples, tmp_path):
     _, unseen = split(outcomes.BucketModel(str(tmp_path)).train(examples))
     is_right = unseen.predicted_bucket == unseen.performance_bucket
@@ -156,6 +169,21 @@ def test_topics_separate_planted_themes(spark):
     assert all(len({term[:4] for term in terms.split()}) == 1 for terms in set(result.topic_terms))
 
 
+def test_rare_words_and_more_words_than_buckets_all_count(spark):
+    records = [f"{theme} only{n}" for n, theme in enumerate(["goal team", "song band"] * 30)] + ["solitary"]
+    corpus = spark.createDataFrame(pd.DataFrame({"video_id": range(61), "record": records}))
+    result = text.corpus_topics(corpus, topics=2, n_buckets=16, passes=5).toPandas()
+    assert len(result) == 122 and not (result.weight == 0.5).any()
+    assert set(" ".join(result.topic_terms).split()) <= set(" ".join(records).split())
+
+
+def test_long_suggestions_are_complete(make_tables, tmp_path):
+    title = " ".join(f"word{n}" for n in range(15))
+    corpus = make_tables(videos=[video("a", title=title, tags="one")]).videos
+    chain = generation.write_word_chain(corpus, str(tmp_path / "chain"))
+    assert values(generation.suggest_texts(chain, corpus)) == [("a", None, title, "one")]
+
+
 def test_suggestions_follow_the_odds_of_their_category(make_tables, tmp_path):
     titles = ["Red fox"] * 60 + ["red HEN runs!"] * 20
     corpus = [video(f"v{n}", category_id="1", title=title, tags="pets") for n, title in enumerate(titles)]
@@ -174,7 +202,8 @@ def test_suggestions_follow_the_odds_of_their_category(make_tables, tmp_path):
 def test_suggested_titles_only_use_word_pairs_of_the_corpus(spark, sample_dir):
     videos = run_sql(expand("FROM ({{clean_video_text}}) LEFT JOIN ({{build_corpus}}) USING (video_id)"), sample_dir)
     videos = videos.to_pandas()
-    seen = {pair for title in videos.title[videos.record.notna()] for pair in pairwise(["", *title.split()])}
+    seen = {pair for title in videos.title[videos.record.notna()] for pair in pairwise(["", *title.split(), ""])}
     suggested = dict(values(queries.generate_titles(spark, sample_dir), "video_id", "suggested_title"))
-    assert set(suggested) == set(videos.video_id[videos.record.isna()])
-    assert all(title and set(pairwise(["", *title.split()])) <= seen for title in suggested.values())
+    observed = run_sql(expand("SELECT video_id FROM ({{parsed_snapshots}}) WHERE fetched_at IS NOT NULL"), sample_dir)
+    assert set(suggested) == set(videos.video_id) - set(observed["video_id"].to_pylist())
+    assert all(title and set(pairwise(["", *title.split(), ""])) <= seen for title in suggested.values())

@@ -5,11 +5,14 @@ the next word is then a join on the ticket number, for all texts at once and for
 size. Tickets are filed in slots of fixed size, so even the busiest state spreads over many tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.text import clean_text, words
 from viewtide.operators.ordered import Running, with_preceding
+from viewtide.operators.rows import union_all
 from viewtide.operators.skew import find_hot_keys, lookup
 from viewtide.sources.outputs import write_table
 from viewtide.sources.scratch import stage
@@ -19,6 +22,7 @@ FIELDS = ("title", "tags")
 # Cleaning leaves no empty word, so the empty string can mark both ends of a text.
 _EDGE = ""
 _TICKETS_PER_SLOT = 16
+_WORDS_PER_STAGE = 8
 _STATE = ["style", "field", "word"]
 
 
@@ -48,34 +52,50 @@ def write_word_chain(videos: DataFrame, path: str) -> DataFrame:
     return write_table(chain, path)
 
 
-def suggest_texts(chain: DataFrame, videos: DataFrame, max_words: int = 10, seed: int = 1) -> DataFrame:
-    """Draw a ``suggested_title`` and ``suggested_tags`` for each video, in the style of its category.
+def suggest_texts(chain: DataFrame, videos: DataFrame, seed: int = 1) -> DataFrame:
+    """Draw a whole ``suggested_title`` and ``suggested_tags`` for each video, in the style of its category.
 
-    A category that the chain does not know borrows the style of the largest one. The same video,
-    chain and seed always give the same texts.
+    A text goes on until it draws its end, which every word of the chain leads to. A category that
+    the chain does not know borrows the style of the largest one. The same video, chain and seed
+    always give the same texts.
     """
-    texts = _openings(chain, videos).withColumns({"word": F.lit(_EDGE), "text": F.lit("")})
-    for step in range(max_words):
-        ticket = F.pmod(F.xxhash64("video_id", "field", F.lit(step), F.lit(seed)), F.col("total"))
-        drawn = texts.withColumn("ticket", ticket).alias("text")
-        wins = (F.col("text.ticket") - F.col("first_ticket")).between(0, F.col("tickets") - 1)
-        same_state = [F.col(f"text.{name}") == F.col(f"chain.{name}") for name in _STATE]
-        goes_on = F.col("next") != _EDGE
-        texts = drawn.join(chain.alias("chain"), [*same_state, _slot(F.col("ticket")) == F.col("slot"), wins], "left")
-        texts = texts.select(
-            "video_id",
-            "text.style",
-            "text.field",
-            F.when(goes_on, F.col("next")).alias("word"),
-            # A finished text matches nothing, and a huge lottery scatters such texts over the tasks.
-            F.when(goes_on, F.col("next_total")).otherwise(1 << 40).alias("total"),
-            F.concat_ws(" ", "text.text", "next").alias("text"),
-        )
-    text_of = {name: F.max(F.when(F.col("field") == name, F.trim("text"))) for name in FIELDS}
-    suggestions = texts.groupBy("video_id").agg(*(text.alias(f"suggested_{name}") for name, text in text_of.items()))
+    drafts = _openings(chain, videos).withColumns({"word": F.lit(_EDGE), "text": F.lit(""), "step": F.lit(0)})
+    extend, finished = _word_drawer(chain, seed), []
+    while not finished or not drafts.isEmpty():
+        for _ in range(_WORDS_PER_STAGE):
+            drafts = extend(drafts)
+        drafts = stage(drafts)
+        finished.append(drafts.where("word IS NULL"))
+        drafts = drafts.where("word IS NOT NULL")
+    texts = (F.max(F.when(F.col("field") == name, F.trim("text"))).alias(f"suggested_{name}") for name in FIELDS)
+    suggestions = union_all(finished).groupBy("video_id").agg(*texts)
     return videos.select("video_id", "category_id").join(suggestions, "video_id", "left")
 
 
+def _word_drawer(chain: DataFrame, seed: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds one word to every draft, or clears its ``word`` once it has ended."""
+    ticket = F.pmod(F.xxhash64("video_id", "draft.field", "step", F.lit(seed)), F.col("total"))
+    wins = [
+        *(F.col(f"draft.{name}") == F.col(f"chain.{name}") for name in _STATE),
+        _slot(ticket) == F.col("slot"),
+        (ticket - F.col("first_ticket")).between(0, F.col("tickets") - 1),
+    ]
+    goes_on = F.col("next") != _EDGE
+    extended = [
+        F.when(goes_on, F.col("next")).alias("word"),
+        # A finished text matches nothing, and a huge lottery scatters such texts over the tasks.
+        F.when(goes_on, F.col("next_total")).otherwise(1 << 40).alias("total"),
+        F.concat_ws(" ", "text", "next").alias("text"),
+        (F.col("step") + 1).alias("step"),
+    ]
+
+    def extend(drafts: DataFrame) -> DataFrame:
+        drawn = drafts.alias("draft").join(chain.alias("chain"), wins, "left")
+        return drawn.select("video_id", "draft.style", "draft.field", *extended)
+
+    return extend
+
+
 def _openings(chain: DataFrame, videos: DataFrame) -> DataFrame:
     """Per video and field: the ``style`` to write in, and the ``total`` of its first word's lottery."""
     totals = stage(

@@ -7,21 +7,34 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.metrics import length_band
 from viewtide.functions.numbers import duration_seconds
-from viewtide.functions.text import clean_text, corpus_line, words
+from viewtide.functions.text import clean_text, corpus_line, tag_count, title_length, words
 from viewtide.functions.times import parse_utc, utc_day, utc_hour, week_start, whole_days_between
 
 
 class VideoInputs(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """The pipeline stage that turns ``SOURCES`` into ``LEVELS`` (text or null) and finite ``NUMBERS``."""
-
-    SOURCES = ["published_at", "added_at", "category_id", "duration", "subscriber_count", "avg_comment_sentiment"]
-    LEVELS = ["category_id", "length_band", "part_of_day", "publish_week"]
-    NUMBERS = ["log_subscribers", "subscribers_unknown", "sentiment", "comments_unknown", "log_days_unnoticed"]
+    """The pipeline stage that turns ``SOURCES`` into ``LEVELS`` (text or null) and ``NUMBERS`` (finite or null)."""
+
+    # Each input, with the catalogue columns that it is made from.
+    LEVELS = {
+        "category_id": ["category_id"],
+        "channel_country": ["channel_country"],
+        "length_band": ["duration"],
+        "part_of_day": ["published_at"],
+        "publish_week": ["published_at"],
+    }
+    NUMBERS = {
+        "log_subscribers": ["subscriber_count"],
+        "log_channel_videos": ["channel_video_count"],
+        "log_channel_age": ["channel_published_at", "published_at"],
+        "sentiment": ["avg_comment_sentiment"],
+        "log_days_unnoticed": ["added_at", "published_at"],
+        "log_title_length": ["title"],
+        "log_tag_count": ["tags"],
+    }
+    SOURCES = sorted(set().union(*LEVELS.values(), *NUMBERS.values()))
 
     def _transform(self, videos: DataFrame) -> DataFrame:
         parsed = videos.withColumns({"published": parse_utc("published_at"), "seconds": duration_seconds("duration")})
-        subscribers = F.when(F.col("subscriber_count") > 0, F.col("subscriber_count"))
-        sentiment = F.when(F.abs("avg_comment_sentiment") <= 1, F.nullifzero("avg_comment_sentiment"))
         days_unnoticed = F.greatest(whole_days_between("published", parse_utc("added_at")), F.lit(0))
         return parsed.withColumns(
             {
@@ -29,13 +42,14 @@ class VideoInputs(Transformer, DefaultParamsReadable, DefaultParamsWritable):
                 "part_of_day": F.floor(utc_hour("published") / 2).cast("string"),
                 # The week absorbs the low peaks of videos that are still young at training time.
                 "publish_week": week_start(utc_day("published")).cast("string"),
-                # Numbers are measured from a typical value in units of about their usual spread, so
-                # that one penalty suits them all and an unknown value can count as typical.
-                "log_subscribers": F.zeroifnull(F.log10(subscribers) - 5.5),
-                "subscribers_unknown": subscribers.isNull(),
-                "sentiment": F.zeroifnull((sentiment - 0.15) / 0.15),
-                "comments_unknown": sentiment.isNull(),
+                # The stored default of 0 means unknown, and its logarithm is null.
+                "log_subscribers": F.log("subscriber_count"),
+                "log_channel_videos": F.log("channel_video_count"),
+                "log_channel_age": F.log1p(whole_days_between(parse_utc("channel_published_at"), "published")),
+                "sentiment": F.when(F.abs("avg_comment_sentiment") <= 1, F.nullifzero("avg_comment_sentiment")),
                 "log_days_unnoticed": F.log1p(days_unnoticed / 30),
+                "log_title_length": F.log1p(title_length(clean_text("title"))),
+                "log_tag_count": F.log1p(tag_count(clean_text("tags"))),
             }
         )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewtide.features.labels import rated_videos
 from viewtide.functions.metrics import BUCKETS
 from viewtide.models.inputs import VideoInputs
-from viewtide.models.training import SupervisedModel, derive, ridge_stages
+from viewtide.models.training import SupervisedModel, derive, ridge_stages, scaling_stage
 from viewtide.operators.quantiles import exact_median
 from viewtide.sources.outputs import write_table
 
@@ -21,12 +21,18 @@ def outcome_examples(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     return labelled.withColumns({"log_peak": log_peak, "log_days": F.log1p("days_to_peak")})
 
 
+def _estimating_stages(fitted: DataFrame, target: str) -> list:
+    """Stages from a raw catalogue row to an ``estimate`` of ``target``."""
+    scaling, numbers = scaling_stage(VideoInputs().transform(fitted), list(VideoInputs.NUMBERS))
+    return [VideoInputs(), scaling, *ridge_stages(fitted, list(VideoInputs.LEVELS), numbers, target)]
+
+
 def _reach_stages(fitted: DataFrame) -> list:
     """Stages that add an ``estimate`` of the peak views, on a log scale.
 
     Both classes are cuts of the peak, and the peak itself teaches more per example than either.
     """
-    return [VideoInputs(), *ridge_stages(fitted, VideoInputs.LEVELS, VideoInputs.NUMBERS, "log_peak")]
+    return _estimating_stages(fitted, "log_peak")
 
 
 class TrendModel(SupervisedModel):
@@ -34,7 +40,8 @@ class TrendModel(SupervisedModel):
 
     LABEL = "will_trend"
     OUTPUTS = (LABEL, "probability")
-    UNTRAINED = "0.25D AS probability"
+    BASE_RATE = 0.25
+    UNTRAINED = f"0D AS estimate, {BASE_RATE}D AS probability"
 
     def stages(self, fitted: DataFrame) -> list:
         calibration = GeneralizedLinearRegression(
@@ -86,8 +93,8 @@ class DaysToPeakModel(SupervisedModel):
     UNTRAINED = "0D AS predicted_days"
 
     def stages(self, fitted: DataFrame) -> list:
-        ridge = ridge_stages(fitted, VideoInputs.LEVELS, VideoInputs.NUMBERS, "log_days")
-        return [VideoInputs(), *ridge, derive("expm1(least(greatest(estimate, 0), 20)) AS predicted_days")]
+        in_days = derive("expm1(least(greatest(estimate, 0), 20)) AS predicted_days")
+        return [*_estimating_stages(fitted, "log_days"), in_days]
 
     def quality(self, predictions: DataFrame) -> DataFrame:
         median = exact_median(predictions.where("NOT held_out"), self.LABEL, [], "median").scalar()

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.features.table import build_corpus, corpus_videos
-from viewtide.feeds.polls import PollBatch
-from viewtide.feeds.responses import all_rejects, read_feeds
-from viewtide.models import generation, growth, outcomes, text
+from viewtide.features.table import build_corpus, corpus_videos, observed_ids
+from viewtide.feeds.polls import videos_to_add
+from viewtide.models import explanation, generation, growth, outcomes, text
 from viewtide.sources.scratch import scratch_path, stage
 from viewtide.sources.tables import Tables
 
@@ -20,6 +19,13 @@ def train_will_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.TrendModel(scratch_path(spark, "trend-model")).train(_outcome_examples(spark, data_dir))
 
 
+def explain_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each catalogue column raised or lowered each video's predicted chance of trending."""
+    model, examples = outcomes.TrendModel(scratch_path(spark, "trend-model")), _outcome_examples(spark, data_dir)
+    model.train(examples)
+    return explanation.explain_trend_scores(model, examples)
+
+
 def train_performance_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's predicted performance bucket, from what is known when it is first seen."""
     return outcomes.BucketModel(scratch_path(spark, "bucket-model")).train(_outcome_examples(spark, data_dir))
@@ -34,10 +40,7 @@ def score_new_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of trending of each video that the polls add, by a model of the videos stored before."""
     model = outcomes.TrendModel(scratch_path(spark, "trend-model"))
     model.train(_outcome_examples(spark, data_dir))
-    tables = Tables(spark, data_dir)
-    landed = read_feeds(tables)
-    polls = PollBatch(tables.read("poll_markers"), landed, all_rejects(landed), tables.videos)
-    return model.score(polls.catalogue_rows(tables.lexicon), scratch_path(spark, "trend-scores"))
+    return model.score(videos_to_add(Tables(spark, data_dir)), scratch_path(spark, "trend-scores"))
 
 
 def forecast_week_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +69,8 @@ def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A title and tags in the style of the corpus for each video that is not in the corpus yet."""
+    """A title and tags in the style of the corpus for each new video: one without a valid snapshot yet."""
     tables = Tables(spark, data_dir)
     seen = stage(corpus_videos(tables.videos, tables.snapshots).select("video_id", "category_id", *generation.FIELDS))
     chain = generation.write_word_chain(seen, scratch_path(spark, "word-chain"))
-    return generation.suggest_texts(chain, tables.videos.join(seen, "video_id", "left_anti"))
+    return generation.suggest_texts(chain, tables.videos.join(observed_ids(tables.snapshots), "video_id", "left_anti"))

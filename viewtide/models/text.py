@@ -5,7 +5,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.text import words
@@ -40,21 +40,21 @@ class CategoryModel(SupervisedModel):
 
 
 def corpus_topics(
-    corpus: DataFrame, topics: int = 12, vocabulary_size: int = 1 << 16, passes: int = 25, seed: int = 1
+    corpus: DataFrame, topics: int = 12, n_buckets: int = 1 << 16, passes: int = 25, seed: int = 1
 ) -> DataFrame:
     """Each video's mix of themes by latent Dirichlet allocation: one row per video and topic.
 
     ``topic_terms`` are the ten words that mark the topic, and a video's ``weight`` values add up to 1.
+    Every word counts, however rare. Words are hashed into ``n_buckets``, which bounds the model's size.
     """
     documents = stage(corpus.select("video_id", words("record").alias("words")))
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=vocabulary_size, minDF=3, binary=True
-    ).fit(documents)
+    hashed = documents.select("video_id", F.transform("words", lambda word: _bucket(word, n_buckets)).alias("words"))
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=n_buckets, binary=True).fit(hashed)
     vocabulary = counter.vocabulary
     if not vocabulary:
         return empty_table(corpus.sparkSession, record(video_id=TEXT, topic_id=INT, topic_terms=TEXT, weight=DOUBLE))
 
-    counts = spread(counter.transform(documents).drop("words"), "video_id")
+    counts = spread(counter.transform(hashed).drop("words"), "video_id")
     # With the whole corpus in every pass and next to no decay, the online optimizer is batch
     # variational Bayes. The smooth priors keep such short records from locking into their first topic.
     model = LDA(
@@ -69,8 +69,8 @@ def corpus_topics(
         seed=seed,
     ).fit(counts)
 
-    terms = _telling_terms(model.topicsMatrix().toArray(), vocabulary)
-    # The model gives a record without known words no weight at all; it gets an even mix instead.
+    terms = _named(_telling_buckets(model.topicsMatrix().toArray(), vocabulary), documents, n_buckets)
+    # The model gives a blank record no weight at all; it gets an even mix instead.
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / topics] * topics))
     return (
         model.transform(counts)
@@ -80,8 +80,20 @@ def corpus_topics(
     )
 
 
-def _telling_terms(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each topic's column of word weights, the words that are both likely in it and rare in the others."""
+def _bucket(word: Column, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(n_buckets)).cast("string")
+
+
+def _telling_buckets(weights: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
+    """For each topic's column of weights, the ten buckets that are both likely in it and rare in the others."""
     in_topic = weights / weights.sum(axis=0)
     salience = in_topic * np.log(in_topic / in_topic.mean(axis=1, keepdims=True))
-    return [" ".join(vocabulary[index] for index in np.argsort(-column)[:10]) for column in salience.T]
+    return [[vocabulary[index] for index in np.argsort(-column)[:10]] for column in salience.T]
+
+
+def _named(buckets_by_topic: list[list[str]], documents: DataFrame, n_buckets: int) -> list[str]:
+    """Each topic's buckets as text, every one spelled as its most used word."""
+    uses = documents.select(F.explode("words").alias("word")).withColumn("bucket", _bucket(F.col("word"), n_buckets))
+    counted = uses.where(F.col("bucket").isin(*set().union(*buckets_by_topic))).groupBy("bucket", "word").count()
+    names = dict(counted.groupBy("bucket").agg(F.max(F.struct("count", "word"))["word"]).collect())
+    return [" ".join(names[bucket] for bucket in buckets) for buckets in buckets_by_topic]

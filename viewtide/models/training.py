@@ -59,7 +59,10 @@ class SupervisedModel(ABC):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Apply the saved pipeline, input preparation included. Rows do not affect one another."""
-        return PipelineModel.load(f"{self.folder}/model").transform(rows)
+        return self.load().transform(rows)
+
+    def load(self) -> PipelineModel:
+        return PipelineModel.load(f"{self.folder}/model")
 
 
 def is_held_out() -> Column:
@@ -72,6 +75,18 @@ def derive(*expressions: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(expressions)} FROM __THIS__")
 
 
+def scaling_stage(fitted: DataFrame, numbers: list[str]) -> tuple[SQLTransformer, list[str]]:
+    """A stage that measures ``numbers`` from their fitted means in fitted deviations, and the columns that it adds.
+
+    One penalty then suits them all. A null counts as the mean, and sets a flag of its own.
+    """
+    moments = fitted.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in numbers)).first()
+    columns = {f"{name}_unknown": f"{name} IS NULL" for name in numbers}
+    for name, (mean, deviation) in zip(numbers, moments):
+        columns[f"{name}_scaled"] = f"zeroifnull(({name} - {mean or 0}D) / {round(deviation or 0, 9) or 1}D)"
+    return derive(*(f"{expression} AS {name}" for name, expression in columns.items())), list(columns)
+
+
 def ridge_stages(fitted: DataFrame, levels: list[str], numbers: list[str], target: str) -> list:
     """Stages that add an ``estimate`` of ``target`` from a ridge regression, fitted in a single pass.
 
