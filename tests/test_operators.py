@@ -150,6 +150,17 @@ def test_nearest_sets_are_exact_even_when_stems_are_split(spark, kind):
     assert values(nearest_sets(table, k=5, min_shared=3, min_similarity=0.5, split_above=8)) == expected
 
 
+def test_nearest_sets_from_one_small_pool(spark):
+    chance = random.Random(8)
+    sets = [set(chance.sample(range(30), 20)) for _ in range(150)]
+    expected = []
+    for own_id, own in enumerate(sets):
+        closest = sorted((-len(own & other), other_id) for other_id, other in enumerate(sets) if other_id != own_id)
+        expected += [(own_id, rank, other_id, -n, -n / (40 + n)) for rank, (n, other_id) in enumerate(closest[:5], 1)]
+    table = frame(spark, enumerate(map(sorted, sets)), "id", "items")
+    assert values(nearest_sets(table, k=5, min_shared=3, min_similarity=0.5, split_above=8)) == expected
+
+
 def test_pagerank_solves_its_equation(spark):
     chance = random.Random(6)
     # A hub, and a long chain that mixes slowly; both are bipartite, which is the hardest case.

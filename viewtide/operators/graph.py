@@ -15,7 +15,7 @@ _STEPS_PER_STAGE = 4
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_steps: int = 400) -> DataFrame:
     """``node``, ``degree``, ``strength`` and PageRank ``score``, for edges with a ``weight``.
 
-    The errors of all scores add up to no more than ``tolerance``.
+    Each score differs from its exact value by at most ``tolerance`` times that value.
     """
     arcs = _both_ways(stage(edges.select("a", "b", "weight")))
     nodes = stage(arcs.groupBy("a").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
@@ -27,7 +27,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, m
         for _ in range(_STEPS_PER_STAGE):
             scores = advance(scores)
         scores = stage(scores)
-        residual, total = scores.agg(F.zeroifnull(F.avg("residual")), F.sum("earlier")).first()
+        residual, total = scores.agg(F.zeroifnull(F.max("residual")), F.sum("earlier")).first()
         if 2 * residual / (1 - damping) <= tolerance:
             score = (F.col("earlier") / F.lit(total)).alias("score")
             return nodes.join(scores, "a").select(F.col("a").alias("node"), "degree", "strength", score)

@@ -9,7 +9,10 @@ keep a popular stem from pairing up all of its sets:
   ids can make anyone's top k. This disposes of copies and of shared templates.
 * A stem that still has many partners is split by the next shared item, as long as that saves work.
 
-Under any other stem a pair's overlap is undercounted, so it never displaces a true neighbour.
+Under any other stem a pair's overlap is undercounted, so it never displaces a true neighbour. Hence
+only a set's best k under each stem need to leave the task that found them. Where a stem stays
+crowded, a trial against a few of its partners first shows how similar each set's k-th neighbour is at
+least. The full search then skips whatever cannot reach that bar.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +22,9 @@ from viewtide.operators.rows import top_k, union_all, with_computed
 from viewtide.operators.skew import lookup
 from viewtide.sources.scratch import stage
 
+# A trial is worth its pass from this many times ``split_above`` partners under one stem.
+_TRIAL_FROM = 4
+
 
 def nearest_sets(
     sets: DataFrame, k: int, min_shared: int, min_similarity: float, split_above: int = 64
@@ -28,30 +34,48 @@ def nearest_sets(
     Neighbours meet both minimums and rank by similarity, then shared items, then id.
     ``split_above`` tunes the work and has no effect on the result.
     """
-    most_shared = F.size("stem") + F.size("rest")
-    viable = (most_shared >= min_shared) & (most_shared / F.col("size") >= min_similarity)
+    viable = (_most_shared() >= min_shared) & (_most_shared() / F.col("size") >= min_similarity)
     # One more than k, since a set may find itself among the partners.
-    filings = _file_under_stems(_rarest_first(sets), viable, k + 1, split_above)
+    filings, most_partners = _file_under_stems(_rarest_first(sets), viable, k + 1, split_above)
     partners = top_k(filings, ["stem", "rest", "size"], ["id"], k + 1, "place").select(
         "stem", *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "rest"))
     )
+    probes = filings.withColumn("bar", F.lit(min_similarity))
+    if most_partners > _TRIAL_FROM * split_above:
+        partners = stage(partners)
+        few = top_k(partners, ["stem"], [F.xxhash64("stem", "other_id")], split_above, "place").drop("place")
+        bars = stage(_ranked(probes, few, k, min_shared).where(F.col("rank") == k).select("id", "similarity"))
+        probes = probes.join(bars, "id", "left").withColumn("bar", F.greatest("bar", "similarity")).drop("similarity")
+    return _ranked(probes, partners, k, min_shared).select("id", "rank", "other_id", "shared", "similarity")
+
+
+def _ranked(probes: DataFrame, partners: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """Each set's best ``k`` among the partners of its stems that reach its ``bar``."""
 
     def similarity(shared: Column) -> Column:
         return shared / (F.col("size") + F.col("other_size") - shared)
 
+    bar, shared = F.col("bar"), F.col("shared")
     at_best = F.size("stem") + F.least(F.size("rest"), F.size("other_rest"))
-    met = lookup(filings, partners, ["stem"]).where(
-        (similarity(at_best) >= min_similarity) & (F.col("id") != F.col("other_id"))
+    met = lookup(probes.where(_most_shared() / F.col("size") >= bar), partners, ["stem"]).where(
+        (similarity(at_best) >= bar) & (F.col("id") != F.col("other_id"))
     )
-    shared = F.col("shared")
     related = (
         with_computed(met, "shared", F.size("stem") + F.size(F.array_intersect("rest", "other_rest")))
-        .where((shared >= min_shared) & (similarity(shared) >= min_similarity))
+        .where((shared >= min_shared) & (similarity(shared) >= bar))
+        .select("id", "stem", "other_id", "shared", similarity(shared).alias("similarity"))
+    )
+    closest_first = [F.desc("similarity"), F.desc("shared"), "other_id"]
+    best = (
+        top_k(related, ["id", "stem"], closest_first, k, "place")
         .groupBy("id", "other_id")
-        .agg(F.max(shared).alias("shared"), F.max(similarity(shared)).alias("similarity"))
+        .agg(F.max(shared).alias("shared"), F.max("similarity").alias("similarity"))
     )
-    ranked = top_k(related, ["id"], [F.desc("similarity"), F.desc("shared"), "other_id"], k, "rank")
-    return ranked.select("id", "rank", "other_id", "shared", "similarity")
+    return top_k(best, ["id"], closest_first, k, "rank")
+
+
+def _most_shared() -> Column:
+    return F.size("stem") + F.size("rest")
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
@@ -67,17 +91,20 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     )
 
 
-def _file_under_stems(sets: DataFrame, viable: Column, kept_per_kind: int, split_above: int) -> DataFrame:
-    settled = []
+def _file_under_stems(sets: DataFrame, viable: Column, kept_per_kind: int, split_above: int) -> tuple[DataFrame, int]:
+    """All filings, and the most partners of a crowded stem that could not be split."""
+    settled, most_partners = [], 0
     filings = _lengthen_stems(sets, viable)
     while True:
         crowded = stage(_workload(filings, kept_per_kind).where(F.col("partners") > split_above))
         if crowded.isEmpty():
-            return union_all([*settled, filings])
+            return union_all([*settled, filings]), most_partners
         longer = _lengthen_stems(lookup(filings, crowded.select("stem"), ["stem"], "left_semi"), viable)
         parent = F.slice("stem", 1, F.size("stem") - 1)
         work_if_split = _workload(longer, kept_per_kind).groupBy(parent.alias("stem")).agg(F.sum("work").alias("split"))
-        splits = stage(crowded.join(work_if_split, "stem").where("split < work").select("stem", "split"))
+        weighed = stage(crowded.join(work_if_split, "stem"))
+        splits = weighed.where("split < work").select("stem", "split")
+        most_partners = max(most_partners, weighed.where("split >= work").agg(F.max("partners")).first()[0] or 0)
 
         # A stem that is split stays only for the pairs that share nothing beyond it.
         rest = F.when(F.col("split").isNull(), F.col("rest")).otherwise(_no_items())
