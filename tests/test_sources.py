@@ -1,5 +1,6 @@
 """The store, the batch tables and scratch space."""
 
+import csv
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from tests.rows import snapshot, values, video
 from viewtide import schemas
 from viewtide.sources.batch_tables import AppendTable, KeyedTable
+from viewtide.sources.outputs import replace_table
 from viewtide.sources.scratch import scratch_path, scratch_scope, shared_folder, stage
 from viewtide.sources.store import CATALOGUE, HISTORY, STORED, CatalogueKeyError, ConcurrentLoadError, Load, Store
 from viewtide.sources.tables import Tables
+from viewtide.sources.text_files import read_legacy_csv
 
 
 @pytest.fixture
@@ -102,6 +105,39 @@ def test_upserts_and_removals_survive_full_copies(spark, tmp_path, monkeypatch):
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
 
+def test_a_failed_replacement_leaves_the_earlier_output(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(spark.range(2), path)
+    with pytest.raises(Exception, match="lost"):
+        replace_table(spark.range(1).select(F.raise_error("lost").cast("long").alias("id")), path)
+    assert values(spark.read.parquet(path)) == [0, 1]
+    assert values(replace_table(spark.range(5, 6), path)) == [5]
+
+
+def test_one_csv_file_with_broken_lines_is_read_by_many_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    texts = ["plain", 'a "b"\n\nc,"d', "e\r\n", "long\n" * 300, "key,text\nkey,text\n"]
+    records = [(str(n), texts[n % 5], texts[n % 3]) for n in range(100)]
+    with open(tmp_path / "export.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("key", "text", "more"), *records])
+    schema = schemas.record(key=schemas.TEXT, text=schemas.TEXT, more=schemas.TEXT)
+    rows = values(read_legacy_csv(spark, str(tmp_path / "export.csv"), schema).withColumn("task", F.spark_partition_id()))
+    assert [row[1:4] for row in rows] == records
+    assert len({row[4] for row in rows}) >= 8
+
+
+def test_a_lone_quote_or_another_header_is_an_error(spark, tmp_path):
+    schema = schemas.record(text=schemas.TEXT)
+    (tmp_path / "1.csv").write_text('key,text\n1,a 5" disk\n2,b\n')
+    with pytest.raises(Exception, match="lone quote"):
+        read_legacy_csv(spark, str(tmp_path), schema).collect()
+    assert values(read_legacy_csv(spark, str(tmp_path), schema, multiline=False, numbered=False)) == ['a 5" disk', "b"]
+    (tmp_path / "2.csv").write_text("text,key\nc,3\n")
+    with pytest.raises(ValueError, match="header"):
+        read_legacy_csv(spark, str(tmp_path), schema)
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in name for name in stage(spark.range(3)).inputFiles())
 

@@ -128,9 +128,10 @@ def apply_legacy_defaults(videos: DataFrame, added_at: datetime) -> DataFrame:
 
 
 def conform_legacy_statistics(daily: DataFrame) -> DataFrame:
-    """The daily export in the history's columns, with ``line_no``. An unreadable count is null, never 0."""
+    """The daily export in the history's columns, with any ``line_no``. An unreadable count is null, never 0."""
     counts = (whole_number(name).alias(name) for name in schemas.COUNT_COLUMNS)
-    return daily.select("line_no", "video_id", F.col("fetch_date").alias("fetch_timestamp"), *counts)
+    order = [name for name in daily.columns if name == "line_no"]
+    return daily.select(*order, "video_id", F.col("fetch_date").alias("fetch_timestamp"), *counts)
 
 
 def _absent_snapshots(daily: DataFrame, history: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Writing outputs. Only the ``replace_`` functions take the place of what an earlier run wrote."""
 
 import re
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +21,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier run's output, and return them as read back."""
-    _require_own_output(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path)
+    with _replacing(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -34,8 +37,23 @@ def replace_partitions(rows: DataFrame, path: str, by: str) -> DataFrame:
 
 def replace_text(records: DataFrame, path: str) -> None:
     """Write a one-column frame as UTF-8 text in place of an earlier run's, a newline after each row."""
-    _require_own_output(records.sparkSession, path)
-    records.write.mode("overwrite").text(path, lineSep="\n")
+    with _replacing(records.sparkSession, path) as draft:
+        records.write.text(draft, lineSep="\n")
+
+
+@contextmanager
+def _replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a new folder to write, and switch it in only once that has succeeded.
+
+    The earlier output is not deleted. It stays in ``_versions`` beside ``path``, so that it can be restored.
+    """
+    _require_own_output(spark, path)
+    parent, _, name = files.qualified(spark, path).rpartition("/")
+    version = f"{parent}/_versions/{name}-{time.time_ns()}"
+    yield f"{version}-draft"
+    if files.exists(spark, path):
+        files.move(spark, path, f"{version}-replaced")
+    files.move(spark, f"{version}-draft", path)
 
 
 def _require_own_output(spark: SparkSession, path: str) -> None:

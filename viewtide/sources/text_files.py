@@ -1,48 +1,82 @@
 """Readers for the raw files: the old CSV exports and landed JSON Lines. Both keep the file order."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewtide.operators.ordered import with_row_number
+from viewtide.operators.ordered import Running, with_preceding, with_row_number
+
+# Told that lines end in \n, the parser leaves the line breaks inside cells as they are.
+_CSV = {"escape": '"', "lineSep": "\n"}
+_OPENS_QUOTED_CELL = r'(?:^|,)"(?:[^"]++|"")*+\z'
 
 
-def read_legacy_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
-    """The columns of ``schema`` as raw text, matched by header name, with each record's ``line_no``.
+def read_legacy_csv(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = True, numbered: bool = True
+) -> DataFrame:
+    """The columns of ``schema`` as raw text, matched by header name, and if ``numbered`` each record's ``line_no``.
 
-    Other columns are ignored, and a missing one is an error. A file cannot be split among tasks
-    while cells may hold line breaks, so turn ``multiline`` off where they never do.
+    Other columns are ignored; a missing one, or files with different headers, are an error. Even one
+    file is read by many tasks: an odd number of quotes before a line shows that it continues a cell.
+    So a lone quote in an unquoted cell is an error, unless ``multiline`` is off and each line is a record.
     """
-    # Left to detect CRLF line ends itself, the parser would also rewrite the line breaks inside cells.
-    cells = spark.read.csv(path, header=True, enforceSchema=False, multiLine=multiline, escape='"', lineSep="\n")
-    header = spark.read.text(path, lineSep="\n").first()
-    if header and header.value.endswith("\r"):
-        cells = _without_carriage_returns(cells)
+    scan = spark.read.text(path, lineSep="\n")
+    header = (scan.first() or [""])[0].removesuffix("\r")
+    names = next(csv.reader([header]), [])
     wanted = [name for name in schema.names if name != "line_no"]
-    if absent := [name for name in wanted if name not in cells.columns]:
+    if absent := [name for name in wanted if name not in names]:
         raise ValueError(f"{path} lacks the columns {absent}")
-    return _in_file_order(cells, wanted, "line_no")
 
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = _placed(scan, ["value"]).withColumns(
+        {"is_header": F.col("value").isin(header, f"{header}\r"), "toggles": quotes % 2 if multiline else F.lit(0)}
+    )
+    starts_right = F.min("place").eqNullSafe(F.min(F.when(F.col("is_header"), F.col("place"))))
+    splits = lines.groupBy("split").agg(starts_right.alias("starts_right"), F.max("toggles").alias("toggles"))
+    n_misfits, has_breaks = splits.selectExpr("count_if(split.start = 0 AND NOT starts_right)", "max(toggles)").first()
+    if n_misfits:
+        raise ValueError(f"{n_misfits} files of {path} do not begin with the header {header!r}")
 
-def _without_carriage_returns(cells: DataFrame) -> DataFrame:
-    """Remove what CRLF line ends leave behind: blank lines, and a return after each line's last cell."""
-    first, last = cells.columns[0], cells.columns[-1]
-    records = cells.where(~F.col(f"`{first}`").eqNullSafe("\r"))
-    return records.withColumn(last.removesuffix("\r"), F.regexp_replace(f"`{last}`", r"\r\z", ""))
+    records = _records(lines) if has_breaks else lines
+    if numbered:
+        records = _numbered(records, "line_no")
+    text = F.regexp_replace("value", r"\r\z", "")
+    cells = F.from_csv(text, ", ".join(f"c{at} string" for at in range(len(names))), _CSV)
+    columns = (F.col(f"cells.c{names.index(name)}").alias(name) for name in wanted)
+    return records.where(~text.isin("", header)).withColumn("cells", cells).select(*["line_no"] * numbered, *columns)
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record, at the place of the first. A window holds one split of a file at most."""
+    counted = with_preceding(lines, [], ["place"], "split", {"toggled": Running(F.sum, "toggles")}).fillna(0)
+    # The lines of one record follow equally many closed pairs of toggles, and no other broken record does.
+    is_inside, is_toggle = F.col("toggled") % 2 == 1, F.col("toggles") == 1
+    is_stray = is_toggle & ~is_inside & ~F.col("value").rlike(_OPENS_QUOTED_CELL)
+    complaint = F.raise_error(F.concat(F.lit("a lone quote in an unquoted cell: "), "value"))
+    columns = ["split", "place", "value"]
+    broken = (
+        counted.where(is_inside | is_toggle)
+        .groupBy(F.when(is_stray, complaint).otherwise(F.shiftright("toggled", 1)))
+        .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("parts"))
+        .select(F.col("parts")[0]["split"], F.col("parts")[0]["place"], F.array_join("parts.value", "\n"))
+    )
+    return counted.where(~is_inside & ~is_toggle).select(*columns).union(broken)
 
 
 def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``line_id``, ``feed`` and ``raw_line`` of the files that lie in ``<folder>/<feed>/``."""
     feed = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
     lines = spark.read.text(folder, recursiveFileLookup=True).withColumns({"feed": feed, "raw_line": F.col("value")})
-    return _in_file_order(lines, ["feed", "raw_line"], "line_id")
+    return _numbered(_placed(lines, ["feed", "raw_line"]), "line_id").select("line_id", "feed", "raw_line")
 
 
-def _in_file_order(scan: DataFrame, columns: list[str], number: str) -> DataFrame:
-    """Number the records of a file scan from 1, by file name and then by place in the file."""
-    placed = scan.select(
-        *columns,
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    return with_row_number(placed, number, by=[], order=["place"], block="split").select(number, *columns)
+def _numbered(placed: DataFrame, name: str) -> DataFrame:
+    return with_row_number(placed, name, by=[], order=["place"], block="split")
+
+
+def _placed(scan: DataFrame, columns: list[str]) -> DataFrame:
+    """Add each line's ``split`` and ``place`` in it, which together order the lines by file name and position."""
+    split = F.struct("_metadata.file_path", F.col("_metadata.file_block_start").alias("start"))
+    return scan.select(*columns, split.alias("split"), F.monotonically_increasing_id().alias("place"))
