@@ -189,18 +189,19 @@ def category_share(entries: DataFrame, videos: DataFrame, details: DataFrame) ->
 def time_to_trend(entries: DataFrame, videos: DataFrame, details: DataFrame) -> DataFrame:
     """Per region and category, the exact median and 90th percentile of hours from publication to debut.
 
-    Debuts on a region's first day of charts are left out, since they may have charted unseen before.
+    Every debut with a valid publication time counts. ``censored_count`` is the number that were already
+    on the region's first chart; they may have charted unseen before, so their hours are upper bounds.
     """
     debuts = stage(_debuts(entries))
-    first_days = stage(debuts.groupBy("region").agg(F.min(utc_day("entered_at")).alias("first_day")))
+    first_charts = stage(debuts.groupBy("region").agg(F.min("entered_at").alias("first_chart_at")))
     waits = stage(
-        lookup(debuts, first_days, ["region"])
-        .where(utc_day("entered_at") > F.col("first_day"))
+        lookup(debuts, first_charts, ["region"])
         .join(published_videos(_first_known(videos, details, "category_id", "published_at")), "video_id")
         .select(
             "region",
             F.coalesce("category_id", F.lit("unknown")).alias("category_id"),
             (F.greatest(micros_between("published_at", "entered_at"), F.lit(0)) / HOUR).alias("hours"),
+            (F.col("entered_at") == F.col("first_chart_at")).alias("is_censored"),
         )
     )
     cell = ["region", "category_id"]
@@ -208,6 +209,7 @@ def time_to_trend(entries: DataFrame, videos: DataFrame, details: DataFrame) ->
         exact_quantiles(with_even_blocks(waits, "hours", "block"), "hours", [50, 90], cell, block="block")
         .groupBy(*cell, F.col("row_count").alias("video_count"))
         .agg(F.min("quantile").alias("median_hours"), F.max("quantile").alias("p90_hours"))
+        .join(waits.groupBy(*cell).agg(F.count_if("is_censored").alias("censored_count")), cell)
     )
 
 

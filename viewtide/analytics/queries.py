@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.analytics import charts, estimates, growth, performance, quality, tags, titles
+from viewtide.analytics import charts, drift, engagement, estimates, growth, performance, quality, tags, titles
 from viewtide.features.labels import rated_videos, video_peaks
 from viewtide.feeds.flatten import counter_snapshots
+from viewtide.feeds.polls import videos_to_add
 from viewtide.feeds.queries import chart_entries, flatten_video_details
 from viewtide.plans.backfill import conform_legacy_statistics, null_missing_cells
 from viewtide.sources.scratch import scratch_path
@@ -156,6 +157,18 @@ def label_chart_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.label_agreement(chart_entries(spark, data_dir), rated_videos(tables.videos, tables.snapshots))
 
 
+def engagement_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's likes and comments per view against its category, with unusual ones flagged."""
+    tables = Tables(spark, data_dir)
+    return engagement.engagement_benchmarks(tables.videos, tables.snapshots)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the videos that the polls add differ from the stored ones, feature by feature."""
+    tables = Tables(spark, data_dir)
+    return drift.feature_drift(tables.videos, videos_to_add(tables))
+
+
 def metadata_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored titles, tags and other metadata that differ from the latest landed details."""
     return quality.metadata_drift(Tables(spark, data_dir).videos, flatten_video_details(spark, data_dir))

@@ -42,7 +42,8 @@ def duration_seconds(text: ColumnOrName) -> Column:
         from_units = F.try_add(from_units, F.try_multiply(_amount_of(text, unit), F.lit(seconds)))
     # The range check keeps extreme exponents away from the exact but costly decimal cast.
     is_number = text.rlike(rf"^ *{_DECIMAL} *\z") & F.abs(text.try_cast("double")).between(1, 1e19)
-    from_number = text.try_cast("decimal(38,19)").try_cast("long")
+    # The cast would round a longer fraction, so its surplus digits are cut off first.
+    from_number = F.regexp_replace(text, r"(\.0*+\d{19})\d+", "$1").try_cast("decimal(38,19)").try_cast("long")
     return F.coalesce(F.when(text.startswith("PT"), from_units).when(is_number, from_number), F.lit(0))
 
 
