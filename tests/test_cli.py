@@ -70,6 +70,32 @@ def test_from_landed_lines_to_the_store(spark, inputs, tmp_path):
     assert values(Store(spark, store).scan_table(HISTORY)) == [("a", "2024-05-01T00:00:00.000000", 50, 0, 0)]
 
 
+def land(folder: Path, poll_id: int, video_id: str) -> None:
+    views = {video_id: str(poll_id)}
+    landed = {"charts": chart(poll_id, views), "videos": details(poll_id, views), "counters": counters(poll_id, views)}
+    for feed, response in landed.items():
+        (folder / feed).mkdir(parents=True, exist_ok=True)
+        line = json.dumps(response | {"response_id": None}, default=str)
+        (folder / feed / f"poll-{poll_id}.jsonl").write_text(line + "\n")
+
+
+def test_deliveries_add_up_and_a_redelivered_line_counts_once(spark, tmp_path):
+    for delivery, poll_id, video_id in [("first", 1, "a"), ("second", 2, "b"), ("both", 1, "a"), ("both", 2, "b")]:
+        land(tmp_path / delivery, poll_id, video_id)
+    for delivery in ("first", "second", "both"):
+        assert main(["parse-landing", f"--landing={tmp_path}/{delivery}", f"--output={tmp_path}/tables"]) == 0
+    responses = spark.read.parquet(f"{tmp_path}/tables/counter_responses.parquet")
+    assert values(responses, "response_id", "poll_id") == [(2, 1), (4, 2)]
+
+
+def test_a_refresh_from_raw_lines_alone_skips_the_backfill(spark, inputs, tmp_path, caplog):
+    land(tmp_path / "landing", 7, "a")
+    lexicon = inputs.path("sentiment_lexicon")
+    assert main(["refresh", f"--landing={tmp_path}/landing", f"--lexicon={lexicon}", f"--output={tmp_path}"]) == 0
+    assert "skipping the backfill" in caplog.text
+    assert values(spark.read.parquet(f"{tmp_path}/features"), "video_id", "view_count") == [("a", 7)]
+
+
 def test_following_starts_a_new_store_from_the_given_catalogue(spark, make_tables, tmp_path):
     given = make_tables(videos=[video("a")], poll_markers=[marker(1)], counter_responses=[counters(1, {"a": "5"})])
     for name in TABLES:

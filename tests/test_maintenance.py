@@ -46,9 +46,9 @@ def test_a_repeated_increment_counts_once(spark, make_tables, tmp_path):
     increment = make_tables(video_statistics=new).snapshots
     table = relabel.peak_table(spark, str(tmp_path))
     for number, snapshots in [(0, old), (1, increment), (1, increment)]:
-        relabel.merge_increment(table, videos, snapshots, number)
+        relabel.merge_increment(table, snapshots, number)
 
-    changes = relabel.label_changes(table, 1)
+    changes = relabel.label_changes(table, videos, 1)
     assert values(changes, "video_id", "snapshot_count", "days_to_peak", "will_trend", "change_kind") == [
         ("a", 2, 0, 0, "same"),
         ("b", 2, 2, 0, "peak_raised"),
@@ -56,4 +56,13 @@ def test_a_repeated_increment_counts_once(spark, make_tables, tmp_path):
         ("d", 2, 2, 1, "new"),
     ]
     with pytest.raises(ValueError, match="already merged"):
-        relabel.merge_increment(table, videos, old, 0)
+        relabel.merge_increment(table, old, 0)
+
+
+def test_snapshots_that_come_before_their_video_are_not_lost(spark, make_tables, tmp_path):
+    table = relabel.peak_table(spark, str(tmp_path))
+    for number, row in enumerate([snapshot("late", 1, 900), snapshot("late", 49, 100)]):
+        relabel.merge_increment(table, make_tables(video_statistics=[row]).snapshots, number)
+    assert relabel.label_changes(table, make_tables().videos, 1).isEmpty()
+    changes = relabel.label_changes(table, make_tables(videos=[video("late")]).videos, 1)
+    assert values(changes, "snapshot_count", "peak_view_count", "days_to_peak") == [(2, 900, 0)]

@@ -16,7 +16,7 @@ from viewtide.plans import queries as plans
 from viewtide.plans.backfill import import_legacy, merge_legacy
 from viewtide.plans.ingest import consolidate_polls
 from viewtide.plans.landing import parse_landing
-from viewtide.plans.refresh import JOBS, JobFailedError, Refresh
+from viewtide.plans.refresh import JOBS, JobFailedError, RawFiles, Refresh
 from viewtide.session import build_session
 from viewtide.sources.outputs import write_table
 from viewtide.sources.store import CatalogueKeyError, Store
@@ -54,11 +54,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """set up the store, ingest the polls, merge the backfill, export the features and the corpus"""
-    Refresh(spark, arguments.input, arguments.output).run(arguments.jobs)
+    raw = RawFiles(arguments.landing, arguments.lexicon, arguments.videos, arguments.daily)
+    Refresh(spark, arguments.input, arguments.output, raw).run(arguments.jobs)
 
 
 def _parse_landing(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """turn JSON Lines files in <landing>/<feed>/ into new response tables"""
+    """add the new lines of the JSON Lines files in <landing>/<feed>/ to the response tables"""
     parse_landing(read_landing_lines(spark, arguments.landing), Tables(spark, arguments.output))
 
 
@@ -66,7 +67,7 @@ def _import_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """backfill a store from the two old CSV exports"""
     store = Store(spark, arguments.store).create_tables()
     videos = read_legacy_csv(spark, arguments.videos, schemas.LEGACY_MASTER)
-    daily = read_legacy_csv(spark, arguments.daily, schemas.LEGACY_DAILY, multiline=not arguments.split_daily)
+    daily = read_legacy_csv(spark, arguments.daily, schemas.LEGACY_DAILY, not arguments.split_daily, arguments.merge)
     if arguments.merge:
         merge_legacy(store, videos, daily)
     else:
@@ -103,7 +104,12 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{location}", required=True, metavar="PATH")
         return options
 
-    refresh = add("refresh", _refresh, "input", "output")
+    refresh = add("refresh", _refresh, "output")
+    refresh.add_argument("--input", metavar="PATH", help="a folder of input tables")
+    refresh.add_argument("--landing", metavar="PATH", help="raw JSON Lines, in place of the response tables")
+    refresh.add_argument("--lexicon", metavar="PATH", help="the sentiment lexicon, in place of the input's")
+    refresh.add_argument("--videos", metavar="PATH", help="the old CSV export of videos")
+    refresh.add_argument("--daily", metavar="PATH", help="the old CSV export of daily counts")
     refresh.add_argument("--jobs", nargs="+", choices=JOBS, default=JOBS, help="run only these jobs")
     add("parse-landing", _parse_landing, "landing", "output")
     import_csv = add("import-csv", _import_csv, "videos", "daily", "store")

@@ -2,13 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType
 
 from viewtide import schemas
 from viewtide.feeds.responses import CHANNELS, CHARTS, COMMENTS, COUNTERS, FEEDS, VIDEOS, Feed, Landed
 from viewtide.functions.times import parse_utc
 from viewtide.operators.rows import union_all
-from viewtide.operators.skew import lookup
+
+CORRUPT_LINES = schemas.record(line_id=schemas.LONG, feed=schemas.TEXT, raw_line=schemas.TEXT, digest=BinaryType())
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
@@ -22,16 +23,17 @@ _REPORTED_FIELDS = {
 }
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse each ``raw_line`` once, into the struct column named after its ``feed``.
+def parse_lines(lines: DataFrame, require_time: bool = False) -> DataFrame:
+    """Parse each ``raw_line`` once, into the struct column named after its ``feed``, and add its ``digest``.
 
-    A corrupt line has none of these columns set, and only such a line keeps its raw text.
+    A corrupt line has no ``poll_id``, and only such a line keeps its raw text. With ``require_time``,
+    a line without a valid ``fetched_at`` counts as corrupt too.
     """
     parsed = lines.withColumns({feed.name: F.when(F.col("feed") == feed.name, _response(feed)) for feed in FEEDS})
-    is_corrupt = F.coalesce(*(f"{feed.name}.poll_id" for feed in FEEDS)).isNull()
-    return parsed.withColumns(
-        {"digest": F.unhex(F.sha2("raw_line", 256)), "raw_line": F.when(is_corrupt, F.col("raw_line"))}
-    )
+    poll_id, time = (F.coalesce(*(f"{feed.name}.{name}" for feed in FEEDS)) for name in ("poll_id", "fetched_at"))
+    parsed = parsed.withColumn("poll_id", F.when(parse_utc(time).isNotNull(), poll_id) if require_time else poll_id)
+    digest = F.unhex(F.sha2(F.concat_ws("\n", "feed", "raw_line"), 256))
+    return parsed.withColumns({"digest": digest, "raw_line": F.when(F.col("poll_id").isNull(), F.col("raw_line"))})
 
 
 def _response(feed: Feed) -> Column:
@@ -54,21 +56,13 @@ def _response(feed: Feed) -> Column:
 
 def corrupt_lines(parsed: DataFrame) -> DataFrame:
     """The lines that ``parse_lines`` could not use, with their raw text."""
-    return parsed.where(F.col("raw_line").isNotNull()).select("line_id", "feed", "raw_line")
-
+    return parsed.where("poll_id IS NULL").select(*CORRUPT_LINES.names)
 
-def parsed_responses(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """One feed's lines with the columns of its response table, and ``line_id``.
 
-    ``response_id`` is the first ``line_id`` with the same text, which makes a repeated line a copy.
-    """
-    responses = parsed.where(F.col(f"{feed.name}.poll_id").isNotNull()).select("line_id", "digest", f"{feed.name}.*")
-    first_lines = responses.groupBy("digest").agg(F.min("line_id").alias("response_id"))
-    return (
-        lookup(responses, first_lines, ["digest"])
-        .withColumn("fetched_at", parse_utc("fetched_at"))
-        .select(*schemas.TABLES[feed.table].names, "line_id")
-    )
+def sound_lines(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """One feed's usable lines: ``line_id``, ``digest`` and all columns of its response table but the id."""
+    lines = parsed.where(F.col("poll_id").isNotNull() & (F.col("feed") == feed.name))
+    return lines.select("line_id", "digest", f"{feed.name}.*").withColumn("fetched_at", parse_utc("fetched_at"))
 
 
 def line_report(responses: Landed, corrupt: DataFrame) -> DataFrame:

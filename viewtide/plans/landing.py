@@ -1,16 +1,69 @@
-"""Turn raw landed lines into the response tables that the ingest reads."""
+"""Take deliveries of raw landed lines into the response tables, and from there into the store.
+
+A response is known by the digest of its feed and text. So a line that comes again, in the same
+delivery or any later one, adds nothing, and a run that stopped halfway can simply be repeated.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from viewtide.feeds.landing import corrupt_lines, line_report, parse_lines, parsed_responses
-from viewtide.feeds.responses import FEEDS
-from viewtide.sources.outputs import write_table
+from viewtide import schemas
+from viewtide.feeds.landing import CORRUPT_LINES, corrupt_lines, line_report, parse_lines, sound_lines
+from viewtide.feeds.responses import COUNTERS, FEEDS, Feed, read_feeds
+from viewtide.operators.rows import dedupe_first
+from viewtide.operators.skew import lookup
+from viewtide.plans.ingest import ingest_polls
 from viewtide.sources.scratch import stage
-from viewtide.sources.tables import Tables
+from viewtide.sources.store import Store
+from viewtide.sources.tables import Tables, conform, empty_table
+
+_QUARANTINE = "corrupt_lines"
 
 
 def parse_landing(lines: DataFrame, output: Tables) -> DataFrame:
-    """Write one new response table per feed and a table of corrupt lines; return the line report."""
-    parsed = stage(parse_lines(lines))
-    responses = {feed: write_table(parsed_responses(parsed, feed), output.path(feed.table)) for feed in FEEDS}
-    return line_report(responses, write_table(corrupt_lines(parsed), output.path("corrupt_lines")))
+    """Add a delivery to the response tables and the corrupt lines of ``output``; return its line report."""
+    parsed = _append_delivery(parse_lines(lines), output)
+    responses = {
+        feed: lookup(sound_lines(parsed, feed).select("line_id", "digest"), _responses(output, feed), ["digest"])
+        for feed in FEEDS
+    }
+    return line_report(responses, corrupt_lines(parsed))
+
+
+def ingest_landing(store: Store, lines: DataFrame, output: Tables, lexicon: DataFrame) -> DataFrame:
+    """Parse a delivery of whole polls into ``output``, ingest the polls that are new, and return their log rows.
+
+    A poll asks for counters last, so any counters response marks it as finished. Lines without a
+    valid time are set aside with the corrupt ones, since they could not date a snapshot.
+    """
+    _append_delivery(parse_lines(lines, require_time=True), output)
+    landed = read_feeds(output)
+    return ingest_polls(store, landed[COUNTERS].select("poll_id"), landed, lexicon)
+
+
+def _append_delivery(parsed: DataFrame, output: Tables) -> DataFrame:
+    """Store what is new, with ids that follow the stored ones in the order of the lines. Returns ``parsed``, staged."""
+    parsed = stage(parsed)
+    first_line, first_poll, last_poll = parsed.agg(F.min("line_id"), F.min("poll_id"), F.max("poll_id")).first()
+    for feed in FEEDS:
+        stored = _responses(output, feed)
+        last_id = stored.agg(F.zeroifnull(F.max("response_id"))).scalar()
+        # The range reaches the Parquet scan, which then skips the files of other polls.
+        known = stored.where(F.col("poll_id").between(F.lit(first_poll), F.lit(last_poll)))
+        fresh = dedupe_first(sound_lines(parsed, feed), ["digest"], ["line_id"]).join(known, "digest", "left_anti")
+        numbered = fresh.withColumn("response_id", F.col("line_id") - (first_line or 0) + last_id + 1)
+        conform(numbered, stored.schema).write.mode("append").parquet(output.path(feed.table))
+    set_aside = _stored(output, _QUARANTINE, CORRUPT_LINES).select("digest").distinct()
+    unseen = lookup(corrupt_lines(parsed), set_aside, ["digest"], "left_anti")
+    conform(unseen, CORRUPT_LINES).write.mode("append").parquet(output.path(_QUARANTINE))
+    return parsed
+
+
+def _responses(output: Tables, feed: Feed) -> DataFrame:
+    return _stored(output, feed.table, StructType([*schemas.TABLES[feed.table], CORRUPT_LINES["digest"]]))
+
+
+def _stored(output: Tables, name: str, schema: StructType) -> DataFrame:
+    spark = output.spark
+    return spark.read.schema(schema).parquet(output.path(name)) if output.has(name) else empty_table(spark, schema)

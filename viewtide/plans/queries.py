@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide import schemas
-from viewtide.feeds.flatten import channel_lookup
+from viewtide.feeds.flatten import channel_lookup, video_details
 from viewtide.feeds.responses import all_rejects, read_feeds
 from viewtide.functions.times import parse_utc
-from viewtide.plans import backfill, channels, compaction, exports, ingest, inventory, landing, refresh, relabel
+from viewtide.operators.ordered import with_even_blocks
+from viewtide.plans import backfill, channels, compaction, exports, ingest, inventory, landing, refresh, relabel, repair
 from viewtide.sources.outputs import write_table
-from viewtide.sources.scratch import scratch_path
+from viewtide.sources.scratch import scratch_path, stage
 from viewtide.sources.store import CATALOGUE, HISTORY, POLLED, STORED, CatalogueKeyError, Load, Store
 from viewtide.sources.tables import Tables
 
@@ -76,6 +77,19 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.video_inventory(_ingest(store, tables))
 
 
+def ingest_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the raw lines into the store in three deliveries, deliver all again, and show what each video gained."""
+    tables = Tables(spark, data_dir)
+    store, responses = trial_store(tables), Tables(spark, scratch_path(spark, "responses"))
+    lines = tables.read("landing_lines")
+    poll = F.zeroifnull(F.get_json_object("raw_line", "$.poll_id").try_cast("long"))
+    dealt = stage(with_even_blocks(lines.withColumn("poll", poll), "poll", "delivery", 3))
+    deliveries = [dealt.where(F.col("delivery") == number).select(*lines.columns) for number in range(3)]
+    for delivery in [*deliveries, lines]:
+        landing.ingest_landing(store, delivery, responses, tables.lexicon)
+    return inventory.poll_gains(store)
+
+
 def import_legacy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the strict import on a store in use, and return the ids that made it refuse."""
     tables = Tables(spark, data_dir)
@@ -97,6 +111,13 @@ def merge_legacy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.merge_legacy(trial_store(tables), tables.read("legacy_master"), tables.read("legacy_daily"))
 
 
+def repair_backfilled_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a catalogue whose backfilled videos have landed facts in place of defaults, and show those videos."""
+    tables = Tables(spark, data_dir)
+    details, owners = video_details(tables.read("video_responses")), channel_lookup(tables.read("channel_responses"))
+    return repair.repair_backfilled(tables.videos, details, owners, scratch_path(spark, "repaired-catalogue"))
+
+
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the labelled feature table, one row per snapshot."""
     tables = Tables(spark, data_dir)
@@ -141,6 +162,6 @@ def refresh_labels_incremental(
     tables = Tables(spark, data_dir)
     peaks = relabel.peak_table(spark, scratch_path(spark, "peaks"))
     is_new = parse_utc("fetch_timestamp") >= F.lit(since)
-    relabel.merge_increment(peaks, tables.videos, tables.snapshots.where(~is_new), increment=0)
-    relabel.merge_increment(peaks, tables.videos, tables.snapshots.where(is_new), increment=1)
-    return relabel.label_changes(peaks, increment=1)
+    relabel.merge_increment(peaks, tables.snapshots.where(~is_new), increment=0)
+    relabel.merge_increment(peaks, tables.snapshots.where(is_new), increment=1)
+    return relabel.label_changes(peaks, tables.videos, increment=1)

@@ -2,17 +2,22 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtide import schemas
 from viewtide.feeds.responses import read_feeds
 from viewtide.operators.rows import union_all
 from viewtide.plans.backfill import merge_legacy
 from viewtide.plans.exports import write_corpus, write_features
 from viewtide.plans.ingest import ingest_polls
+from viewtide.plans.landing import ingest_landing
+from viewtide.sources import files
 from viewtide.sources.store import CATALOGUE, HISTORY, LEGACY, POLLED, STORED, Store
 from viewtide.sources.tables import Tables
+from viewtide.sources.text_files import read_landing_lines, read_legacy_csv
 
 JOBS = ("create", "ingest", "backfill", "features", "corpus")
 
@@ -23,11 +28,30 @@ class JobFailedError(RuntimeError):
     """A job of the refresh failed; the jobs after it were not started."""
 
 
-class Refresh:
-    """The ``JOBS`` for one input folder and one output folder, which also holds the store."""
+@dataclass(frozen=True)
+class RawFiles:
+    """Files that a refresh reads in place of input tables.
+
+    ``landing`` is a folder of JSON Lines in ``<feed>/``, or a ``.parquet`` table of such lines.
+    ``lexicon`` is a Parquet table, and the other two are the old CSV exports.
+    """
+
+    landing: str | None = None
+    lexicon: str | None = None
+    videos_csv: str | None = None
+    daily_csv: str | None = None
+
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
-        self._inputs = Tables(spark, input_dir)
+class Refresh:
+    """The ``JOBS`` for a folder of input tables, ``raw`` files or both. The output folder also holds the store."""
+
+    def __init__(self, spark: SparkSession, input_dir: str | None, output_dir: str, raw: RawFiles = RawFiles()):
+        if not (input_dir or raw.landing and raw.lexicon):
+            raise ValueError("without an input folder, name the landed lines and the lexicon")
+        if bool(raw.videos_csv) != bool(raw.daily_csv):
+            raise ValueError("name both CSV exports or neither")
+        self._spark, self._raw = spark, raw
+        self._inputs = Tables(spark, input_dir) if input_dir else None
         self._output_dir = output_dir
         self.store = Store(spark, f"{output_dir}/store")
 
@@ -50,12 +74,24 @@ class Refresh:
 
     def ingest(self) -> DataFrame:
         """Apply the finished polls that the store has not seen."""
-        inputs = self._inputs
-        return ingest_polls(self.store, inputs.read("poll_markers"), read_feeds(inputs), inputs.lexicon)
-
-    def backfill(self) -> DataFrame:
-        """Insert what the old exports have and the store lacks."""
-        return merge_legacy(self.store, self._inputs.read("legacy_master"), self._inputs.read("legacy_daily"))
+        spark, inputs, raw = self._spark, self._inputs, self._raw
+        lexicon = self._table("sentiment_lexicon", raw.lexicon) if raw.lexicon else inputs.lexicon
+        if not raw.landing:
+            return ingest_polls(self.store, inputs.read("poll_markers"), read_feeds(inputs), lexicon)
+        is_table = raw.landing.endswith(".parquet")
+        lines = self._table("landing_lines", raw.landing) if is_table else read_landing_lines(spark, raw.landing)
+        return ingest_landing(self.store, lines, Tables(spark, f"{self._output_dir}/responses"), lexicon)
+
+    def backfill(self) -> DataFrame | None:
+        """Insert what the old exports have and the store lacks. If neither export exists, say so and go on."""
+        spark, inputs, raw = self._spark, self._inputs, self._raw
+        if raw.videos_csv and (files.exists(spark, raw.videos_csv) or files.exists(spark, raw.daily_csv)):
+            master = read_legacy_csv(spark, raw.videos_csv, schemas.LEGACY_MASTER)
+            return merge_legacy(self.store, master, read_legacy_csv(spark, raw.daily_csv, schemas.LEGACY_DAILY))
+        if inputs and not raw.videos_csv and (inputs.has("legacy_master") or inputs.has("legacy_daily")):
+            return merge_legacy(self.store, inputs.read("legacy_master"), inputs.read("legacy_daily"))
+        log.warning("skipping the backfill: there are no old exports")
+        return None
 
     def features(self) -> DataFrame:
         """Rebuild ``<output>/features``."""
@@ -65,6 +101,9 @@ class Refresh:
         """Rebuild ``<output>/corpus``."""
         return write_corpus(*self._stored_tables(), f"{self._output_dir}/corpus")
 
+    def _table(self, name: str, path: str) -> DataFrame:
+        return self._spark.read.schema(schemas.TABLES[name]).parquet(path)
+
     def _stored_tables(self) -> tuple[DataFrame, DataFrame]:
         return self.store.scan_table(CATALOGUE), self.store.scan_table(HISTORY)
 

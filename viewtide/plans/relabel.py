@@ -3,21 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.features.labels import attach_days_to_peak, peak_aggregates, snapshot_peaks, with_labels
+from viewtide.features.labels import PEAK_COLUMNS, attach_days_to_peak, peak_aggregates, snapshot_peaks, with_labels
 from viewtide.features.snapshots import timed_snapshots
 from viewtide.schemas import INSTANT, LONG, TEXT, record
 from viewtide.sources.batch_tables import KeyedTable
 from viewtide.sources.scratch import stage
 
-_PEAKS = record(video_id=TEXT, snapshot_count=LONG, peak_view_count=LONG, peak_at=INSTANT, days_to_peak=LONG)
+_PEAKS = record(video_id=TEXT, snapshot_count=LONG, peak_view_count=LONG, peak_at=INSTANT)
 
 
 def peak_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of each video's snapshot count and peak: all that labelling needs of the history."""
+    """The table of each id's snapshot count and peak: all that labelling needs of the history.
+
+    It also has the ids that the catalogue lacks, since snapshots may arrive before their video.
+    """
     return KeyedTable(spark, path, _PEAKS, ["video_id"])
 
 
-def merge_increment(table: KeyedTable, videos: DataFrame, snapshots: DataFrame, increment: int) -> None:
+def merge_increment(table: KeyedTable, snapshots: DataFrame, increment: int) -> None:
     """Fold new snapshots into the table. Increments are numbered in order; the last may be repeated."""
     if increment < table.next_batch_id() - 1:
         raise ValueError(f"increment {increment} comes before one that is already merged")
@@ -32,15 +35,19 @@ def merge_increment(table: KeyedTable, videos: DataFrame, snapshots: DataFrame,
         )
         .where("is_fresh")
     )
-    table.upsert(attach_days_to_peak(merged, videos), increment)
+    table.upsert(merged, increment)
 
 
-def label_changes(table: KeyedTable, increment: int) -> DataFrame:
+def label_changes(table: KeyedTable, videos: DataFrame, increment: int) -> DataFrame:
     """Every video's current labels beside those from before ``increment``, and the kind of change.
 
     The edges are global, so a video without new snapshots can be relabelled too.
     """
-    old = with_labels(table.read(before=increment)).select(
+
+    def labelled(peaks: DataFrame) -> DataFrame:
+        return with_labels(stage(attach_days_to_peak(peaks, videos).select(*PEAK_COLUMNS)))
+
+    old = labelled(table.read(before=increment)).select(
         "video_id",
         F.col("peak_view_count").alias("old_peak"),
         F.col("will_trend").alias("old_will_trend"),
@@ -56,5 +63,4 @@ def label_changes(table: KeyedTable, increment: int) -> DataFrame:
         .when(differs("peak_view_count", "old_peak"), "peak_raised")
         .otherwise("same")
     )
-    current = with_labels(stage(table.read().drop("peak_at")))
-    return current.join(old, "video_id", "left").withColumn("change_kind", kind).drop("old_peak")
+    return labelled(table.read()).join(old, "video_id", "left").withColumn("change_kind", kind).drop("old_peak")
