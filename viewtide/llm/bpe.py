@@ -10,8 +10,8 @@ is bounded by the vocabulary and not by the text (Berglund and van der Merwe, NC
 import base64
 import os
 import struct
-from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -29,21 +29,34 @@ _DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _ID_BYTES = 4
 _NO_MERGE = 1 << 32
-_CACHE_SIZE = 3 << 17
+_CACHE_SIZE = 1 << 19
 _LONG_PIECE = 48
-_BYTES_AT_ONCE = 2 << 20
+_BYTES_AT_ONCE = 1 << 20
 _IDS_AT_ONCE = 1 << 13
 
 
+class _LazyTable(dict):
+    """A table that builds each entry when it is first asked for, and starts afresh when it is full."""
+
+    def __init__(self, build: Callable, capacity: int):
+        self._build, self._capacity = build, capacity
+
+    def __missing__(self, key: bytes):
+        if len(self) >= self._capacity:
+            self.clear()
+        self[key] = entry = self._build(key)
+        return entry
+
+
 class Transducer:
-    """Turns pieces into ids, packed as little-endian 32-bit integers. It keeps the transitions that it used last."""
+    """Turns pieces into ids, packed as little-endian 32-bit integers. It keeps ``cache_size`` transitions."""
 
     def __init__(self, ranks: dict[bytes, int], cache_size: int = _CACHE_SIZE):
         self._ranks = ranks
         self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self._token_openings = {token[:length] for token in ranks for length in range(len(token))}
-        self.step = lru_cache(cache_size)(self._determinise)
-        self.finish = lru_cache(cache_size)(self._merge)
+        self.step = _LazyTable(self._determinise, cache_size).__getitem__
+        self.finish = _LazyTable(self._merge, cache_size).__getitem__
 
     def run(self, piece: bytes) -> bytes:
         """Read one piece, byte by byte."""
