@@ -127,3 +127,7 @@ def test_a_peak_on_an_edge_falls_in_the_lower_bucket_yet_trends(spark):
     buckets = evaluate(spark, lambda x: metrics.performance_bucket(x, {50: 30.0, 75: 40.0, 90: 46.0}), peaks)
     assert buckets == ["Standard", "Popular", "High-Performing", "Viral", None]
     assert evaluate(spark, lambda x: metrics.will_trend(x, 40.0), peaks) == [0, 1, 1, 1, 0]
+
+
+def test_a_long_fraction_is_cut_and_not_rounded(spark):
+    assert spark.range(1).select(numbers.duration_seconds(F.lit("253." + "9" * 23))).first()[0] == 253

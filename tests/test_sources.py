@@ -122,7 +122,8 @@ def test_one_csv_file_with_broken_lines_is_read_by_many_tasks(spark, configure,
     with open(tmp_path / "export.csv", "w", newline="") as file:
         csv.writer(file).writerows([("key", "text", "more"), *records])
     schema = schemas.record(key=schemas.TEXT, text=schemas.TEXT, more=schemas.TEXT)
-    rows = values(read_legacy_csv(spark, str(tmp_path / "export.csv"), schema).withColumn("task", F.spark_partition_id()))
+    export = read_legacy_csv(spark, str(tmp_path / "export.csv"), schema)
+    rows = values(export.withColumn("task", F.spark_partition_id()))
     assert [row[1:4] for row in rows] == records
     assert len({row[4] for row in rows}) >= 8
 

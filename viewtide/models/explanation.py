@@ -31,9 +31,10 @@ def explain_trend_scores(model: TrendModel, examples: DataFrame) -> DataFrame:
     The columns, ranked by mean absolute contribution, are also saved as the model's ``importance.json``.
     """
     saved = model.load()
-    scored = saved.transform(examples).withColumn("held_out", is_held_out())
+    after_inputs = PipelineModel([step for step in saved.stages if not isinstance(step, VideoInputs)])
+    scored = after_inputs.transform(VideoInputs().transform(examples)).withColumn("held_out", is_held_out())
     scored = stage(scored.select("video_id", "held_out", "estimate", "probability", *_SOURCES))
-    terms = stage(scored.drop(*_SOURCES).join(_terms(saved, scored), "video_id"))
+    terms = stage(scored.drop(*_SOURCES).join(_terms(after_inputs, scored), "video_id"))
     means = terms.where("NOT held_out").agg(*(F.avg(name).alias(name) for name in ("estimate", *_SOURCES))).first()
     base, steepness = _curve_at(saved, means.estimate)
 
@@ -54,11 +55,10 @@ def explain_trend_scores(model: TrendModel, examples: DataFrame) -> DataFrame:
     return rows.select("video_id", "input_column", "probability", "base_probability", "contribution")
 
 
-def _terms(saved: PipelineModel, scored: DataFrame) -> DataFrame:
+def _terms(after_inputs: PipelineModel, scored: DataFrame) -> DataFrame:
     """Each input's term up to a constant: the saved model's estimate when all other inputs are unknown."""
     variants = scored.select("video_id", *_SOURCES, F.explode(F.lit(list(_SOURCES))).alias("input"))
     alone = variants.withColumns({name: F.when(F.col("input") == name, F.col(name)) for name in _SOURCES})
-    after_inputs = PipelineModel([step for step in saved.stages if not isinstance(step, VideoInputs)])
     own = (F.max(F.when(F.col("input") == name, F.col("estimate"))).alias(name) for name in _SOURCES)
     return after_inputs.transform(alone).groupBy("video_id").agg(*own)
 

@@ -129,8 +129,8 @@ def _hot_among(key: Sequence[str], heaviest: Sequence[tuple[int, int]], shard_ro
 
 
 def _is_plain_scan(plan) -> bool:
-    inputs = plan.children()
-    return plan.nodeName() in _ORDER_KEEPING_STEPS and all(_is_plain_scan(inputs.apply(n)) for n in range(inputs.size()))
+    inputs = (plan.children().apply(number) for number in range(plan.children().size()))
+    return plan.nodeName() in _ORDER_KEEPING_STEPS and all(map(_is_plain_scan, inputs))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -39,13 +39,13 @@ def read_legacy_csv(
     if n_misfits:
         raise ValueError(f"{n_misfits} files of {path} do not begin with the header {header!r}")
 
-    records = _records(lines) if has_breaks else lines
+    text = F.regexp_replace("value", r"\r\z", "")
+    records = (_records(lines) if has_breaks else lines).where(~text.isin("", header))
     if numbered:
         records = _numbered(records, "line_no")
-    text = F.regexp_replace("value", r"\r\z", "")
     cells = F.from_csv(text, ", ".join(f"c{at} string" for at in range(len(names))), _CSV)
     columns = (F.col(f"cells.c{names.index(name)}").alias(name) for name in wanted)
-    return records.where(~text.isin("", header)).withColumn("cells", cells).select(*["line_no"] * numbered, *columns)
+    return records.withColumn("cells", cells).select(*["line_no"] * numbered, *columns)
 
 
 def _records(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewtide.feeds.charts import chart_entries, chart_points, region_bit, top_chart_entries
 from viewtide.feeds.flatten import counter_snapshots
 from viewtide.functions.times import DAY, MINUTE, hour_start, micros_between, utc_day
-from viewtide.operators.rows import dedupe_last, top_k, union_all
+from viewtide.operators.rows import dedupe_first, dedupe_last, top_k, union_all
 from viewtide.schemas import DATE, INSTANT, INT, LONG, TEXT, record
 from viewtide.sources.batch_tables import AppendTable, KeyedTable
 from viewtide.sources.scratch import stage

@@ -25,8 +25,7 @@ _STATE_SETTINGS = {
 def read_stream(spark: SparkSession, table: str, path: str, max_batch_bytes: int = 8 << 30) -> DataFrame:
     """The Parquet files that arrive at ``path``, as a stream with the schema of an input table.
 
-    A backlog is worked off ``max_batch_bytes`` at a time, which also bounds what a hot key can send
-    to one task.
+    A backlog is worked off ``max_batch_bytes`` at a time.
     """
     reader = spark.readStream.schema(schemas.TABLES[table]).option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(path)
