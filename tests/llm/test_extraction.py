@@ -80,7 +80,8 @@ def test_odd_rows(spark):
         *((n, "http://d.example", shared.format(n)) for n in (7, 8)),
         (None, "http://e.example", "no id"),
     ]
-    texts = ["", "", "no address", "deep", long, "twice", "twice", *(f"{n}\nAll rights reserved." for n in (7, 8)), "no id"]
+    texts = ["", "", "no address", "deep", long, "twice", "twice"]
+    texts += ["7\nAll rights reserved.", "8\nAll rights reserved.", "no id"]
     extracted = extract_main_text(with_clashes(table(spark, rows, PAGES)))
     assert values(extracted) == [(*row[:2], text) for row, text in zip(rows, texts)]
 

@@ -28,7 +28,8 @@ def test_leaves_take_a_seeded_prefix_of_their_epochs(spark, without_broadcasts):
 
     chosen = mixed(docs, 2000, seed=1)
     assert len(set(chosen)) == len(chosen)
-    assert Counter(row[:2] for row in chosen) == {("large", 0): 100, ("small", 0): 40, ("small", 1): 40, ("small", 2): 20}
+    epochs = Counter(row[:2] for row in chosen)
+    assert epochs == {("large", 0): 100, ("small", 0): 40, ("small", 1): 40, ("small", 2): 20}
     assert set(chosen) < set(mixed(docs.repartition(5), 2200, seed=1))
     assert chosen != mixed(docs, 2000, seed=2)
 

@@ -32,7 +32,8 @@ def test_estimates_resist_a_fifth_of_outliers(spark):
     clean = random.multivariate_normal([1, 2, 3], covariance, 6000)
     spoilt = np.vstack([clean, random.normal([6, -3, 3], 0.3, (1500, 3))])
     rows = [(group, point) for group, points in enumerate([clean, spoilt, [[5.0] * 3]]) for point in points]
-    fits = {fit.group: fit for fit in fit_robustly(table(spark, rows, "group int, point array<double>"), [0.01] * 3).collect()}
+    points = table(spark, rows, "group int, point array<double>")
+    fits = {fit.group: fit for fit in fit_robustly(points, [0.01] * 3).collect()}
     assert np.linalg.inv(np.reshape(fits[0].precision, (3, 3))) == pytest.approx(covariance, abs=0.2)
     assert fits[1].centre == pytest.approx([1, 2, 3], abs=0.1)
     assert np.reshape(fits[2].precision, (3, 3)) == pytest.approx(1e4 * np.eye(3), abs=1e-3)
@@ -41,7 +42,8 @@ def test_estimates_resist_a_fifth_of_outliers(spark):
 def test_each_source_has_its_own_norm_and_small_ones_borrow(spark, without_broadcasts):
     plain = [(n, prose(n), "aa", "web") for n in range(300)]
     shouted = [(n, prose(n).upper(), "aa", "telegrams") for n in range(300, 360)]
-    strays = [(400, prose(1).upper(), "aa", "web"), (401, prose(2), "aa", "telegrams"), (402, prose(3).upper(), "aa", "x")]
+    strays = [(400, prose(1).upper(), "aa", "web"), (401, prose(2), "aa", "telegrams")]
+    strays += [(402, prose(3).upper(), "aa", "x")]
     kept = keep_typical(table(spark, [*plain, *shouted, (360, prose(4), "aa", "x"), *strays]))
     assert values(kept, "doc_id") == list(range(361))
 

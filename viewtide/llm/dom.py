@@ -47,7 +47,7 @@ class Tree(NamedTuple):
 
 
 def parse_page(html: str) -> tuple[str, list[Block]]:
-    """The page's shape, and its blocks of visible text outside of furniture. Broken markup is read as far as it goes."""
+    """The page's shape, and its blocks of visible text outside of furniture. Broken markup is tolerated."""
     parser = _PageParser()
     # Marked sections become comments, as in a browser; the parser would reject the unknown ones.
     parser.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))

@@ -98,7 +98,7 @@ def _count_tokens(texts: DataFrame) -> np.ndarray:
 
 
 def _untrained(counts: np.ndarray) -> MaskedModel:
-    """A model that predicts by frequency alone. Half the classes are single tokens, and half are bands of equal mass."""
+    """A model that predicts by frequency alone. Half the classes are single tokens, the rest bands of equal mass."""
     ranked = np.argsort(-counts, kind="stable")
     mass = counts[ranked] + _UNSEEN_SHARE * max(counts.sum(), 1) / len(counts)
     singles = _CLASSES // 2

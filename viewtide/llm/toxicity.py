@@ -54,7 +54,7 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl(), max_examples: int = 20_000, max_weights: int = 1 << 20
 ) -> ToxicityModel:
-    """Learn ``labels.toxic`` from the whole ``text`` of at most ``max_examples`` documents, drawn by hash of ``doc_id``.
+    """Learn ``labels.toxic`` from the whole ``text`` of at most ``max_examples`` documents, drawn by hashed id.
 
     Null labels and ids teach nothing. An id counts once, with its highest label and its last text
     in sort order. Without examples every score is 0. The model is broadcast, so more than
