@@ -53,9 +53,13 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each group, unchanged: that with the least id. Of rows with the same id and text, one stays."""
-    leaders = _grouped(docs, likeness).where("row_key = leader.row_key").select("row_key").distinct()
-    rows = docs.select(_row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    return rows.join(leaders, "row_key", "left_semi").select("row.*")
+    is_leader = F.bool_and(F.col("row_key") == F.col("leader.row_key")).alias("is_leader")
+    keys = _grouped(docs, likeness).groupBy("row_key").agg(is_leader, F.count("*").alias("n"))
+    contested = stage(keys.where("n > 1 OR NOT is_leader"))
+    # Most rows have no duplicate, and their texts stay where they are.
+    doubtful, certain = sift(docs.select(_row_key(), F.struct("*").alias("row")), contested, "row_key")
+    survivors = doubtful.dropDuplicates(["row_key"]).join(contested.where("NOT is_leader"), "row_key", "left_anti")
+    return certain.unionByName(survivors).select("row.*")
 
 
 def _row_key() -> Column:
@@ -112,7 +116,8 @@ def _shingles_of(wanted: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         values, offsets = shingle_sets(piece, width)
         return [pa.ListArray.from_arrays(offsets, values.view(np.int64))]
 
-    found = lookup(stage(sift(texts, wanted, "row_key")), wanted, ["row_key"]).dropDuplicates(["node"])
+    likely, _ = sift(texts, wanted, "row_key")
+    found = lookup(stage(likely), wanted, ["row_key"]).dropDuplicates(["node"])
     return with_derived(found, F.col("text"), as_lists, "shingles array<long>").select("node", "shingles")
 
 
@@ -126,7 +131,7 @@ def _confirmed(candidates: DataFrame, shingles: DataFrame, percent: int) -> Data
 
 
 def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
-    """The ``node`` and ``component`` of followers that share a bucket across groups; such buckets form a ``cluster``."""
+    """The ``node`` and ``component`` of followers in mixed buckets. Overlapping buckets form a ``cluster``."""
     placed = followers.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stage(placed.drop("first"))
     is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")

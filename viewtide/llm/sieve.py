@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 _MOST_WORDS = 1 << 22
 
 
-def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is in ``wanted``, and a few others.
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in ``wanted``, and those whose key is certainly not.
 
     The keys are hashed into a bitmap of at most ``_MOST_WORDS`` 64-bit words, which is broadcast. It lets
     one other row in 270 through at a million keys, and more as it fills, but never loses a wanted one.
@@ -16,4 +16,4 @@ def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
