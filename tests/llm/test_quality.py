@@ -26,6 +26,12 @@ def test_statistics_match_sql_and_verdicts_match_labels(spark, sample_dir):
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 
+def test_windows_with_equal_hashes_are_not_taken_for_repeats(spark):
+    """About ten pairs among this many different windows share their 32-bit hash."""
+    text = " ".join(f"w{n}" for n in [*range(300_000), 7, 8, 9, 10])
+    assert values(assess_quality(table(spark, [(1, text)])), "n_words", "n_repeat_words") == [(300_004, 8)]
+
+
 def test_estimates_resist_a_fifth_of_outliers(spark):
     random = np.random.default_rng(1)
     covariance = np.array([[2.0, 1.2, 0.0], [1.2, 1.0, 0.1], [0.0, 0.1, 0.5]])

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from viewtide.functions import ColumnOrName, as_column
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns only the space and U+0009 to U+000D are white space.
+WORD = r"\S+"
 
 _BLOCK_BITS = 14
 

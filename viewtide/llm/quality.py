@@ -101,7 +101,7 @@ def _with_statistics(texts: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     parts = {
-        "words": F.regexp_extract_all(text, F.lit(WORD), 0),
+        "windows": F.sort_array("windows"),
         "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
         "unusual": F.regexp_replace(text, r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""),
     }
@@ -115,34 +115,44 @@ def _with_statistics(texts: DataFrame) -> DataFrame:
         "n_non_letters": F.length(F.regexp_replace("unusual", r"\p{L}+", "")),
         "n_lines": F.size("lines"),
     }
-    # A window's hash above its position: sorting these numbers brings equal windows together cheaply.
-    windows = F.transform("words", lambda _, at: F.shiftleft(F.hash(*_window_at(at)).cast("long"), 32) + at)
+    # Inside one expression the words stay plain objects, which are much faster to index than a column's bytes.
+    worded = F.inline(F.transform(F.array(F.regexp_extract_all(text, F.lit(WORD), 0)), _with_windows))
     return (
-        texts.withColumns(parts)
-        .withColumn("windows", F.sort_array(windows))
+        texts.select("*", worded)
+        .withColumns(parts)
         .select(*texts.drop("text").columns, *(count.cast("long").alias(name) for name, count in counts.items()))
     )
 
 
+def _with_windows(words: Column) -> Column:
+    """The ``words`` and their ``windows``, each as its hash above its position, so that equal ones sort together."""
+
+    def window(first: Column, at: Column) -> Column:
+        hashed = F.xxhash64(first, *(F.get(words, at + step) for step in range(1, _WINDOW)))
+        return F.shiftleft(hashed, 32).bitwiseOR(at)
+
+    return F.struct(words.alias("words"), F.transform(words, window).alias("windows"))
+
+
 def _repeat_words() -> Column:
     """The words covered by windows that occur twice or more. Equal hashes are confirmed on the words themselves."""
 
+    def if_alike(window: Column, following: Column) -> Column:
+        is_alike = F.shiftright(window.bitwiseXOR(following), 32) == 0
+        return F.when(is_alike, F.array(window, following)).otherwise(F.array())
+
     def spelled(window: Column) -> Column:
+        # The last two windows of a text run short, so nothing equals them.
         at = window.bitwiseAND(0x7FFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *_window_at(at)).alias("words"), at.alias("at"))
+        return F.struct(F.concat_ws(" ", F.slice("words", at + 1, _WINDOW)).alias("words"), at.alias("at"))
 
-    def repeats(ordered: Column, key) -> Column:
-        def has_twin(item: Column, at: Column) -> Column:
-            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+    def repeats(ordered: Column) -> Column:
+        def has_twin(window: Column, at: Column) -> Column:
+            return window["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
 
         return F.filter(ordered, has_twin)
 
-    suspects = F.transform(repeats(F.col("windows"), lambda window: F.shiftright(window, 32)), spelled)
-    repeated = let(F.sort_array(suspects), lambda ordered: repeats(ordered, lambda window: window["words"]))
+    alike = F.zip_with("windows", F.slice("windows", 2, F.size("windows")), if_alike)
+    repeated = let(F.sort_array(F.transform(F.array_distinct(F.flatten(alike)), spelled)), repeats)
     covered = F.transform(repeated, lambda window: F.array(*(window["at"] + step for step in range(_WINDOW))))
     return F.size(F.array_distinct(F.flatten(covered)))
-
-
-def _window_at(at: Column) -> list[Column]:
-    """The words from a position on. The last two windows of a text run short, so nothing equals them."""
-    return [F.get("words", at + step if step else at) for step in range(_WINDOW)]
