@@ -2,11 +2,12 @@
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewtide.operators.ordered import Running, with_preceding, with_row_number
+from viewtide.operators.ordered import with_row_number
+from viewtide.sources.scratch import stage
 
 # Told that lines end in \n, the parser leaves the line breaks inside cells as they are.
 _CSV = {"escape": '"', "lineSep": "\n"}
@@ -34,35 +35,52 @@ def read_legacy_csv(
         {"is_header": F.col("value").isin(header, f"{header}\r"), "toggles": quotes % 2 if multiline else F.lit(0)}
     )
     starts_right = F.min("place").eqNullSafe(F.min(F.when(F.col("is_header"), F.col("place"))))
-    splits = lines.groupBy("split").agg(starts_right.alias("starts_right"), F.max("toggles").alias("toggles"))
-    n_misfits, has_breaks = splits.selectExpr("count_if(split.start = 0 AND NOT starts_right)", "max(toggles)").first()
+    splits = lines.groupBy("split").agg(starts_right.alias("starts_right"), F.sum("toggles").alias("n"))
+    n_misfits, has_breaks = splits.selectExpr("count_if(split.start = 0 AND NOT starts_right)", "max(n)").first()
     if n_misfits:
         raise ValueError(f"{n_misfits} files of {path} do not begin with the header {header!r}")
 
     text = F.regexp_replace("value", r"\r\z", "")
-    records = (_records(lines) if has_breaks else lines).where(~text.isin("", header))
-    if numbered:
-        records = _numbered(records, "line_no")
+    has_cells = ~F.col("is_header") & ~F.col("value").isin("", "\r")
+    if has_breaks:
+        records = _records(lines.join(_totals_before(splits), "split"), has_cells)
+    else:
+        records = _numbered(lines.where(has_cells), "line_no") if numbered else lines.where(has_cells)
     cells = F.from_csv(text, ", ".join(f"c{at} string" for at in range(len(names))), _CSV)
     columns = (F.col(f"cells.c{names.index(name)}").alias(name) for name in wanted)
     return records.withColumn("cells", cells).select(*["line_no"] * numbered, *columns)
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record, at the place of the first. A window holds one split of a file at most."""
-    counted = with_preceding(lines, [], ["place"], "split", {"toggled": Running(F.sum, "toggles")}).fillna(0)
-    # The lines of one record follow equally many closed pairs of toggles, and no other broken record does.
-    is_inside, is_toggle = F.col("toggled") % 2 == 1, F.col("toggles") == 1
+def _records(lines: DataFrame, has_cells: Column) -> DataFrame:
+    """The ``line_no`` and ``value`` of each record, from lines that know the toggles ``before`` their split.
+
+    One window, which holds one split of a file at most, both finds the records and counts them.
+    Only the lines of broken records are shuffled again.
+    """
+    so_far = Window.partitionBy("split").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    is_inside, is_toggle = F.col("is_inside"), F.col("toggles") == 1
+    counted = stage(
+        lines.withColumn("is_inside", (F.col("before") + F.sum("toggles").over(so_far) - F.col("toggles")) % 2 == 1)
+        .where(is_inside | has_cells)
+        .select("split", "place", "value", "toggles", is_inside, F.count_if(~is_inside).over(so_far).alias("nth"))
+    )
+    offsets = stage(_totals_before(counted.groupBy("split").agg(F.max("nth").alias("n"))))
+    numbered = counted.join(offsets, "split").withColumn("line_no", F.col("before") + F.col("nth"))
+
     is_stray = is_toggle & ~is_inside & ~F.col("value").rlike(_OPENS_QUOTED_CELL)
     complaint = F.raise_error(F.concat(F.lit("a lone quote in an unquoted cell: "), "value"))
-    columns = ["split", "place", "value"]
+    parts = F.sort_array(F.collect_list(F.struct("split", "place", "value")))
     broken = (
-        counted.where(is_inside | is_toggle)
-        .groupBy(F.when(is_stray, complaint).otherwise(F.shiftright("toggled", 1)))
-        .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("parts"))
-        .select(F.col("parts")[0]["split"], F.col("parts")[0]["place"], F.array_join("parts.value", "\n"))
+        numbered.where(is_inside | is_toggle)
+        .groupBy(F.when(is_stray, complaint).otherwise(F.col("line_no")))
+        .agg(F.array_join(parts["value"], "\n"))
     )
-    return counted.where(~is_inside & ~is_toggle).select(*columns).union(broken)
+    return numbered.where(~is_inside & ~is_toggle).select("line_no", "value").union(broken)
+
+
+def _totals_before(splits: DataFrame) -> DataFrame:
+    """For each ``split``, the sum of ``n`` over the splits ``before`` it."""
+    return splits.select("split", (F.sum("n").over(Window.orderBy("split")) - F.col("n")).alias("before"))
 
 
 def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
