@@ -107,6 +107,19 @@ def test_either_side_of_the_join_may_come_first(deliver):
     assert values(job.result(), "video_id", "view_count") == [("a", 5), ("b", 8)]
 
 
+def test_the_join_keeps_no_rows_in_state_and_survives_a_repeated_batch(spark, tmp_path, deliver):
+    deliver(ChartCounterJoin, chart_responses=[chart(1, "ab")], counter_responses=[counters(1, {"a": "5"})])
+    # Without its commit, as after a stop just before it, the batch runs again.
+    (tmp_path / "job/checkpoint/commits").rename(tmp_path / "lost-commits")
+    late = {"chart_responses": [], "counter_responses": [counters(1, {"a": "6"})]}
+    job = ChartCounterJoin(spark, str(tmp_path / "job"))
+    query = job.start(*(read_stream(spark, table, land(tmp_path, table, rows)) for table, rows in late.items()))
+    query.awaitTermination()
+    assert [progress.batchId for progress in query.recentProgress] == [0, 1]
+    assert {operator.operatorName for operator in query.lastProgress.stateOperators} == {"dedupe"}
+    assert values(job.result(), "video_id", "view_count") == [("a", 5), ("a", 6), ("b", None)]
+
+
 def test_a_job_with_an_interval_keeps_running_on_rocksdb(spark, tmp_path):
     inbox = land(tmp_path, "counter_responses", [counters(1, {"a": "1"})])
     job = LatestCounters(spark, str(tmp_path / "job"), interval="100 milliseconds")

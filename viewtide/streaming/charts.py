@@ -120,8 +120,9 @@ class ChartSessions(StreamJob):
 class ChartCounterJoin(StreamJob):
     """Each chart entry with the views that its poll counted within ten minutes after it, if any.
 
-    Without a watermark no entry is ever known to stay unmatched. So every entry is written at once
-    with null views, and a reader leaves that row out as soon as the entry has a match.
+    Either side may be days late, so a stream-to-stream join could never drop a row from its state.
+    Both sides go to a table sorted by poll instead, and a batch reads back only the polls that it spans.
+    An entry shows with null views for as long as it has no match.
     """
 
     MAX_DELAY = 10 * MINUTE
@@ -142,21 +143,37 @@ class ChartCounterJoin(StreamJob):
         counts = counter_snapshots(counter_responses).select(
             "poll_id", "video_id", F.col("fetched_at").alias("counted_at"), "view_count"
         )
+        return self._launch(union_all([entries, counts]), "append", self._match)
+
+    def result(self) -> DataFrame:
+        matches = self._table("matches").read()
+        entries = self._table("arrivals").read().where(F.col("charted_at").isNotNull())
+        unmatched = entries.join(matches, ["response_id", "chart_rank"], "left_anti")
+        return matches.unionByName(unmatched).drop("response_id")
+
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        arrivals = self._table("arrivals")
+        arrivals.append(batch.sortWithinPartitions("poll_id"), batch_id)
+        new = arrivals.read([batch_id])
+        first, last = new.agg(F.min("poll_id"), F.max("poll_id")).first()
+        earlier = arrivals.read([number for number in arrivals.batch_ids() if number < batch_id])
+        earlier = earlier.where(F.col("poll_id").between(F.lit(first), F.lit(last)))
+        self._table("matches").append(self._pairs(new, new.union(earlier)).union(self._pairs(earlier, new)), batch_id)
+
+    def _pairs(self, charted: DataFrame, counted: DataFrame) -> DataFrame:
+        """The matches of the entries among one set of arrivals with the counts among another."""
+        entries = charted.where(F.col("charted_at").isNotNull()).drop("counted_at", "view_count")
+        counts = counted.where(F.col("counted_at").isNotNull()).select(
+            "poll_id", "video_id", hour_start("counted_at").alias("hour"), "counted_at", "view_count"
+        )
         # With the hour in the key, even a huge poll only compares rows that are close in time.
         deadline = F.timestamp_micros(F.unix_micros("charted_at") + self.MAX_DELAY)
         hours = F.array_distinct(F.array(hour_start("charted_at"), hour_start(deadline)))
-        matches = (
+        return (
             entries.withColumn("hour", F.explode(hours))
-            .join(counts.withColumn("hour", hour_start("counted_at")), ["poll_id", "video_id", "hour"])
+            .join(counts, ["poll_id", "video_id", "hour"])
             .where(micros_between("charted_at", "counted_at").between(0, self.MAX_DELAY))
         )
-        return self._launch(union_all([matches, entries]), "append", self._rows().append)
-
-    def result(self) -> DataFrame:
-        rows = self._rows().read()
-        matches = rows.where(F.col("counted_at").isNotNull())
-        unmatched = rows.where(F.col("counted_at").isNull()).join(matches, ["response_id", "chart_rank"], "left_anti")
-        return matches.unionByName(unmatched).drop("response_id")
 
-    def _rows(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/rows", self._SCHEMA)
+    def _table(self, name: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/{name}", self._SCHEMA)
