@@ -34,6 +34,15 @@ def test_words_and_skip_grams_count_anywhere_in_a_text(spark, model):
     assert [scored[n].score >= 0.5 for n in range(6)] == [True, True, False, False, False, False]
 
 
+def test_cues_that_are_rare_in_each_shard_are_still_learned(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_SHARD_BYTES", 100_000)
+    cues = [f"grumph{n}" for n in range(10)]
+    docs = [(n, f"{prose(n, 30)} {cues[n % 10] * (n < 200)}") for n in range(2400)]
+    learned = fit_toxicity(table(spark, docs), table(spark, [(n, int(n < 200)) for n in range(2400)], LABELS))
+    unseen = [(n, f"{prose(5000 + n, 30)} {cue}") for n, cue in enumerate(cues + [""] * 10)]
+    assert values(score_toxicity(table(spark, unseen), learned).where("score >= 0.5"), "doc_id") == list(range(10))
+
+
 def test_few_features_get_a_weight(model):
     assert 2 <= len(model.features) < 100
 

@@ -2,12 +2,14 @@
 
 Training is FTRL-proximal (McMahan et al., KDD 2013): every feature has its own learning rate, and
 its weight stays exactly zero until its gradients outgrow the L1 penalty. Shards of the examples
-are learned side by side and their few non-zero weights are averaged. Features only say that
-something occurs, so an insult is not diluted by a long text around it.
+are learned side by side, which selects the few features that earn a weight anywhere. Their final
+weights come from one more fit over all examples, each reduced to those features; an average of the
+shards would water down the rare cues that only some of them saw. Features only say that something
+occurs, so an insult is not diluted by a long text around it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,7 +60,7 @@ def fit_toxicity(
 
     Null labels and ids teach nothing. An id counts once, with its highest label and its last text
     in sort order. Without examples every score is 0. The model is broadcast, so more than
-    ``max_weights`` weights are an error; raise ``ftrl.l1`` then.
+    ``max_weights`` selected features are an error; raise ``ftrl.l1`` then.
     """
     prepare_workers(docs.sparkSession)
     known = labels.dropna(subset=["doc_id", "toxic"]).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -74,24 +76,17 @@ def fit_toxicity(
     if not n_shards:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
 
-    def learn(shard: pa.Table) -> pa.Table:
-        return _learn(shard.sort_by("draw"), ftrl)
+    features = _select_features(examples, n_shards, ftrl, max_weights)
+    shared = docs.sparkSession.sparkContext.broadcast(features)
 
-    averaged = (
-        examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)))
-        .repartition(4 * n_shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(learn, "feature long, weight double")
-        .groupBy("feature")
-        .agg((F.sum("weight") / n_shards).alias("weight"))
-        .orderBy("feature")
-        .limit(max_weights + 2)
-        .toArrow()
-    )
-    if len(averaged) > max_weights + 1:
-        raise ValueError(f"the model has more than {max_weights} weights")
-    features, weights = averaged["feature"].to_numpy(), averaged["weight"].to_numpy()
-    return ToxicityModel(features[1:], weights[1:], float(weights[0]))
+    def numbers_in(texts: pa.Array) -> list:
+        return [_numbers(shared.value, _feature_lists(texts))]
+
+    reduced = with_derived(examples, F.col("text"), numbers_in, "numbers array<long>").drop("text")
+    sample = reduced.toArrow().sort_by("draw")
+    weights = _learn(features, list(sample["numbers"].to_numpy()), sample["toxic"].to_pylist(), ftrl)
+    kept = np.flatnonzero(weights[1:]) + 1
+    return ToxicityModel(features[kept], weights[kept], float(weights[0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -103,6 +98,31 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_derived(docs, readable("text"), lambda texts: [_score(texts, shared.value)], "score double")
 
 
+def _select_features(examples: DataFrame, n_shards: int, ftrl: Ftrl, most: int) -> np.ndarray:
+    """The bias and then, in order, every feature to which some shard gives a weight."""
+
+    def select(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("draw")
+        lists = list(_feature_lists(shard["text"]))
+        features = _shared_features(lists)
+        weights = _learn(features, _numbers(features, lists), shard["toxic"].to_pylist(), ftrl)
+        return pa.table({"feature": features[1:][weights[1:] != 0]})
+
+    selected = (
+        examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)))
+        .repartition(4 * n_shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(select, "feature long")
+        .distinct()
+        .orderBy("feature")
+        .limit(most + 1)
+        .toArrow()
+    )
+    if len(selected) > most:
+        raise ValueError(f"more than {most} features earn a weight")
+    return np.append(_BIAS, selected["feature"].to_numpy())
+
+
 def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each pattern, the number of the text and the feature at every place where it fits."""
     words = hash_words(texts.to_pylist())
@@ -117,7 +137,7 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners[:places][fits], (hashes[fits] >> (64 - _HASH_BITS)).view(np.int64) | (number << _HASH_BITS)
 
 
-def _feature_lists(texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
+def _feature_lists(texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
     """The distinct features of each text."""
     for piece in slices(texts):
         pairs = sorted_set(np.concatenate([owners << _FEATURE_BITS | found for owners, found in _occurrences(piece)]))
@@ -125,13 +145,21 @@ def _feature_lists(texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
         yield from np.split(pairs & ((1 << _FEATURE_BITS) - 1), ends)
 
 
-def _number_features(lists: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The bias and the features that several texts share, and for each text the numbers of those that it has."""
+def _shared_features(lists: list[np.ndarray]) -> np.ndarray:
+    """The bias and the features that several texts have."""
     found = np.concatenate(lists)
     found.sort()
-    features = np.append(_BIAS, sorted_set(found[1:][found[1:] == found[:-1]]))
-    places = (np.searchsorted(features, own, "right") - 1 for own in lists)
-    return features, [np.append(0, at[features[at] == own]) for at, own in zip(places, lists)]
+    return np.append(_BIAS, sorted_set(found[1:][found[1:] == found[:-1]]))
+
+
+def _numbers(features: np.ndarray, lists: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """For each text, the places in ``features`` of the bias and of those that it has."""
+
+    def places(own: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(features, own, "right") - 1
+        return np.append(0, at[features[at] == own])
+
+    return list(map(places, lists))
 
 
 def _contrasts(rows: list[np.ndarray], toxic: list[bool], n_features: int) -> np.ndarray:
@@ -144,9 +172,8 @@ def _contrasts(rows: list[np.ndarray], toxic: list[bool], n_features: int) -> np
     return np.abs(among_toxic - among_clean)
 
 
-def _learn(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
-    features, rows = _number_features(list(_feature_lists(shard["text"])))
-    labels = shard["toxic"].to_pylist()
+def _learn(features: np.ndarray, rows: list[np.ndarray], labels: list[bool], ftrl: Ftrl) -> np.ndarray:
+    """What each of the ``features`` adds to the log-odds, given each example as their ``_numbers``."""
     values = np.append(1.0, _PATTERN_VALUES[features[1:] >> _HASH_BITS] * _contrasts(rows, labels, len(features))[1:])
     penalties = np.where(features == _BIAS, 0.0, ftrl.l1)
     pull, squares = np.zeros((2, len(features)))
@@ -161,9 +188,7 @@ def _learn(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
         squares[at] = after = before + gradient**2
         pull[at] += gradient - (np.sqrt(after) - np.sqrt(before)) / ftrl.alpha * weights
 
-    weights = weights_at(slice(None)) * values
-    is_kept = (weights != 0) | (features == _BIAS)
-    return pa.table({"feature": features[is_kept], "weight": weights[is_kept]})
+    return weights_at(slice(None)) * values
 
 
 def _score(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
