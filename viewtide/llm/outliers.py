@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.operators.rows import dedupe_first
-from viewtide.operators.skew import lookup
+from viewtide.operators.skew import for_sketching, lookup
 from viewtide.sources.scratch import stage
 
 _RINGS_PER_E_FOLD = 64
@@ -67,7 +67,7 @@ def _starts(points: DataFrame, dimensions: int) -> DataFrame:
     quartiles = "percentile_approx(point[{0}], array(0.25, 0.5, 0.75), 1000)"
     classical = start("avg(point[{0}])", "stddev_pop(point[{0}])")
     resistant = start(f"{quartiles}[1]", f"({quartiles}[2] - {quartiles}[0]) / {_NORMAL_QUARTILE_RANGE}")
-    starts = points.groupBy("group").agg(F.array(classical, resistant).alias("starts"))
+    starts = for_sketching(points).groupBy("group").agg(F.array(classical, resistant).alias("starts"))
     return starts.select("group", F.posexplode("starts").alias("start", "fit")).select("group", "start", "fit.*")
 
 
