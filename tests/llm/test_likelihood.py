@@ -9,7 +9,8 @@ import pytest
 from tests.llm.corpora import VOCABULARIES, by_id, odd_rows, table
 from tests.rows import values
 from viewtide.llm.likelihood import fit_masked_model, score_likelihood
-from viewtide.llm.window_network import REACH, WindowNetwork
+from viewtide.llm.token_tree import TokenTree
+from viewtide.llm.window_network import REACH, Turns, WindowNetwork
 
 WORDS = VOCABULARIES["aa"][:24]
 
@@ -36,9 +37,35 @@ def test_unseen_text_in_order_beats_the_same_words_shuffled(spark, model):
     assert scored[2].log_likelihood == pytest.approx(3 * scored[0].log_likelihood, rel=0.25)
 
 
-def test_probabilities_add_up_within_every_class(model):
-    totals = np.bincount(model.classes[model.symbols], np.exp(model.within_class.astype(np.float64)))
-    assert totals == pytest.approx(1, abs=1e-4)
+def test_order_matters_among_the_rare_words_of_a_large_vocabulary(spark):
+    def text(phrases) -> str:
+        return " ".join(f"a{n} b{n} c{n}" for n in phrases)
+
+    # A made-up language of 6,000 words in fixed phrases. The words of its second half are the rarer ones.
+    draw = np.random.default_rng(0)
+    corpus = draw.permutation(np.repeat(np.arange(2000), [120] * 1000 + [100] * 1000)).reshape(-1, 100)
+    large = fit_masked_model(table(spark, list(enumerate(map(text, corpus)))))
+    clean = text(range(1500, 2000)).split()
+    salad = random.Random(1).sample(clean, len(clean))
+    scored = by_id(score_likelihood(table(spark, [(0, " ".join(clean)), (1, " ".join(salad))]), large))
+    assert 3 * scored[0].pseudo_perplexity < scored[1].pseudo_perplexity
+
+
+@pytest.mark.parametrize("n_rare", [1, 300_000])
+def test_probabilities_add_up_within_every_class(n_rare):
+    counts, sizes = np.array([900, 40, 7, 2, 1]), np.array([3, 50, 1001, n_rare, 77])
+    tree = TokenTree(counts, sizes)
+    classes, turns = tree.paths(np.arange(tree.unseen + 1))
+    network = WindowNetwork.untrained(2, tree.class_priors, tree.unseen + 1)
+    windows = [np.full(len(classes) + 2 * REACH, symbol) for symbol in (0, 1)]
+    within = [network.log_probabilities(at, classes, turns) - network.log_probabilities(at, classes) for at in windows]
+    for logs in within:
+        assert np.bincount(classes, np.exp(logs))[np.unique(classes)] == pytest.approx(1, abs=1e-4)
+    assert np.mean(within[0] != within[1]) > 0.9
+
+    mass = np.append(np.repeat(counts, sizes), 0.5)
+    by_counts = -np.bincount(turns.positions, np.logaddexp(0, np.where(turns.upper, -turns.odds, turns.odds)))
+    assert np.allclose(by_counts, np.log(mass / np.bincount(classes, mass)[classes]), atol=1e-4)
 
 
 def test_the_network_sees_both_sides_but_not_the_gap():
@@ -61,6 +88,18 @@ def test_gradient_matches_finite_differences():
         assert gradient[at] == pytest.approx(slope, abs=0.02)
 
 
+def test_gradient_through_forks_and_paired_symbols_matches_finite_differences():
+    draw = np.random.default_rng(2)
+    state = 3 * WindowNetwork.untrained(10, np.full(4, 0.25), 6).state
+    turns = Turns(draw.integers(0, 8, 30), draw.integers(0, 6, 30), draw.random(30) < 0.5, draw.random(30, np.float32))
+    stretch = draw.integers(0, 10, (2, 8 + 2 * REACH)), draw.integers(0, 4, 8), turns
+    gradient = WindowNetwork(10, 4, state, 6).gradient(*stretch)
+    for at in range(0, len(gradient), 7):
+        nudge = 2e-4 * (np.arange(len(state)) == at)
+        up, down = (WindowNetwork(10, 4, state + sign * nudge, 6).log_probabilities(*stretch) for sign in (1, -1))
+        assert gradient[at] == pytest.approx((down - up).sum() / 4e-4, abs=0.02)
+
+
 def test_odd_rows(odd_docs):
     rows = score_likelihood(odd_docs, fit_masked_model(odd_docs)).drop("text").collect()
     assert len(rows) == len(odd_rows())

@@ -3,12 +3,14 @@
 A small network sees the tokens on both sides of a gap and predicts the one in it. A document's
 score is the sum of these log-probabilities over all its tokens. The prediction is factored
 (Mikolov et al., ICASSP 2011): the network picks a class, which is a frequent token or a band of
-rarer ones, and corpus counts pick the token within it.
+rarer ones, and then the token within it by a series of two-way choices. Each of these depends on
+the window as well as on the corpus counts.
 
 Every token of the corpus is counted and trained on. In each round every task trains a copy of
 the network on its part of the texts, and Spark averages the copies (McDonald et al., NAACL 2010).
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -20,16 +22,15 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.tokens import Ragged, hash_words
-from viewtide.llm.window_network import REACH, WindowNetwork
+from viewtide.llm.token_tree import CLASSES, TokenTree
+from viewtide.llm.tokens import Ragged, hash_words, mix
+from viewtide.llm.window_network import REACH, Turns, WindowNetwork
 from viewtide.llm.workers import prepare_workers, readable, slices, with_derived
 from viewtide.operators.skew import for_sketching
 
 _TOKEN_BITS = 22
-_CLASSES = 64
-_EMBEDDED_TOKENS = 2048
-_EDGE = _EMBEDDED_TOKENS + _CLASSES
-_UNSEEN_SHARE = 0.01
+_ROWS_PER_ROOT = 4
+_EDGE = -1
 _BATCH = 1000
 # Early rounds are short, so that the copies agree on what their units mean before they train for long.
 _ROUND_SHARES = (0, 1 / 16, 1 / 4, 1)
@@ -38,20 +39,12 @@ _PARTS = 16
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """Tokens are hashed words and runs of symbols, so the model takes about 25 MB for any corpus.
+    """Tokens are hashed words and runs of symbols. ``ranks`` gives each one's leaf of the ``tree``."""
 
-    ``symbols`` gives each token's row of the embedding, ``classes`` each row's class, and
-    ``within_class`` each token's log-probability in its class.
-    """
-
-    symbols: np.ndarray
-    classes: np.ndarray
-    within_class: np.ndarray
+    ranks: np.ndarray
+    tree: TokenTree
     state: np.ndarray
 
-    def network(self) -> WindowNetwork:
-        return WindowNetwork(len(self.classes), _CLASSES, self.state)
-
 
 def fit_masked_model(docs: DataFrame, epochs: int = 1) -> MaskedModel:
     """Count and train on every whole ``text``, repeated ones each time. Null and empty texts teach nothing.
@@ -98,22 +91,31 @@ def _count_tokens(texts: DataFrame) -> np.ndarray:
 
 
 def _untrained(counts: np.ndarray) -> MaskedModel:
-    """A model that predicts by frequency alone. Half the classes are single tokens, the rest bands of equal mass."""
-    ranked = np.argsort(-counts, kind="stable")
-    mass = counts[ranked] + _UNSEEN_SHARE * max(counts.sum(), 1) / len(counts)
-    singles = _CLASSES // 2
-    before = np.cumsum(mass[singles:]) - mass[singles:]
-    bands = singles + (before * ((_CLASSES - singles) / mass[singles:].sum())).astype(np.int16)
-    class_by_rank = np.append(np.arange(singles, dtype=np.int16), bands)
-    class_mass = np.bincount(class_by_rank, mass, _CLASSES)
-
-    symbols, within_class = np.empty(len(counts), np.int16), np.empty(len(counts), np.float32)
-    symbols[ranked] = _EMBEDDED_TOKENS + class_by_rank
-    symbols[ranked[:_EMBEDDED_TOKENS]] = np.arange(_EMBEDDED_TOKENS)
-    within_class[ranked] = np.log(mass / class_mass[class_by_rank])
-    classes = np.concatenate([class_by_rank[:_EMBEDDED_TOKENS], np.arange(_CLASSES), [-1]])
-    network = WindowNetwork.untrained(len(classes), class_mass / class_mass.sum())
-    return MaskedModel(symbols, classes, within_class, network.state)
+    """A model that predicts by frequency alone."""
+    distinct, sizes = np.unique(counts[counts > 0], return_counts=True)
+    tree = TokenTree(distinct[::-1], sizes[::-1])
+    ranks = np.minimum(np.argsort(np.argsort(-counts, kind="stable")), tree.unseen).astype(np.int32)
+    return MaskedModel(ranks, tree, _network(tree).state)
+
+
+def _own_rows(tree: TokenTree) -> int:
+    """How many tokens and forks have weights to themselves. Like a vocabulary, it grows with the root of the corpus."""
+    return min(tree.unseen, _ROWS_PER_ROOT * math.isqrt(tree.n_uses)) + 1
+
+
+def _network(tree: TokenTree, state: np.ndarray | None = None) -> WindowNetwork:
+    """Its tables have the own rows, as many hashed ones, and one for the edge of a text."""
+    n_rows = 2 * _own_rows(tree) + 1
+    if state is None:
+        return WindowNetwork.untrained(n_rows, tree.class_priors, n_rows)
+    return WindowNetwork(n_rows, CLASSES, state, n_rows)
+
+
+def _rows(ranks: np.ndarray, n_own: int, shift: int = 0) -> np.ndarray:
+    """The row of weights for each token or fork: its own, or else one picked by its hash."""
+    rows, rare = ranks - _EDGE, np.flatnonzero(ranks >= n_own)
+    rows[rare] = 1 + n_own + (mix(ranks[rare].view(np.uint64)) >> shift) % n_own
+    return rows
 
 
 def _trained(model: MaskedModel, texts: DataFrame) -> MaskedModel:
@@ -122,17 +124,18 @@ def _trained(model: MaskedModel, texts: DataFrame) -> MaskedModel:
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, seen = shared.value, 0
-        network = start.network()
+        network = _network(start.tree, start.state.copy())
         for batch in batches:
             for tokens in map(_tokenise, slices(batch["text"])):
                 seen += len(tokens.values)
-                for stretch in _stretches(tokens, start):
+                for stretch in _stretches(Ragged(start.ranks[tokens.values], tokens.offsets), start.tree):
                     network.learn(*stretch)
         if seen:
-            parts = np.array_split(network.state.astype(np.float64), _PARTS)
+            parts = np.array_split(network.state, _PARTS)
             yield pa.record_batch({"part": range(_PARTS), "state": parts, "seen": [float(seen)] * _PARTS})
 
-    copies = texts.mapInArrow(train, "part long, state array<double>, seen double")
+    # A task has only one copy, so it is shuffled as it is; a partial mean would be several times larger.
+    copies = texts.mapInArrow(train, "part long, state array<float>, seen double").repartition("part")
     means = dict(copies.groupBy("part").agg(Summarizer.mean(array_to_vector("state"), F.col("seen"))).collect())
     shared.destroy()
     if not means:
@@ -140,17 +143,20 @@ def _trained(model: MaskedModel, texts: DataFrame) -> MaskedModel:
     return replace(model, state=np.concatenate([means[part].toArray() for part in range(_PARTS)]))
 
 
-def _stretches(tokens: Ragged, model: MaskedModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of symbols with their margins, and the classes to predict. Edge marks keep the texts apart."""
-    stream = np.full(len(tokens.values) + REACH * len(tokens.offsets), _EDGE)
-    stream[np.arange(len(tokens.values)) + REACH * (tokens.owners + 1)] = model.symbols[tokens.values]
+def _stretches(ranks: Ragged, tree: TokenTree) -> Iterator[tuple[np.ndarray, np.ndarray, Turns]]:
+    """Batches of symbols with their margins, and the paths to predict. Edge marks keep the texts apart."""
+    stream, n_own = np.full(len(ranks.values) + REACH * len(ranks.offsets), _EDGE), _own_rows(tree)
+    stream[np.arange(len(ranks.values)) + REACH * (ranks.owners + 1)] = ranks.values
+    # Rare tokens share rows, but their pairs of rows tell them apart (Svenstrup et al., NeurIPS 2017).
+    symbols = np.stack([_rows(stream, n_own, shift) for shift in (0, 32)])
     for start in range(0, len(stream) - 2 * REACH, _BATCH):
-        symbols = stream[start : start + _BATCH + 2 * REACH]
-        yield symbols, model.classes[symbols[REACH:-REACH]]
+        stretch = slice(start, start + _BATCH + 2 * REACH)
+        classes, turns = tree.paths(stream[stretch][REACH:-REACH])
+        yield symbols[:, stretch], classes, turns._replace(forks=_rows(turns.forks, n_own))
 
 
 def _score(texts: pa.Array, model: MaskedModel) -> tuple[np.ndarray, np.ndarray]:
-    tokens, network = _tokenise(texts), model.network()
-    of_classes = [network.log_probabilities(*stretch) for stretch in _stretches(tokens, model)]
-    logs = np.concatenate([np.empty(0), *of_classes]) + model.within_class[tokens.values]
-    return tokens.lengths, np.bincount(tokens.owners, logs, len(texts))
+    tokens, network = _tokenise(texts), _network(model.tree, model.state)
+    ranks = Ragged(model.ranks[tokens.values], tokens.offsets)
+    logs = [network.log_probabilities(*stretch) for stretch in _stretches(ranks, model.tree)]
+    return ranks.lengths, np.bincount(ranks.owners, np.concatenate([np.empty(0), *logs]), len(texts))

@@ -1,6 +1,7 @@
-"""A feed-forward network in NumPy that predicts a class from the symbols on both sides of a position."""
+"""A feed-forward network in NumPy that predicts a class, and a path within it, from both sides of a position."""
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
@@ -9,65 +10,126 @@ REACH = 2
 _OFFSETS = [offset for offset in range(2 * REACH + 1) if offset != REACH]
 _EMBEDDING = 12
 _HIDDEN = 32
+_FORK_WIDTH = 16
 _RATE = np.float32(0.1)
 
 
+class Turns(NamedTuple):
+    """Two-way choices: the position and fork of each, whether it goes ``upper``, and the prior log-odds of that."""
+
+    positions: np.ndarray
+    forks: np.ndarray
+    upper: np.ndarray
+    odds: np.ndarray
+
+
+_NO_TURNS = Turns(*(np.empty(0, kind) for kind in (np.int64, np.int64, bool, np.float32)))
+
+
 class WindowNetwork:
     """``state`` holds all weights and then their AdaGrad sums in one vector, so that copies can be averaged.
 
     The methods take a stretch of ``symbols`` with ``REACH`` more at either end, and the ``targets``
-    of the positions between. A negative target marks a position that is not to be predicted.
+    and ``turns`` of the positions between. A negative target marks a position that is not to be
+    predicted. If ``symbols`` has several rows, a position's embedding is the mean of its column's.
+    A symbol or fork has one AdaGrad sum for all its weights, and a step touches only those in use.
     """
 
-    def __init__(self, n_symbols: int, n_classes: int, state: np.ndarray | None = None):
+    def __init__(self, n_symbols: int, n_classes: int, state: np.ndarray | None = None, n_forks: int = 0):
         inputs = len(_OFFSETS) * _EMBEDDING
-        shapes = [(_EMBEDDING, n_symbols), (_HIDDEN, inputs), (_HIDDEN, 1), (n_classes, _HIDDEN), (n_classes, 1)]
+        shapes = [(n_symbols, _EMBEDDING), (n_forks, _FORK_WIDTH)]
+        shapes += [(_HIDDEN, inputs), (_HIDDEN, 1), (n_classes, _HIDDEN), (n_classes, 1), (_HIDDEN, _FORK_WIDTH)]
         ends = np.cumsum([math.prod(shape) for shape in shapes])
-        self.state = np.ones(2 * ends[-1], np.float32) if state is None else state.astype(np.float32)
-        self._weights, self._squares = np.split(self.state, 2)
-        layers = (part.reshape(shape) for part, shape in zip(np.split(self._weights, ends[:-1]), shapes))
-        self._embedding, self._inner, self._inner_bias, self._outer, self._outer_bias = layers
+        n_sums = n_symbols + n_forks + ends[-1] - ends[1]
+        self.state = np.ones(ends[-1] + n_sums, np.float32) if state is None else np.asarray(state, np.float32)
+        self._weights, squares = np.split(self.state, ends[-1:])
+        self._dense = self._weights[ends[1] :]
+        *self._row_squares, self._squares = np.split(squares, [n_symbols, n_symbols + n_forks])
+        layers = [part.reshape(shape) for part, shape in zip(np.split(self._weights, ends[:-1]), shapes)]
+        self._embedding, self._forks = self._tables = layers[:2]
+        self._inner, self._inner_bias, self._outer, self._outer_bias, self._to_forks = layers[2:]
 
     @classmethod
-    def untrained(cls, n_symbols: int, priors: np.ndarray) -> "WindowNetwork":
-        """Small seeded weights, with which each class is predicted at about its prior."""
-        network = cls(n_symbols, len(priors))
+    def untrained(cls, n_symbols: int, priors: np.ndarray, n_forks: int = 0) -> "WindowNetwork":
+        """Small seeded weights, with which each class and turn is predicted at about its prior."""
+        network = cls(n_symbols, len(priors), n_forks=n_forks)
         network._weights[:] = np.random.default_rng(0).normal(0, 0.1, len(network._weights))
         network._outer_bias[:, 0] = np.log(priors + 1e-9)
         return network
 
-    def log_probabilities(self, symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-probability of each target that is not negative."""
-        logits = self._forward(symbols)[-1]
+    def log_probabilities(self, symbols: np.ndarray, targets: np.ndarray, turns: Turns = _NO_TURNS) -> np.ndarray:
+        """The log-probability of each target that is not negative, together with its turns."""
+        _, hidden, logits = self._forward(np.atleast_2d(symbols))
         logs = logits[targets, np.arange(len(targets))] - np.log(np.exp(logits).sum(axis=0))
-        return logs[targets >= 0]
+        odds = self._at_forks(hidden, turns)[-1]
+        against = np.where(turns.upper, -odds, odds)
+        losses = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+        return (logs - np.bincount(turns.positions, losses, len(targets)))[targets >= 0]
 
-    def learn(self, symbols: np.ndarray, targets: np.ndarray) -> None:
-        """Take one AdaGrad step against the cross-entropy."""
-        gradient = self.gradient(symbols, targets)
+    def learn(self, symbols: np.ndarray, targets: np.ndarray, turns: Turns = _NO_TURNS) -> None:
+        """Take one AdaGrad step against the cross-entropy. This changes ``state`` in place."""
+        by_table, gradient = self._backward(np.atleast_2d(symbols), targets, turns)
         self._squares += gradient * gradient
-        self._weights -= _RATE * gradient / np.sqrt(self._squares)
+        self._dense -= _RATE * gradient / np.sqrt(self._squares)
+        for table, squares, (rows, step) in zip(self._tables, self._row_squares, by_table):
+            squares[rows] = sums = squares[rows] + np.einsum("ij,ij->i", step, step) / table.shape[1]
+            step *= (_RATE / np.sqrt(sums))[:, None]
+            table[rows] = table.take(rows, axis=0) - step
 
-    def gradient(self, symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def gradient(self, symbols: np.ndarray, targets: np.ndarray, turns: Turns = _NO_TURNS) -> np.ndarray:
         """The gradient of the summed cross-entropy, in the order of the weights in ``state``."""
+        by_table, dense = self._backward(np.atleast_2d(symbols), targets, turns)
+        tables = [_sum_rows(part, rows, len(table)) for table, (rows, part) in zip(self._tables, by_table)]
+        return np.concatenate([*tables, dense], axis=None)
+
+    def _backward(self, symbols: np.ndarray, targets: np.ndarray, turns: Turns) -> tuple[list, np.ndarray]:
+        """The symbols and the forks in use, each with their gradients, and the gradient of all other weights."""
         inputs, hidden, logits = self._forward(symbols)
         at_output = np.exp(logits, out=logits)
         at_output *= (targets >= 0) / at_output.sum(axis=0)
         at_output[targets, np.arange(len(targets))] -= targets >= 0
-        at_hidden = (self._outer.T @ at_output) * (hidden > 0)
-        at_symbols = np.zeros((_EMBEDDING, len(symbols)), np.float32)
+        windows, forks, odds = self._at_forks(hidden, turns)
+        at_odds = (0.5 + 0.5 * np.tanh(0.5 * odds) - turns.upper)[:, None]
+        at_windows = _sum_rows(np.multiply(forks, at_odds, out=forks), turns.positions, len(targets))
+        at_hidden = (self._outer.T @ at_output + self._to_forks @ at_windows.T) * (hidden > 0)
+        at_symbols = np.zeros((_EMBEDDING, symbols.shape[1]), np.float32)
         for offset, part in zip(_OFFSETS, np.split(self._inner.T @ at_hidden, len(_OFFSETS))):
             at_symbols[:, offset : offset + len(targets)] += part
-        embedding = [np.bincount(symbols, row, self._embedding.shape[1]) for row in at_symbols]
+        by_table = [
+            _by_row(np.tile(at_symbols.T / len(symbols), (len(symbols), 1)), symbols.ravel()),
+            _by_row(np.multiply(windows, at_odds, out=windows), turns.forks),
+        ]
         layers = [at_hidden @ inputs.T, at_hidden.sum(axis=1), at_output @ hidden.T, at_output.sum(axis=1)]
-        return np.concatenate(embedding + layers, axis=None, dtype=np.float32)
+        return by_table, np.concatenate([*layers, hidden @ at_windows], axis=None, dtype=np.float32)
 
     def _forward(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs, hidden units and logits, with a column per position. A position never sees its own symbol."""
-        embedded, count = self._embedding.take(symbols, axis=1), len(symbols) - 2 * REACH
+        embedded = np.ascontiguousarray(self._embedding.take(symbols, axis=0).sum(axis=0).T) / len(symbols)
+        count = symbols.shape[1] - 2 * REACH
         inputs = np.concatenate([embedded[:, offset : offset + count] for offset in _OFFSETS])
         hidden = np.maximum(self._inner @ inputs + self._inner_bias, 0)
         logits = self._outer @ hidden
         logits += self._outer_bias
         logits -= logits.max(axis=0)
         return inputs, hidden, logits
+
+    def _at_forks(self, hidden: np.ndarray, turns: Turns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """With a row per turn: what the fork sees of the window, its weights, and the log-odds of its upper half."""
+        windows = (hidden.T @ self._to_forks).take(turns.positions, axis=0)
+        forks = self._forks.take(turns.forks, axis=0)
+        return windows, forks, turns.odds + np.einsum("ij,ij->i", windows, forks)
+
+
+def _by_row(parts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and the sum of each one's ``parts``."""
+    distinct, places = np.unique(rows, return_inverse=True)
+    return distinct, _sum_rows(parts, places, len(distinct))
+
+
+def _sum_rows(parts: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """Add each of ``parts`` to its row of a table of zeros."""
+    sums = np.zeros((n_rows, parts.shape[1]), np.float32)
+    # np.add.at is fast only in one dimension. As complex numbers, the columns go two at a time.
+    for total, column in zip(sums.view(np.complex64).T, np.ascontiguousarray(parts).view(np.complex64).T):
+        np.add.at(total, rows, column)
+    return sums
