@@ -2,14 +2,18 @@
 
 import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tests.llm.corpora import VOCABULARIES, by_id, odd_rows, table
+from tests.llm.corpora import VOCABULARIES, by_id, odd_rows, prose, table
 from tests.rows import values
 from viewtide.llm.likelihood import fit_masked_model, score_likelihood
 from viewtide.llm.token_tree import TokenTree
+from viewtide.llm.tokens import hash_words
 from viewtide.llm.window_network import REACH, Turns, WindowNetwork
 
 WORDS = VOCABULARIES["aa"][:24]
@@ -37,14 +41,15 @@ def test_unseen_text_in_order_beats_the_same_words_shuffled(spark, model):
     assert scored[2].log_likelihood == pytest.approx(3 * scored[0].log_likelihood, rel=0.25)
 
 
-def test_order_matters_among_the_rare_words_of_a_large_vocabulary(spark):
+@pytest.mark.parametrize("settings", [{}, {"head_size": 100}])
+def test_order_matters_among_the_rare_words_of_a_large_vocabulary(spark, settings):
     def text(phrases) -> str:
         return " ".join(f"a{n} b{n} c{n}" for n in phrases)
 
     # A made-up language of 6,000 words in fixed phrases. The words of its second half are the rarer ones.
     draw = np.random.default_rng(0)
     corpus = draw.permutation(np.repeat(np.arange(2000), [120] * 1000 + [100] * 1000)).reshape(-1, 100)
-    large = fit_masked_model(table(spark, list(enumerate(map(text, corpus)))))
+    large = fit_masked_model(table(spark, list(enumerate(map(text, corpus)))), **settings)
     clean = text(range(1500, 2000)).split()
     salad = random.Random(1).sample(clean, len(clean))
     scored = by_id(score_likelihood(table(spark, [(0, " ".join(clean)), (1, " ".join(salad))]), large))
@@ -68,6 +73,30 @@ def test_probabilities_add_up_within_every_class(n_rare):
     assert np.allclose(by_counts, np.log(mass / np.bincount(classes, mass)[classes]), atol=1e-4)
 
 
+def test_a_junk_word_does_not_take_the_count_of_a_word_with_a_similar_hash(spark):
+    # Made-up words, of which two are picked whose hashes agree in at least the first 22 bits.
+    words = [f"w{n}" for n in range(20_000)]
+    hashes = hash_words(words).values
+    order = np.argsort(hashes)
+    at = np.flatnonzero(np.diff(hashes[order] >> 42) == 0)[0]
+    common, junk = words[order[at]], words[order[at + 1]]
+    fitted = fit_masked_model(table(spark, list(enumerate([common] * 1000 + [junk]))), head_size=1)
+    scored = by_id(score_likelihood(table(spark, [(0, common), (1, junk)]), fitted))
+    assert scored[0].log_likelihood - scored[1].log_likelihood > math.log(100)
+
+
+def test_tokens_beyond_the_head_are_counted_and_scored_exactly(spark, odd_docs, without_broadcasts):
+    fitted = fit_masked_model(odd_docs, head_size=10)
+    uses = Counter(hash_words([row[1] or "" for row in odd_rows()], with_symbols=True).values.view(np.int64).tolist())
+    ranked = sorted(uses, key=lambda token: (-uses[token], token))
+    rows = sorted(fitted.vocabulary.table.select("rank", "token", "n").collect())
+    assert rows == [(rank, token, uses[token]) for rank, token in enumerate(ranked)]
+
+    docs = table(spark, odd_rows() + [(1, f"{prose(1)} {prose(1, lang='ee')}")] * 50)
+    in_memory = replace(fitted, vocabulary=replace(fitted.vocabulary, head=pd.Index(ranked)))
+    assert Counter(score_likelihood(docs, fitted).collect()) == Counter(score_likelihood(docs, in_memory).collect())
+
+
 def test_the_network_sees_both_sides_but_not_the_gap():
     network = WindowNetwork.untrained(10, np.full(4, 0.25))
     window, target = np.arange(2 * REACH + 1), np.array([1])

@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.token_tree import CLASSES, TokenTree
-from viewtide.llm.tokens import Ragged, hash_words, mix
+from viewtide.llm.tokens import Ragged, mix
+from viewtide.llm.vocabulary import TAIL_RANKS, Vocabulary, count_tokens, ranks_of, with_tail_ranks
 from viewtide.llm.window_network import REACH, Turns, WindowNetwork
-from viewtide.llm.workers import prepare_workers, readable, slices, with_derived
+from viewtide.llm.workers import prepare_workers, readable
 from viewtide.operators.skew import for_sketching
 
-_TOKEN_BITS = 22
 _ROWS_PER_ROOT = 4
 _EDGE = -1
 _BATCH = 1000
@@ -39,21 +39,24 @@ _PARTS = 16
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """Tokens are hashed words and runs of symbols. ``ranks`` gives each one's leaf of the ``tree``."""
+    """Each token of the ``vocabulary`` has a leaf of the ``tree``. The vocabulary's table lies in scratch space."""
 
-    ranks: np.ndarray
+    vocabulary: Vocabulary
     tree: TokenTree
     state: np.ndarray
 
 
-def fit_masked_model(docs: DataFrame, epochs: int = 1) -> MaskedModel:
+def fit_masked_model(docs: DataFrame, epochs: int = 1, head_size: int = 1 << 18) -> MaskedModel:
     """Count and train on every whole ``text``, repeated ones each time. Null and empty texts teach nothing.
 
+    The ``head_size`` most frequent tokens are broadcast and the others joined, to the same effect.
     The weights depend a little on how the rows are partitioned, as in any parallel descent.
     """
-    prepare_workers(docs.sparkSession)
-    texts = for_sketching(docs.select(readable("text")))
-    model = _untrained(_count_tokens(texts))
+    texts = docs.select(readable("text"))
+    vocabulary = count_tokens(for_sketching(texts), head_size)
+    tree = TokenTree(vocabulary.counts, vocabulary.sizes)
+    model = MaskedModel(vocabulary, tree, _network(tree).state)
+    texts = for_sketching(with_tail_ranks(texts, vocabulary))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
     for low, high in list(pairwise(_ROUND_SHARES)) * epochs:
         model = _trained(model, texts.where((draw >= low) & (draw < high)))
@@ -63,39 +66,22 @@ def fit_masked_model(docs: DataFrame, epochs: int = 1) -> MaskedModel:
 def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add each whole ``text``'s ``n_tokens``, summed ``log_likelihood`` in nats, and ``pseudo_perplexity``.
 
-    A text that is null or has no token sums to 0 and has a null perplexity. Every row gives one
-    row; columns of these names are replaced.
+    A token that the model never counted is taken to be half as frequent as one seen once. A text
+    that is null or has no token sums to 0 and has a null perplexity. Every row gives one row;
+    columns of these names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    columns = "n_tokens long, log_likelihood double"
-    scored = with_derived(docs, readable("text"), lambda texts: _score(texts, shared.value), columns)
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
-
-
-def _tokenise(texts: pa.Array) -> Ragged:
-    hashes, offsets = hash_words(texts.to_pylist(), with_symbols=True)
-    return Ragged((hashes >> (64 - _TOKEN_BITS)).view(np.int64), offsets)
-
-
-def _count_tokens(texts: DataFrame) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _TOKEN_BITS, np.int64)
-        for batch in batches:
-            for piece in slices(batch["text"]):
-                np.add.at(counts, _tokenise(piece).values, 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"token": seen.astype(np.int32), "n": counts[seen]})
-
-    totals = texts.mapInArrow(count, "token int, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["token"].to_numpy(), totals["n"].to_numpy(), 1 << _TOKEN_BITS)
+    prepare_workers(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary.head, model.tree, model.state))
 
+    @F.arrow_udf("n_tokens long, log_likelihood double")
+    def score(texts: pa.Array, tail_ranks: pa.Array) -> pa.Array:
+        head, tree, state = shared.value
+        pieces = ranks_of(texts, tail_ranks, head, tree.unseen)
+        return pa.concat_arrays([_score(ranks, tree, _network(tree, state)) for ranks in pieces])
 
-def _untrained(counts: np.ndarray) -> MaskedModel:
-    """A model that predicts by frequency alone."""
-    distinct, sizes = np.unique(counts[counts > 0], return_counts=True)
-    tree = TokenTree(distinct[::-1], sizes[::-1])
-    ranks = np.minimum(np.argsort(np.argsort(-counts, kind="stable")), tree.unseen).astype(np.int32)
-    return MaskedModel(ranks, tree, _network(tree).state)
+    ranked = with_tail_ranks(docs.drop("n_tokens", "log_likelihood"), model.vocabulary)
+    scored = ranked.select("*", F.inline(F.array(score(readable("text"), TAIL_RANKS)))).drop(TAIL_RANKS)
+    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
 def _own_rows(tree: TokenTree) -> int:
@@ -120,15 +106,15 @@ def _rows(ranks: np.ndarray, n_own: int, shift: int = 0) -> np.ndarray:
 
 def _trained(model: MaskedModel, texts: DataFrame) -> MaskedModel:
     """One round: the mean of the tasks' trained copies, weighted by the tokens that each has seen."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = texts.sparkSession.sparkContext.broadcast((model.vocabulary.head, model.tree, model.state))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, seen = shared.value, 0
-        network = _network(start.tree, start.state.copy())
+        head, tree, state = shared.value
+        network, seen = _network(tree, state.copy()), 0
         for batch in batches:
-            for tokens in map(_tokenise, slices(batch["text"])):
-                seen += len(tokens.values)
-                for stretch in _stretches(Ragged(start.ranks[tokens.values], tokens.offsets), start.tree):
+            for ranks in ranks_of(batch["text"], batch[TAIL_RANKS], head, tree.unseen):
+                seen += len(ranks.values)
+                for stretch in _stretches(ranks, tree):
                     network.learn(*stretch)
         if seen:
             parts = np.array_split(network.state, _PARTS)
@@ -155,8 +141,7 @@ def _stretches(ranks: Ragged, tree: TokenTree) -> Iterator[tuple[np.ndarray, np.
         yield symbols[:, stretch], classes, turns._replace(forks=_rows(turns.forks, n_own))
 
 
-def _score(texts: pa.Array, model: MaskedModel) -> tuple[np.ndarray, np.ndarray]:
-    tokens, network = _tokenise(texts), _network(model.tree, model.state)
-    ranks = Ragged(model.ranks[tokens.values], tokens.offsets)
-    logs = [network.log_probabilities(*stretch) for stretch in _stretches(ranks, model.tree)]
-    return ranks.lengths, np.bincount(ranks.owners, np.concatenate([np.empty(0), *logs]), len(texts))
+def _score(ranks: Ragged, tree: TokenTree, network: WindowNetwork) -> pa.StructArray:
+    logs = [network.log_probabilities(*stretch) for stretch in _stretches(ranks, tree)]
+    sums = np.bincount(ranks.owners, np.concatenate([np.empty(0), *logs]), len(ranks.lengths))
+    return pa.StructArray.from_arrays([ranks.lengths, sums.astype(np.float64)], ["n_tokens", "log_likelihood"])
