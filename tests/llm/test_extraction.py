@@ -1,6 +1,7 @@
 """Main-text extraction. The pages and hosts are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -43,6 +44,42 @@ def test_matching_keeps_order_and_prefers_the_larger_subtree():
     assert align(page, seed) == [0, None, 2, 4, 5, None]
 
 
+def _plain_match(page, node: int, seed, slot: int) -> list[tuple[int, int]]:
+    if page.labels[node] != seed.labels[slot]:
+        return []
+    best = [[]] * (len(seed.children[slot]) + 1)
+    for child in page.children[node]:
+        earlier, best = best, [[]]
+        for at, other in enumerate(seed.children[slot]):
+            best.append(max(earlier[at + 1], best[at], earlier[at] + _plain_match(page, child, seed, other), key=len))
+    return [(node, slot), *best[-1]]
+
+
+def test_matching_equals_the_plain_recursion():
+    draw, tags = random.Random(0), "<div> </div> </div> <div></div> <ul> </ul> <ol></ol>".split()
+    for _ in range(1000):
+        page, seed = (parse_page("".join(draw.choices(tags, k=draw.randrange(50))))[0] for _ in range(2))
+        paired = {node: slot for node, slot in enumerate(align(page, seed)) if slot is not None}
+        assert paired == dict(_plain_match(tree_of(page), 0, tree_of(seed), 0))
+
+
+def test_matching_reaches_any_depth_and_width():
+    page, seed = (parse_page("<div>" * 3000 + first + "<ul></ul>" * 3000)[0] for first in ("<ol></ol>", ""))
+    assert align(page, seed) == [*range(3001), None, *range(3001, 6001)]
+
+
+def test_the_template_of_large_and_deep_pages_is_learned(spark):
+    def page(n: int, depth: int, width: int) -> str:
+        menu = "<nav>" + "<div class=entry></div>" * (width + n) + "</nav>"
+        return f"{menu}{'<div>' * depth}<div>{prose(99, 900)}</div><div>{prose(n, 10)}</div>"
+
+    sizes = {"wide": (1, 2000), "deep": (100, 0), "both": (1500, 2000), "stubbed": (100, 2000)}
+    rows = [(n, f"{host}.example/{n}", page(n, *size)) for host, size in sizes.items() for n in range(12)]
+    extracted = extract_main_text(table(spark, [*rows, (12, "stubbed.example", "<p>Moved")], PAGES))
+    expected = {url: prose(n, 10) for n, url, _ in rows} | {"stubbed.example": "Moved"}
+    assert dict(values(extracted, "url", "text")) == expected
+
+
 def test_sample_articles(spark, sample_dir):
     pages = queries.read_table(spark, sample_dir, "pages").drop("url")
     for row in pages.join(queries.page_main_text(spark, sample_dir), "page_id", "left").collect():

@@ -5,12 +5,17 @@ Paragraphs, headings and inline markup are not nodes, so pages of one template h
 shape however long their articles are.
 """
 
+import math
 import re
-from collections import Counter
+from collections import Counter, deque
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import islice, product
 from typing import NamedTuple
 
+import numpy as np
+
 # HTML elements by the part that they play.
 _LAYOUT = frozenset("article center details div dl fieldset figure main ol section table ul".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
@@ -28,7 +33,6 @@ _FURNITURE_WORDS = frozenset(
     "sidebar social sponsor sponsored".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_DEEPEST_MATCH = 64
 
 
 class Block(NamedTuple):
@@ -76,27 +80,102 @@ def tree_of(shape: str) -> Tree:
 def align(shape: str, seed: str | None) -> list[int | None]:
     """For each node, the seed's node that simple tree matching (Yang, 1991) pairs it with, if any."""
     page = tree_of(shape)
-    pairs = dict(_match(page, 0, tree_of(seed), 0, _DEEPEST_MATCH)) if seed else {}
+    pairs = dict(_Matcher().pairs(page, tree_of(seed))) if seed else {}
     return [pairs.get(node) for node in range(len(page.labels))]
 
 
-def _match(page: Tree, node: int, seed: Tree, slot: int, depth: int) -> list[tuple[int, int]]:
-    """The largest pairing of two subtrees that keeps labels, parents and the order of siblings."""
-    if page.labels[node] != seed.labels[slot] or not depth:
-        return []
-    # Entry j is the best pairing with the slot's first j children: its size, its last part and the entry before it.
-    best = [(0, [], None)] * (len(seed.children[slot]) + 1)
-    for child in page.children[node]:
-        earlier, best = best, best[:1]
-        for at, other in enumerate(seed.children[slot]):
-            part = _match(page, child, seed, other, depth - 1)
-            extended = (earlier[at][0] + len(part), part, earlier[at])
-            best.append(max(earlier[at + 1], best[at], extended, key=lambda entry: entry[0]))
-    pairs, entry = [(node, slot)], best[-1]
-    while entry:
-        _, part, entry = entry
-        pairs += part
-    return pairs
+class _Subtree(NamedTuple):
+    label: str
+    children: tuple[int, ...]
+    size: int
+
+
+class _Matcher:
+    """The largest pairing of two trees that keeps labels, parents and the order of siblings, at any size and depth.
+
+    Identical subtrees are of one kind. They pair without a search, and any two kinds are compared only once.
+    """
+
+    def __init__(self):
+        self._kinds, self._subtrees, self._scores = {}, [], {}
+
+    def pairs(self, page: Tree, seed: Tree) -> Iterator[tuple[int, int]]:
+        page_kinds, seed_kinds = self._classify(page), self._classify(seed)
+        pending = [(0, 0)] if self._compare(page_kinds[0], seed_kinds[0]) else []
+        while pending:
+            node, slot = pending.pop()
+            yield node, slot
+            for mine, theirs in self._paired_children(page_kinds[node], seed_kinds[slot]):
+                pending.append((page.children[node][mine], seed.children[slot][theirs]))
+
+    def _classify(self, tree: Tree) -> list[int]:
+        kinds = [0] * len(tree.labels)
+        for node in reversed(range(len(kinds))):
+            children = tuple(kinds[child] for child in tree.children[node])
+            kinds[node] = self._kinds.setdefault((tree.labels[node], children), len(self._subtrees))
+            if kinds[node] == len(self._subtrees):
+                size = 1 + sum(self._subtrees[child].size for child in children)
+                self._subtrees.append(_Subtree(tree.labels[node], children, size))
+        return kinds
+
+    def _score(self, kind: int, other: int) -> int | None:
+        """How many nodes of two kinds can be paired, if that is known yet."""
+        mine, theirs = self._subtrees[kind], self._subtrees[other]
+        if mine.label != theirs.label:
+            return 0
+        if kind == other or not mine.children or not theirs.children:
+            return min(mine.size, theirs.size)
+        return self._scores.get((kind, other))
+
+    def _compare(self, kind: int, other: int) -> int:
+        """Score two kinds, and before them all the pairs that their score depends on."""
+        pending = [(kind, other)]
+        while pending:
+            if self._score(*pending[-1]) is not None:
+                pending.pop()
+                continue
+            same, mine, theirs = self._children(*pending[-1])
+            if unknown := [pair for pair in product(set(mine), set(theirs)) if self._score(*pair) is None]:
+                pending += unknown
+                continue
+            rest = int(deque(self._rows(mine, theirs), 1)[0][-1]) if mine and theirs else 0
+            self._scores[pending.pop()] = 1 + sum(self._subtrees[child].size for child in same) + rest
+        return self._score(kind, other)
+
+    def _children(self, kind: int, other: int) -> tuple[Sequence[int], ...]:
+        """The children that both kinds begin with, and the remaining ones of each."""
+        mine, theirs = self._subtrees[kind].children, self._subtrees[other].children
+        differing = (at for at, (child, peer) in enumerate(zip(mine, theirs)) if child != peer)
+        n_same = next(differing, min(len(mine), len(theirs)))
+        return mine[:n_same], mine[n_same:], theirs[n_same:]
+
+    def _rows(self, mine: Sequence[int], theirs: Sequence[int], row: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """Entry j of row i is the size of the best pairing of my first i children with their first j."""
+        row = np.zeros(len(theirs) + 1, np.int32) if row is None else row
+        yield row
+        distinct = {}
+        places = np.array([distinct.setdefault(peer, len(distinct)) for peer in theirs])
+        for child in mine:
+            paired = row[:-1] + np.array([self._score(child, peer) for peer in distinct], np.int32)[places]
+            row = row.copy()
+            np.maximum.accumulate(np.maximum(row[1:], paired), out=row[1:])
+            yield row
+
+    def _paired_children(self, kind: int, other: int) -> Iterator[tuple[int, int]]:
+        """The places of the children that pair up. Of equally good pairings, the earliest is taken."""
+        same, mine, theirs = self._children(kind, other)
+        yield from ((at, at) for at in range(len(same)))
+        if not mine or not theirs:
+            return
+        # Rows are kept only at intervals and recomputed on the way back, so that wide elements fit in memory.
+        step, end = math.isqrt(len(mine)), len(theirs)
+        kept = list(islice(self._rows(mine, theirs), 0, len(mine), step))
+        for start in reversed(range(0, len(mine), step)):
+            rows = list(self._rows(mine[start : start + step], theirs, kept.pop()))
+            for at in reversed(range(len(rows) - 1)):
+                if rows[at + 1][end] > rows[at][end]:
+                    end = int(rows[at + 1].searchsorted(rows[at + 1][end])) - 1
+                    yield len(same) + start + at, len(same) + end
 
 
 class _Open(NamedTuple):

@@ -19,7 +19,6 @@ from viewtide.sources.scratch import stage
 
 _PARSED = "shape string, blocks array<struct<node: int, text: string, prose: int, is_headline: boolean>>"
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?([^/?#:\s]+)"
-_LARGEST_SEED = 1 << 14
 _ARTICLE_SHARE = 0.8
 # Text inside an <article> may repeat by chance on a few pages, so there it takes this many to be template.
 _PAGES_TO_OVERRULE = 8
@@ -53,7 +52,8 @@ def induce_wrappers(parsed: DataFrame, constant_share: float) -> DataFrame:
     digest = F.transform("blocks", lambda block: F.struct(block.node, F.xxhash64(block.text), block.prose))
     digest = digest.cast("array<struct<node: int, text: long, prose: int>>").alias("blocks")
     distinct = stage(parsed.where("host IS NOT NULL AND size(blocks) > 0").select("host", "shape", digest).distinct())
-    popularity = F.when(F.length("shape") <= _LARGEST_SEED, F.struct("count", F.xxhash64("shape")))
+    # Of equally common trees the largest wins, since a stub has no slots for the other pages' template.
+    popularity = F.struct("count", F.regexp_count("shape", F.lit("\n")), F.xxhash64("shape"))
     shapes = distinct.groupBy("host", "shape").count()
     seeds = shapes.groupBy("host").agg(F.max_by("shape", popularity).alias("seed"), F.sum("count").alias("n_pages"))
     seeds = stage(seeds.where("n_pages > 1"))
