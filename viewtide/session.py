@@ -34,8 +34,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the driver's own process runs all tasks. The executors of a ``local-cluster`` are separate."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -80,6 +80,9 @@ class TransientFolder:
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    def remove_entry(self, name: str) -> None:
+        self._system.delete(self._location.suffix(f"/{name}"), True)
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)

@@ -6,14 +6,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from viewtide.session import is_local
 from viewtide.sources.files import TransientFolder
+from viewtide.sources.observed import observing
 from viewtide.sources.outputs import write_table
 
 _scoped_folder: ContextVar[TransientFolder | None] = ContextVar("scoped_folder", default=None)
+_staged: WeakKeyDictionary[DataFrame, tuple[TransientFolder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,8 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path. What is written there lasts as long as the ``scratch_scope`` or the application."""
-    folder = _scoped_folder.get() or _application_folder(spark, shared_folder(spark))
-    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark).path}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -38,7 +40,22 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. Later steps also get column pruning and the
     table's real size, from which Spark decides whether it may be broadcast.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "stage"))
+    path = scratch_path(rows.sparkSession, "stage")
+    staged = write_table(rows, path)
+    _staged[staged] = _current_folder(rows.sparkSession), path.rpartition("/")[2]
+    return staged
+
+
+def stage_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``stage``, and the ``aggregates`` of the rows from the same pass."""
+    return observing(rows, stage, **aggregates)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``stage`` returned, as a loop should once it has written its next one."""
+    for table in tables:
+        folder, name = _staged.pop(table)
+        folder.remove_entry(name)
 
 
 @contextmanager
@@ -53,6 +70,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _current_folder(spark: SparkSession) -> TransientFolder:
+    return _scoped_folder.get() or _application_folder(spark, shared_folder(spark))
+
+
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> TransientFolder:
     return TransientFolder(spark, parent)
