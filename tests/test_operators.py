@@ -55,12 +55,21 @@ def test_a_lookup_spreads_hot_keys_over_tasks(spark, configure, skewed):
     assert largest_task_share(lookup(exact_copies, dimension, ["key"], "left")) < 0.08
 
 
-def test_a_task_deals_its_rows_alike_in_whatever_order_they_come(skewed):
+def test_a_task_deals_shuffled_rows_alike_in_whatever_order_they_come(skewed):
     hot = find_hot_keys(skewed, ["key"])
-    forwards, backwards = (stage(skewed.coalesce(1).sortWithinPartitions(order)) for order in ("id", F.desc("id")))
+    files = (stage(skewed.coalesce(1).sortWithinPartitions(order)) for order in ("id", F.desc("id")))
+    forwards, backwards = (rows.repartition(3, "id") for rows in files)
+    assert forwards.collect() != backwards.collect()
     assert values(hot.deal(forwards)) == values(hot.deal(backwards))
 
 
+def test_a_task_that_reads_its_file_again_deals_it_alike(skewed):
+    hot = find_hot_keys(skewed, ["key"])
+    first, again = (values(hot.deal(skewed)) for _ in range(2))
+    assert first == again
+    assert len({shard for _, key, shard in first if key == 0}) > 1
+
+
 def test_salting_refuses_joins_that_it_would_get_wrong(skewed):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, skewed, find_hot_keys(skewed, ["key"]), "full")
