@@ -102,13 +102,13 @@ def salted_join(facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str =
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a small input out to all cores by ``key``, ahead of costly per-row work. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if _estimated_bytes(rows) < cores * _SMALL_SPLIT_BYTES else rows
+    return rows.repartition(cores, *key) if estimated_bytes(rows) < cores * _SMALL_SPLIT_BYTES else rows
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
@@ -133,5 +133,6 @@ def _is_plain_scan(plan) -> bool:
     return plan.nodeName() in _ORDER_KEEPING_STEPS and all(map(_is_plain_scan, inputs))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size. For a scan it follows from the size of the files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
