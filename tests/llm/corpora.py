@@ -26,7 +26,7 @@ VOCABULARIES = {
 CLASHING = (
     "row", "row_key", "score", "kept", "lang_pred", "n_words", "words", "groups", "carried", "point", "node", "size",
     "shard", "_shard", "slot", "draw", "path", "epoch", "n_tokens", "token_ids", "toxic", "host", "blocks", "cell",
-    "vector", "log_likelihood",
+    "vector", "log_likelihood", "text_key", "tokens", "mask", "part", "digest", "phrase", "group", "rule", "verdict",
 )
 
 
@@ -69,8 +69,13 @@ def by_id(result: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in result.collect()}
 
 
-def over_documents(sql: str, docs: DataFrame) -> pa.Table:
-    """What DuckDB makes of ``sql`` with ``docs`` as the table ``documents``."""
+def over_tables(sql: str, **tables: DataFrame) -> pa.Table:
+    """What DuckDB makes of ``sql`` over the given tables."""
     with duckdb.connect() as connection:
-        connection.register("documents", docs.toArrow())
+        for name, rows in tables.items():
+            connection.register(name, rows.toArrow())
         return connection.sql(sql).to_arrow_table()
+
+
+def over_documents(sql: str, docs: DataFrame) -> pa.Table:
+    return over_tables(sql, documents=docs)

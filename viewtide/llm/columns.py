@@ -1,6 +1,7 @@
 """Column expressions that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,16 @@ def fingerprint(*columns: ColumnOrName) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat(*digests), 256), 1, 32))
 
 
+def fields_of(struct: str, names: Iterable[str]) -> list[Column]:
+    """The fields of a struct as columns. Carried in one, a caller's columns cannot clash with an operator's own."""
+    return [F.col(struct)[name].alias(name) for name in names]
+
+
+def ascii_lower(text: ColumnOrName) -> Column:
+    """Lower-case A to Z and nothing else."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def hash_block(hashed: ColumnOrName) -> Column:
     """Cut the order of a 64-bit hash into blocks of about equally many rows, for running totals."""
     return F.shiftright(hashed, 64 - _BLOCK_BITS)
