@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -55,6 +55,19 @@ def slices(values: pa.Array | pa.ChunkedArray, length: int = _SLICE_LENGTH) -> I
         yield values[start:end]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
+    """Join a task's batches into tables of about ``n_bytes``, so that it can aggregate more before it reports."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= n_bytes:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def with_derived(
     rows: DataFrame, source: Column, derive: Callable[[pa.Array], Sequence], columns: str, length: int = _SLICE_LENGTH
 ) -> DataFrame:
