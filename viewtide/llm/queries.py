@@ -4,14 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.llm import bpe, extraction, language, likelihood, mixing, neighbours, quality, sharding, toxicity
+from viewtide.llm.collocations import mine_collocations, top_collocations
 from viewtide.llm.columns import held_out
+from viewtide.llm.filter_audit import audit_filters, standard_filters
 from viewtide.llm.near_duplicates import group_near_duplicates
 from viewtide.llm.recipes import default_recipe
+from viewtide.llm.urls import VERDICT_COLUMNS, judge_urls, learn_url_rules, url_path
+from viewtide.operators.skew import lookup
 from viewtide.sources.tables import Tables
 
 N_SHARDS = 8
 N_NEIGHBOURS = 20
 QUERY_STRIDE = 20
+N_COLLOCATIONS = 2000
+# The hosts and paths whose verdict is fixed.
+LISTED_URLS = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,5 +105,33 @@ def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return likelihood.score_likelihood(_texts(docs), likelihood.fit_masked_model(docs)).drop("text")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page's URL: by ``LISTED_URLS``, or else by rules mined from the labels.
+
+    A page takes the labels of the document whose id ends its path, and is bad if that is toxic or of low quality.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    doc_id = F.regexp_extract(url_path(F.col("url")), r"/(\d+)(?:/|\.html)?\z", 1).try_cast("long").alias("doc_id")
+    is_bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("is_bad")
+    labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").cast("long"), is_bad)
+    mined = learn_url_rules(lookup(pages.select("url", doc_id), labels, ["doc_id"]))
+    entries = F.array(*(F.struct(*map(F.lit, entry)) for entry in LISTED_URLS))
+    listed = spark.range(1).select(F.inline(entries)).toDF("host", "path", "verdict")
+    judged = judge_urls(pages, listed, mined).select("page_id", *VERDICT_COLUMNS)
+    return judged.withColumn("mined_rule", F.array_join("mined_rule", " "))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five standard filters removes from each source, in each of their 120 orders."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    report = audit_filters(docs, labels, standard_filters())
+    return report.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of each language, among those of two to five words that occur 100 times."""
+    return top_collocations(mine_collocations(read_table(spark, data_dir, "documents")), N_COLLOCATIONS)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text")
