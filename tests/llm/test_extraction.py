@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import prose, table, with_clashes
 from tests.rows import values
 from viewtide.llm import queries
+from viewtide.llm.articles import without_furniture
 from viewtide.llm.dom import align, parse_page, tree_of
 from viewtide.llm.extraction import extract_main_text
 
@@ -26,10 +28,13 @@ PAGES = "page_id long, url string, html string"
         ("<p class=ad><b>a<p>b<ul><li class=promo>c<li>d</ul><p hidden>e", ["b", "d"]),
         ("<form><main>a<section id=comments><article>b</article></section></main></form>", ["a"]),
         ("</div></p>a<div><div>b", ["a", "b"]),
+        ("<p>a <span hidden>b</span>c<div class=comment-list>d</div><div id=site-footer>e</div>", ["a c"]),
+        ("<div class=ad>Buy now</div>", []),
+        ("<article></article><div class=ad-slot>Buy now</div>", []),
     ],
 )
 def test_blocks(markup, blocks):
-    assert [block.text for block in parse_page(markup)[1]] == blocks
+    assert [block.text for block in without_furniture(*parse_page(markup))] == blocks
 
 
 @given(st.lists(st.sampled_from("<div> </div> <p> <td> <tr> <svg> </svg> <nav> <main> <a> <![ <!-- < &# x".split())))
@@ -80,12 +85,68 @@ def test_the_template_of_large_and_deep_pages_is_learned(spark):
     assert dict(values(extracted, "url", "text")) == expected
 
 
+def _marked_article(markup: str) -> str:
+    pieces = re.split("<[^>]*>", re.search("<article>(.*)</article>", markup, re.S)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(piece).split()) for piece in pieces)))
+
+
+def _extracted(spark, rows: list[tuple]) -> dict:
+    return dict(values(extract_main_text(table(spark, rows, PAGES)), "page_id", "text"))
+
+
 def test_sample_articles(spark, sample_dir):
     pages = queries.read_table(spark, sample_dir, "pages").drop("url")
     for row in pages.join(queries.page_main_text(spark, sample_dir), "page_id", "left").collect():
-        pieces = re.split("<[^>]*>", re.search("<article>(.*)</article>", row.html, re.S)[1])
-        expected = "\n".join(filter(None, (" ".join(html.unescape(piece).split()) for piece in pieces)))
-        assert (row.text, row.n_chars) == (expected, len(expected))
+        assert (row.text, row.n_chars) == (expected := _marked_article(row.html), len(expected))
+
+
+def test_wrappers_find_the_sample_articles_when_the_markup_tells_nothing(spark, sample_dir):
+    pages = queries.read_table(spark, sample_dir, "pages").select("page_id", "url", "html").collect()
+    neutral = [(n, url, re.sub(r"<(/?)(?:nav|article|footer|div)\b[^>]*>", r"<\1div>", page)) for n, url, page in pages]
+    expected = {n: _marked_article(page) for n, _, page in pages}
+    wrapped, alone = _extracted(spark, neutral), _extracted(spark, [(n, None, page) for n, _, page in neutral])
+    hosts = Counter(url.split("/")[2] for _, url, _ in pages)
+    with_peers = [n for n, url, _ in pages if hosts[url.split("/")[2]] > 2]
+    assert len(with_peers) > len(pages) / 2
+    assert [n for n in with_peers if wrapped[n] != expected[n]] == []
+    assert sum(alone[n] != expected[n] for n in with_peers) > 5
+    assert all(expected[n] in wrapped[n] for n in expected)
+
+
+def test_names_never_cost_an_article_its_text(spark):
+    body, aside = prose(1, 12), "<div class=sidebar>Elsewhere</div>"
+    cases = [
+        (f"<div class='post has-comments'><p>{body}</div><div id=comments>{prose(2, 40)}</div>", body),
+        (f"<div class='layout with-sidebar'><div><p>{body}</div>{aside}</div>", body),
+        (f"<div class=content-sidebar-wrap><div><p>{body}</div>{aside}</div>", body),
+        (f"<div class=notice>{' '.join([body] * 9)}</div>", " ".join([body] * 9)),
+        (f"<article><p>{body}<h2 id=related-work>Related work</h2><p>None</article>", f"{body}\nRelated work\nNone"),
+        (f"<article><p>{body}<section id=market-share>Half</section></article>", f"{body}\nHalf"),
+        ("<article>Bake the <a id=cookie-recipe>cookie dough</a> well.</article>", "Bake the cookie dough well."),
+    ]
+    extracted = _extracted(spark, [(n, f"host{n}.example", page) for n, (page, _) in enumerate(cases)])
+    assert extracted == {n: text for n, (_, text) in enumerate(cases)}
+
+
+def test_versions_of_one_article_do_not_make_it_template(spark):
+    lines, rows, expected = prose(1, 60).split("\n"), [], {}
+    for host, (tag, stamps) in enumerate([("div", ("10:00", "11:30")), ("article", ("today", "yesterday"))]):
+        for stamp in stamps:
+            page = f"<{tag}><h1>Title</h1><div>Updated {stamp}</div><p>{'<p>'.join(lines)}</{tag}>"
+            expected[len(rows)] = "\n".join(["Title", f"Updated {stamp}", *lines])
+            rows.append((len(rows), f"host{host}.example", page))
+    assert _extracted(spark, rows) == expected
+
+
+def test_subheadings_stay_and_a_closing_notice_goes_on_hosts_of_any_size(spark):
+    rows, expected = [], {}
+    for n_pages in (2, 7, 8, 40):
+        for n in range(len(rows), len(rows) + n_pages):
+            first, second = prose(n, 10), prose(n, 12, "ee")
+            page = f"<article><h2>Ingredients</h2><p>{first}<h2>Method</h2><p>{second}<p>Follow us</article>"
+            rows.append((n, f"host{n_pages}.example", page))
+            expected[n] = f"Ingredients\n{first}\nMethod\n{second}"
+    assert _extracted(spark, rows) == expected
 
 
 def test_a_template_without_telling_markup_is_learned(spark, without_broadcasts):

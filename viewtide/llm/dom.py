@@ -1,6 +1,6 @@
 """One page as a tree of layout elements with blocks of text, and the alignment of two such trees.
 
-The tree is kept as its ``shape``: a line per node in page order, with its depth and its label.
+The tree is kept as its ``shape``: a line per node in page order, with its depth, label and hint.
 Paragraphs, headings and inline markup are not nodes, so pages of one template have much the same
 shape however long their articles are.
 """
@@ -26,49 +26,63 @@ _UNSEEN = frozenset("button iframe noscript object script select style svg templ
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _CLOSED_BY |= {"tr": {"tr"}, "p": (_LAYOUT | _FURNITURE | _FLOW) - {"br"}}
-# Words by which a class, id or role marks page furniture. Its text may vary, and is still no content.
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
+_INLINE = frozenset(
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time "
+    "tt u var".split()
+)
+# Words by which a class, id or role hints at page furniture. Its text may vary, and is still no content.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup promo related share "
     "sidebar social sponsor sponsored".split()
 )
+# Words that only say where or in what box a thing is, and first words of names that tell of an element's state.
+_BOX_WORDS = frozenset(
+    "area bar block bottom box container left links list main page posts reader right section site slot top user "
+    "widget wrap wrapper".split()
+)
+_STATE_WORDS = frozenset("category has hide is no show tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# How far an element's markup speaks against it: not at all, by a word of its names, by all of them, or by its kind.
+PLAIN, HINTED, NAMED, FURNITURE = range(4)
+
 
 class Block(NamedTuple):
-    """``prose`` counts the characters outside links."""
+    """``prose`` counts the characters outside links. ``heading`` is the level of a heading, and otherwise 0."""
 
     node: int
     text: str
     prose: int
-    is_headline: bool
+    heading: int
 
 
 class Tree(NamedTuple):
     labels: list[str]
+    hints: list[int]
     parents: list[int]
     children: list[list[int]]
 
 
 def parse_page(html: str) -> tuple[str, list[Block]]:
-    """The page's shape, and its blocks of visible text outside of furniture. Broken markup is tolerated."""
+    """The page's shape, and all its blocks of visible text. Broken markup is tolerated."""
     parser = _PageParser()
     # Marked sections become comments, as in a browser; the parser would reject the unknown ones.
     parser.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
     parser.close()
     parser.end_block()
-    for node, parent in enumerate(parser.parents):
-        parser.is_furniture[node] |= parser.is_furniture[parent]
-    return "\n".join(parser.lines), [block for block in parser.blocks if not parser.is_furniture[block.node]]
+    return "\n".join(f"{line} {hint}" for line, hint in zip(parser.lines, parser.hints)), parser.blocks
 
 
 @lru_cache(256)
 def tree_of(shape: str) -> Tree:
-    tree, path = Tree([], [], []), []
+    tree, path = Tree([], [], [], []), []
     for node, line in enumerate(shape.split("\n")):
-        depth, label = line.split(" ")
+        depth, label, hint = line.split(" ")
         path[int(depth) :] = [node]
         tree.labels.append(label)
+        tree.hints.append(int(hint))
         tree.parents.append(path[-2] if node else 0)
         tree.children.append([])
         if node:
@@ -185,20 +199,45 @@ class _Open(NamedTuple):
     node: int
     depth: int
     block: int
+    heading: int = 0
+    is_unseen: bool = False
+
+
+@lru_cache(1024)
+def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> tuple[str, int]:
+    """An element's label and hint. Names say nothing against a heading, inline markup or the page itself."""
+    names = [
+        (kind, [word.lower() for word in _NAME_WORD.findall(name)])
+        for kind, value in attrs
+        for name in (value or "").split()
+    ]
+    every_word = [word for _, words in names for word in words]
+    label = ".".join([tag, *every_word[:1]])
+    if tag in _FURNITURE or "hidden" in dict(attrs):
+        return label, FURNITURE
+    if tag in _INLINE or tag in _HEADINGS or tag in ("html", "body") or _FURNITURE_WORDS.isdisjoint(every_word):
+        return label, PLAIN
+    if _FURNITURE_WORDS.issuperset(every_word):
+        return label, NAMED
+    for kind, words in names:
+        if not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _STATE_WORDS:
+            # An id with other words is most likely made from the heading of a section.
+            if kind != "id" or _FURNITURE_WORDS.issuperset(set(words) - _BOX_WORDS):
+                return label, HINTED
+    return label, PLAIN
 
 
 class _PageParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.lines, self.parents, self.is_furniture, self.blocks = ["0 page"], [0], [False], []
+        self.lines, self.hints, self.blocks = ["0 page"], [PLAIN], []
         self._stack, self._open, self._n_unseen = [_Open("", 0, 0, 0)], Counter(), 0
         self._pieces, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-        words = [word.lower() for word in _NAME_WORD.findall(names)] if tag not in ("html", "body") else []
-        is_furniture = tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words) or "hidden" in dict(attrs)
-        is_node = tag not in _VOID and (is_furniture or tag in _LAYOUT or tag == "td")
+        label, hint = _describe(tag, tuple(attr for attr in attrs if attr[0] in ("class", "id", "role", "hidden")))
+        is_unseen = tag in _UNSEEN or tag in _INLINE and hint == FURNITURE
+        is_node = tag not in _VOID and not is_unseen and (hint != PLAIN or tag in _LAYOUT or tag == "td")
         is_block = (is_node or tag in _FLOW) and not self._n_unseen
         if is_block:
             self.end_block()
@@ -206,19 +245,20 @@ class _PageParser(HTMLParser):
                 self._close(self._stack[self._stack[-1].block].tag)
         if tag in _VOID:
             return
-        _, node, depth, block = self._stack[-1]
+        _, node, depth, block, heading, _ = self._stack[-1]
         if is_node:
-            self.parents.append(node)
             node, depth = len(self.lines), depth + 1
-            self.lines.append(f"{depth} {'.'.join([tag, *words[:1]])}")
-            self.is_furniture.append(is_furniture)
-        self._stack.append(_Open(tag, node, depth, len(self._stack) if is_block else block))
+            self.lines.append(f"{depth} {label}")
+            self.hints.append(hint)
+        if is_block:
+            block, heading = len(self._stack), _HEADINGS.get(tag, 0)
+        self._stack.append(_Open(tag, node, depth, block, heading, is_unseen))
         self._open[tag] += 1
-        self._n_unseen += tag in _UNSEEN
+        self._n_unseen += is_unseen
         if tag == "main" or tag == "h1" and self._open["article"] and not self._open["aside"]:
             # What surrounds the main text is no furniture, whatever it is called.
             for element in self._stack:
-                self.is_furniture[element.node] = False
+                self.hints[element.node] = PLAIN
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _FLOW and not self._n_unseen:
@@ -234,7 +274,7 @@ class _PageParser(HTMLParser):
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             prose = max(len(text) - self._linked, 0)
-            self.blocks.append(Block(self._stack[-1].node, text, prose, self._open["h1"] > 0))
+            self.blocks.append(Block(self._stack[-1].node, text, prose, self._stack[-1].heading))
         self._pieces, self._linked = [], 0
 
     def _close(self, tag: str) -> None:
@@ -242,6 +282,6 @@ class _PageParser(HTMLParser):
         while closed != tag:
             if self._stack[-1].block == len(self._stack) - 1:
                 self.end_block()
-            closed = self._stack.pop().tag
+            closed, *_, was_unseen = self._stack.pop()
             self._open[closed] -= 1
-            self._n_unseen -= closed in _UNSEEN
+            self._n_unseen -= was_unseen

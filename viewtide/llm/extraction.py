@@ -10,48 +10,51 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.dom import align, parse_page, tree_of
+from viewtide.llm.articles import Wrapper, edition, select_article
+from viewtide.llm.dom import Block, align, parse_page
 from viewtide.llm.workers import readable, with_derived
-from viewtide.operators.rows import with_computed
+from viewtide.operators.rows import dedupe_first, with_computed
 from viewtide.operators.skew import lookup
 from viewtide.session import overridden
-from viewtide.sources.scratch import stage
+from viewtide.sources.scratch import release, stage
 
-_PARSED = "shape string, blocks array<struct<node: int, text: string, prose: int, is_headline: boolean>>"
+_PARSED = "shape string, blocks array<struct<node: int, text: string, prose: int, heading: int>>, edition long"
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?([^/?#:\s]+)"
-_ARTICLE_SHARE = 0.8
-# Text inside an <article> may repeat by chance on a few pages, so there it takes this many to be template.
-_PAGES_TO_OVERRULE = 8
 
 
 def extract_main_text(pages: DataFrame, constant_share: float = 0.9) -> DataFrame:
     """For every row: ``page_id``, ``url`` and the ``text`` of the article in its whole ``html``, a line per block.
 
-    Text is template if at least ``constant_share`` of a host's distinct pages, and two or more, have it
-    in one slot. Menus, adverts, comments and other furniture go by their markup even if they vary.
-    A page without a host or without peers is judged by its own text. Null or empty html gives an
-    empty text. Repeated pages count once and each get their row; other columns play no part.
+    Text is template if at least ``constant_share`` of a host's pages, and two or more, have it in one slot. Copies
+    count once, and so do pages that differ only in adverts, times or counts. Constant text amid an article stays, as
+    its subheadings do. Of equally common trees the seed is the largest, and then the one with the greatest hash.
+    Menus, adverts, comments and other furniture go even if they vary, unless they hold the main varying slot.
+
+    A page without a host or without peers is judged by its own text. Null or empty html gives an empty text.
+    Repeated pages each get their row, no rows give none, and other columns play no part. A page is parsed whole by
+    one task, in memory of about ten times its size.
     """
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     located = pages.select("page_id", "url", host.alias("host"), "html")
-    parsed = with_derived(located, readable("html"), lambda html: zip(*map(parse_page, html.to_pylist())), _PARSED)
+    parsed = with_derived(located, readable("html"), lambda html: zip(*map(_parse, html.to_pylist())), _PARSED)
     with overridden(pages.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
         parsed = stage(parsed.drop("html"))
 
-    wrapped = lookup(parsed, stage(induce_wrappers(parsed, constant_share)), ["host"], "left")
-    locate = F.arrow_udf(_locate_articles, "slots array<int>, first int, last int, is_marked boolean")
-    wrapped = with_computed(wrapped, "article", locate("shape", "seed", "varying", "blocks.node", "blocks.prose"))
-    return wrapped.select("page_id", "url", F.array_join(_content()["text"], "\n").alias("text"))
+    wrapped = lookup(parsed, induce_wrappers(parsed, constant_share), ["host"], "left")
+    select = F.arrow_udf(_select_articles, "array<int>")
+    wrapped = with_computed(wrapped, "places", select("shape", _digests(), "seed", "varying", "constants"))
+    lines = F.transform("places", lambda place: F.col("blocks")[place]["text"])
+    return wrapped.select("page_id", "url", F.array_join(lines, "\n").alias("text"))
 
 
 def induce_wrappers(parsed: DataFrame, constant_share: float) -> DataFrame:
-    """Per ``host``: ``n_pages``, the ``seed``, hashes of its ``constants`` and each slot's mean ``varying`` prose.
+    """A stored table of each ``host``, its ``seed``, its ``constants`` and each slot's mean ``varying`` prose.
 
-    A wrapper is no larger than a page: a host cannot have more constants than its pages have blocks.
+    A text that some pages share, as a rotating advert is, weighs only once. A wrapper is no larger
+    than a page: a host cannot have more constants than its pages have blocks.
     """
-    digest = F.transform("blocks", lambda block: F.struct(block.node, F.xxhash64(block.text), block.prose))
-    digest = digest.cast("array<struct<node: int, text: long, prose: int>>").alias("blocks")
-    distinct = stage(parsed.where("host IS NOT NULL AND size(blocks) > 0").select("host", "shape", digest).distinct())
+    pages = parsed.where("host IS NOT NULL AND size(blocks) > 0").select("host", "edition", "shape", _digests())
+    distinct = stage(dedupe_first(pages, ["host", "edition"], [F.xxhash64("shape", "blocks")]))
     # Of equally common trees the largest wins, since a stub has no slots for the other pages' template.
     popularity = F.struct("count", F.regexp_count("shape", F.lit("\n")), F.xxhash64("shape"))
     shapes = distinct.groupBy("host", "shape").count()
@@ -60,73 +63,47 @@ def induce_wrappers(parsed: DataFrame, constant_share: float) -> DataFrame:
 
     slots = F.arrow_udf(_align_all, "array<int>")("shape", "seed")
     aligned = with_computed(lookup(distinct, seeds, ["host"]), "slots", slots)
-    placed = F.transform("blocks", lambda block: block.withField("node", F.col("slots")[block.node]))
+    placed = F.transform("blocks", lambda block: F.struct(F.col("slots")[block.node], block.text, block.prose))
     texts = (
-        aligned.withColumn("page", F.xxhash64("shape", "blocks"))
-        .select("host", "n_pages", "page", F.inline(placed).alias("slot", "text", "prose"))
+        aligned.select("host", "n_pages", "edition", F.inline(placed).alias("slot", "text", "prose"))
         .where("slot IS NOT NULL")
         .groupBy("host", "n_pages", "slot", "text")
-        .agg(F.count_distinct("page").alias("n"), F.sum("prose").alias("prose"))
+        .agg(F.count_distinct("edition").alias("n"), F.max("prose").alias("prose"))
     )
     is_constant = F.col("n") >= F.greatest(F.lit(2), constant_share * F.col("n_pages"))
     by_slot = texts.groupBy("host", "slot").agg(
-        F.collect_list(F.when(is_constant, F.xxhash64("slot", "text"))).alias("constants"),
-        F.sum(F.when(is_constant, 0).otherwise(F.col("prose") / F.col("n_pages"))).alias("prose"),
+        F.collect_list(F.when(is_constant, F.struct("slot", "text"))).alias("constants"),
+        (F.sum(F.when(is_constant, 0).otherwise(F.col("prose"))) / F.max("n_pages")).alias("prose"),
     )
     by_host = by_slot.groupBy("host").agg(
         F.flatten(F.collect_list("constants")).alias("constants"),
         F.map_from_entries(F.collect_list(F.struct("slot", "prose"))).alias("varying"),
     )
-    return seeds.join(by_host, "host")
-
+    wrappers = stage(seeds.join(by_host, "host"))
+    release(distinct, seeds)
+    return wrappers
 
-def _content() -> Column:
-    """The article's blocks without the template. If nothing else is there, the pages were copies and it stays."""
-    article = F.col("article")
 
-    def belongs(block: Column) -> Column:
-        return block.node.between(article["first"], article["last"]) | (block.is_headline & ~article["is_marked"])
+def _parse(html: str) -> tuple[str, list[Block], int]:
+    shape, blocks = parse_page(html)
+    return shape, blocks, edition(shape, blocks)
 
-    def varies(block: Column) -> Column:
-        return ~F.array_contains("constants", F.xxhash64(article["slots"][block.node], F.xxhash64(block.text)))
 
-    whole = F.filter("blocks", belongs)
-    own = F.filter(whole, varies)
-    is_trusted = F.col("n_pages") >= F.when(article["is_marked"], _PAGES_TO_OVERRULE).otherwise(2)
-    return F.when(is_trusted & (F.size(own) > 0), own).otherwise(whole)
+def _digests() -> Column:
+    """The ``blocks`` with a hash in place of each text."""
+    return F.transform("blocks", lambda block: block.withField("text", F.xxhash64(block.text))).alias("blocks")
 
 
 def _align_all(shapes: pa.Array, seeds: pa.Array) -> pa.Array:
     return pa.array(list(map(align, shapes.to_pylist(), seeds.to_pylist())), pa.list_(pa.int32()))
 
 
-def _locate_articles(
-    shapes: pa.Array, seeds: pa.Array, varying: pa.Array, nodes: pa.Array, prose: pa.Array
+def _select_articles(
+    shapes: pa.Array, blocks: pa.Array, seeds: pa.Array, varying: pa.Array, constants: pa.Array
 ) -> pa.Array:
-    fields = {"slots": pa.list_(pa.int32()), "first": pa.int32(), "last": pa.int32(), "is_marked": pa.bool_()}
-    columns = (column.to_pylist() for column in (shapes, seeds, varying, nodes, prose))
-    return pa.array(list(map(_locate_article, *columns)), pa.struct(fields))
-
-
-def _locate_article(shape: str, seed: str | None, varying: list | None, nodes: list[int], prose: list[int]) -> tuple:
-    """Each node's slot, the first and last node of the article, and whether an <article> element marks it."""
-    tree, slots, usual = tree_of(shape), align(shape, seed), dict(varying or ())
-    # A slot weighs what it usually holds, so that a short article still outweighs a long teaser.
-    weights = [0.0] * len(slots)
-    for node, length in zip(nodes, prose):
-        weights[node] = usual.get(slots[node], weights[node] + length)
-    ends = list(range(len(slots)))
-    for node in reversed(ends[1:]):
-        parent = tree.parents[node]
-        weights[parent] += weights[node]
-        ends[parent] = max(ends[parent], ends[node])
-
-    for node, label in enumerate(tree.labels):
-        if label.partition(".")[0] == "article" and 2 * weights[node] > weights[0]:
-            return slots, node, ends[node], True
-    first = max((node for node, weight in enumerate(weights) if weight > _ARTICLE_SHARE * weights[0]), default=0)
-    # A list or a box amid the text is part of the article, however much of it that is.
-    worded = {node for node, length in zip(nodes, prose) if usual.get(slots[node], length)}
-    while first and tree.parents[first] in worded:
-        first = tree.parents[first]
-    return slots, first, ends[first], False
+    def select(shape: str, blocks: list, seed: str | None, varying: list | None, constants: list | None) -> list[int]:
+        wrapper = Wrapper(seed, dict(varying or ()), {tuple(constant.values()) for constant in constants or ()})
+        return select_article(shape, [Block(**block) for block in blocks], wrapper)
+
+    columns = (column.to_pylist() for column in (shapes, blocks, seeds, varying, constants))
+    return pa.array(list(map(select, *columns)), pa.list_(pa.int32()))
