@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import odd_rows, prose, table
 from tests.rows import values
-from viewtide.llm import queries
+from viewtide.llm import queries, sharding
 from viewtide.llm.sharding import plan_shards, write_shards
 
 
@@ -26,6 +26,30 @@ def test_equal_texts_share_a_shard(spark, sample_dir):
     assert len({(row.text_crc32, row.shard) for row in rows}) == len({row.text_crc32 for row in rows})
 
 
+def test_no_small_group_is_split_when_every_text_has_copies(spark):
+    rows = plan_shards(table(spark, [(n, prose(n % 2000, 20)) for n in range(6000)]), 8).collect()
+    _assert_even_and_gapless(rows, 8, 0.005)
+    assert len({(row.doc_id % 2000, row.shard) for row in rows}) == 2000
+
+
+def test_a_round_of_wishes_equals_plain_voting_with_its_rule_for_ties(spark):
+    draw = random.Random(2)
+    links = {tuple(draw.sample(range(60), 2)) for _ in range(150)}
+    neighbours = defaultdict(set)
+    for a, b in links:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    nodes = {n: (n, draw.getrandbits(60), len(others), draw.randrange(4)) for n, others in neighbours.items()}
+    expected = []
+    for n, others in sorted(neighbours.items()):
+        votes = Counter(nodes[other][3] for other in others)
+        *_, target = max((votes[shard], degree, -luck, shard) for _, luck, degree, shard in map(nodes.get, others))
+        expected.append((n, target, votes[target] - votes[nodes[n][3]], len(others) - votes[nodes[n][3]]))
+    arcs = table(spark, [(n, other) for n in nodes for other in neighbours[n]], "doc_id long, neighbour long")
+    wishes = sharding._with_wishes(table(spark, [*nodes.values()], "doc_id long, draw long, degree long, shard int"), arcs)
+    assert values(wishes, "doc_id", "target", "gain", "cut") == expected
+
+
 def test_a_group_or_a_repeated_row_too_large_for_one_shard_is_split(spark, without_broadcasts):
     copies, repeats = [(n, prose(0, 20)) for n in range(800)], [(5000, prose(1, 20))] * 800
     rows = plan_shards(table(spark, copies + repeats + [(n, prose(n, 20)) for n in range(800, 1600)]), 8).collect()

@@ -6,8 +6,9 @@ no edge wherever they go, so they stay out of the rounds and then fill the room
 No Python runs on executors, and the driver only sees a few sums per shard.
 """
 
+import math
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,19 +16,20 @@ from pyspark.sql import functions as F
 from viewtide.llm.columns import fingerprint, hash_block
 from viewtide.operators.ordered import Running, with_preceding, with_row_number
 from viewtide.operators.skew import lookup
-from viewtide.sources.scratch import stage
+from viewtide.sources.scratch import release, stage, stage_observing
 
 _BYTES_BEFORE = {"before": Running(F.sum, "size")}
+_SETTLED = 0.01
 
 
-def plan_shards(
-    docs: DataFrame, n_shards: int, links: DataFrame | None = None, slack: float = 0.005, max_rounds: int = 8
-) -> DataFrame:
+def plan_shards(docs: DataFrame, n_shards: int, links: DataFrame | None = None, slack: float = 0.005) -> DataFrame:
     """For every row: ``doc_id``, ``size``, ``text_crc32``, ``text_key``, its ``shard`` and a gapless ``slot`` in it.
 
     ``links`` pairs ids as ``a`` and ``b``; by default equal texts are linked. The size is the text's
     UTF-8 bytes plus 1, and a null text counts as empty. Up to the grain of single documents, no shard
-    exceeds the mean size by more than the share ``slack``; a group that would is split.
+    exceeds the mean size by more than the share ``slack``; a group that would is split. The rounds go
+    on until two in a row mend less than a hundredth of the cut links. Of two shards with equally many of
+    its neighbours, a document prefers its own, and then the one with its best-connected neighbour.
 
     Linked rows with one ``doc_id`` move together. Null ids, and links to unknown ids, link nothing.
     Repeated rows each get a slot, no rows give none, and other columns play no part.
@@ -42,7 +44,7 @@ def plan_shards(
     links = (_equal_texts(rows) if links is None else links).select("a", "b").where("a != b")
     ends = (F.col(end).cast(rows.schema["doc_id"].dataType).alias(end) for end in "ab")
     arcs = stage(links.select(*ends).selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbour)").distinct())
-    nodes = _propagate(rows, arcs, n_shards, mean * (1 + slack), max_rounds)
+    nodes = _propagate(rows, arcs, n_shards, mean * (1 + slack))
 
     loads = _bytes_by_shard(nodes, "shard", n_shards)
     placed = stage(lookup(rows, nodes.select("doc_id", "shard"), ["doc_id"], "left"))
@@ -77,34 +79,60 @@ def _equal_texts(rows: DataFrame) -> DataFrame:
     return lookup(rows, stage(groups.where("b < last")), ["text_key"]).withColumnRenamed("doc_id", "a")
 
 
-def _propagate(rows: DataFrame, arcs: DataFrame, n_shards: int, capacity: float, max_rounds: int) -> DataFrame:
+def _propagate(rows: DataFrame, arcs: DataFrame, n_shards: int, capacity: float) -> DataFrame:
     """The ``shard`` and ``size`` of each linked ``doc_id``."""
-    nodes = stage(
-        rows.groupBy("doc_id")
-        .agg(F.sum("size").alias("size"), F.min("draw").alias("draw"))
-        .where(F.col("size") <= capacity)
-        .join(arcs.groupBy("doc_id").agg(F.count("*").alias("degree")), "doc_id")
-    )
-    nodes = stage(_pour(nodes, [1] * n_shards, nodes.agg(F.sum("size")).first()[0] or 0))
-    for number in range(max_rounds):
-        wishes = stage(_with_wishes(nodes, arcs))
-        if wishes.where("gain > 0").isEmpty():
-            break
+    nodes, cuts = _starting_shards(rows, arcs, n_shards, capacity), []
+    for number in count():
+        tallies = {"cut": F.sum("cut"), "movers": F.count_if(F.col("gain") > 0)}
+        wishes, tally = stage_observing(_with_wishes(nodes, arcs), **tallies)
+        cuts.append(tally["cut"])
+        if not tally["movers"] or min(cuts[-2:]) >= (1 - _SETTLED) * min(cuts[:-2], default=math.inf):
+            return nodes
         # Neighbours that all moved at once would swap places for ever. So rounds alternate between
         # following a better-connected neighbour and letting a random half move freely.
         has_turn = F.xxhash64("draw", F.lit(number)) > 0 if number % 2 else F.col("follows")
-        wishes = wishes.withColumn("target", F.when((F.col("gain") > 0) & has_turn, F.col("target")))
+        moves = wishes.withColumn("target", F.when((F.col("gain") > 0) & has_turn, F.col("target")))
         rooms = [capacity - load for load in _bytes_by_shard(nodes, "shard", n_shards)]
-        if any(wanted > max(room, 0) for wanted, room in zip(_bytes_by_shard(wishes, "target", n_shards), rooms)):
-            rationed = _within_quotas(wishes.where("target IS NOT NULL"), rooms)
-            wishes = wishes.where("target IS NULL").unionByName(rationed)
-        nodes = stage(wishes.withColumn("shard", F.coalesce("target", "shard")).select(*nodes.columns))
-    return nodes
+        if any(wanted > max(room, 0) for wanted, room in zip(_bytes_by_shard(moves, "target", n_shards), rooms)):
+            moves = moves.where("target IS NULL").unionByName(_within_quotas(moves.where("target IS NOT NULL"), rooms))
+        moved = stage(moves.withColumn("shard", F.coalesce("target", "shard")).select(*nodes.columns))
+        release(nodes, wishes)
+        nodes = moved
+
+
+def _starting_shards(rows: DataFrame, arcs: DataFrame, n_shards: int, capacity: float) -> DataFrame:
+    """Line each node up with its most senior neighbour, so that a star begins whole, and cut the line evenly."""
+    nodes, sizes = stage_observing(
+        rows.groupBy("doc_id")
+        .agg(F.sum("size").alias("size"), F.min("draw").alias("draw"))
+        .where(F.col("size") <= capacity)
+        .join(arcs.groupBy("doc_id").agg(F.count("*").alias("degree")), "doc_id"),
+        total=F.zeroifnull(F.sum("size")),
+        largest=F.zeroifnull(F.max("size")),
+    )
+    seniors = nodes.select(F.col("doc_id").alias("neighbour"), _seniority().alias("senior"))
+    leaders = lookup(arcs, seniors, ["neighbour"]).groupBy("doc_id").agg(F.max("senior").alias("senior"))
+    star = F.greatest("senior", _seniority())["luck"]
+    nodes = stage(nodes.join(leaders, "doc_id", "left").select(*nodes.columns, star.alias("star")))
+
+    stars = stage(nodes.groupBy("star").agg(F.sum("size").alias("size")))
+    stars = with_preceding(stars, [], ["star"], hash_block("star"), _BYTES_BEFORE)
+    stars = stage(stars.select("star", F.zeroifnull("before").alias("start"), F.col("size").alias("star_size")))
+    lined_up = with_preceding(lookup(nodes, stars, ["star"]), ["star"], ["draw"], hash_block("draw"), _BYTES_BEFORE)
+    # A star on a border goes to one side, if that side can take it.
+    is_small = F.col("star_size") <= max(capacity - sizes["total"] / n_shards, sizes["largest"])
+    within = F.when(is_small, F.col("star_size") / 2).otherwise(F.zeroifnull("before") + F.col("size") / 2)
+    shard = _shard_at(F.col("start") + within, [1] * n_shards, sizes["total"])
+    return stage(lined_up.select("doc_id", "size", "draw", "degree", shard.alias("shard")))
+
+
+def _seniority() -> Column:
+    return F.struct("degree", F.bitwise_not("draw").alias("luck"))
 
 
 def _with_wishes(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Add the ``target`` with most neighbours, the ``gain`` in uncut edges, and if going ``follows`` a senior."""
-    seniority = F.struct("degree", F.bitwise_not("draw").alias("luck"))
+    """Add the ``cut`` edges, the ``target`` with most neighbours, its ``gain``, and if going ``follows`` a senior."""
+    seniority = _seniority()
     labels = nodes.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"), seniority.alias("senior"))
     ballots = (
         lookup(arcs, labels, ["neighbour"])
@@ -116,10 +144,15 @@ def _with_wishes(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("target", "votes"))).alias("votes"),
         )
     )
-    gain = F.col("best.votes") - F.zeroifnull(F.try_element_at("votes", "shard"))
-    follows = F.col("best.senior") > seniority
-    wishes = nodes.join(ballots, "doc_id", "left")
-    return wishes.select(*nodes.columns, "best.target", "best.senior", gain.alias("gain"), follows.alias("follows"))
+    uncut = F.zeroifnull(F.try_element_at("votes", "shard"))
+    return nodes.join(ballots, "doc_id", "left").select(
+        *nodes.columns,
+        "best.target",
+        "best.senior",
+        (F.col("degree") - uncut).alias("cut"),
+        (F.col("best.votes") - uncut).alias("gain"),
+        (F.col("best.senior") > seniority).alias("follows"),
+    )
 
 
 def _within_quotas(movers: DataFrame, rooms: Sequence[float]) -> DataFrame:
@@ -142,18 +175,22 @@ def _within_quotas(movers: DataFrame, rooms: Sequence[float]) -> DataFrame:
 
 def _pour(items: DataFrame, rooms: Sequence[float], total: float) -> DataFrame:
     """Line the items up by ``draw`` and cut their ``total`` bytes into a ``shard`` for each room, in proportion."""
+    lined_up = with_preceding(items, [], ["draw", "doc_id"], hash_block("draw"), _BYTES_BEFORE)
+    middle = F.zeroifnull("before") + F.col("size") / 2
+    return lined_up.withColumn("shard", _shard_at(middle, rooms, total)).drop("before")
+
+
+def _shard_at(place: Column, rooms: Sequence[float], total: float) -> Column:
     scale = total / (sum(rooms) or 1)
     ends = [scale * end for end in accumulate(rooms)]
-    middle = F.zeroifnull("before") + F.col("size") / 2
 
     def search(first: int, last: int) -> Column:
         half = (first + last) // 2
         if first == last:
             return F.lit(first)
-        return F.when(middle < ends[half], search(first, half)).otherwise(search(half + 1, last))
+        return F.when(place < ends[half], search(first, half)).otherwise(search(half + 1, last))
 
-    lined_up = with_preceding(items, [], ["draw", "doc_id"], hash_block("draw"), _BYTES_BEFORE)
-    return lined_up.withColumn("shard", search(0, len(rooms) - 1)).drop("before")
+    return search(0, len(rooms) - 1)
 
 
 def _bytes_by_shard(items: DataFrame, column: str, n_shards: int) -> list[int]:
