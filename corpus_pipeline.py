@@ -1,10 +1,11 @@
 """From raw documents to the token ids of a training mixture.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER [--recipe FILE]
 
 Each stage is written as Parquet under the session's checkpoint folder and read back by the next,
 so a lost executor costs only its own tasks. All but the last return the columns that they were
-given, whatever those are called. No rows in give no rows out.
+given, whatever those are called. No rows in give no rows out. No text is ever cut: each is handled
+whole by one task, which needs memory of up to about 50 times its size.
 """
 
 import argparse
@@ -18,18 +19,25 @@ from viewtide.llm.mixing import mix_sources
 from viewtide.llm.near_duplicates import drop_near_duplicates
 from viewtide.llm.quality import keep_typical
 from viewtide.llm.queries import read_table
-from viewtide.llm.recipes import default_recipe
+from viewtide.llm.recipes import RECIPE_SETTING, session_recipe
+from viewtide.llm.token_estimates import estimated_tokens
 from viewtide.session import build_session
 from viewtide.sources.scratch import stage
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts in which no language leads clearly, and those that are null or have no letter."""
+    """Drop the texts in which no language leads clearly, and those that are null or have no letter.
+
+    Repeated rows share their verdict.
+    """
     return keep_identified(docs, fit_languages(docs.where(~held_out())))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and the outliers of each language and source."""
+    """Drop null, short and repetitive texts, and the outliers of each language and source.
+
+    Repeated rows count each time and share their verdict.
+    """
     return keep_typical(docs)
 
 
@@ -39,12 +47,16 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat documents to the default weights. A null language or source is one of its own."""
-    return mix_sources(docs, default_recipe(), annotate=False)
+    """Thin out or repeat documents to the session's recipe, in tokens of the vocabulary that they are encoded by.
+
+    A null language or source is one of its own. Repeated rows are taken or left together.
+    """
+    tokens = estimated_tokens("text", Tokenizer.load(spark).ranks)
+    return mix_sources(docs, session_recipe(spark), tokens, annotate=False)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``n_tokens`` and ``token_ids``. A null or empty one has none."""
+    """Replace each text by its ``n_tokens`` and ``token_ids``. A null or empty one has none. Every row stays."""
     return encode_documents(docs, Tokenizer.load(spark)).drop("text")
 
 
@@ -69,5 +81,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mixture.")
     parser.add_argument("input", help="a folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the result")
+    parser.add_argument("--recipe", help="a JSON file with the target weights, in place of the default ones")
     arguments = parser.parse_args()
-    run(build_session(), arguments.input).write.parquet(arguments.output)
+    settings = {RECIPE_SETTING: arguments.recipe} if arguments.recipe else {}
+    run(build_session(settings=settings), arguments.input).write.parquet(arguments.output)

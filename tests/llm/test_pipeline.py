@@ -1,5 +1,6 @@
 """The stages from raw documents to token ids."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import odd_rows, prose, table, with_clashes
 from tests.rows import values
-from viewtide.llm.recipes import LANGUAGE_WEIGHTS
+from viewtide.llm.recipes import LANGUAGE_WEIGHTS, RECIPE_SETTING
 from viewtide.sources.scratch import stage
 
 
@@ -30,9 +31,11 @@ def test_each_stage_takes_effect_on_odd_rows(spark):
     assert encoded == mixed and min(values(outputs[-1], "n_tokens")) >= 120
 
 
-def test_the_sample_comes_out_near_its_language_weights(spark, sample_dir):
-    counts = Counter(values(corpus_pipeline.run(spark, sample_dir), "lang"))
-    assert {lang: n / counts.total() for lang, n in counts.items()} == pytest.approx(LANGUAGE_WEIGHTS, abs=0.06)
+def test_the_sample_comes_out_at_the_token_shares_of_a_recipe_file(spark, sample_dir, configure, tmp_path):
+    (tmp_path / "recipe.json").write_text(json.dumps({"levels": [{"column": "lang", "weights": LANGUAGE_WEIGHTS}]}))
+    configure(RECIPE_SETTING, str(tmp_path / "recipe.json"))
+    tokens = Counter(dict(values(corpus_pipeline.run(spark, sample_dir).groupBy("lang").sum("n_tokens"))))
+    assert {lang: n / tokens.total() for lang, n in tokens.items()} == pytest.approx(LANGUAGE_WEIGHTS, abs=0.01)
 
 
 def test_empty_table(spark, no_docs, tmp_path):

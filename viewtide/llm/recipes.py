@@ -1,8 +1,15 @@
-"""The mixture that a corpus gets unless its owner states another."""
+"""Recipes as JSON, and the mixture that a corpus gets unless its owner states another."""
 
+import json
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.llm.mixing import Level, Recipe
+from viewtide.sources import files
+
+RECIPE_SETTING = "spark.viewtide.recipe"
 
 # The sources of the curated domains. Any other source counts as web text.
 CURATED_SOURCES = {
@@ -16,6 +23,28 @@ OTHER_LANGUAGE_WEIGHT = 0.02
 
 def default_recipe() -> Recipe:
     """As many tokens as the corpus has, by domain, then by language, then evenly by source, in two epochs at most."""
-    curated = (F.when(F.col("source").isin(*sources), domain) for domain, sources in CURATED_SOURCES.items())
-    domains = Level(F.coalesce(*curated, F.lit("web")), DOMAIN_WEIGHTS)
+    domains = _level("source", groups=CURATED_SOURCES, other="web", weights=DOMAIN_WEIGHTS)
     return Recipe([domains, Level("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT), Level("source")])
+
+
+def read_recipe(spark: SparkSession, path: str) -> Recipe:
+    """A JSON object with the fields of a ``Recipe``. Unknown fields are an error.
+
+    Each of its ``levels`` names a ``column`` and may have ``weights`` and a ``default`` weight. With ``groups``, lists
+    of the column's values by name, the level weighs those groups, and all other values as the group ``other``.
+    """
+    fields = json.loads(files.read_text(spark, path))
+    return Recipe(**fields | {"levels": [_level(**level) for level in fields["levels"]]})
+
+
+def session_recipe(spark: SparkSession) -> Recipe:
+    """The recipe in the file that the session names in ``RECIPE_SETTING``, or else the default one."""
+    path = spark.conf.get(RECIPE_SETTING, None)
+    return read_recipe(spark, path) if path else default_recipe()
+
+
+def _level(column: str, groups: Mapping[str, Sequence[str]] | None = None, other: str = "other", **weighing) -> Level:
+    if groups is None:
+        return Level(column, **weighing)
+    named = (F.when(F.col(column).isin(*members), name) for name, members in groups.items())
+    return Level(F.coalesce(*named, F.lit(other)), **weighing)
