@@ -9,7 +9,7 @@ rare phrase reach that pass; no frequent one is ever lost.
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -29,6 +29,7 @@ _NORMAL_FORM = bytes.maketrans(
     ascii_uppercase.encode() + _BREAKS + _BLANKS, ascii_lowercase.encode() + b"." * len(_BREAKS) + b" " * len(_BLANKS)
 )
 _BYTES_AT_ONCE = 8 << 20
+_COUNT_BYTES_HELD = 32 << 20
 _INPUT_BYTES_PER_BUCKET = 8 << 20
 _BITS_PER_PHRASE = 32
 _MOST_BITS = 1 << 28
@@ -98,8 +99,11 @@ def count_phrases(docs: DataFrame, min_count: int, max_words: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(screens)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in gathered(batches, _BYTES_AT_ONCE):
-            yield from _exact_counts(_Words(part), max_words, shared.value)
+        counts = (_exact_counts(_Words(part), max_words, shared.value) for part in gathered(batches, _BYTES_AT_ONCE))
+        # A frequent phrase is in most parts of a task's texts. Adding them up here reports it only once.
+        for held in gathered(chain.from_iterable(counts), _COUNT_BYTES_HELD):
+            sums = held.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+            yield from sums.rename_columns({"count_sum": "count"}).to_batches()
 
     partial = texts.mapInArrow(count, "lang string, phrase string, count long")
     totals = partial.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
