@@ -3,18 +3,21 @@
 import math
 import random
 from collections import Counter
-from dataclasses import replace
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import VOCABULARIES, by_id, odd_rows, prose, table
+from tests.llm.corpora import CLASHING, VOCABULARIES, by_id, odd_rows, prose, table
 from tests.rows import values
-from viewtide.llm.likelihood import fit_masked_model, score_likelihood
+from viewtide.llm import likelihood, queries
+from viewtide.llm.likelihood import fit_masked_model, network_of, score_likelihood, score_own_likelihood
+from viewtide.llm.row_updates import changed_rows, merge_updates
 from viewtide.llm.token_tree import TokenTree
 from viewtide.llm.tokens import hash_words
-from viewtide.llm.window_network import REACH, Turns, WindowNetwork
+from viewtide.llm.vocabulary import SHARED_SYMBOLS
+from viewtide.llm.window_network import REACH, Rows, Turns, WindowNetwork
+from viewtide.llm.workers import prepare_workers
 
 WORDS = VOCABULARIES["aa"][:24]
 
@@ -69,7 +72,8 @@ def test_probabilities_add_up_within_every_class(n_rare):
     assert np.mean(within[0] != within[1]) > 0.9
 
     mass = np.append(np.repeat(counts, sizes), 0.5)
-    by_counts = -np.bincount(turns.positions, np.logaddexp(0, np.where(turns.upper, -turns.odds, turns.odds)))
+    losses = np.logaddexp(0, np.where(turns.upper, -turns.odds, turns.odds)).sum(axis=0)
+    by_counts = -np.bincount(turns.positions, losses, len(classes))
     assert np.allclose(by_counts, np.log(mass / np.bincount(classes, mass)[classes]), atol=1e-4)
 
 
@@ -85,16 +89,73 @@ def test_a_junk_word_does_not_take_the_count_of_a_word_with_a_similar_hash(spark
     assert scored[0].log_likelihood - scored[1].log_likelihood > math.log(100)
 
 
-def test_tokens_beyond_the_head_are_counted_and_scored_exactly(spark, odd_docs, without_broadcasts):
+def _tokens(text: str | None) -> list[int]:
+    return hash_words([text or ""], with_symbols=True).values.view(np.int64).tolist()
+
+
+def _score_token_by_token(text: str | None, fitted, uses: Counter) -> float:
+    head, tree = set(fitted.vocabulary.alphabet.head), fitted.vocabulary.alphabet.tree
+
+    def symbol(token: int) -> tuple[bool, int]:
+        return (False, token) if token in head else (True, token % SHARED_SYMBOLS)
+
+    masses = Counter()
+    for token, n in uses.items():
+        masses[symbol(token)] += n
+    ranks = {name: rank for rank, name in enumerate(sorted(masses, key=lambda name: (-masses[name], name)))}
+    tokens, network, total = _tokens(text), network_of(tree, fitted.state), 0.0
+    padded = np.array([-1] * REACH + [ranks.get(symbol(token), len(ranks)) for token in tokens] + [-1] * REACH)
+    for at, token in enumerate(tokens):
+        window = padded[at : at + 2 * REACH + 1]
+        total += float(network.log_probabilities(window + 1, *tree.paths(window[REACH:-REACH]))[0])
+        total += math.log(uses.get(token, 0.5) / masses.get(symbol(token), 0.5))
+    return total
+
+
+def test_counts_are_exact_and_scores_equal_a_token_by_token_loop(spark, odd_docs, without_broadcasts):
     fitted = fit_masked_model(odd_docs, head_size=10)
-    uses = Counter(hash_words([row[1] or "" for row in odd_rows()], with_symbols=True).values.view(np.int64).tolist())
-    ranked = sorted(uses, key=lambda token: (-uses[token], token))
-    rows = sorted(fitted.vocabulary.table.select("rank", "token", "n").collect())
-    assert rows == [(rank, token, uses[token]) for rank, token in enumerate(ranked)]
+    uses = Counter(token for row in odd_rows() for token in _tokens(row[1]))
+    assert dict(values(fitted.vocabulary.table)) == uses
+    assert 0 < len(fitted.vocabulary.alphabet.head) <= 10
+
+    texts = {1: f"{prose(1)} {prose(1, lang='ee')}", 2: None, 3: "", 4: prose(4, 2500), 5: "12 34 !? 😀", 6: "kata"}
+    scored = score_likelihood(table(spark, [*texts.items()] + [(1, texts[1])] * 50), fitted).collect()
+    expected = {n: _score_token_by_token(text, fitted, uses) for n, text in texts.items()}
+    assert len(scored) == 56
+    assert [row.log_likelihood for row in scored] == pytest.approx([expected[row.doc_id] for row in scored], rel=1e-5)
+
+
+def _perplexity(docs) -> float:
+    return math.exp(score_own_likelihood(docs).selectExpr("-sum(log_likelihood) / sum(n_tokens)").first()[0])
+
+
+def test_the_partitioning_does_not_decide_what_is_learned(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    assert _perplexity(docs.repartition(32)) == pytest.approx(_perplexity(docs.coalesce(1)), rel=0.05)
+
+
+def test_copies_that_train_side_by_side_learn_about_as_well_as_one(spark, monkeypatch):
+    docs = table(spark, [(n, " ".join(_ordered(n))) for n in range(1600)]).repartition(32)
+    alone = _perplexity(docs)
+    # With tasks this short, seven copies share the last round.
+    monkeypatch.setattr(likelihood, "_FEWEST_TASK_TOKENS", 1 << 16)
+    assert _perplexity(docs) == pytest.approx(alone, rel=0.15)
+
+
+def test_a_row_moves_by_the_weighted_mean_of_the_copies_that_touched_it(spark):
+    def trained(changes: dict[int, tuple[float, float]]) -> list[Rows]:
+        rows = Rows(np.zeros((5000, 2), np.float32), np.ones(5000, np.float32))
+        for row, (step, squares) in changes.items():
+            rows.weights[row], rows.squares[row] = step, 1 + squares
+        return [rows]
 
-    docs = table(spark, odd_rows() + [(1, f"{prose(1)} {prose(1, lang='ee')}")] * 50)
-    in_memory = replace(fitted, vocabulary=replace(fitted.vocabulary, head=pd.Index(ranked)))
-    assert Counter(score_likelihood(docs, fitted).collect()) == Counter(score_likelihood(docs, in_memory).collect())
+    copies = [trained({7: (1, 1)}) for _ in range(69)] + [trained({7: (5, 23), 4999: (-2, 1)})]
+    reports = [report for n, copy in enumerate(copies) for report in changed_rows(n, trained({}), copy)]
+    assert len(reports) == 71
+    prepare_workers(spark)
+    merge_updates(spark.createDataFrame(pa.Table.from_batches(reports)), len(copies), merged := trained({}))
+    for actual, expected in zip(merged[0], trained({7: (2, 92), 4999: (-2, 1)})[0]):
+        assert np.allclose(actual, expected, atol=0.01)
 
 
 def test_the_network_sees_both_sides_but_not_the_gap():
@@ -117,11 +178,13 @@ def test_gradient_matches_finite_differences():
         assert gradient[at] == pytest.approx(slope, abs=0.02)
 
 
-def test_gradient_through_forks_and_paired_symbols_matches_finite_differences():
+def test_gradient_through_forks_matches_finite_differences():
     draw = np.random.default_rng(2)
     state = 3 * WindowNetwork.untrained(10, np.full(4, 0.25), 6).state
-    turns = Turns(draw.integers(0, 8, 30), draw.integers(0, 6, 30), draw.random(30) < 0.5, draw.random(30, np.float32))
-    stretch = draw.integers(0, 10, (2, 8 + 2 * REACH)), draw.integers(0, 4, 8), turns
+    forks = draw.integers(0, 6, (5, 6))
+    odds = np.where(forks > 0, draw.random(forks.shape, np.float32), np.float32(-np.inf))
+    turns = Turns(draw.permutation(8)[:6], forks, (forks > 0) & (draw.random(forks.shape) < 0.5), odds)
+    stretch = draw.integers(0, 10, 8 + 2 * REACH), draw.integers(0, 4, 8), turns
     gradient = WindowNetwork(10, 4, state, 6).gradient(*stretch)
     for at in range(0, len(gradient), 7):
         nudge = 2e-4 * (np.arange(len(state)) == at)
@@ -138,6 +201,7 @@ def test_odd_rows(odd_docs):
         else:
             assert -math.inf < row.log_likelihood < 0
     assert max(row.n_tokens for row in rows) == 80_000
+    assert {rows[0][name] for name in set(CLASHING) - {"n_tokens", "log_likelihood"}} == {"extra"}
 
 
 def test_empty_table(no_docs, odd_docs):

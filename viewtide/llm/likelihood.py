@@ -2,64 +2,63 @@
 
 A small network sees the tokens on both sides of a gap and predicts the one in it. A document's
 score is the sum of these log-probabilities over all its tokens. The prediction is factored
-(Mikolov et al., ICASSP 2011): the network picks a class, which is a frequent token or a band of
-rarer ones, and then the token within it by a series of two-way choices. Each of these depends on
-the window as well as on the corpus counts.
+(Mikolov et al., ICASSP 2011): the network picks a class, which is a frequent symbol or a band of
+rarer ones, and then the symbol within it by a series of two-way choices. Each of these depends on
+the window as well as on the corpus counts. Rare tokens that share a symbol divide its probability
+by their exact counts, which are joined from a table.
 
-Every token of the corpus is counted and trained on. In each round every task trains a copy of
-the network on its part of the texts, and Spark averages the copies (McDonald et al., NAACL 2010).
+Texts are tokenised once and never shuffled. Every token is counted and trained on, in rounds that
+grow eightfold: tasks train copies of the network side by side, and their changes are merged by row.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import pairwise
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.token_tree import CLASSES, TokenTree
-from viewtide.llm.tokens import Ragged, mix
-from viewtide.llm.vocabulary import TAIL_RANKS, Vocabulary, count_tokens, ranks_of, with_tail_ranks
+from viewtide.llm.columns import fields_of, fingerprint
+from viewtide.llm.row_updates import UPDATES, changed_rows, merge_updates
+from viewtide.llm.token_tree import CLASSES, UNSEEN_COUNT, TokenTree
+from viewtide.llm.tokens import Ragged
+from viewtide.llm.vocabulary import SHARED_SYMBOLS, Alphabet, TokenTable, Vocabulary, count_tokens, tokenise, unpack
 from viewtide.llm.window_network import REACH, Turns, WindowNetwork
-from viewtide.llm.workers import prepare_workers, readable
-from viewtide.operators.skew import for_sketching
+from viewtide.llm.workers import with_derived
+from viewtide.operators.rows import union_all
+from viewtide.operators.skew import lookup
+from viewtide.sources.scratch import release, stage
 
-_ROWS_PER_ROOT = 4
 _EDGE = -1
-_BATCH = 1000
-# Early rounds are short, so that the copies agree on what their units mean before they train for long.
-_ROUND_SHARES = (0, 1 / 16, 1 / 4, 1)
-_PARTS = 16
+_BATCH = 2000
+_GROWTH = 8
+# Copies must agree on what their units mean before they part for long. So a task trains on no more tokens than
+# the model has seen before, within these bounds.
+_FEWEST_TASK_TOKENS, _MOST_TASK_TOKENS = 1 << 22, 1 << 23
+_BYTES_SCORED_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """Each token of the ``vocabulary`` has a leaf of the ``tree``. The vocabulary's table lies in scratch space."""
+    """The counts of a corpus, and the ``state`` of the network that was trained on it."""
 
     vocabulary: Vocabulary
-    tree: TokenTree
     state: np.ndarray
 
 
 def fit_masked_model(docs: DataFrame, epochs: int = 1, head_size: int = 1 << 18) -> MaskedModel:
     """Count and train on every whole ``text``, repeated ones each time. Null and empty texts teach nothing.
 
-    The ``head_size`` most frequent tokens are broadcast and the others joined, to the same effect.
-    The weights depend a little on how the rows are partitioned, as in any parallel descent.
+    Up to ``head_size`` tokens get weights of their own, which bounds what is broadcast: 120 bytes for each of them and
+    8 MB for the shared symbols. An empty table gives an untrained model. The number of tokens, not of partitions,
+    decides how many copies train side by side, but as in any descent the weights depend on the order of the rows.
     """
-    texts = docs.select(readable("text"))
-    vocabulary = count_tokens(for_sketching(texts), head_size)
-    tree = TokenTree(vocabulary.counts, vocabulary.sizes)
-    model = MaskedModel(vocabulary, tree, _network(tree).state)
-    texts = for_sketching(with_tail_ranks(texts, vocabulary))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    for low, high in list(pairwise(_ROUND_SHARES)) * epochs:
-        model = _trained(model, texts.where((draw >= low) & (draw < high)))
+    texts = tokenise(docs)
+    model = _fitted(texts, epochs, head_size)
+    release(texts.rows)
     return model
 
 
@@ -67,81 +66,110 @@ def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add each whole ``text``'s ``n_tokens``, summed ``log_likelihood`` in nats, and ``pseudo_perplexity``.
 
     A token that the model never counted is taken to be half as frequent as one seen once. A text
-    that is null or has no token sums to 0 and has a null perplexity. Every row gives one row;
-    columns of these names are replaced.
+    that is null or has no token sums to 0 and has a null perplexity. Every row gives one row, and no
+    rows give none. Columns of these three names are replaced, and all others stay. A text is handled
+    whole by one task, which takes about 40 bytes of memory for each of its characters.
     """
-    prepare_workers(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary.head, model.tree, model.state))
+    return _with_scores(docs, tokenise(docs), model)
 
-    @F.arrow_udf("n_tokens long, log_likelihood double")
-    def score(texts: pa.Array, tail_ranks: pa.Array) -> pa.Array:
-        head, tree, state = shared.value
-        pieces = ranks_of(texts, tail_ranks, head, tree.unseen)
-        return pa.concat_arrays([_score(ranks, tree, _network(tree, state)) for ranks in pieces])
 
-    ranked = with_tail_ranks(docs.drop("n_tokens", "log_likelihood"), model.vocabulary)
-    scored = ranked.select("*", F.inline(F.array(score(readable("text"), TAIL_RANKS)))).drop(TAIL_RANKS)
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+def score_own_likelihood(docs: DataFrame, epochs: int = 1, head_size: int = 1 << 18) -> DataFrame:
+    """``score_likelihood`` under the ``fit_masked_model`` of the same documents, which are tokenised only once."""
+    texts = tokenise(docs)
+    return _with_scores(docs, texts, _fitted(texts, epochs, head_size))
 
 
-def _own_rows(tree: TokenTree) -> int:
-    """How many tokens and forks have weights to themselves. Like a vocabulary, it grows with the root of the corpus."""
-    return min(tree.unseen, _ROWS_PER_ROOT * math.isqrt(tree.n_uses)) + 1
-
-
-def _network(tree: TokenTree, state: np.ndarray | None = None) -> WindowNetwork:
-    """Its tables have the own rows, as many hashed ones, and one for the edge of a text."""
-    n_rows = 2 * _own_rows(tree) + 1
+def network_of(tree: TokenTree, state: np.ndarray | None = None) -> WindowNetwork:
+    """The network for a tree's symbols. Symbol 0 of its input marks the edge of a text, and the ranks follow."""
+    n_ranks = tree.unseen + 1
     if state is None:
-        return WindowNetwork.untrained(n_rows, tree.class_priors, n_rows)
-    return WindowNetwork(n_rows, CLASSES, state, n_rows)
-
-
-def _rows(ranks: np.ndarray, n_own: int, shift: int = 0) -> np.ndarray:
-    """The row of weights for each token or fork: its own, or else one picked by its hash."""
-    rows, rare = ranks - _EDGE, np.flatnonzero(ranks >= n_own)
-    rows[rare] = 1 + n_own + (mix(ranks[rare].view(np.uint64)) >> shift) % n_own
-    return rows
-
-
-def _trained(model: MaskedModel, texts: DataFrame) -> MaskedModel:
-    """One round: the mean of the tasks' trained copies, weighted by the tokens that each has seen."""
-    shared = texts.sparkSession.sparkContext.broadcast((model.vocabulary.head, model.tree, model.state))
+        return WindowNetwork.untrained(n_ranks + 1, tree.class_priors, n_ranks)
+    return WindowNetwork(n_ranks + 1, CLASSES, state, n_ranks)
+
+
+def _fitted(texts: TokenTable, epochs: int, head_size: int) -> MaskedModel:
+    vocabulary = count_tokens(texts, head_size)
+    network, seen = network_of(vocabulary.alphabet.tree), 0
+    for epoch in range(epochs):
+        for rows, n_tokens in [(texts.rows, texts.n_tokens)] if epoch else _rounds(texts):
+            n_copies = math.ceil(n_tokens / min(max(seen, _FEWEST_TASK_TOKENS), _MOST_TASK_TOKENS))
+            if n_copies:
+                _train(network, vocabulary.alphabet, rows, n_copies)
+            seen += n_tokens
+    return MaskedModel(vocabulary, network.state)
+
+
+def _rounds(texts: TokenTable, share: float = 1.0) -> Iterator[tuple[DataFrame, int]]:
+    """Divide the texts into random parts of growing size, each with its number of tokens."""
+    if texts.n_tokens <= _FEWEST_TASK_TOKENS:
+        yield texts.rows, texts.n_tokens
+        return
+    # Draws are above 0, so the samples end up empty even if one text is longer than a first round should be.
+    is_early = (F.pmod(F.xxhash64("text_key"), F.lit(1 << 52)) + 1) / (1 << 52) <= share / _GROWTH
+    early = TokenTable.store(texts.rows.where(is_early))
+    yield from _rounds(early, share / _GROWTH)
+    release(early.rows)
+    yield texts.rows.where(~is_early), texts.n_tokens - early.n_tokens
+
+
+def _train(network: WindowNetwork, alphabet: Alphabet, rows: DataFrame, n_copies: int) -> None:
+    """One round, which changes ``network`` in place."""
+    shared = rows.sparkSession.sparkContext.broadcast((alphabet, network.state))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, tree, state = shared.value
-        network, seen = _network(tree, state.copy()), 0
+        known, state = shared.value
+        start, own = network_of(known.tree, state), network_of(known.tree, state.copy())
         for batch in batches:
-            for ranks in ranks_of(batch["text"], batch[TAIL_RANKS], head, tree.unseen):
-                seen += len(ranks.values)
-                for stretch in _stretches(ranks, tree):
-                    network.learn(*stretch)
-        if seen:
-            parts = np.array_split(network.state, _PARTS)
-            yield pa.record_batch({"part": range(_PARTS), "state": parts, "seen": [float(seen)] * _PARTS})
-
-    # A task has only one copy, so it is shuffled as it is; a partial mean would be several times larger.
-    copies = texts.mapInArrow(train, "part long, state array<float>, seen double").repartition("part")
-    means = dict(copies.groupBy("part").agg(Summarizer.mean(array_to_vector("state"), F.col("seen"))).collect())
+            tokens = unpack(batch["tokens"])
+            for stretch in _stretches(Ragged(known.spell(tokens.values)[0], tokens.offsets), known.tree):
+                own.learn(*stretch)
+        yield from changed_rows(TaskContext.get().partitionId(), start.tables, own.tables)
+
+    merge_updates(rows.select("tokens").coalesce(n_copies).mapInArrow(train, UPDATES), n_copies, network.tables)
     shared.destroy()
-    if not means:
-        return model
-    return replace(model, state=np.concatenate([means[part].toArray() for part in range(_PARTS)]))
 
 
 def _stretches(ranks: Ragged, tree: TokenTree) -> Iterator[tuple[np.ndarray, np.ndarray, Turns]]:
     """Batches of symbols with their margins, and the paths to predict. Edge marks keep the texts apart."""
-    stream, n_own = np.full(len(ranks.values) + REACH * len(ranks.offsets), _EDGE), _own_rows(tree)
+    stream = np.full(len(ranks.values) + REACH * len(ranks.offsets), _EDGE)
     stream[np.arange(len(ranks.values)) + REACH * (ranks.owners + 1)] = ranks.values
-    # Rare tokens share rows, but their pairs of rows tell them apart (Svenstrup et al., NeurIPS 2017).
-    symbols = np.stack([_rows(stream, n_own, shift) for shift in (0, 32)])
     for start in range(0, len(stream) - 2 * REACH, _BATCH):
-        stretch = slice(start, start + _BATCH + 2 * REACH)
-        classes, turns = tree.paths(stream[stretch][REACH:-REACH])
-        yield symbols[:, stretch], classes, turns._replace(forks=_rows(turns.forks, n_own))
-
-
-def _score(ranks: Ragged, tree: TokenTree, network: WindowNetwork) -> pa.StructArray:
-    logs = [network.log_probabilities(*stretch) for stretch in _stretches(ranks, tree)]
-    sums = np.bincount(ranks.owners, np.concatenate([np.empty(0), *logs]), len(ranks.lengths))
-    return pa.StructArray.from_arrays([ranks.lengths, sums.astype(np.float64)], ["n_tokens", "log_likelihood"])
+        stretch = stream[start : start + _BATCH + 2 * REACH]
+        yield stretch - _EDGE, *tree.paths(stretch[REACH:-REACH])
+
+
+def _with_scores(docs: DataFrame, texts: TokenTable, model: MaskedModel) -> DataFrame:
+    """Join the scores to the documents by the keys of their texts. This uses ``texts`` up."""
+    partial = stage(_network_sums(texts.rows, model))
+    release(texts.rows)
+    rare = partial.select("text_key", F.explode("rare").alias("token"))
+    counted = lookup(rare, model.vocabulary.table, ["token"], "left")
+    terms = counted.select("text_key", F.log(F.coalesce("n", F.lit(UNSEEN_COUNT))).alias("term"))
+    scores = stage(
+        union_all([partial.drop("rare"), terms])
+        .groupBy("text_key")
+        .agg(F.max("n_tokens").alias("n_tokens"), (F.sum("term") / F.count("n_tokens")).alias("log_likelihood"))
+    )
+    release(partial)
+    given = docs.drop("n_tokens", "log_likelihood", "pseudo_perplexity")
+    keyed = given.select(F.struct("*").alias("row"), fingerprint("text").alias("text_key"))
+    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens")).alias("pseudo_perplexity")
+    scored = lookup(keyed, scores, ["text_key"], "left")
+    return scored.select(*fields_of("row", given.columns), "n_tokens", "log_likelihood", perplexity)
+
+
+def _network_sums(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """Each text's ``n_tokens``, its ``rare`` tokens, and as ``term`` its score without the logs of their counts."""
+    shared = texts.sparkSession.sparkContext.broadcast((model.vocabulary.alphabet, model.state))
+
+    def score(packed: pa.Array) -> list:
+        (alphabet, state), tokens = shared.value, unpack(packed)
+        network, (ranks, rare) = network_of(alphabet.tree, state), alphabet.spell(tokens.values)
+        stretches = _stretches(Ragged(ranks, tokens.offsets), alphabet.tree)
+        logs = np.concatenate([np.empty(0), *(network.log_probabilities(*stretch) for stretch in stretches)])
+        logs[rare] -= np.log(alphabet.shared_uses[tokens.values[rare] % SHARED_SYMBOLS])
+        lists = pa.ListArray.from_arrays(np.searchsorted(rare, tokens.offsets), tokens.values[rare])
+        return [tokens.lengths, np.bincount(tokens.owners, logs, len(packed)), lists]
+
+    columns = "n_tokens long, term double, rare array<long>"
+    return with_derived(texts, F.col("tokens"), score, columns, _BYTES_SCORED_AT_ONCE).drop("tokens")

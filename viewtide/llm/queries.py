@@ -101,8 +101,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's masked pseudo-likelihood under a model of the whole corpus."""
-    docs = read_table(spark, data_dir, "documents")
-    return likelihood.score_likelihood(_texts(docs), likelihood.fit_masked_model(docs)).drop("text")
+    return likelihood.score_own_likelihood(_texts(read_table(spark, data_dir, "documents"))).drop("text")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

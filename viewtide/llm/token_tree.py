@@ -1,7 +1,7 @@
-"""A hierarchical softmax (Morin and Bengio, AISTATS 2005) with a leaf for every token of a corpus.
+"""A hierarchical softmax (Morin and Bengio, AISTATS 2005) with a leaf for every symbol of an alphabet.
 
-Tokens are known by their rank in frequency. A class is a range of ranks, and forks halve it until
-one rank is left. The tree follows from how many tokens have each count, so it is never stored.
+Symbols are known by their rank in frequency. A class is a range of ranks, and forks halve it until
+one rank is left. The tree follows from how many symbols have each count, so it is never stored.
 """
 
 from functools import cached_property
@@ -11,24 +11,22 @@ import numpy as np
 from viewtide.llm.window_network import Turns
 
 CLASSES = 64
-
-_UNSEEN_COUNT = 0.5
-_CACHED_FORKS = 1 << 18
+UNSEEN_COUNT = 0.5
 
 
 class TokenTree:
-    """``sizes[i]`` tokens occur ``counts[i]`` times each, most frequent first. One more rank is for ``unseen`` ones.
+    """``sizes[i]`` symbols occur ``counts[i]`` times each, most frequent first. One more rank is for the ``unseen``.
 
-    Half the classes are single tokens, the rest bands of equal mass.
+    Half the classes are single symbols, the rest bands of equal mass.
     """
 
     def __init__(self, counts: np.ndarray, sizes: np.ndarray):
-        self.unseen, self.n_uses = int(sizes.sum()), int(counts @ sizes)
+        self.unseen = int(sizes.sum())
         self._ranks = np.cumsum([0, *sizes, 1], dtype=np.float64)
-        self._masses = np.cumsum([0, *(counts * sizes), _UNSEEN_COUNT])
+        self._masses = np.cumsum([0, *(counts * sizes), UNSEEN_COUNT])
         singles = np.minimum(np.arange(CLASSES // 2 + 1), self.unseen + 1)
         shares = np.linspace(self._mass_before(singles[-1]), self._masses[-1], CLASSES // 2 + 1)[1:]
-        self._bounds = np.append(singles, np.ceil(np.interp(shares, self._masses, self._ranks)).astype(np.int64))
+        self._bounds = np.append(singles, np.ceil(np.interp(shares, self._masses, self._ranks))).astype(np.int32)
         self._depths = np.array([max(size - 1, 0).bit_length() for size in np.diff(self._bounds).tolist()])
 
     @property
@@ -40,33 +38,32 @@ class TokenTree:
 
         A fork is numbered by the first rank of its upper half.
         """
-        classes = self._classes(ranks)
-        depths = self._depths[classes] * (ranks >= 0)
-        positions = np.repeat(np.arange(len(ranks)), depths)
-        bits = np.arange(len(positions)) - (np.cumsum(depths) - depths)[positions]
-        firsts, leaves = self._bounds[classes][positions], ranks[positions]
+        classes = self._class_of_rank[ranks]
+        positions = np.flatnonzero(self._depths[classes] * (ranks >= 0))
+        bands, leaves = classes[positions], ranks[positions].astype(np.int32)
+        firsts, ends = self._bounds[bands], self._bounds[bands + 1]
+        bits = np.arange(self._depths.max(), dtype=np.int32)[:, None]
         forks = firsts + (((leaves - firsts) >> bits | 1) << bits)
-        real = np.flatnonzero(forks < self._bounds[classes + 1][positions])
-        forks = forks[real]
-        odds, far = self._first_odds.take(forks, mode="clip"), np.flatnonzero(forks >= _CACHED_FORKS)
-        odds[far] = self._odds(forks[far])
-        return classes, Turns(positions[real], forks, leaves[real] >= forks, odds)
+        upper = leaves >= forks
+        forks *= forks < ends
+        return classes, Turns(positions, forks, upper, self._odds.take(forks))
 
     @cached_property
-    def _first_odds(self) -> np.ndarray:
-        odds = np.zeros(min(self.unseen + 1, _CACHED_FORKS), np.float32)
-        forks = np.setdiff1d(np.arange(len(odds)), self._bounds)
-        odds[forks] = self._odds(forks)
-        return odds
+    def _class_of_rank(self) -> np.ndarray:
+        return np.append(self._classes(np.arange(self.unseen + 1)), -1).astype(np.int8)
 
-    def _odds(self, forks: np.ndarray) -> np.ndarray:
-        """The log-odds of each fork's upper half by the counts alone."""
+    @cached_property
+    def _odds(self) -> np.ndarray:
+        """The log-odds of each fork's upper half by the counts alone. No path goes up at fork 0."""
+        odds = np.full(self.unseen + 1, -np.inf, np.float32)
+        forks = np.setdiff1d(np.arange(len(odds)), self._bounds)
         classes = self._classes(forks)
         places = forks - self._bounds[classes]
         half = places & -places
         ends = np.minimum(forks + half, self._bounds[classes + 1])
         low, middle, high = self._mass_before(np.stack([forks - half, forks, ends]))
-        return np.log((high - middle) / (middle - low))
+        odds[forks] = np.log((high - middle) / (middle - low))
+        return odds
 
     def _classes(self, ranks: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._bounds, ranks, "right") - 1

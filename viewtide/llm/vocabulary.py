@@ -1,7 +1,7 @@
-"""The exact count and frequency rank of every token of a corpus.
+"""Texts as stored arrays of tokens, the exact count of every token, and the symbols that a network knows them by.
 
-The whole vocabulary is a Spark table. Its head is also kept in memory, and the other tokens of a
-text are found by a join, so the size of the head never changes a rank.
+The counts are a Spark table that grows with the corpus. Only the alphabet is held in memory, and it is bounded:
+each token of the vocabulary's head is a symbol, and the rarer ones share symbols by their hash.
 """
 
 from collections.abc import Iterator
@@ -10,88 +10,106 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.columns import fingerprint, hash_block
-from viewtide.llm.tokens import Ragged, hash_words
-from viewtide.llm.workers import prepare_workers, readable, slices, with_derived
-from viewtide.operators.skew import lookup
-from viewtide.sources.scratch import stage
+from viewtide.llm.columns import fingerprint
+from viewtide.llm.token_tree import UNSEEN_COUNT, TokenTree
+from viewtide.llm.tokens import Ragged, bytes_of, hash_words
+from viewtide.llm.workers import gathered, readable, with_derived
+from viewtide.session import overridden
+from viewtide.sources.scratch import stage, stage_observing
 
-TAIL_RANKS = "_tail_ranks"
+SHARED_SYMBOLS = 1 << 16
+
+_TOKEN_BYTES = 8
+_BYTES_COUNTED_AT_ONCE = 32 << 20
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """``table`` has each ``token``, its count ``n`` and its ``rank`` from 0; ``head`` has the first tokens by rank.
+class Alphabet:
+    """Symbols are ranked by their counts. ``ranks`` has those of the ``head``'s tokens and then of the shared ones.
 
-    ``sizes[i]`` tokens occur ``counts[i]`` times each. N uses have fewer than sqrt(2N) different counts.
+    ``shared_uses`` says for each shared symbol how often its tokens occur.
     """
 
-    table: DataFrame
     head: pd.Index
-    counts: np.ndarray
-    sizes: np.ndarray
+    ranks: np.ndarray
+    shared_uses: np.ndarray
+    tree: TokenTree
+
+    def spell(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of each token's symbol, and the places of the tokens that share theirs."""
+        symbols = self.head.get_indexer(tokens)
+        rare = np.flatnonzero(symbols < 0)
+        symbols[rare] = len(self.head) + tokens[rare] % SHARED_SYMBOLS
+        return self.ranks.take(symbols), rare
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """``table`` has each ``token`` of a corpus with its count ``n``, and lies in scratch space."""
+
+    table: DataFrame
+    alphabet: Alphabet
+
+
+@dataclass(frozen=True)
+class TokenTable:
+    """A stored table with the ``text_key`` and the packed ``tokens`` of each text."""
+
+    rows: DataFrame
+    n_tokens: int
+
+    @classmethod
+    def store(cls, rows: DataFrame) -> "TokenTable":
+        with overridden(rows.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+            stored, totals = stage_observing(rows, n_bytes=F.zeroifnull(F.sum(F.length("tokens"))))
+        return cls(stored, totals["n_bytes"] // _TOKEN_BYTES)
+
+
+def tokenise(docs: DataFrame) -> TokenTable:
+    """Cut each whole ``text``, once, into its lower-cased words and runs of symbols. A token is a 64-bit hash."""
+
+    def pack(texts: pa.Array) -> list[pa.Array]:
+        hashes, offsets = hash_words(texts.to_pylist(), with_symbols=True)
+        buffers = [None, pa.py_buffer((offsets * _TOKEN_BYTES).astype(np.int32)), pa.py_buffer(hashes)]
+        return [pa.Array.from_buffers(pa.binary(), len(texts), buffers)]
+
+    keyed = docs.select(fingerprint("text").alias("text_key"), "text")
+    return TokenTable.store(with_derived(keyed, readable("text"), pack, "tokens binary").drop("text"))
 
 
-def tokenise(texts: pa.Array) -> Ragged:
-    """Each text's words and runs of symbols as 64-bit hashes."""
-    hashes, offsets = hash_words(texts.to_pylist(), with_symbols=True)
-    return Ragged(hashes.view(np.int64), offsets)
+def unpack(tokens: pa.Array) -> Ragged:
+    """The tokens of each text, from the packed column of a ``TokenTable``."""
+    data, offsets = bytes_of(tokens)
+    return Ragged(data.view(np.int64), offsets // _TOKEN_BYTES)
 
 
-def count_tokens(texts: DataFrame, head_size: int) -> Vocabulary:
-    """Count all tokens of a readable ``text`` column. Those with equal counts are ranked by their hash."""
-    prepare_workers(texts.sparkSession)
+def count_tokens(texts: TokenTable, head_size: int) -> Vocabulary:
+    """Count every token. The head holds the most frequent ones: at most ``head_size``, and all or none of a count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            uses = np.concatenate([tokenise(piece).values for piece in slices(batch["text"])])
+        for part in gathered(batches, _BYTES_COUNTED_AT_ONCE):
+            uses = np.concatenate([unpack(chunk).values for chunk in part["tokens"].chunks])
             yield pa.record_batch(list(np.unique(uses, return_counts=True)), ["token", "n"])
 
-    totals = stage(texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")))
-    # Most tokens occur once, so those of one count are numbered in blocks.
-    totals = totals.withColumn("block", hash_block("token"))
-    blocks = totals.groupBy("n", "block").count()
-    spectrum = totals.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    counts, sizes = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
-    firsts = texts.sparkSession.createDataFrame(pa.table({"n": counts, "first": np.cumsum(sizes) - sizes}))
-    before = F.sum("count").over(Window.partitionBy("n").orderBy("block")) - F.col("count")
-    starts = blocks.join(F.broadcast(firsts), "n").select("n", "block", (F.col("first") + before).alias("first"))
-    rank = F.col("first") + F.row_number().over(Window.partitionBy("n", "block").orderBy("token")) - 1
-    table = stage(totals.join(starts, ["n", "block"]).select("token", "n", rank.alias("rank")))
-    head = table.where(F.col("rank") < head_size).toArrow().sort_by("rank")
-    return Vocabulary(table, pd.Index(head["token"].to_numpy()), counts, sizes)
-
-
-def with_tail_ranks(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``TAIL_RANKS``: each counted token of the row's ``text`` that is beyond the head, with its rank."""
-    if len(vocabulary.head) == vocabulary.sizes.sum():
-        return docs.withColumn(TAIL_RANKS, F.lit(None).cast("array<struct<token: long, rank: long>>"))
-    head = docs.sparkSession.sparkContext.broadcast(vocabulary.head)
-
-    def beyond_head(texts: pa.Array) -> list[pa.Array]:
-        tokens = tokenise(texts)
-        places = np.flatnonzero(head.value.get_indexer(tokens.values) < 0)
-        return [pa.ListArray.from_arrays(np.searchsorted(places, tokens.offsets), tokens.values[places])]
-
-    keyed = docs.drop(TAIL_RANKS).withColumn("_text_key", fingerprint("text"))
-    wanted = with_derived(keyed.select("_text_key", "text"), readable("text"), beyond_head, "tokens array<long>")
-    wanted = stage(wanted.select("_text_key", F.array_distinct("tokens").alias("tokens")))
-    tail = vocabulary.table.where(F.col("rank") >= len(vocabulary.head))
-    found = lookup(wanted.select("_text_key", F.explode("tokens").alias("token")), tail, ["token"])
-    by_text = stage(found.groupBy("_text_key").agg(F.collect_set(F.struct("token", "rank")).alias(TAIL_RANKS)))
-    return lookup(keyed, by_text, ["_text_key"], "left", census=wanted).drop("_text_key")
-
-
-def ranks_of(texts: pa.Array, tail_ranks: pa.Array, head: pd.Index, unseen: int) -> Iterator[Ragged]:
-    """Slice by slice, the ranks of each text's tokens. Those that were never counted get the rank ``unseen``."""
-    tail = tail_ranks.flatten()
-    tail_tokens, places = np.unique(tail.field("token").to_numpy(), return_index=True)
-    tail_index, found = pd.Index(tail_tokens), np.append(tail.field("rank").to_numpy()[places], unseen)
-    for tokens in map(tokenise, slices(texts)):
-        ranks = head.get_indexer(tokens.values)
-        beyond = np.flatnonzero(ranks < 0)
-        ranks[beyond] = found[tail_index.get_indexer(tokens.values[beyond])]
-        yield Ragged(ranks, tokens.offsets)
+    partial = texts.rows.select("tokens").mapInArrow(count, "token long, n long")
+    table = stage(partial.groupBy("token").agg(F.sum("n").alias("n")))
+    # N uses have fewer than sqrt(2N) different counts.
+    spectrum = table.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    beyond = spectrum["n"].to_numpy()[np.cumsum(spectrum["count"].to_numpy()) > head_size]
+    is_shared = (F.col("n") <= int(beyond.max(initial=0))).alias("is_shared")
+    symbol = F.when(is_shared, F.pmod("token", F.lit(SHARED_SYMBOLS))).otherwise(F.col("token")).alias("symbol")
+    return Vocabulary(table, _alphabet(table.groupBy(is_shared, symbol).agg(F.sum("n").alias("n")).toArrow()))
+
+
+def _alphabet(symbols: pa.Table) -> Alphabet:
+    """A shared symbol that no counted token has gets the last rank, that of the unseen."""
+    ranked = symbols.sort_by([("n", "descending"), ("is_shared", "ascending"), ("symbol", "ascending")])
+    is_shared, symbol, uses = (ranked[name].to_numpy() for name in ("is_shared", "symbol", "n"))
+    shared_ranks, shared_uses = np.full(SHARED_SYMBOLS, len(uses)), np.full(SHARED_SYMBOLS, UNSEEN_COUNT)
+    shared_ranks[symbol[is_shared]], shared_uses[symbol[is_shared]] = np.flatnonzero(is_shared), uses[is_shared]
+    counts, sizes = np.unique(uses, return_counts=True)
+    ranks = np.append(np.flatnonzero(~is_shared), shared_ranks).astype(np.int32)
+    return Alphabet(pd.Index(symbol[~is_shared]), ranks, shared_uses, TokenTree(counts[::-1], sizes[::-1]))

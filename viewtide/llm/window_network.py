@@ -15,7 +15,10 @@ _RATE = np.float32(0.1)
 
 
 class Turns(NamedTuple):
-    """Two-way choices: the position and fork of each, whether it goes ``upper``, and the prior log-odds of that."""
+    """Two-way choices, with a row per level and a column for each of the ``positions``.
+
+    Each has its fork, whether it goes ``upper``, and the prior log-odds of that. Fork 0 pads short paths.
+    """
 
     positions: np.ndarray
     forks: np.ndarray
@@ -23,113 +26,137 @@ class Turns(NamedTuple):
     odds: np.ndarray
 
 
-_NO_TURNS = Turns(*(np.empty(0, kind) for kind in (np.int64, np.int64, bool, np.float32)))
+_NO_TURNS = Turns(np.empty(0, np.int64), *(np.empty((0, 0), kind) for kind in (np.int32, bool, np.float32)))
+
+
+class Rows(NamedTuple):
+    """A table of ``weights``, with one AdaGrad sum of ``squares`` for each row."""
+
+    weights: np.ndarray
+    squares: np.ndarray
+
+
+class _Steps(NamedTuple):
+    """Part of a table's gradient: ``rows[i]`` gets ``scales[i]`` times ``vectors[sources[i]]``. Rows may repeat."""
+
+    rows: np.ndarray
+    scales: np.ndarray
+    sources: np.ndarray
+    vectors: np.ndarray
 
 
 class WindowNetwork:
-    """``state`` holds all weights and then their AdaGrad sums in one vector, so that copies can be averaged.
+    """``state`` holds all weights and then their AdaGrad sums. The three ``tables`` are views of it: a row for each
+    symbol, a row for each fork, and the other weights one to a row. A step touches only the symbols and forks in use.
 
     The methods take a stretch of ``symbols`` with ``REACH`` more at either end, and the ``targets``
-    and ``turns`` of the positions between. A negative target marks a position that is not to be
-    predicted. If ``symbols`` has several rows, a position's embedding is the mean of its column's.
-    A symbol or fork has one AdaGrad sum for all its weights, and a step touches only those in use.
+    and ``turns`` of the positions between. A negative target marks a position that is not to be predicted.
     """
 
     def __init__(self, n_symbols: int, n_classes: int, state: np.ndarray | None = None, n_forks: int = 0):
         inputs = len(_OFFSETS) * _EMBEDDING
-        shapes = [(n_symbols, _EMBEDDING), (n_forks, _FORK_WIDTH)]
-        shapes += [(_HIDDEN, inputs), (_HIDDEN, 1), (n_classes, _HIDDEN), (n_classes, 1), (_HIDDEN, _FORK_WIDTH)]
-        ends = np.cumsum([math.prod(shape) for shape in shapes])
-        n_sums = n_symbols + n_forks + ends[-1] - ends[1]
-        self.state = np.ones(ends[-1] + n_sums, np.float32) if state is None else np.asarray(state, np.float32)
-        self._weights, squares = np.split(self.state, ends[-1:])
-        self._dense = self._weights[ends[1] :]
-        *self._row_squares, self._squares = np.split(squares, [n_symbols, n_symbols + n_forks])
-        layers = [part.reshape(shape) for part, shape in zip(np.split(self._weights, ends[:-1]), shapes)]
-        self._embedding, self._forks = self._tables = layers[:2]
-        self._inner, self._inner_bias, self._outer, self._outer_bias, self._to_forks = layers[2:]
+        layers = [(_HIDDEN, inputs + 1), (n_classes, _HIDDEN + 1), (_HIDDEN, _FORK_WIDTH)]
+        tables = [(n_forks, _FORK_WIDTH), (n_symbols, _EMBEDDING), (sum(map(math.prod, layers)), 1)]
+        shapes = tables + [shape[:1] for shape in tables]
+        self.state = np.ones(sum(map(math.prod, shapes)), np.float32) if state is None else np.asarray(state, "f4")
+        parts = _cut(self.state, shapes)
+        self._forks, self._embedding, self._dense = self.tables = list(map(Rows, parts[:3], parts[3:]))
+        # The last column of the first two layers is their bias.
+        self._inner, self._outer, self._to_forks = _cut(self._dense.weights.ravel(), layers)
 
     @classmethod
     def untrained(cls, n_symbols: int, priors: np.ndarray, n_forks: int = 0) -> "WindowNetwork":
         """Small seeded weights, with which each class and turn is predicted at about its prior."""
-        network = cls(n_symbols, len(priors), n_forks=n_forks)
-        network._weights[:] = np.random.default_rng(0).normal(0, 0.1, len(network._weights))
-        network._outer_bias[:, 0] = np.log(priors + 1e-9)
+        network, draw = cls(n_symbols, len(priors), n_forks=n_forks), np.random.default_rng(0)
+        for weights, _ in network.tables:
+            weights[:] = 0.1 * draw.standard_normal(weights.shape, np.float32)
+        network._outer[:, -1] = np.log(priors + 1e-9)
         return network
 
     def log_probabilities(self, symbols: np.ndarray, targets: np.ndarray, turns: Turns = _NO_TURNS) -> np.ndarray:
         """The log-probability of each target that is not negative, together with its turns."""
-        _, hidden, logits = self._forward(np.atleast_2d(symbols))
-        logs = logits[targets, np.arange(len(targets))] - np.log(np.exp(logits).sum(axis=0))
-        odds = self._at_forks(hidden, turns)[-1]
-        against = np.where(turns.upper, -odds, odds)
-        losses = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
-        return (logs - np.bincount(turns.positions, losses, len(targets)))[targets >= 0]
+        _, hidden, logits = self._forward(symbols)
+        logs = logits[targets, np.arange(len(targets))] - np.log(np.exp(logits, out=logits).sum(axis=0))
+        against = self._at_forks(hidden, turns)[-1] * (1 - 2 * turns.upper.astype(np.float32))
+        logs[turns.positions] -= (np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))).sum(axis=0)
+        return logs[targets >= 0]
 
     def learn(self, symbols: np.ndarray, targets: np.ndarray, turns: Turns = _NO_TURNS) -> None:
         """Take one AdaGrad step against the cross-entropy. This changes ``state`` in place."""
-        by_table, gradient = self._backward(np.atleast_2d(symbols), targets, turns)
-        self._squares += gradient * gradient
-        self._dense -= _RATE * gradient / np.sqrt(self._squares)
-        for table, squares, (rows, step) in zip(self._tables, self._row_squares, by_table):
-            squares[rows] = sums = squares[rows] + np.einsum("ij,ij->i", step, step) / table.shape[1]
-            step *= (_RATE / np.sqrt(sums))[:, None]
-            table[rows] = table.take(rows, axis=0) - step
+        sparse, dense = self._backward(symbols, targets, turns)
+        self._dense.squares[:] += dense * dense
+        self._dense.weights[:, 0] -= _RATE * dense / np.sqrt(self._dense.squares)
+        for (weights, squares), steps in zip(self.tables, sparse):
+            lengths = np.einsum("ij,ij->i", steps.vectors, steps.vectors) / weights.shape[1]
+            np.add.at(squares, steps.rows, steps.scales * steps.scales * lengths.take(steps.sources))
+            _add(weights, steps._replace(scales=steps.scales * -_RATE / np.sqrt(squares.take(steps.rows))))
 
     def gradient(self, symbols: np.ndarray, targets: np.ndarray, turns: Turns = _NO_TURNS) -> np.ndarray:
         """The gradient of the summed cross-entropy, in the order of the weights in ``state``."""
-        by_table, dense = self._backward(np.atleast_2d(symbols), targets, turns)
-        tables = [_sum_rows(part, rows, len(table)) for table, (rows, part) in zip(self._tables, by_table)]
+        sparse, dense = self._backward(symbols, targets, turns)
+        tables = [_add(np.zeros_like(weights), steps) for (weights, _), steps in zip(self.tables, sparse)]
         return np.concatenate([*tables, dense], axis=None)
 
-    def _backward(self, symbols: np.ndarray, targets: np.ndarray, turns: Turns) -> tuple[list, np.ndarray]:
-        """The symbols and the forks in use, each with their gradients, and the gradient of all other weights."""
+    def _backward(self, symbols: np.ndarray, targets: np.ndarray, turns: Turns) -> tuple[list[_Steps], np.ndarray]:
+        """The gradients of the forks and of the symbols in use, and that of all other weights."""
         inputs, hidden, logits = self._forward(symbols)
         at_output = np.exp(logits, out=logits)
         at_output *= (targets >= 0) / at_output.sum(axis=0)
         at_output[targets, np.arange(len(targets))] -= targets >= 0
+
         windows, forks, odds = self._at_forks(hidden, turns)
-        at_odds = (0.5 + 0.5 * np.tanh(0.5 * odds) - turns.upper)[:, None]
-        at_windows = _sum_rows(np.multiply(forks, at_odds, out=forks), turns.positions, len(targets))
-        at_hidden = (self._outer.T @ at_output + self._to_forks @ at_windows.T) * (hidden > 0)
-        at_symbols = np.zeros((_EMBEDDING, symbols.shape[1]), np.float32)
-        for offset, part in zip(_OFFSETS, np.split(self._inner.T @ at_hidden, len(_OFFSETS))):
+        at_odds = 0.5 + 0.5 * np.tanh(0.5 * odds) - turns.upper
+        at_windows = np.zeros((len(targets), _FORK_WIDTH), np.float32)
+        at_windows[turns.positions] = np.matmul(np.ascontiguousarray(at_odds.T)[:, None], forks)[:, 0]
+        real = np.flatnonzero(turns.forks != 0)
+        columns = np.tile(np.arange(len(windows)), len(odds)).take(real)
+        fork_steps = _Steps(turns.forks.take(real).astype(np.intp), at_odds.take(real), columns, windows)
+
+        at_hidden = self._outer[:, :-1].T @ at_output
+        at_hidden += self._to_forks @ at_windows.T
+        at_hidden *= hidden[:-1] > 0
+        at_symbols = np.zeros((_EMBEDDING, len(symbols)), np.float32)
+        for offset, part in zip(_OFFSETS, (self._inner[:, :-1].T @ at_hidden).reshape(len(_OFFSETS), _EMBEDDING, -1)):
             at_symbols[:, offset : offset + len(targets)] += part
-        by_table = [
-            _by_row(np.tile(at_symbols.T / len(symbols), (len(symbols), 1)), symbols.ravel()),
-            _by_row(np.multiply(windows, at_odds, out=windows), turns.forks),
-        ]
-        layers = [at_hidden @ inputs.T, at_hidden.sum(axis=1), at_output @ hidden.T, at_output.sum(axis=1)]
-        return by_table, np.concatenate([*layers, hidden @ at_windows], axis=None, dtype=np.float32)
+        # A common symbol fills much of a stretch. Adding its uses up first keeps its step within the rate.
+        used, places = np.unique(symbols, return_inverse=True)
+        sums = _add_rows(np.zeros((len(used), _EMBEDDING), np.float32), places, np.ascontiguousarray(at_symbols.T))
+        symbol_steps = _Steps(used, np.ones(len(used), np.float32), np.arange(len(used)), sums)
+
+        layers = [at_hidden @ inputs.T, at_output @ hidden.T, hidden[:-1] @ at_windows]
+        return [fork_steps, symbol_steps], np.concatenate(layers, axis=None)
 
     def _forward(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs, hidden units and logits, with a column per position. A position never sees its own symbol."""
-        embedded = np.ascontiguousarray(self._embedding.take(symbols, axis=0).sum(axis=0).T) / len(symbols)
-        count = symbols.shape[1] - 2 * REACH
-        inputs = np.concatenate([embedded[:, offset : offset + count] for offset in _OFFSETS])
-        hidden = np.maximum(self._inner @ inputs + self._inner_bias, 0)
+        embedded = np.ascontiguousarray(self._embedding.weights.take(symbols, axis=0).T)
+        count = len(symbols) - 2 * REACH
+        ones = np.ones((1, count), np.float32)
+        inputs = np.concatenate([*(embedded[:, offset : offset + count] for offset in _OFFSETS), ones])
+        hidden = np.concatenate([self._inner @ inputs, ones])
+        np.maximum(hidden, 0 * ones, out=hidden)
         logits = self._outer @ hidden
-        logits += self._outer_bias
         logits -= logits.max(axis=0)
         return inputs, hidden, logits
 
     def _at_forks(self, hidden: np.ndarray, turns: Turns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """With a row per turn: what the fork sees of the window, its weights, and the log-odds of its upper half."""
-        windows = (hidden.T @ self._to_forks).take(turns.positions, axis=0)
-        forks = self._forks.take(turns.forks, axis=0)
-        return windows, forks, turns.odds + np.einsum("ij,ij->i", windows, forks)
+        """For each position what the forks see of its window and their weights, and each turn's log-odds."""
+        windows = (hidden[:-1].T @ self._to_forks).take(turns.positions, axis=0)
+        forks = self._forks.weights.take(turns.forks.T, axis=0)
+        return windows, forks, turns.odds + np.matmul(forks, windows[:, :, None])[:, :, 0].T
+
+
+def _cut(values: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
+    ends = np.cumsum([math.prod(shape) for shape in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(values, ends[:-1]), shapes)]
 
 
-def _by_row(parts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and the sum of each one's ``parts``."""
-    distinct, places = np.unique(rows, return_inverse=True)
-    return distinct, _sum_rows(parts, places, len(distinct))
+def _add(table: np.ndarray, steps: _Steps) -> np.ndarray:
+    return _add_rows(table, steps.rows, np.einsum("ij,i->ij", steps.vectors.take(steps.sources, axis=0), steps.scales))
 
 
-def _sum_rows(parts: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
-    """Add each of ``parts`` to its row of a table of zeros."""
-    sums = np.zeros((n_rows, parts.shape[1]), np.float32)
+def _add_rows(table: np.ndarray, rows: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Add each of ``parts`` to its row of ``table``, in place."""
     # np.add.at is fast only in one dimension. As complex numbers, the columns go two at a time.
-    for total, column in zip(sums.view(np.complex64).T, np.ascontiguousarray(parts).view(np.complex64).T):
+    for total, column in zip(table.view(np.complex64).T, parts.view(np.complex64).T):
         np.add.at(total, rows, column)
-    return sums
+    return table
