@@ -78,7 +78,8 @@ def test_products_beyond_64_bits_are_exact_and_the_streams_are_merged(spark, no_
 
 
 def test_ties_rank_by_count_and_then_by_bytes(spark):
-    rows = [("aa", "😀 a", 5, 7), ("aa", "\uffff a", 5, 7), ("aa", "z z", 6, 7), ("aa", "a a", 9, 6), ("ee", "b b", 1, 1)]
+    rows = [("aa", "😀 a", 5, 7), ("aa", "\uffff a", 5, 7), ("aa", "z z", 6, 7), ("aa", "a a", 9, 6)]
+    rows.append(("ee", "b b", 1, 1))
     ranked = top_collocations(table(spark, rows, "lang string, phrase string, a long, score long"), 3)
     expected = [("aa", 1, "z z"), ("aa", 2, "\uffff a"), ("aa", 3, "😀 a"), ("ee", 1, "b b")]
     assert values(ranked, "lang", "rank", "phrase") == expected

@@ -45,6 +45,38 @@ def test_estimates_resist_a_fifth_of_outliers(spark):
     assert np.reshape(fits[2].precision, (3, 3)) == pytest.approx(1e4 * np.eye(3), abs=1e-3)
 
 
+def _plain_distances(points: np.ndarray, support: float) -> np.ndarray:
+    """Squared distances under the best of many random starts, each concentrated by sorting all points."""
+
+    def distances(chosen: np.ndarray) -> np.ndarray:
+        offsets = points - chosen.mean(axis=0)
+        return np.einsum("ij,jk,ik->i", offsets, np.linalg.inv(np.cov(chosen.T, bias=True)), offsets)
+
+    subsets = [np.random.default_rng(seed).permutation(points)[:5] for seed in range(40)]
+    for _ in range(30):
+        subsets = [points[np.argsort(distances(chosen))[: round(support * len(points))]] for chosen in subsets]
+    return distances(min(subsets, key=lambda chosen: np.linalg.det(np.cov(chosen.T))))
+
+
+def test_distances_match_a_plain_search_for_the_least_determinant(spark):
+    random = np.random.default_rng(2)
+    clean = random.multivariate_normal([0, 1], [[2, 1], [1, 1]], 1000)
+    points = np.vstack([clean, random.normal([5, -4], 1, (200, 2))])
+    rows = table(spark, [(0, point) for point in points], "group int, point array<double>")
+    fit = fit_robustly(rows, [1e-6] * 2, settled=1e-4).first()
+    offsets = points - fit.centre
+    distances = np.einsum("ij,jk,ik->i", offsets, np.reshape(fit.precision, (2, 2)), offsets)
+    # In two dimensions, the inner three quarters of a normal group have this share of its variance.
+    consistency = (0.75 + 0.25 * np.log(0.25)) / 0.75
+    assert np.sqrt(distances) == pytest.approx(np.sqrt(consistency * _plain_distances(points, 0.75)), 0.03, 0.03)
+
+
+@pytest.mark.parametrize("n_texts", [12, 49, 50])
+def test_a_junk_text_is_rejected_in_a_corpus_of_any_size(spark, n_texts):
+    docs = table(spark, [(n, prose(n) if n else prose(n).upper(), "aa", "web") for n in range(n_texts)])
+    assert values(keep_typical(docs), "doc_id") == list(range(1, n_texts))
+
+
 def test_each_source_has_its_own_norm_and_small_ones_borrow(spark, without_broadcasts):
     plain = [(n, prose(n), "aa", "web") for n in range(300)]
     shouted = [(n, prose(n).upper(), "aa", "telegrams") for n in range(300, 360)]

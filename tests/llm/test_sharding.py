@@ -46,8 +46,8 @@ def test_a_round_of_wishes_equals_plain_voting_with_its_rule_for_ties(spark):
         *_, target = max((votes[shard], degree, -luck, shard) for _, luck, degree, shard in map(nodes.get, others))
         expected.append((n, target, votes[target] - votes[nodes[n][3]], len(others) - votes[nodes[n][3]]))
     arcs = table(spark, [(n, other) for n in nodes for other in neighbours[n]], "doc_id long, neighbour long")
-    wishes = sharding._with_wishes(table(spark, [*nodes.values()], "doc_id long, draw long, degree long, shard int"), arcs)
-    assert values(wishes, "doc_id", "target", "gain", "cut") == expected
+    placed = table(spark, [*nodes.values()], "doc_id long, draw long, degree long, shard int")
+    assert values(sharding._with_wishes(placed, arcs), "doc_id", "target", "gain", "cut") == expected
 
 
 def test_a_group_or_a_repeated_row_too_large_for_one_shard_is_split(spark, without_broadcasts):

@@ -6,6 +6,7 @@ nearest to the last estimate, and estimate anew. A step is one aggregation. Mome
 thin rings of distance, and the inner rings are added up, so no group is ever sorted or gathered.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement, product
 from statistics import NormalDist
@@ -15,27 +16,29 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.rows import dedupe_first
 from viewtide.operators.skew import for_sketching, lookup
-from viewtide.sources.scratch import stage
+from viewtide.sources.scratch import release, stage, stage_observing
 
 _RINGS_PER_E_FOLD = 64
 _NORMAL_QUARTILE_RANGE = 1.349
-_SETTLED = 0.02
 
 
-def fit_robustly(points: DataFrame, floors: Sequence[float], support: float = 0.75, max_steps: int = 8) -> DataFrame:
+def fit_robustly(points: DataFrame, floors: Sequence[float], support: float = 0.75, settled: float = 0.02) -> DataFrame:
     """For each ``group`` of vectors ``point``: ``n_points`` and the robust ``centre`` and ``precision`` matrix.
 
     ``support`` is the share of points that the estimate rests on. Each coordinate's variance grows
-    by the square of its floor, which keeps it defined where most points agree exactly. The search
-    starts from the means and from the medians, and the lower determinant wins.
+    by the square of its floor, which keeps the precision defined where most points agree exactly. The
+    search starts from the means and from the medians, and the lower determinant wins. It goes on until
+    no log-determinant falls ``settled`` below its lowest so far, which the floors make sure of.
     """
-    dimensions = len(floors)
-    fits = stage(_inverted(_starts(points, dimensions), floors))
-    for step in range(max_steps):
-        fits = stage(_inverted(_concentrated(lookup(points, fits, ["group"]), dimensions, support), floors))
-        if step and fits.where(F.col("earlier_log_det") - F.col("log_det") > _SETTLED).isEmpty():
-            break
-    return dedupe_first(fits, ["group"], ["log_det", "start"]).select("group", "n_points", "centre", "precision")
+    dimensions, unknown = len(floors), F.lit(math.inf)
+    fits = stage(_inverted(_starts(points, dimensions), floors).withColumns({"log_det": unknown, "best": unknown}))
+    while True:
+        refits = _inverted(_concentrated(lookup(points, fits, ["group"]), dimensions, support), floors)
+        refits, progress = stage_observing(refits, unsettled=F.count_if(F.col("best") - F.col("log_det") > settled))
+        release(fits)
+        fits = refits
+        if not progress["unsettled"]:
+            return dedupe_first(fits, ["group"], ["log_det", "start"]).drop("start", "best", "log_det")
 
 
 def squared_distance(dimensions: int) -> Column:
@@ -77,7 +80,7 @@ def _concentrated(fitted: DataFrame, dimensions: int, support: float) -> DataFra
     moments = {f"m{i}": f"point[{i}]" for i in axes}
     moments |= {f"m{i}_{j}": f"point[{i}] * point[{j}]" for i, j in combinations_with_replacement(axes, 2)}
     ring = F.floor(F.log1p(squared_distance(dimensions)) * _RINGS_PER_E_FOLD).alias("ring")
-    rings = fitted.groupBy("group", "start", F.col("log_det").alias("earlier_log_det"), ring).agg(
+    rings = fitted.groupBy("group", "start", F.least("best", "log_det").alias("best"), ring).agg(
         F.count("*").alias("n"), *(F.expr(f"sum({term}) AS {name}") for name, term in moments.items())
     )
     fit = Window.partitionBy("group", "start")
@@ -91,7 +94,7 @@ def _concentrated(fitted: DataFrame, dimensions: int, support: float) -> DataFra
     covariance = (F.expr(f"(m{min(i, j)}_{max(i, j)} - m{i} * m{j}) / {shrinkage}") for i, j in product(axes, axes))
     return (
         rings.withColumn("taken", taken)
-        .groupBy("group", "start", "earlier_log_det")
+        .groupBy("group", "start", "best")
         .agg(F.sum("n").alias("n_points"), *means)
         .withColumns({"centre": F.array(*(f"m{i}" for i in axes)), "covariance": F.array(*covariance)})
         .drop(*moments)

@@ -6,13 +6,13 @@ Length is not among the ratios, because a long text is not a bad one. No Python
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.columns import WORD, let
 from viewtide.llm.outliers import chi_squared_quantile, fit_robustly, squared_distance
-from viewtide.operators.rows import dedupe_first
 from viewtide.operators.skew import lookup
 from viewtide.sources.scratch import stage
 
@@ -26,22 +26,26 @@ _FLOORS = (0.08, 0.045, 0.14, 0.15, 0.09, 0.09)
 
 @dataclass(frozen=True)
 class QualityRules:
-    """``coverage`` is the share of a normally distributed group that lies within the accepted distance."""
+    """``coverage`` is the share of a normally distributed group that lies within the accepted distance.
+
+    A group of n texts keeps the share n^2 / (n^2 + ``prior_texts``^2) of its own estimate. The rest comes from that
+    of its whole language, which is drawn towards that of the corpus in the same way.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     coverage: float = 0.9999
     support: float = 0.75
-    min_group: int = 50
+    prior_texts: float = 12
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """For every row: ``doc_id``, the ``STATISTICS`` of its whole text, ``base_failed``, ``kept`` and ``distance``.
 
     A null or empty text counts 0 throughout and fails the fixed rules; a text that fails them has no
-    distance. Null is a ``lang`` or ``source`` like any other, and repeated rows count each time. A group
-    of under ``min_group`` texts is judged by its whole language, or else by the corpus. If that is
-    too small as well, only the fixed rules apply. Other columns play no part.
+    distance. Null is a ``lang`` or ``source`` like any other, and repeated rows count each time. A small
+    group leans on the wider ones, by a weight that changes smoothly with its size. No rows give none,
+    and other columns play no part. A text's words are held at once, at about 25 times its size.
     """
     judged = _judged(docs, F.col("doc_id"), rules)
     return judged.select(F.col("carried").alias("doc_id"), *STATISTICS, "base_failed", "kept", "distance")
@@ -63,8 +67,10 @@ def _judged(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
     passed = texts.where(~F.col("base_failed"))
     fits = fit_robustly(passed.select(F.explode("groups").alias("group"), "point"), _FLOORS, rules.support)
     choices = passed.select("groups").distinct().select("groups", F.posexplode("groups").alias("width", "group"))
-    choices = choices.join(fits.where(F.col("n_points") >= rules.min_group), "group")
-    chosen = stage(dedupe_first(choices, ["groups"], ["width"]).select("groups", "centre", "precision"))
+    choices = lookup(choices, stage(fits), ["group"])
+    widest_first = F.sort_array(F.collect_list(F.struct("width", "n_points", "centre", "precision")), asc=False)
+    blended = choices.groupBy("groups").agg(let(widest_first, partial(_shrunk, rules.prior_texts)).alias("fit"))
+    chosen = stage(blended.select("groups", "fit.*"))
 
     limit = chi_squared_quantile(rules.coverage, len(_FLOORS)) ** 0.5
     return (
@@ -74,6 +80,21 @@ def _judged(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
     )
 
 
+def _shrunk(prior_texts: float, fits: Column) -> Column:
+    """The ``centre`` and ``precision`` of the last of some nested groups, each drawn towards the one before.
+
+    In a small group one junk text can inflate the covariance without bound, but it cannot lower the precision below 0.
+    """
+
+    def blend(wider: Column, own: Column) -> Column:
+        trust = 1 / (1 + F.pow(prior_texts / own["n_points"], 2))
+        mixed = (F.zip_with(own[name], wider[name], lambda a, b: b + trust * (a - b)).alias(name) for name in moments)
+        return F.struct(*mixed)
+
+    moments = ("centre", "precision")
+    return F.aggregate(fits, F.struct(*(fits[0][name].alias(name) for name in moments)), blend)
+
+
 def _group_key(*columns: str) -> Column:
     return F.xxhash64(F.lit(len(columns)), *(part for name in columns for part in (F.isnull(name), name)))
 
