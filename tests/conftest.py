@@ -12,8 +12,9 @@ from viewtide.sources.tables import Tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings["spark.sql.warehouse.dir"] = str(tmp_path_factory.mktemp("warehouse"))
     session = build_session("local[*]", settings | {"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     return session

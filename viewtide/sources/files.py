@@ -30,10 +30,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that hold a file called ``marker``."""
-    system, pattern = _resolve(spark, f"{parent}/*/{marker}")
-    return sorted(entry.getPath().getParent().getName() for entry in system.globStatus(pattern))
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest name among the paths that match a glob pattern, if any do."""
+    system, location = _resolve(spark, pattern)
+    entries = system.globStatus(location)
+    return entries[len(entries) - 1].getPath().getName() if entries else None
+
+
+def folders_with(spark: SparkSession, pattern: str, marker: str) -> list[str]:
+    """The sorted names of the folders that match a glob pattern and hold a file called ``marker``."""
+    system, location = _resolve(spark, f"{pattern}/{marker}")
+    return sorted(entry.getPath().getParent().getName() for entry in system.globStatus(location))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

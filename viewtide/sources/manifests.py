@@ -1,8 +1,8 @@
-"""The numbered lists of Parquet folders that say what a store holds."""
+"""Numbered JSON files that appear whole, and the manifests among them that say what a store holds."""
 
 import json
 import uuid
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -10,34 +10,65 @@ from viewtide.sources import files
 
 
 class Part(NamedTuple):
-    """One folder of one table."""
+    """One folder of one table. ``rows`` and the range of its polls are None where they are not known.
+
+    A part ``is_arranged`` if it has been laid out by video id, for the history in ``buckets`` unless its ids are hot.
+    """
 
     table: str
     origin: str
     path: str
+    rows: int | None = None
+    first_poll: int | None = None
+    last_poll: int | None = None
+    is_arranged: bool = False
+    buckets: int | None = None
+
+    def may_hold_polls(self, first: int, last: int) -> bool:
+        return self.first_poll is None or self.first_poll <= last and first <= self.last_poll
 
 
 class Manifest(NamedTuple):
-    """The folders that make up a store after ``version`` loads."""
+    """The folders that make up a store after ``version`` loads, and the ``receipts`` of its one-off loads."""
 
     version: int
     parts: list[Part]
+    receipts: tuple[str, ...] = ()
+
+    def parts_of(self, table: str, origin: str | None = None) -> list[Part]:
+        return [part for part in self.parts if part.table == table and origin in (None, part.origin)]
 
     def paths(self, table: str, origin: str | None = None) -> list[str]:
-        return [part.path for part in self.parts if part.table == table and origin in (None, part.origin)]
+        return [part.path for part in self.parts_of(table, origin)]
 
 
 def newest_manifest(spark: SparkSession, root: str) -> Manifest:
     """The last manifest published under ``root``; version 0 if there is no store."""
-    published = [name for name in files.names_in(spark, f"{root}/_manifests") if name.isdigit()]
-    if not published:
-        return Manifest(0, [])
-    parts = json.loads(files.read_text(spark, f"{root}/_manifests/{published[-1]}"))
-    return Manifest(int(published[-1]), [Part(**part) for part in parts])
+    version, content = newest_entry(spark, f"{root}/_manifests")
+    if not isinstance(content, dict):
+        # Early stores have a bare list of parts.
+        content = {"parts": content or [], "receipts": []}
+    return Manifest(version, [Part(**part) for part in content["parts"]], tuple(content["receipts"]))
 
 
 def publish_manifest(spark: SparkSession, root: str, manifest: Manifest) -> None:
     """Make a manifest appear whole. Raises ``FileExistsError`` if its version is already taken."""
-    draft = f"{root}/_manifests/draft-{uuid.uuid4().hex}"
-    files.write_text(spark, draft, json.dumps([part._asdict() for part in manifest.parts], indent=1))
-    files.move(spark, draft, f"{root}/_manifests/{manifest.version:010d}")
+    content = {"parts": [part._asdict() for part in manifest.parts], "receipts": manifest.receipts}
+    publish_entry(spark, f"{root}/_manifests", manifest.version, content)
+
+
+def newest_entry(spark: SparkSession, folder: str) -> tuple[int, Any]:
+    """The highest number in a folder of entries and its content, or 0 and None."""
+    name = files.last_name(spark, f"{folder}/[0-9]*")
+    return (int(name), read_entry(spark, folder, int(name))) if name else (0, None)
+
+
+def read_entry(spark: SparkSession, folder: str, number: int) -> Any:
+    return json.loads(files.read_text(spark, f"{folder}/{number:010d}"))
+
+
+def publish_entry(spark: SparkSession, folder: str, number: int, content: Any) -> None:
+    """Make an entry appear whole. Raises ``FileExistsError`` if its number is already taken."""
+    draft = f"{folder}/draft-{uuid.uuid4().hex}"
+    files.write_text(spark, draft, json.dumps(content, indent=1))
+    files.move(spark, draft, f"{folder}/{number:010d}")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 Result = TypeVar("Result")
 
 
-def observing(rows: DataFrame, write: Callable[[DataFrame], Result], **aggregates: Column) -> tuple[Result, dict]:
+def observing(rows: DataFrame, write: Callable[[DataFrame], Result], /, **aggregates: Column) -> tuple[Result, dict]:
     """What ``write`` returns for ``rows``, and the ``aggregates`` of the rows that it wrote.
 
     They are gathered by the writing tasks, where Spark counts a task that was retried only once.
@@ -18,6 +18,6 @@ def observing(rows: DataFrame, write: Callable[[DataFrame], Result], **aggregate
     return result, observation.get
 
 
-def measure(rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
-    """The ``aggregates`` of all rows, in one stage and without a shuffle."""
+def measure(rows: DataFrame, /, **aggregates: Column) -> dict[str, Any]:
+    """The ``aggregates`` of all rows, in one stage and without a shuffle. Every column of ``rows`` is computed."""
     return observing(rows, lambda seen: seen.write.format("noop").mode("append").save(), **aggregates)[1]

@@ -2,22 +2,32 @@
 
 A load writes its rows to new folders and then publishes a numbered manifest that lists every folder
 of the store. Readers follow the newest manifest, so they see all tables of a load or none of them,
-and a load that stops halfway needs no repair. No file is ever changed or deleted.
+and a load that stops halfway needs no repair. No file is ever changed or deleted. The manifest also
+hands each folder's number of rows and range of polls on to the next load, which so need not read them.
 """
 
+import math
 import uuid
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtide import schemas
+from viewtide.operators.probe import rows_with_keys
+from viewtide.operators.skew import find_hot_keys
 from viewtide.sources import files
+from viewtide.sources.layouts import SHORT_PAGES, read_bucketed, write_bucketed
 from viewtide.sources.manifests import Manifest, Part, newest_manifest, publish_manifest
+from viewtide.sources.observed import measure, observing
+from viewtide.sources.scratch import stage
 from viewtide.sources.tables import Tables, conform, empty_table
 
 CATALOGUE, HISTORY = "videos", "video_statistics"
 POLL_LOG, FEED_REJECTS, LEGACY_REJECTS = "poll_log", "feed_rejects", "legacy_rejects"
+ARCHIVED_CATALOGUE, ARCHIVED_HISTORY = "archived_videos", "archived_statistics"
 
 # Where rows came from: there from the start, added by a poll, or backfilled.
 STORED, POLLED, LEGACY = "stored", "poll", "legacy"
@@ -28,7 +38,11 @@ _SCHEMAS = {
     POLL_LOG: schemas.POLL_LOG,
     FEED_REJECTS: schemas.FEED_REJECTS,
     LEGACY_REJECTS: schemas.LEGACY_REJECTS,
+    ARCHIVED_CATALOGUE: schemas.VIDEOS,
+    ARCHIVED_HISTORY: schemas.SNAPSHOTS,
 }
+_VIDEOS_PER_FILE = 250_000
+_ROWS_PER_FILE = 5_000_000
 
 
 class CatalogueKeyError(ValueError):
@@ -69,13 +83,29 @@ class Store:
 
         A store that was never set up is empty; a folder that has gone missing is an error.
         """
-        schema = _schema(table, with_poll_id)
-        paths = self.manifest().paths(table, origin)
+        return self.scan_parts(table, self.manifest().parts_of(table, origin), with_poll_id)
+
+    def scan_parts(self, table: str, parts: Sequence[Part], with_poll_id: bool = False) -> DataFrame:
+        """The rows of some of a table's folders."""
+        schema, paths = _schema(table, with_poll_id), [part.path for part in parts]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
-    def known_video_ids(self) -> DataFrame:
-        """The ids in the catalogue."""
-        return self.scan_table(CATALOGUE).select("video_id")
+    def history_by_layout(self) -> tuple[DataFrame, list[DataFrame]]:
+        """The whole history: the rows that lie anywhere, and the folders that are in buckets by ``video_id``."""
+        parts = self.manifest().parts_of(HISTORY)
+        bucketed = [part for part in parts if part.buckets]
+        if missing := [part.path for part in bucketed if not files.exists(self.spark, part.path)]:
+            raise FileNotFoundError(f"{missing[0]} is a part of the history and has gone")
+        scans = [read_bucketed(self.spark, part.path, schemas.SNAPSHOTS, "video_id", part.buckets) for part in bucketed]
+        return self.scan_parts(HISTORY, [part for part in parts if not part.buckets]), scans
+
+    def known_video_ids(self, among: DataFrame | None = None) -> DataFrame:
+        """The ids in the catalogue. Those ``among`` a few given ones are found without reading most of it."""
+        ids = self.scan_table(CATALOGUE).select("video_id")
+        if among is None:
+            return ids
+        with rows_with_keys(ids, among.select("video_id")) as found:
+            return stage(found)
 
     def manifest(self) -> Manifest:
         """The newest manifest."""
@@ -83,60 +113,131 @@ class Store:
 
 
 class Load:
-    """Appends to a store that stay invisible until ``publish``. Each returns its rows as read back.
+    """Changes to a store that stay invisible until ``publish``. Each append returns its rows as read back.
 
-    ``video_ids`` are the catalogue's ids, with those that the load has appended so far.
+    ``parts`` and ``receipts`` are those of the manifest to come, and ``appended`` counts the new rows by table.
     """
 
     def __init__(self, store: Store, origin: str):
         self._store = store
         self._origin = origin
-        self._version, self._parts = store.manifest()
-        self.video_ids = store.known_video_ids()
+        self._version, self.parts, receipts = store.manifest()
+        self.receipts = list(receipts)
+        self.appended = Counter()
+
+    @property
+    def video_ids(self) -> DataFrame:
+        """The catalogue's ids, with those that the load has appended so far."""
+        return self._store.scan_parts(CATALOGUE, self._parts_of(CATALOGUE)).select("video_id")
+
+    def row_count(self, table: str) -> int:
+        """A table's rows by the manifest. A folder that was included from elsewhere is counted once, and then known."""
+        return sum(self._counted(part).rows for part in self._parts_of(table))
 
     def append_videos(self, videos: DataFrame) -> DataFrame:
-        """Append to the catalogue, or write nothing and raise if that would break its key."""
-        ids = videos.groupBy("video_id").count()
-        unusable = ids.where(F.col("video_id").isNull() | (F.col("count") > 1)).select("video_id")
-        clashes = unusable.union(self.video_ids.join(ids, "video_id", "left_semi"))
-        count, example = clashes.agg(F.count("*"), F.min("video_id")).first()
-        if count:
-            raise CatalogueKeyError(f"{count} video ids are null, repeated or already stored, such as {example!r}")
-        written = self.append(CATALOGUE, videos)
-        self.video_ids = self.video_ids.union(written.select("video_id"))
-        return written
+        """Append to the catalogue in the order of the ids, or write nothing and raise if that would break its key."""
+        ids, is_broken = videos.groupBy("video_id").count(), F.col("video_id").isNull() | (F.col("count") > 1)
+        example = F.min(F.when(is_broken, F.col("video_id")))
+        found = measure(ids, n_rows=F.count("*"), n_bad=F.count_if(is_broken), example=example)
+        if not found["n_bad"] and any(part.rows != 0 for part in self._parts_of(CATALOGUE)):
+            with rows_with_keys(self.video_ids, videos.select("video_id")) as clashes:
+                found |= measure(clashes, n_bad=F.count("*"), example=F.min("video_id"))
+        if found["n_bad"]:
+            complaint = "{n_bad} video ids are null, repeated or already stored, such as {example!r}"
+            raise CatalogueKeyError(complaint.format(**found))
+        return self.append(CATALOGUE, _in_id_ranges(videos, found["n_rows"]), is_arranged=True)
 
     def append_statistics(self, snapshots: DataFrame) -> DataFrame:
         """Append to the history, which has no key: repeats and orphans are accepted."""
         return self.append(HISTORY, snapshots)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Append the table's columns of ``rows``, and their ``poll_id`` if they have one."""
-        schema = _schema(table, with_poll_id="poll_id" in rows.columns)
-        path = f"{self._store.root}/{table}/{self._version + 1:010d}-{uuid.uuid4().hex}"
-        conform(rows, schema).write.parquet(path)
-        self.include(table, path)
-        return self._store.spark.read.schema(schema).parquet(path)
+    def append(self, table: str, rows: DataFrame, is_arranged: bool = False) -> DataFrame:
+        """Append the table's columns of ``rows``, and their ``poll_id`` if they have one. No key is checked."""
+        part = self._write(Part(table, self._origin, "", is_arranged=is_arranged), rows)
+        self.appended[table] += part.rows
+        return self._store.scan_parts(table, [part], with_poll_id="poll_id" in rows.columns)
 
     def include(self, table: str, *paths: str) -> None:
         """Make existing Parquet data a part of a table without copying or checking it."""
-        self._parts += [Part(table, self._origin, files.qualified(self._store.spark, path)) for path in paths]
-
-    def consolidate(self, table: str) -> None:
-        """Rewrite a table's folders of this load's origin as one, since many small loads slow its scans."""
-        pieces = {part for part in self._parts if (part.table, part.origin) == (table, self._origin)}
-        if len(pieces) > 1:
-            reader = self._store.spark.read.schema(_schema(table, with_poll_id=self._origin == POLLED))
-            self._parts = [part for part in self._parts if part not in pieces]
-            self.append(table, reader.parquet(*(part.path for part in pieces)))
+        self.parts += [Part(table, self._origin, files.qualified(self._store.spark, path)) for path in paths]
+
+    def rewrite(self, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put a table's rows through ``change``. They keep their origins, and a table that was arranged stays so."""
+        parts = self._parts_of(table)
+        n_buckets = max((part.buckets or 0 for part in parts), default=0) or None
+        for origin in sorted({part.origin for part in parts}):
+            own = [part for part in parts if part.origin == origin]
+            self.replace(own, change, arrange=table == CATALOGUE or bool(n_buckets), n_buckets=n_buckets)
+
+    def replace(
+        self,
+        parts: Sequence[Part],
+        change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        arrange: bool = False,
+        n_buckets: int | None = None,
+    ) -> None:
+        """Write folders of one table and origin anew as one, or with ``n_buckets`` as two.
+
+        A bucket is read by one task, so the rows of hot videos go to the second folder, which any number can share.
+        """
+        parts = [self._counted(part) for part in parts]
+        (table, origin, *_), n_rows = parts[0], sum(part.rows for part in parts)
+        stored = self._store.scan_parts(table, parts, with_poll_id=True)
+        rows, layout = change(stored), Part(table, origin, "", is_arranged=arrange)
+        self.parts = [part for part in self.parts if part not in parts]
+        if n_buckets:
+            hot = find_hot_keys(stored, ["video_id"])
+            if hot:
+                self._write(layout, rows.where(hot.is_hot))
+            self._write(layout._replace(buckets=n_buckets), rows.where(~hot.is_hot).repartition(n_buckets, "video_id"))
+        elif table == CATALOGUE:
+            self._write(layout, _in_id_ranges(rows, n_rows))
+        else:
+            self._write(layout, rows.coalesce(n_rows // _ROWS_PER_FILE + 1))
 
     def publish(self) -> None:
-        """Show all of the load's appends at once."""
+        """Show all of the load's changes at once."""
+        manifest = Manifest(self._version + 1, self.parts, tuple(self.receipts))
         try:
-            publish_manifest(self._store.spark, self._store.root, Manifest(self._version + 1, self._parts))
+            publish_manifest(self._store.spark, self._store.root, manifest)
         except FileExistsError as error:
             raise ConcurrentLoadError(f"{self._store.root} changed during the load; run it again") from error
 
+    def _parts_of(self, table: str) -> list[Part]:
+        return [part for part in self.parts if part.table == table]
+
+    def _counted(self, part: Part) -> Part:
+        if part.rows is not None:
+            return part
+        # With no column to read, the scan takes the counts from the files' footers.
+        marks = self._store.scan_parts(part.table, [part]).select(F.lit(1))
+        self.parts[self.parts.index(part)] = counted = part._replace(**measure(marks, rows=F.count("*")))
+        return counted
+
+    def _write(self, layout: Part, rows: DataFrame) -> Part:
+        """Write a new folder and list it. An empty one is listed only to give its table a first folder."""
+        path = f"{self._store.root}/{layout.table}/{self._version + 1:010d}-{uuid.uuid4().hex}"
+        rows, facts = conform(rows, _schema(layout.table, "poll_id" in rows.columns)), {"rows": F.count("*")}
+        if "poll_id" in rows.columns:
+            facts |= {"first_poll": F.min("poll_id"), "last_poll": F.max("poll_id")}
+
+        def write(observed: DataFrame) -> None:
+            if layout.buckets:
+                write_bucketed(observed, path, "video_id", layout.buckets)
+            elif layout.table == CATALOGUE:
+                observed.sortWithinPartitions("video_id").write.options(**SHORT_PAGES).parquet(path)
+            else:
+                observed.write.parquet(path)
+
+        part = layout._replace(path=path, **observing(rows, write, **facts)[1])
+        if part.rows or not self._parts_of(part.table):
+            self.parts.append(part)
+        return part
+
+
+def _in_id_ranges(videos: DataFrame, n_rows: int) -> DataFrame:
+    return videos.repartitionByRange(max(math.ceil(n_rows / _VIDEOS_PER_FILE), 1), "video_id")
+
 
 def _schema(table: str, with_poll_id: bool) -> StructType:
     columns = {field.name: field.dataType for field in _SCHEMAS[table]}

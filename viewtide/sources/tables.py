@@ -10,6 +10,9 @@ from viewtide import schemas
 from viewtide.sources import files
 from viewtide.sources.manifests import newest_manifest
 
+# The partition column of response tables that are laid out by ranges of polls. It is no part of their schemas.
+POLL_RANGE = "poll_range"
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -33,7 +36,7 @@ class Tables:
         return files.exists(self.spark, self.sources(name)[0])
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(*self.sources(name))
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(*self.sources(name)).drop(POLL_RANGE)
 
     @property
     def videos(self) -> DataFrame:
