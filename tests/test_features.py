@@ -8,6 +8,7 @@ from tests.rows import snapshot, values, video
 from viewtide.features import labels
 from viewtide.features.table import FEATURE_COLUMNS
 from viewtide.plans.exports import write_corpus, write_features
+from viewtide.sources.outputs import published
 
 VIDEO_COLUMNS = ("video_id", "published_at", "channel_published_at", "title", "tags", "duration")
 VIDEOS = [
@@ -77,14 +78,15 @@ def test_equal_edges_and_videos_without_counts(make_tables):
     ]
 
 
-def corpus_lines(folder: Path) -> list[str]:
+def corpus_lines(spark, path: Path) -> list[str]:
+    folder = Path(published(spark, str(path)))
     return sorted("".join(part.read_text(encoding="utf-8") for part in folder.glob("part-*")).splitlines(keepends=True))
 
 
 def test_corpus_text(tables, tmp_path):
     write_corpus(tables.videos, tables.snapshots, str(tmp_path))
     expected = [" \n", "a b x\n", "caf  \n", "hello world hip hop kpop\n", "live live\n", "top 10 top 10\n"]
-    assert corpus_lines(tmp_path) == expected
+    assert corpus_lines(tables.spark, tmp_path) == expected
 
 
 def test_each_export_replaces_the_last(tables, tmp_path):
@@ -92,7 +94,7 @@ def test_each_export_replaces_the_last(tables, tmp_path):
         features = write_features(videos, tables.snapshots, str(tmp_path / "features"))
         write_corpus(videos, tables.snapshots, str(tmp_path / "corpus"))
     assert values(features, "video_id") == ["d"]
-    assert corpus_lines(tmp_path / "corpus") == ["top 10 top 10\n"]
+    assert corpus_lines(tables.spark, tmp_path / "corpus") == ["top 10 top 10\n"]
 
 
 def test_an_export_never_replaces_unrelated_files(tables, tmp_path):

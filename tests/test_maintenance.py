@@ -8,6 +8,7 @@ from tests.rows import response, snapshot, values, video
 from viewtide.feeds.flatten import channel_lookup
 from viewtide.plans import channels, relabel
 from viewtide.plans.compaction import compact_snapshots
+from viewtide.sources.outputs import published
 
 
 def test_an_older_or_repeated_poll_never_replaces_a_channel(spark, make_tables, tmp_path):
@@ -36,7 +37,8 @@ def test_compacting_again_replaces_days(spark, make_tables, tmp_path):
         days = compact_snapshots(make_tables(video_statistics=history).snapshots, str(tmp_path))
     assert values(days, "fetch_day", "rows_in", "rows_kept") == [(date(2024, 5, 1), 3, 2), (date(2024, 5, 2), 1, 1)]
     assert (tmp_path / "by_day" / "fetch_day=2024-05-02").is_dir()
-    assert values(spark.read.parquet(str(tmp_path / "quarantine")), "reason") == ["bad_fetch_timestamp", "no_video_id"]
+    quarantine = spark.read.parquet(published(spark, f"{tmp_path}/quarantine"))
+    assert values(quarantine, "reason") == ["bad_fetch_timestamp", "no_video_id"]
 
 
 def test_a_repeated_increment_counts_once(spark, make_tables, tmp_path):

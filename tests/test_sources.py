@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.rows import snapshot, values, video
 from viewtide import schemas
+from viewtide.sources import files
 from viewtide.sources.batch_tables import AppendTable, KeyedTable
-from viewtide.sources.outputs import replace_table
-from viewtide.sources.scratch import scratch_path, scratch_scope, shared_folder, stage
+from viewtide.sources.outputs import published, replace_table, roll_back
+from viewtide.sources.scratch import release, scratch_path, scratch_scope, shared_folder, stage, stage_observing
 from viewtide.sources.store import CATALOGUE, HISTORY, STORED, CatalogueKeyError, ConcurrentLoadError, Load, Store
 from viewtide.sources.tables import Tables
 from viewtide.sources.text_files import read_legacy_csv
@@ -110,10 +111,28 @@ def test_a_failed_replacement_leaves_the_earlier_output(spark, tmp_path):
     replace_table(spark.range(2), path)
     with pytest.raises(Exception, match="lost"):
         replace_table(spark.range(1).select(F.raise_error("lost").cast("long").alias("id")), path)
-    assert values(spark.read.parquet(path)) == [0, 1]
+    assert values(spark.read.parquet(published(spark, path))) == [0, 1]
     assert values(replace_table(spark.range(5, 6), path)) == [5]
 
 
+def test_a_stop_at_the_switch_leaves_an_output_and_no_data_is_ever_moved(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise ConnectionError("the cluster went away")
+
+    first = replace_table(spark.range(2), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "move", stop)
+        replace_table(spark.range(3), str(tmp_path))
+    assert values(spark.read.parquet(published(spark, str(tmp_path)))) == [0, 1]
+    replace_table(spark.range(4), str(tmp_path))
+    assert values(spark.read.parquet(published(spark, str(tmp_path)))) == [0, 1, 2, 3]
+    assert values(first) == [0, 1]
+
+    assert values(spark.read.parquet(roll_back(spark, str(tmp_path)))) == [0, 1]
+    with pytest.raises(FileNotFoundError, match="no earlier output"):
+        roll_back(spark, str(tmp_path))
+
+
 def test_one_csv_file_with_broken_lines_is_read_by_many_tasks(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 1000)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -128,12 +147,11 @@ def test_one_csv_file_with_broken_lines_is_read_by_many_tasks(spark, configure,
     assert len({row[4] for row in rows}) >= 8
 
 
-def test_a_lone_quote_or_another_header_is_an_error(spark, tmp_path):
+def test_a_lone_quote_is_text_and_another_header_is_an_error(spark, tmp_path):
     schema = schemas.record(text=schemas.TEXT)
     (tmp_path / "1.csv").write_text('key,text\n1,a 5" disk\n2,b\n')
-    with pytest.raises(Exception, match="lone quote"):
-        read_legacy_csv(spark, str(tmp_path), schema).collect()
-    assert values(read_legacy_csv(spark, str(tmp_path), schema, multiline=False, numbered=False)) == ['a 5" disk', "b"]
+    for multiline in (True, False):
+        assert values(read_legacy_csv(spark, str(tmp_path), schema, multiline)) == [(1, 'a 5" disk'), (2, "b")]
     (tmp_path / "2.csv").write_text("text,key\nc,3\n")
     with pytest.raises(ValueError, match="header"):
         read_legacy_csv(spark, str(tmp_path), schema)
@@ -143,8 +161,18 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in name for name in stage(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_staging_observes_aggregates_and_only_staged_tables_can_be_released(spark):
+    staged, totals = stage_observing(spark.range(5), n=F.count("*"), last=F.max("id"))
+    assert totals == {"n": 5, "last": 4}
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(*staged.inputFiles()))
+    release(staged)
+    assert not any(files.exists(spark, name) for name in staged.inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -1,12 +1,17 @@
 """The two training sets: the feature table and the text corpus."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewtide import schemas
 from viewtide.features.catalogue import published_videos, video_features
-from viewtide.features.labels import PEAK_COLUMNS, attach_days_to_peak, snapshot_peaks, with_labels
+from viewtide.features.labels import PEAK_COLUMNS, snapshot_peaks, with_labels
 from viewtide.features.snapshots import timed_snapshots, with_velocity
+from viewtide.functions.metrics import days_since_published
 from viewtide.functions.text import clean_text, corpus_line
+from viewtide.operators.rows import union_all
 from viewtide.operators.skew import hot_keys_of_counts, salted_join
 from viewtide.sources.scratch import stage
 
@@ -25,18 +30,23 @@ FEATURE_COLUMNS = (
 )
 
 
-def build_features(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
+def build_features(videos: DataFrame, snapshots: DataFrame, bucketed: Sequence[DataFrame] = ()) -> DataFrame:
     """One labelled row of ``FEATURE_COLUMNS`` per timed snapshot of a published video.
 
-    The labels look ahead: they come from the whole history, ``view_count`` included.
+    The labels look ahead: they come from the whole history, ``view_count`` included. ``bucketed`` are further parts
+    of it that are stored in buckets by video and have no hot one. Each is joined where it lies.
     """
-    timed = timed_snapshots(snapshots)
-    # Counted before the catalogue is joined, the peaks also reveal an orphan id that is hot.
-    peaks = stage(snapshot_peaks(timed))
-    labels = with_labels(stage(attach_days_to_peak(peaks, videos).select(*PEAK_COLUMNS)))
+    timed, *in_buckets = map(timed_snapshots, [snapshots, *bucketed])
+    history = union_all([timed, *in_buckets])
+    # The peaks of unpublished and unknown videos are staged too, because such an id may be hot.
+    aged = snapshot_peaks(history).join(published_videos(videos.select("video_id", "published_at")), "video_id", "left")
+    peaks = stage(aged.withColumn("days_to_peak", days_since_published("peak_at", "published_at")))
+    labels = with_labels(peaks.where(F.col("published_at").isNotNull()).select(*PEAK_COLUMNS))
     labelled = video_features(videos.join(labels.select("video_id", *LABEL_COLUMNS), "video_id"))
     # A merge join leaves a video's rows side by side, so Parquet stores its long texts only once.
-    rows = salted_join(timed, labelled.hint("merge"), hot_keys_of_counts(peaks, ["video_id"], "snapshot_count"))
+    labelled = (stage(labelled) if bucketed else labelled).hint("merge")
+    rows = salted_join(timed, labelled, hot_keys_of_counts(peaks, ["video_id"], "snapshot_count"))
+    rows = union_all([rows, *(part.join(labelled, "video_id") for part in in_buckets)])
     return with_velocity(rows).withColumnRenamed("fetched_at", "fetch_timestamp").select(*FEATURE_COLUMNS)
 
 

@@ -1,19 +1,28 @@
 """Export the training sets. Labels are global, so each run rebuilds and replaces them whole."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from viewtide.features.table import build_corpus, build_features
 from viewtide.sources.outputs import replace_table, replace_text
 from viewtide.sources.scratch import stage
+from viewtide.sources.store import CATALOGUE, Store
+
+
+def write_features(videos: DataFrame, snapshots: DataFrame, path: str, bucketed: Sequence[DataFrame] = ()) -> DataFrame:
+    """Publish the feature table as Parquet and return it as read back."""
+    return replace_table(build_features(videos, snapshots, bucketed), path)
 
 
-def write_features(videos: DataFrame, snapshots: DataFrame, path: str) -> DataFrame:
-    """Write the feature table as Parquet and return it as read back."""
-    return replace_table(build_features(videos, snapshots), path)
+def write_store_features(store: Store, path: str) -> DataFrame:
+    """``write_features`` for a store. What has been consolidated of its history is not shuffled."""
+    loose, bucketed = store.history_by_layout()
+    return write_features(store.scan_table(CATALOGUE), loose, path, bucketed)
 
 
 def write_corpus(videos: DataFrame, snapshots: DataFrame, path: str) -> DataFrame:
-    """Write the corpus as text, and return its records with the video ids that the text omits."""
+    """Publish the corpus as text, and return its records with the video ids that the text omits."""
     corpus = stage(build_corpus(videos, snapshots))
     replace_text(corpus.select("record"), path)
     return corpus

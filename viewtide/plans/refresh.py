@@ -11,7 +11,7 @@ from viewtide import schemas
 from viewtide.feeds.responses import read_feeds
 from viewtide.operators.rows import union_all
 from viewtide.plans.backfill import merge_legacy
-from viewtide.plans.exports import write_corpus, write_features
+from viewtide.plans.exports import write_corpus, write_store_features
 from viewtide.plans.ingest import ingest_polls
 from viewtide.plans.landing import ingest_landing
 from viewtide.sources import files
@@ -95,18 +95,15 @@ class Refresh:
 
     def features(self) -> DataFrame:
         """Rebuild ``<output>/features``."""
-        return write_features(*self._stored_tables(), f"{self._output_dir}/features")
+        return write_store_features(self.store, f"{self._output_dir}/features")
 
     def corpus(self) -> DataFrame:
         """Rebuild ``<output>/corpus``."""
-        return write_corpus(*self._stored_tables(), f"{self._output_dir}/corpus")
+        return write_corpus(*map(self.store.scan_table, (CATALOGUE, HISTORY)), f"{self._output_dir}/corpus")
 
     def _table(self, name: str, path: str) -> DataFrame:
         return self._spark.read.schema(schemas.TABLES[name]).parquet(path)
 
-    def _stored_tables(self) -> tuple[DataFrame, DataFrame]:
-        return self.store.scan_table(CATALOGUE), self.store.scan_table(HISTORY)
-
 
 def exported_videos(store: Store, features: DataFrame, corpus: DataFrame) -> DataFrame:
     """One row per video of the exported feature table: its origin, its labels and its corpus record."""

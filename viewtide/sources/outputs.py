@@ -1,16 +1,23 @@
-"""Writing outputs. Only the ``replace_`` functions take the place of what an earlier run wrote."""
+"""Writing outputs. Only the ``replace_`` functions take the place of what an earlier run wrote.
+
+A whole output is replaced by publication: each run writes a new folder under ``<path>/_versions`` and then adds a
+small numbered pointer to it under ``<path>/_published``. Readers follow the newest pointer. No data is ever renamed
+or deleted, so wherever a run stops there is one whole output, and a reader that has begun can always finish.
+"""
 
 import re
-import time
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.sources import files
+from viewtide.sources.manifests import newest_entry, publish_entry, read_entry
 
 # What a Spark write leaves in a folder: part files, partition folders and its own markers.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+_PUBLICATION = re.compile("_versions|_published")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -21,14 +28,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier run's output, and return them as read back."""
-    with _replacing(rows.sparkSession, path) as draft:
-        rows.write.parquet(draft)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    with _publishing(rows.sparkSession, path) as folder:
+        return write_table(rows, folder)
 
 
 def replace_partitions(rows: DataFrame, path: str, by: str) -> DataFrame:
     """Write the partitions that ``rows`` has, leave the others alone, and return the whole table."""
-    _require_own_output(rows.sparkSession, path)
+    _require_own_output(rows.sparkSession, path, _WRITTEN_BY_SPARK)
     # Rebalancing gives each partition few files, yet splits one that is too large for a task.
     writer = rows.hint("rebalance", by).write.partitionBy(by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
@@ -37,27 +43,39 @@ def replace_partitions(rows: DataFrame, path: str, by: str) -> DataFrame:
 
 def replace_text(records: DataFrame, path: str) -> None:
     """Write a one-column frame as UTF-8 text in place of an earlier run's, a newline after each row."""
-    with _replacing(records.sparkSession, path) as draft:
-        records.write.text(draft, lineSep="\n")
+    with _publishing(records.sparkSession, path) as folder:
+        records.write.text(folder, lineSep="\n")
+
+
+def published(spark: SparkSession, path: str) -> str:
+    """The folder that holds the current output of ``replace_table`` or ``replace_text`` at ``path``."""
+    _, pointer = newest_entry(spark, f"{path}/_published")
+    if not pointer:
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    return f"{path}/{pointer['folder']}"
+
+
+def roll_back(spark: SparkSession, path: str) -> str:
+    """Publish again the output that the current one replaced, and return its folder."""
+    number, pointer = newest_entry(spark, f"{path}/_published")
+    if not pointer or not pointer["replaces"]:
+        raise FileNotFoundError(f"{path} has no earlier output")
+    publish_entry(spark, f"{path}/_published", number + 1, read_entry(spark, f"{path}/_published", pointer["replaces"]))
+    return published(spark, path)
 
 
 @contextmanager
-def _replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give a new folder to write, and switch it in only once that has succeeded.
-
-    The earlier output is not deleted. It stays in ``_versions`` beside ``path``, so that it can be restored.
-    """
-    _require_own_output(spark, path)
-    parent, _, name = files.qualified(spark, path).rpartition("/")
-    version = f"{parent}/_versions/{name}-{time.time_ns()}"
-    yield f"{version}-draft"
-    if files.exists(spark, path):
-        files.move(spark, path, f"{version}-replaced")
-    files.move(spark, f"{version}-draft", path)
-
-
-def _require_own_output(spark: SparkSession, path: str) -> None:
-    """Keep a mistyped path from costing anyone their files."""
-    foreign = [name for name in files.names_in(spark, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
+def _publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a new folder to write, and point to it once that has succeeded. Of two runs at once, the slower fails."""
+    _require_own_output(spark, path, _PUBLICATION)
+    number, _ = newest_entry(spark, f"{path}/_published")
+    folder = f"_versions/{number + 1:010d}-{uuid.uuid4().hex}"
+    yield f"{path}/{folder}"
+    publish_entry(spark, f"{path}/_published", number + 1, {"folder": folder, "replaces": number})
+
+
+def _require_own_output(spark: SparkSession, path: str, own: re.Pattern) -> None:
+    """Keep a mistyped path from costing anyone their files, or from mixing with them."""
+    foreign = [name for name in files.names_in(spark, path) if not own.fullmatch(name)]
     if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not the output of an earlier run")
+        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is not part of such an output")
