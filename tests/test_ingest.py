@@ -2,10 +2,13 @@
 
 import pytest
 
+from tests.executions import recorded
 from tests.rows import chart, comments, counters, details, marker, response, values, video
 from viewtide import schemas
 from viewtide.feeds.responses import read_feeds
-from viewtide.plans.ingest import consolidate_polls, ingest_polls
+from viewtide.plans import queries
+from viewtide.plans.consolidation import consolidate_store
+from viewtide.plans.ingest import ingest_polls
 from viewtide.sources.store import CATALOGUE, FEED_REJECTS, HISTORY, POLL_LOG, POLLED, Load, Store
 
 EVERYONE = {"a": "1", "b": None, "c": "3", "d": "4", "e": "5"}
@@ -77,7 +80,7 @@ def test_several_runs_and_their_consolidation(store, tables):
     ingest(store, tables, "poll_id = 1")
     ingest(store, tables)
     assert_each_poll_landed_once(store)
-    consolidate_polls(store)
+    consolidate_store(store)
     assert_each_poll_landed_once(store)
     assert sum(part.origin == POLLED for part in store.manifest().parts) == 4
 
@@ -94,3 +97,9 @@ def test_a_stop_between_the_two_writes_needs_no_repair(store, tables, tmp_path,
 
     ingest(store, tables)
     assert_each_poll_landed_once(store)
+
+
+def test_an_ingest_takes_few_spark_jobs(spark, sample_dir):
+    with recorded(spark) as run:
+        queries.ingest_polls(spark, sample_dir)
+    assert run.n_jobs <= 33

@@ -31,14 +31,16 @@ def comment_metrics(responses: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     All are 0 if the response failed, is empty, or lacks the text of even one of its top threads.
     """
+    return page_metrics(_pages(responses), lexicon)
+
+
+def page_metrics(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``comment_metrics`` of distinct responses. If they are partitioned by any of their ids, nothing is shuffled."""
     response = ["response_id", "poll_id", "video_id"]
     usable_page = F.when(page_is_sound(COMMENTS), first_page(COMMENTS))
     # An unusable response goes on as one blank thread, which scores 0 and has no replies.
-    threads = (
-        _pages(responses)
-        .select(*response, F.posexplode_outer(usable_page).alias("position", "item"))
-        .select(*response, "position", *_thread_columns())
-    )
+    threads = pages.select(*response, F.posexplode_outer(usable_page).alias("position", "item"))
+    threads = threads.select(*response, "position", *_thread_columns())
     return (
         score_sentiment(threads, lexicon)
         .groupBy(*response)

@@ -78,7 +78,8 @@ def video_details(responses: DataFrame) -> DataFrame:
 
 def channel_lookup(responses: DataFrame) -> DataFrame:
     """One row per poll and channel, taken whole from the last item that names the channel."""
-    channels = flatten_channels(sound_items(distinct_successes(responses), CHANNELS))
+    # The aggregate absorbs the copies of a response, so they need no shuffle of their own.
+    channels = flatten_channels(sound_items(responses, CHANNELS))
     last_items = dedupe_last(channels, ["poll_id", "channel_id"], ["response_id", "position"])
     return last_items.select("poll_id", "channel_id", "fetched_at", *CHANNEL_COLUMNS)
 

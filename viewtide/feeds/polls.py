@@ -5,15 +5,13 @@ next is which videos are stored, and a video is stored by the first poll that bo
 has its details: a minimum per video.
 """
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide import schemas
 from viewtide.feeds.charts import REGIONS, top_chart_entries
-from viewtide.feeds.comments import comment_metrics
-from viewtide.feeds.flatten import channel_lookup, flatten_statistics, video_details
+from viewtide.feeds.comments import page_metrics
+from viewtide.feeds.flatten import channel_lookup, flatten_statistics, flatten_videos
 from viewtide.feeds.responses import (
     CHANNELS,
     CHARTS,
@@ -23,22 +21,23 @@ from viewtide.feeds.responses import (
     Feed,
     Landed,
     all_rejects,
-    distinct_responses,
     distinct_successes,
     read_feeds,
     select_requested,
     sound_items,
 )
 from viewtide.functions.times import ingest_timestamp
-from viewtide.operators.ordered import Running, magnitude_block, with_preceding
-from viewtide.operators.rows import dedupe_first, union_all
-from viewtide.operators.skew import lookup
-from viewtide.sources.scratch import stage
+from viewtide.operators.probe import rows_with_keys
+from viewtide.operators.rows import dedupe_first, dedupe_last, union_all
+from viewtide.operators.skew import lookup, spread
+from viewtide.session import shuffle_partitions
+from viewtide.sources.scratch import stage, stage_observing
 from viewtide.sources.tables import Tables
 
 _REGION_COUNTS = {region: f"{region.lower()}_count" for region in REGIONS}
 # The key of a video within one poll.
 _SIGHTING = ["poll_id", "video_id"]
+_MOST_BLOCKS = 256
 
 
 def enrich_channels(details: DataFrame, channels: DataFrame) -> DataFrame:
@@ -68,21 +67,34 @@ def videos_to_add(tables: Tables) -> DataFrame:
 
 
 class PollBatch:
-    """Finished ``polls`` set against the ``known`` video ids. A poll with a fatal reject is aborted."""
+    """Finished ``polls`` set against the ``known`` video ids. A poll with a fatal reject is aborted.
+
+    Three tables are staged, each because it is read more than once: the polls' outcomes, their trending videos,
+    and the videos that are stored or that they add. What else the log needs is observed while these are written.
+    """
 
     def __init__(self, polls: DataFrame, landed: Landed, rejects: DataFrame, known: DataFrame):
         self._landed = landed
-        self._known = known.select("video_id")
-        aborted = rejects.where("fatal").select("poll_id", F.lit("aborted").alias("status")).distinct()
-        self._outcomes = stage(polls.select("poll_id").join(aborted, "poll_id", "left").fillna("applied"))
+        # The log's running total is taken in blocks of about equally many polls, each opening with the sum before it.
+        n_blocks = min(shuffle_partitions(polls.sparkSession), _MOST_BLOCKS)
+        starts = F.percentile_approx("poll_id", [block / n_blocks for block in range(n_blocks)])
+        self._outcomes, seen = stage_observing(_outcomes(polls, rejects), starts=starts)
+        self._block_starts = sorted(set(seen["starts"] or [0]))
+        self._applied = self._outcomes.where(F.col("status") == "applied").select("poll_id")
+        self._trending = stage(self._charted())
+
+        sums = {str(start): F.count_if(F.col("poll_id") < start) for start in self._block_starts}
+        ids = union_all(rows.select("video_id") for rows in (self._trending, self._sightings(COUNTERS)))
+        with rows_with_keys(known.select("video_id"), ids) as stored:
+            self._videos, added_before = stage_observing(self._first_arrivals(stored), **sums)
+        self._added_before = [added_before[name] for name in sums]
+        self._added = self._videos.where(F.col("poll_id").isNotNull())
 
     def catalogue_rows(self, lexicon: DataFrame) -> DataFrame:
         """The videos that these polls add, each with the ``poll_id`` that adds it."""
-        # The wanted responses are picked from the key columns, so the comments themselves move only once.
-        comments = self._landed[COMMENTS]
-        latest = comments.groupBy(*_SIGHTING).agg(F.max("response_id").alias("response_id"))
-        wanted = stage(latest.join(self._added, _SIGHTING, "left_semi").select("response_id"))
-        metrics = comment_metrics(distinct_responses(comments).join(wanted, "response_id", "left_semi"), lexicon)
+        # The comments move once: picking, scoring and joining them all go by poll and video.
+        latest = dedupe_last(spread(self._landed[COMMENTS], *_SIGHTING), _SIGHTING, ["response_id"])
+        metrics = page_metrics(latest.join(self._added, _SIGHTING, "left_semi"), lexicon)
         with_channels = enrich_channels(self._added, channel_lookup(self._landed[CHANNELS]))
         return (
             enrich_comments(with_channels, metrics)
@@ -91,86 +103,68 @@ class PollBatch:
         )
 
     def snapshots(self) -> DataFrame:
-        """The counters of the videos that each poll tracks: those stored before it, and its new ones."""
+        """The counters of the videos that each poll tracks: those stored before it, and those on its charts."""
         ids = self._sightings(COUNTERS)
-        responses = select_requested(distinct_successes(self._landed[COUNTERS]), self._applied())
+        responses = select_requested(distinct_successes(self._landed[COUNTERS]), self._applied)
         counted = self._with_is_stored(flatten_statistics(sound_items(responses, COUNTERS)), ids)
-        return (
-            lookup(counted, self._new.select(*_SIGHTING, F.lit(True).alias("is_new")), _SIGHTING, "left", ids)
-            .where("is_stored OR is_new")
-            .select("poll_id", *schemas.SNAPSHOTS.names)
-        )
+        charted = self._trending.select(*_SIGHTING, F.lit(True).alias("is_trending"))
+        tracked = lookup(counted, charted, _SIGHTING, "left", ids).where("is_stored OR is_trending")
+        return tracked.select("poll_id", *schemas.SNAPSHOTS.names)
+
+    def ingest_counts(self, snapshots: DataFrame, n_known: int) -> DataFrame:
+        """One log row per poll, given the batch's ``snapshots`` and the size of the catalogue before it.
 
-    def ingest_counts(self, snapshots: DataFrame) -> DataFrame:
-        """One log row per poll, given the batch's ``snapshots``. An aborted poll has no counts."""
+        An aborted poll has no counts.
+        """
+        trending = self._with_is_stored(self._trending).withColumn("new_count", ~F.col("is_stored"))
         counted = {
-            "trending_count": self._trending,
-            "new_count": self._new,
+            "trending_count": trending,
             "videos_saved": self._added.select("poll_id"),
             "snapshots_saved": snapshots.select("poll_id"),
         }
         tallies = (
-            union_all([self._applied(), *(rows.withColumn(name, F.lit(True)) for name, rows in counted.items())])
+            union_all([self._applied, *(rows.withColumn(name, F.lit(True)) for name, rows in counted.items())])
             .groupBy("poll_id")
-            .agg(*(F.count_if(name).alias(name) for name in (*counted, *_REGION_COUNTS.values())))
-        )
-        tallies = with_preceding(
-            stage(tallies),
-            by=[],
-            order=["poll_id"],
-            block=magnitude_block("poll_id"),
-            aggregates={"saved_earlier": Running(F.sum, "videos_saved")},
+            .agg(*(F.count_if(name).alias(name) for name in (*counted, "new_count", *_REGION_COUNTS.values())))
         )
+        block = F.size(F.filter(F.lit(self._block_starts), lambda start: start <= F.col("poll_id"))) - 1
+        in_block = F.sum("videos_saved").over(Window.partitionBy("block").orderBy("poll_id")) - F.col("videos_saved")
         applied = (
-            tallies.withColumn("known_count", F.zeroifnull("saved_earlier") + self._known.count())
-            .withColumn("tracked_count", F.col("known_count") + F.col("new_count"))
-            .withColumn("status", F.lit("applied"))
+            tallies.withColumn("block", block)
+            .withColumn("known_count", in_block + F.lit(self._added_before)[F.col("block")] + n_known)
+            .withColumns({"tracked_count": F.col("known_count") + F.col("new_count"), "status": F.lit("applied")})
         )
         aborted = self._outcomes.where(F.col("status") == "aborted")
         return union_all([applied, aborted]).select(*schemas.POLL_LOG.names)
 
-    @cached_property
-    def _new(self) -> DataFrame:
-        """Each poll's trending videos that were not stored when it began."""
-        return stage(self._with_is_stored(self._trending.select(*_SIGHTING)).where("NOT is_stored"))
-
-    def _applied(self) -> DataFrame:
-        return self._outcomes.where(F.col("status") == "applied").select("poll_id")
-
-    @cached_property
-    def _stored(self) -> DataFrame:
-        """Those of the batch's video ids that are known, found in one pass over the catalogue."""
-        ids = union_all(rows.select("video_id") for rows in (self._trending, self._sightings(COUNTERS))).distinct()
-        return stage(self._known.join(ids, "video_id", "left_semi"))
-
     def _sightings(self, feed: Feed) -> DataFrame:
         """A feed's bare poll and video ids: a cheap census of its join keys."""
         return self._landed[feed].select("poll_id", F.explode("items.id").alias("video_id"))
 
-    @cached_property
-    def _trending(self) -> DataFrame:
+    def _charted(self) -> DataFrame:
         """One row per applied poll and video on its charts, with a flag for each region."""
         in_region = (F.max(F.col("region") == region).alias(name) for region, name in _REGION_COUNTS.items())
         # The aggregate absorbs the copies of a chart, so they need no shuffle of their own.
         sightings = top_chart_entries(self._landed[CHARTS]).groupBy(*_SIGHTING).agg(*in_region)
-        return stage(lookup(sightings, self._applied(), ["poll_id"], "left_semi", census=self._landed[CHARTS]))
+        return lookup(sightings, self._applied, ["poll_id"], "left_semi", census=self._landed[CHARTS])
 
-    @cached_property
-    def _added(self) -> DataFrame:
-        """For each unknown video, the earliest details that came in a poll in which it was trending."""
-        trending = self._trending.select(*_SIGHTING)
-        details = lookup(video_details(self._landed[VIDEOS]), trending, _SIGHTING, "left_semi", self._sightings(VIDEOS))
-        earliest = dedupe_first(details, ["video_id"], ["poll_id", "response_id", "position"])
-        return stage(earliest.join(self._stored, "video_id", "left_anti"))
+    def _first_arrivals(self, stored: DataFrame) -> DataFrame:
+        """Each ``stored`` id with no poll, and for any other the earliest details of a poll in which it trended."""
+        details = flatten_videos(sound_items(self._landed[VIDEOS], VIDEOS))
+        details = lookup(details, self._trending.select(*_SIGHTING), _SIGHTING, "left_semi", self._sightings(VIDEOS))
+        return dedupe_first(union_all([stored, details]), ["video_id"], ["poll_id", "response_id", "position"])
 
     def _with_is_stored(self, sightings: DataFrame, census: DataFrame | None = None) -> DataFrame:
         """Add whether each row's video was in the catalogue when the row's poll began."""
-        arrivals = union_all(
-            [
-                self._stored.withColumn("was_known", F.lit(True)),
-                self._added.select("video_id", F.col("poll_id").alias("added_by")),
-            ]
-        )
-        is_stored = F.coalesce("was_known", F.col("added_by") < F.col("poll_id"), F.lit(False))
+        arrivals = self._videos.selectExpr("video_id", "poll_id AS added_by", "poll_id IS NULL AS was_known")
+        is_stored = F.coalesce(F.col("was_known") | (F.col("added_by") < F.col("poll_id")), F.lit(False))
         joined = lookup(sightings, arrivals, ["video_id"], "left", census)
         return joined.select(*sightings.columns, is_stored.alias("is_stored"))
+
+
+def _outcomes(polls: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The ``status`` of each distinct one of ``polls``."""
+    marks = union_all([polls.select("poll_id", F.lit(True).alias("is_finished")), rejects.select("poll_id", "fatal")])
+    status = F.when(F.max("fatal"), "aborted").otherwise("applied")
+    outcomes = marks.groupBy("poll_id").agg(F.max("is_finished").alias("is_finished"), status.alias("status"))
+    return outcomes.where("is_finished").drop("is_finished")

@@ -57,4 +57,4 @@ def ingest_poll_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     markers, landed = tables.read("poll_markers"), read_feeds(tables)
     batch = PollBatch(markers, landed, all_rejects(landed), tables.videos)
-    return union_all([batch.ingest_counts(batch.snapshots()), unfinished_polls(markers, landed)])
+    return union_all([batch.ingest_counts(batch.snapshots(), tables.videos.count()), unfinished_polls(markers, landed)])

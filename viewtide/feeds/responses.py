@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from viewtide.functions.numbers import is_counter
 from viewtide.operators.rows import arrival_lane, first_arrivals, union_all
 from viewtide.operators.skew import lookup
+from viewtide.schemas import TABLES
+from viewtide.sources.observed import measure
+from viewtide.sources.poll_ranges import ResponseTable, poll_range
 from viewtide.sources.tables import Tables
 
 
@@ -75,9 +78,13 @@ FEEDS = (CHARTS, VIDEOS, CHANNELS, COMMENTS, COUNTERS)
 Landed = dict[Feed, DataFrame]
 
 
-def read_feeds(tables: Tables) -> Landed:
-    """The responses of all five feeds."""
-    return {feed: tables.read(feed.table) for feed in FEEDS}
+def read_feeds(tables: Tables, polls: DataFrame | None = None) -> Landed:
+    """The responses of all five feeds. Given some ``polls``, the folders of other ranges of polls are left out."""
+    stored = {feed: ResponseTable(tables.spark, tables.path(feed.table), TABLES[feed.table]) for feed in FEEDS}
+    if polls is None or not any(table.has_ranges() for table in stored.values()):
+        return {feed: tables.read(feed.table) for feed in FEEDS}
+    ranges = measure(polls.select("poll_id"), ranges=F.collect_set(poll_range()))["ranges"]
+    return {feed: table.read(ranges) for feed, table in stored.items()}
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:

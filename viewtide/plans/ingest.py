@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from viewtide import schemas
 from viewtide.feeds.polls import PollBatch
 from viewtide.feeds.responses import Landed, all_rejects, select_requested
-from viewtide.sources.scratch import stage
-from viewtide.sources.store import CATALOGUE, FEED_REJECTS, HISTORY, POLL_LOG, POLLED, Load, Store
+from viewtide.sources.observed import measure
+from viewtide.sources.store import CATALOGUE, FEED_REJECTS, POLL_LOG, POLLED, Load, Store
 from viewtide.sources.tables import empty_table
 
 
@@ -16,16 +16,19 @@ def ingest_polls(store: Store, markers: DataFrame, landed: Landed, lexicon: Data
 
     All of them go in as one load. If the job stops, the store is as it was: just run it again.
     """
-    load = Load(store, POLLED)
-    pending = markers.select("poll_id").distinct().join(store.scan_table(POLL_LOG), "poll_id", "left_anti")
-    first, last = pending.agg(F.min("poll_id"), F.max("poll_id")).first()
-    if first is None:
+    load, pending = Load(store, POLLED), markers.select("poll_id")
+    span = _span(pending)
+    if span and (logs := [part for part in load.parts if part.table == POLL_LOG and part.may_hold_polls(*span)]):
+        pending = pending.distinct().join(store.scan_parts(POLL_LOG, logs), "poll_id", "left_anti")
+        span = _span(pending)
+    if not span:
         return empty_table(store.spark, schemas.POLL_LOG)
-    # The range reaches the Parquet scans, which then skip the files of polls that are long done.
-    landed = {feed: rows.where(F.col("poll_id").between(first, last)) for feed, rows in landed.items()}
+    # The range reaches the Parquet scans, which then skip the row groups of polls that are long done.
+    landed = {feed: rows.where(F.col("poll_id").between(*span)) for feed, rows in landed.items()}
 
+    n_known = load.row_count(CATALOGUE)
     batch = write_new_videos(load, pending, landed, lexicon)
-    log = load.append(POLL_LOG, batch.ingest_counts(load.append_statistics(batch.snapshots())))
+    log = load.append(POLL_LOG, batch.ingest_counts(load.append_statistics(batch.snapshots()), n_known))
     load.publish()
     return log
 
@@ -34,13 +37,11 @@ def write_new_videos(load: Load, polls: DataFrame, landed: Landed, lexicon: Data
     """The first half of an ingest: validate the polls, keep their rejects and append their videos."""
     rejects = load.append(FEED_REJECTS, select_requested(all_rejects(landed), polls.select("poll_id")))
     batch = PollBatch(polls, landed, rejects, load.video_ids)
-    load.append_videos(stage(batch.catalogue_rows(lexicon)))
+    # The batch has one row for each id that its probe of the catalogue did not find, so the key needs no second check.
+    load.append(CATALOGUE, batch.catalogue_rows(lexicon))
     return batch
 
 
-def consolidate_polls(store: Store) -> None:
-    """Merge the many small folders that frequent ingests leave behind. The tables' rows stay the same."""
-    load = Load(store, POLLED)
-    for table in (CATALOGUE, HISTORY, POLL_LOG, FEED_REJECTS):
-        load.consolidate(table)
-    load.publish()
+def _span(polls: DataFrame) -> tuple[int, int] | None:
+    ends = measure(polls, first=F.min("poll_id"), last=F.max("poll_id"))
+    return None if ends["first"] is None else (ends["first"], ends["last"])

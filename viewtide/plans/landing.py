@@ -10,11 +10,13 @@ from pyspark.sql.types import StructType
 
 from viewtide import schemas
 from viewtide.feeds.landing import CORRUPT_LINES, corrupt_lines, line_report, parse_lines, sound_lines
-from viewtide.feeds.responses import COUNTERS, FEEDS, Feed, read_feeds
+from viewtide.feeds.responses import COUNTERS, FEEDS, Feed, Landed
 from viewtide.operators.rows import dedupe_first
 from viewtide.operators.skew import lookup
 from viewtide.plans.ingest import ingest_polls
-from viewtide.sources.scratch import stage
+from viewtide.sources.observed import measure
+from viewtide.sources.poll_ranges import ResponseTable, poll_range
+from viewtide.sources.scratch import stage, stage_observing
 from viewtide.sources.store import Store
 from viewtide.sources.tables import Tables, conform, empty_table
 
@@ -23,47 +25,72 @@ _QUARANTINE = "corrupt_lines"
 
 def parse_landing(lines: DataFrame, output: Tables) -> DataFrame:
     """Add a delivery to the response tables and the corrupt lines of ``output``; return its line report."""
-    parsed = _append_delivery(parse_lines(lines), output)
+    parsed, landed = _append_delivery(parse_lines(lines), output)
     responses = {
-        feed: lookup(sound_lines(parsed, feed).select("line_id", "digest"), _responses(output, feed), ["digest"])
-        for feed in FEEDS
+        feed: lookup(sound_lines(parsed, feed).select("line_id", "digest"), stored, ["digest"])
+        for feed, stored in landed.items()
     }
     return line_report(responses, corrupt_lines(parsed))
 
 
 def ingest_landing(store: Store, lines: DataFrame, output: Tables, lexicon: DataFrame) -> DataFrame:
-    """Parse a delivery of whole polls into ``output``, ingest the polls that are new, and return their log rows.
+    """Parse a delivery of whole polls into ``output``, ingest those of them that are new, and return their log rows.
 
     A poll asks for counters last, so any counters response marks it as finished. Lines without a
     valid time are set aside with the corrupt ones, since they could not date a snapshot.
     """
-    _append_delivery(parse_lines(lines, require_time=True), output)
-    landed = read_feeds(output)
-    return ingest_polls(store, landed[COUNTERS].select("poll_id"), landed, lexicon)
+    parsed, landed = _append_delivery(parse_lines(lines, require_time=True), output)
+    finished = stage(sound_lines(parsed, COUNTERS).select("poll_id").distinct())
+    return ingest_polls(store, finished, {feed: rows.drop("digest") for feed, rows in landed.items()}, lexicon)
 
 
-def _append_delivery(parsed: DataFrame, output: Tables) -> DataFrame:
-    """Store what is new, with ids that follow the stored ones in the order of the lines. Returns ``parsed``, staged."""
-    parsed = stage(parsed)
-    first_line, first_poll, last_poll = parsed.agg(F.min("line_id"), F.min("poll_id"), F.max("poll_id")).first()
+def partition_feeds(tables: Tables, folder: str) -> Tables:
+    """Copy the lexicon and the five feeds to a new ``folder``, with the feeds laid out by ranges of polls."""
+    output = Tables(tables.spark, folder)
+    tables.lexicon.write.parquet(output.path("sentiment_lexicon"))
     for feed in FEEDS:
-        stored = _responses(output, feed)
-        last_id = stored.agg(F.zeroifnull(F.max("response_id"))).scalar()
-        # The range reaches the Parquet scan, which then skips the files of other polls.
-        known = stored.where(F.col("poll_id").between(F.lit(first_poll), F.lit(last_poll)))
-        fresh = dedupe_first(sound_lines(parsed, feed), ["digest"], ["line_id"]).join(known, "digest", "left_anti")
-        numbered = fresh.withColumn("response_id", F.col("line_id") - (first_line or 0) + last_id + 1)
-        conform(numbered, stored.schema).write.mode("append").parquet(output.path(feed.table))
-    set_aside = _stored(output, _QUARANTINE, CORRUPT_LINES).select("digest").distinct()
-    unseen = lookup(corrupt_lines(parsed), set_aside, ["digest"], "left_anti")
-    conform(unseen, CORRUPT_LINES).write.mode("append").parquet(output.path(_QUARANTINE))
-    return parsed
-
-
-def _responses(output: Tables, feed: Feed) -> DataFrame:
-    return _stored(output, feed.table, StructType([*schemas.TABLES[feed.table], CORRUPT_LINES["digest"]]))
-
-
-def _stored(output: Tables, name: str, schema: StructType) -> DataFrame:
-    spark = output.spark
-    return spark.read.schema(schema).parquet(output.path(name)) if output.has(name) else empty_table(spark, schema)
+        if output.has(feed.table):
+            raise FileExistsError(output.path(feed.table))
+        target = _responses(output, feed)
+        responses = tables.spark.read.schema(target.schema).parquet(tables.path(feed.table))
+        target.reserve_ids(measure(responses.select("response_id"), last=F.zeroifnull(F.max("response_id")))["last"])
+        target.append(responses)
+    return output
+
+
+def _append_delivery(parsed: DataFrame, output: Tables) -> tuple[DataFrame, Landed]:
+    """Store what is new, with ids that follow the stored ones in the order of the lines.
+
+    Returns ``parsed``, staged, and the responses that are then stored in the ranges of its polls.
+    """
+    line, is_sound = F.col("line_id"), F.col("poll_id").isNotNull()
+    last_lines = {feed.name: F.max(F.when(is_sound & (F.col("feed") == feed.name), line)) for feed in FEEDS}
+    polls = {"first_poll": F.min("poll_id"), "last_poll": F.max("poll_id"), "ranges": F.collect_set(poll_range())}
+    parsed, seen = stage_observing(parsed, first_line=F.zeroifnull(F.min(line)), **last_lines, **polls)
+    in_delivery, landed = F.col("poll_id").between(F.lit(seen["first_poll"]), F.lit(seen["last_poll"])), {}
+    for feed in FEEDS:
+        table, last_line = _responses(output, feed), seen[feed.name]
+        first_id = table.reserve_ids(0 if last_line is None else last_line - seen["first_line"] + 1)
+        if last_line is not None:
+            known = table.read(seen["ranges"]).where(in_delivery)
+            fresh = dedupe_first(sound_lines(parsed, feed), ["digest"], ["line_id"]).join(known, "digest", "left_anti")
+            table.append(fresh.withColumn("response_id", line - seen["first_line"] + first_id))
+        landed[feed] = table.read(seen["ranges"])
+    _quarantine(corrupt_lines(parsed), output)
+    return parsed, landed
+
+
+def _quarantine(lines: DataFrame, output: Tables) -> None:
+    spark, path = output.spark, output.path(_QUARANTINE)
+    stored = empty_table(spark, CORRUPT_LINES)
+    if output.has(_QUARANTINE):
+        if lines.isEmpty():
+            return
+        stored = spark.read.schema(CORRUPT_LINES).parquet(path)
+    unseen = lookup(lines, stored.select("digest").distinct(), ["digest"], "left_anti")
+    conform(unseen, CORRUPT_LINES).write.mode("append").parquet(path)
+
+
+def _responses(output: Tables, feed: Feed) -> ResponseTable:
+    schema = StructType([*schemas.TABLES[feed.table], CORRUPT_LINES["digest"]])
+    return ResponseTable(output.spark, output.path(feed.table), schema)
