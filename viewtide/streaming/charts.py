@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from viewtide.feeds.charts import chart_entries, chart_points, region_bit, top_chart_entries
 from viewtide.feeds.flatten import counter_snapshots
 from viewtide.functions.times import DAY, MINUTE, hour_start, micros_between, utc_day
+from viewtide.operators.probe import rows_with_keys
 from viewtide.operators.rows import dedupe_first, dedupe_last, top_k, union_all
 from viewtide.schemas import DATE, INSTANT, INT, LONG, TEXT, record
-from viewtide.sources.batch_tables import AppendTable, KeyedTable
+from viewtide.sources.batch_tables import AppendTable, KeyedTable, SortedTable
 from viewtide.sources.scratch import stage
 from viewtide.streaming.job import StreamJob
 
@@ -17,22 +18,27 @@ from viewtide.streaming.job import StreamJob
 class NewVideoIds(StreamJob):
     """Emits each id that the catalogue lacks once, with its earliest chart entry in the batch that brought it.
 
-    The output is the only state. Each task reduces its entries to one per id before any shuffle.
+    The output is the only state. Each task reduces its entries to one per id before any shuffle. The batch's ids
+    are then looked for in the catalogue and in the output, neither of which a small batch shuffles or reads whole.
     """
 
+    _SCHEMA = record(video_id=TEXT, poll_id=LONG, region=TEXT)
+
     def start(self, responses: DataFrame, videos: DataFrame) -> StreamingQuery:
         def emit(entries: DataFrame, batch_id: int) -> None:
-            seen = videos.select("video_id").union(self._ids().read(before=batch_id).select("video_id"))
-            debuts = dedupe_first(entries, ["video_id"], ["poll_id", "region"])
-            self._ids().upsert(debuts.join(seen, "video_id", "left_anti"), batch_id)
+            debuts = stage(dedupe_first(entries, ["video_id"], ["poll_id", "region"]))
+            known = videos.select("video_id").union(self._ids().read(before=batch_id).select("video_id"))
+            with rows_with_keys(known, debuts.select("video_id")) as found:
+                seen = stage(found)
+            self._ids().append(debuts.join(seen, "video_id", "left_anti"), batch_id)
 
-        return self._launch(top_chart_entries(responses).select("video_id", "poll_id", "region"), "append", emit)
+        return self._launch(top_chart_entries(responses).select(*self._SCHEMA.names), "append", emit)
 
     def result(self) -> DataFrame:
         return self._ids().read()
 
-    def _ids(self) -> KeyedTable:
-        return self._keyed_table("ids", record(video_id=TEXT, poll_id=LONG, region=TEXT), ["video_id"])
+    def _ids(self) -> SortedTable:
+        return SortedTable(self.spark, f"{self.folder}/emitted", self._SCHEMA, "video_id")
 
 
 class ChartLeaders(StreamJob):

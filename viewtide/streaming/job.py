@@ -11,6 +11,7 @@ from viewtide import schemas
 from viewtide.session import is_local, overridden, shuffle_partitions
 from viewtide.sources.batch_tables import KeyedTable
 from viewtide.sources.scratch import scratch_scope
+from viewtide.sources.tables import POLL_RANGE
 
 # Used unless the session says otherwise. State that never expires must not live on the heap.
 _STATE_SETTINGS = {
@@ -28,7 +29,7 @@ def read_stream(spark: SparkSession, table: str, path: str, max_batch_bytes: int
     A backlog is worked off ``max_batch_bytes`` at a time.
     """
     reader = spark.readStream.schema(schemas.TABLES[table]).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path)
+    return reader.parquet(path).drop(POLL_RANGE)
 
 
 class StreamJob(ABC):

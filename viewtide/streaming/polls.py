@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewtide.feeds.responses import FEEDS, read_feeds
 from viewtide.functions.times import hour_start
 from viewtide.operators.rows import arrival_lane, first_arrivals, union_all
+from viewtide.plans.consolidation import merge_small_loads
 from viewtide.plans.ingest import ingest_polls
 from viewtide.plans.inventory import poll_gains
 from viewtide.schemas import DOUBLE, INSTANT, LONG, TEXT, record
@@ -20,7 +21,8 @@ class PollIngest(StreamJob):
     """Ingests each poll from the ``landing`` tables when its completion marker arrives.
 
     Waiting for the marker keeps a video from being stored, for good, before its comments have landed.
-    The store's poll log makes a repeated batch harmless.
+    The store's poll log makes a repeated batch harmless. Of feeds that are laid out by ranges of polls,
+    a batch opens only its own ranges, and it merges the small folders that earlier batches have left.
     """
 
     def __init__(self, store: Store, landing: Tables, folder: str, interval: str | None = None):
@@ -30,7 +32,8 @@ class PollIngest(StreamJob):
     def start(self, markers: DataFrame) -> StreamingQuery:
         def ingest(finished: DataFrame, _batch_id: int) -> None:
             # The feeds are opened anew for each batch, to take in the files that have landed since.
-            ingest_polls(self._store, finished, read_feeds(self._landing), self._landing.lexicon)
+            ingest_polls(self._store, finished, read_feeds(self._landing, finished), self._landing.lexicon)
+            merge_small_loads(self._store)
 
         return self._launch(markers, "append", ingest)
 

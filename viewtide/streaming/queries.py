@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.feeds.responses import FEEDS
+from viewtide.plans.landing import partition_feeds
 from viewtide.plans.queries import trial_store
 from viewtide.sources.scratch import scratch_path
 from viewtide.sources.tables import Tables
@@ -13,7 +14,8 @@ from viewtide.streaming.replay import replay
 def stream_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest polls as their completion markers arrive, and show what each video gained."""
     tables = Tables(spark, data_dir)
-    job = polls.PollIngest(trial_store(tables), tables, scratch_path(spark, "poll-ingest"))
+    landing = partition_feeds(tables, scratch_path(spark, "landing"))
+    job = polls.PollIngest(trial_store(tables), landing, scratch_path(spark, "poll-ingest"))
     return replay(job, tables, ["poll_markers"], in_order_of="poll_id")
 
 
