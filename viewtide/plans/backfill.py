@@ -4,10 +4,11 @@ The jobs take the exports as frames of raw cells with a ``line_no``, as ``read_l
 """
 
 import logging
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide import schemas
@@ -15,6 +16,7 @@ from viewtide.features.snapshots import timed_snapshots
 from viewtide.functions.numbers import whole_number
 from viewtide.functions.times import ingest_timestamp, parse_utc
 from viewtide.operators.rows import dedupe_first, union_all, with_computed
+from viewtide.sources.csv_records import read_csv_records
 from viewtide.sources.scratch import stage
 from viewtide.sources.store import CATALOGUE, HISTORY, LEGACY, LEGACY_REJECTS, Load, Store
 from viewtide.sources.tables import conform
@@ -64,11 +66,11 @@ def import_legacy(store: Store, master: DataFrame, daily: DataFrame, added_at: d
     """Load both exports whole. One id that is already stored refuses it all with ``CatalogueKeyError``."""
     load = Load(store, LEGACY)
     master = stage(null_missing_cells(master))
-    videos = load.append_videos(legacy_videos(master, added_at))
-    snapshots = load.append_statistics(conform_legacy_statistics(null_missing_cells(daily)))
+    load.append_videos(legacy_videos(master, added_at))
+    load.append_statistics(conform_legacy_statistics(null_missing_cells(daily)))
     load.append(LEGACY_REJECTS, _set_aside(master, "master", _lacks_id()))
     load.publish()
-    imported = Imported(videos.count(), snapshots.count())
+    imported = Imported(load.appended[CATALOGUE], load.appended[HISTORY])
     log.info("imported %d videos and %d snapshots", *imported)
     return imported
 
@@ -103,10 +105,28 @@ def merge_legacy(store: Store, master: DataFrame, daily: DataFrame, added_at: da
     return _merge_report(master, daily, inserted, known)
 
 
+def export_records(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Every record of some named CSV exports as the backfill reads it, to look through before importing.
+
+    The columns are ``export_name``, ``record_no``, whether the record ``repeats_header``, as happens where exports
+    were appended to one another, and then those of all the headers. Missing cells are null.
+    """
+
+    def listed(name: str, path: str) -> DataFrame:
+        records = read_csv_records(spark, path)
+        columns = list(dict.fromkeys(records.header))
+        is_header = F.array(*map(records.cell, columns)).eqNullSafe(F.lit(columns)).alias("repeats_header")
+        cells = (_unless_missing(records.cell(column)).alias(column) for column in columns)
+        place = F.lit(name).alias("export_name"), F.col("line_no").alias("record_no")
+        return records.rows.select(*place, is_header, *cells)
+
+    return union_all(listed(name, path) for name, path in paths.items())
+
+
 def null_missing_cells(export: DataFrame) -> DataFrame:
     """Turn every spelling of a missing cell into null."""
     cells = [name for name in export.columns if name != "line_no"]
-    return export.withColumns({name: F.when(~F.col(name).isin(*MISSING_CELLS), F.col(name)) for name in cells})
+    return export.withColumns({name: _unless_missing(F.col(name)) for name in cells})
 
 
 def legacy_videos(master: DataFrame, added_at: datetime | None = None) -> DataFrame:
@@ -163,6 +183,10 @@ def _merge_report(master: DataFrame, daily: DataFrame, inserted: DataFrame, know
     )
 
 
+def _unless_missing(cell: Column) -> Column:
+    return F.when(~cell.isin(*MISSING_CELLS), cell)
+
+
 def _lacks_id() -> Column:
     return F.when(F.col("video_id").isNull(), "no_video_id")
 

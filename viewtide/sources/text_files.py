@@ -1,86 +1,23 @@
 """Readers for the raw files: the old CSV exports and landed JSON Lines. Both keep the file order."""
 
-import csv
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtide.operators.ordered import with_row_number
-from viewtide.sources.scratch import stage
-
-# Told that lines end in \n, the parser leaves the line breaks inside cells as they are.
-_CSV = {"escape": '"', "lineSep": "\n"}
-_OPENS_QUOTED_CELL = r'(?:^|,)"(?:[^"]++|"")*+\z'
+from viewtide.sources.csv_records import read_csv_records
 
 
-def read_legacy_csv(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True, numbered: bool = True
-) -> DataFrame:
-    """The columns of ``schema`` as raw text, matched by header name, and if ``numbered`` each record's ``line_no``.
+def read_legacy_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+    """The ``line_no`` of each of the ``read_csv_records``, and the columns of ``schema`` as raw text.
 
-    Other columns are ignored; a missing one, or files with different headers, are an error. Even one
-    file is read by many tasks: an odd number of quotes before a line shows that it continues a cell.
-    So a lone quote in an unquoted cell is an error, unless ``multiline`` is off and each line is a record.
+    Columns are matched by header name. Other columns are ignored, and a missing one is an error.
     """
-    scan = spark.read.text(path, lineSep="\n")
-    header = (scan.first() or [""])[0].removesuffix("\r")
-    names = next(csv.reader([header]), [])
+    records = read_csv_records(spark, path, multiline)
     wanted = [name for name in schema.names if name != "line_no"]
-    if absent := [name for name in wanted if name not in names]:
+    if absent := [name for name in wanted if name not in records.header]:
         raise ValueError(f"{path} lacks the columns {absent}")
-
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = _placed(scan, ["value"]).withColumns(
-        {"is_header": F.col("value").isin(header, f"{header}\r"), "toggles": quotes % 2 if multiline else F.lit(0)}
-    )
-    starts_right = F.min("place").eqNullSafe(F.min(F.when(F.col("is_header"), F.col("place"))))
-    splits = lines.groupBy("split").agg(starts_right.alias("starts_right"), F.sum("toggles").alias("n"))
-    n_misfits, has_breaks = splits.selectExpr("count_if(split.start = 0 AND NOT starts_right)", "max(n)").first()
-    if n_misfits:
-        raise ValueError(f"{n_misfits} files of {path} do not begin with the header {header!r}")
-
-    text = F.regexp_replace("value", r"\r\z", "")
-    has_cells = ~F.col("is_header") & ~F.col("value").isin("", "\r")
-    if has_breaks:
-        records = _records(lines.join(_totals_before(splits), "split"), has_cells)
-    else:
-        records = _numbered(lines.where(has_cells), "line_no") if numbered else lines.where(has_cells)
-    cells = F.from_csv(text, ", ".join(f"c{at} string" for at in range(len(names))), _CSV)
-    columns = (F.col(f"cells.c{names.index(name)}").alias(name) for name in wanted)
-    return records.withColumn("cells", cells).select(*["line_no"] * numbered, *columns)
-
-
-def _records(lines: DataFrame, has_cells: Column) -> DataFrame:
-    """The ``line_no`` and ``value`` of each record, from lines that know the toggles ``before`` their split.
-
-    One window, which holds one split of a file at most, both finds the records and counts them.
-    Only the lines of broken records are shuffled again.
-    """
-    so_far = Window.partitionBy("split").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    is_inside, is_toggle = F.col("is_inside"), F.col("toggles") == 1
-    counted = stage(
-        lines.withColumn("is_inside", (F.col("before") + F.sum("toggles").over(so_far) - F.col("toggles")) % 2 == 1)
-        .where(is_inside | has_cells)
-        .select("split", "place", "value", "toggles", is_inside, F.count_if(~is_inside).over(so_far).alias("nth"))
-    )
-    offsets = stage(_totals_before(counted.groupBy("split").agg(F.max("nth").alias("n"))))
-    numbered = counted.join(offsets, "split").withColumn("line_no", F.col("before") + F.col("nth"))
-
-    is_stray = is_toggle & ~is_inside & ~F.col("value").rlike(_OPENS_QUOTED_CELL)
-    complaint = F.raise_error(F.concat(F.lit("a lone quote in an unquoted cell: "), "value"))
-    parts = F.sort_array(F.collect_list(F.struct("split", "place", "value")))
-    broken = (
-        numbered.where(is_inside | is_toggle)
-        .groupBy(F.when(is_stray, complaint).otherwise(F.col("line_no")))
-        .agg(F.array_join(parts["value"], "\n"))
-    )
-    return numbered.where(~is_inside & ~is_toggle).select("line_no", "value").union(broken)
-
-
-def _totals_before(splits: DataFrame) -> DataFrame:
-    """For each ``split``, the sum of ``n`` over the splits ``before`` it."""
-    return splits.select("split", (F.sum("n").over(Window.orderBy("split")) - F.col("n")).alias("before"))
+    return records.rows.select("line_no", *map(records.cell, wanted))
 
 
 def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
