@@ -10,6 +10,7 @@ from tests.rows import chart, counters, details, marker, values, video
 from viewtide.cli import main
 from viewtide.plans.refresh import JobFailedError, Refresh
 from viewtide.schemas import TABLES
+from viewtide.sources.outputs import published
 from viewtide.sources.store import HISTORY, Store
 
 
@@ -28,9 +29,9 @@ def inputs(make_tables):
 def test_a_second_refresh_gives_the_same_exports(spark, inputs, tmp_path):
     for _ in range(2):
         assert main(["refresh", "--input", inputs.folder, "--output", str(tmp_path)]) == 0
-        features = spark.read.parquet(str(tmp_path / "features"))
+        features = spark.read.parquet(published(spark, f"{tmp_path}/features"))
         assert values(features, "video_id", "views_per_day", "will_trend") == [("a", 25.0, 1), ("old", 2.0, 0)]
-        assert values(spark.read.text(str(tmp_path / "corpus"))) == ["a title ", "old one "]
+        assert values(spark.read.text(published(spark, f"{tmp_path}/corpus"))) == ["a title ", "old one "]
 
 
 def test_queries_read_a_store_as_their_input(spark, inputs, tmp_path):
@@ -88,12 +89,13 @@ def test_deliveries_add_up_and_a_redelivered_line_counts_once(spark, tmp_path):
     assert values(responses, "response_id", "poll_id") == [(2, 1), (4, 2)]
 
 
-def test_a_refresh_from_raw_lines_alone_skips_the_backfill(spark, inputs, tmp_path, caplog):
+def test_a_refresh_from_raw_lines_alone_skips_the_backfill(spark, inputs, tmp_path, caplog, capsys):
     land(tmp_path / "landing", 7, "a")
     lexicon = inputs.path("sentiment_lexicon")
     assert main(["refresh", f"--landing={tmp_path}/landing", f"--lexicon={lexicon}", f"--output={tmp_path}"]) == 0
     assert "skipping the backfill" in caplog.text
-    assert values(spark.read.parquet(f"{tmp_path}/features"), "video_id", "view_count") == [("a", 7)]
+    assert main(["locate", f"--export={tmp_path}/features"]) == 0
+    assert values(spark.read.parquet(capsys.readouterr().out.strip()), "video_id", "view_count") == [("a", 7)]
 
 
 def test_following_starts_a_new_store_from_the_given_catalogue(spark, make_tables, tmp_path):

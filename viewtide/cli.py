@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +14,14 @@ from viewtide.features import queries as features
 from viewtide.feeds import queries as feeds
 from viewtide.models import queries as models
 from viewtide.plans import queries as plans
+from viewtide.plans.archive import archive_lost_videos
 from viewtide.plans.backfill import import_legacy, merge_legacy
-from viewtide.plans.ingest import consolidate_polls
-from viewtide.plans.landing import parse_landing
+from viewtide.plans.consolidation import consolidate_store
+from viewtide.plans.landing import parse_landing, partition_feeds
+from viewtide.plans.migration import migrate_database
 from viewtide.plans.refresh import JOBS, JobFailedError, RawFiles, Refresh
 from viewtide.session import build_session
-from viewtide.sources.outputs import write_table
+from viewtide.sources.outputs import published, roll_back, write_table
 from viewtide.sources.store import CatalogueKeyError, Store
 from viewtide.sources.tables import Tables
 from viewtide.sources.text_files import read_landing_lines, read_legacy_csv
@@ -67,7 +70,7 @@ def _import_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """backfill a store from the two old CSV exports"""
     store = Store(spark, arguments.store).create_tables()
     videos = read_legacy_csv(spark, arguments.videos, schemas.LEGACY_MASTER)
-    daily = read_legacy_csv(spark, arguments.daily, schemas.LEGACY_DAILY, not arguments.split_daily, arguments.merge)
+    daily = read_legacy_csv(spark, arguments.daily, schemas.LEGACY_DAILY, not arguments.split_daily)
     if arguments.merge:
         merge_legacy(store, videos, daily)
     else:
@@ -83,8 +86,29 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _consolidate(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """merge the small folders that frequent ingests leave in a store"""
-    consolidate_polls(Store(spark, arguments.store))
+    """merge a store's small folders, sort its catalogue and put its history into buckets by video"""
+    consolidate_store(Store(spark, arguments.store), arguments.buckets)
+
+
+def _partition_feeds(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """copy flat response tables to a new folder, laid out by ranges of polls"""
+    partition_feeds(Tables(spark, arguments.input), arguments.output)
+
+
+def _migrate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """load the catalogue and the history of a SQLite file, or of a folder of them, into a store"""
+    migrate_database(Store(spark, arguments.store), arguments.database)
+
+
+def _archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """move the videos that have not been seen since a date, and their history, to the store's archive"""
+    cutoff = arguments.before if arguments.before.tzinfo else arguments.before.replace(tzinfo=UTC)
+    log.info("archived %d videos", archive_lost_videos(Store(spark, arguments.store), cutoff))
+
+
+def _locate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """print the folder that holds the current version of an export"""
+    print((roll_back if arguments.roll_back else published)(spark, arguments.export))
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -117,7 +141,14 @@ def _parser() -> argparse.ArgumentParser:
     import_csv.add_argument("--split-daily", action="store_true", help="no daily cell has a line break")
     follow = add("follow", _follow, "input", "store", "progress")
     follow.add_argument("--interval", help="keep running and look this often, such as '5 minutes'")
-    add("consolidate", _consolidate, "store")
+    consolidate = add("consolidate", _consolidate, "store")
+    consolidate.add_argument("--buckets", type=int, help="how many; a feature build reads each with one task")
+    add("partition-feeds", _partition_feeds, "input", "output")
+    add("migrate", _migrate, "database", "store")
+    archive = add("archive", _archive, "store")
+    archive.add_argument("--before", required=True, type=datetime.fromisoformat, help="an ISO date or time, in UTC")
+    locate = add("locate", _locate, "export")
+    locate.add_argument("--roll-back", action="store_true", help="first go back to the version before")
     query = add("query", _query, "input", "output")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     return parser

@@ -12,7 +12,19 @@ from viewtide.feeds.flatten import channel_lookup, video_details
 from viewtide.feeds.responses import all_rejects, read_feeds
 from viewtide.functions.times import parse_utc
 from viewtide.operators.ordered import with_even_blocks
-from viewtide.plans import backfill, channels, compaction, exports, ingest, inventory, landing, refresh, relabel, repair
+from viewtide.plans import (
+    archive,
+    backfill,
+    channels,
+    compaction,
+    exports,
+    ingest,
+    inventory,
+    landing,
+    refresh,
+    relabel,
+    repair,
+)
 from viewtide.sources.outputs import write_table
 from viewtide.sources.scratch import scratch_path, stage
 from viewtide.sources.store import CATALOGUE, HISTORY, POLLED, STORED, CatalogueKeyError, Load, Store
@@ -120,8 +132,10 @@ def repair_backfilled_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the labelled feature table, one row per snapshot."""
-    tables = Tables(spark, data_dir)
-    return exports.write_features(tables.videos, tables.snapshots, scratch_path(spark, "features"))
+    tables, store, path = Tables(spark, data_dir), Store(spark, data_dir), scratch_path(spark, "features")
+    if store.manifest().version:
+        return exports.write_store_features(store, path)
+    return exports.write_features(tables.videos, tables.snapshots, path)
 
 
 def build_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +169,16 @@ def compact_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return compaction.compact_snapshots(Tables(spark, data_dir).snapshots, scratch_path(spark, "compacted"))
 
 
+def archive_lost_videos(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 30, tzinfo=UTC)
+) -> DataFrame:
+    """Move the videos last seen before ``cutoff`` to the archive, try that once more, and show where each id lies."""
+    store = trial_store(Tables(spark, data_dir))
+    for _ in range(2):
+        archive.archive_lost_videos(store, cutoff)
+    return archive.video_places(store)
+
+
 def refresh_labels_incremental(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 4, 22, tzinfo=UTC)
 ) -> DataFrame:
