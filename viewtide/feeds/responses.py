@@ -1,7 +1,7 @@
 """The five feeds, and what makes a response or one of its items unusable."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import getitem, or_
 
 from pyspark.sql import Column, DataFrame
@@ -120,6 +120,13 @@ def item_defect(feed: Feed, item: Column) -> Column:
     return F.when(missing, "missing_field").when(malformed, "bad_counter")
 
 
+# Building these takes hundreds of calls into the JVM, and a stream needs them for every batch.
+@cache
+def _defect_of_item(feed: Feed) -> Column:
+    return item_defect(feed, F.col("item"))
+
+
+@cache
 def page_is_sound(feed: Feed) -> Column:
     """Whether a response succeeded and has no defective item on its first page."""
     return F.col("error").isNull() & F.forall(first_page(feed), lambda item: item_defect(feed, item).isNull())
@@ -128,7 +135,7 @@ def page_is_sound(feed: Feed) -> Column:
 def sound_items(responses: DataFrame, feed: Feed) -> DataFrame:
     """One row per usable ``item`` of a successful response, with its ``position`` from 1."""
     items = explode_items(responses.where(F.col("error").isNull()), first_page(feed))
-    return items.where(item_defect(feed, F.col("item")).isNull()).drop("error")
+    return items.where(_defect_of_item(feed).isNull()).drop("error")
 
 
 def rejects(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -141,7 +148,7 @@ def rejects(responses: DataFrame, feed: Feed) -> DataFrame:
         "response_id",
         F.when(failed, 0).otherwise(F.col("position")).alias("position"),
         "poll_id",
-        F.when(failed, "failed").otherwise(item_defect(feed, F.col("item"))).alias("reason"),
+        F.when(failed, "failed").otherwise(_defect_of_item(feed)).alias("reason"),
         F.when(failed, feed.failure_aborts_poll).otherwise(feed.defect_aborts_poll).alias("fatal"),
         F.coalesce("error", F.to_json("item")).alias("evidence"),
     )

@@ -184,7 +184,8 @@ def _merge_report(master: DataFrame, daily: DataFrame, inserted: DataFrame, know
 
 
 def _unless_missing(cell: Column) -> Column:
-    return F.when(~cell.isin(*MISSING_CELLS), cell)
+    # As SQL text, the list takes one call into the JVM and not one for each spelling.
+    return F.when(~F.array_contains(F.expr(f"array{MISSING_CELLS}"), cell), cell)
 
 
 def _lacks_id() -> Column:

@@ -63,7 +63,10 @@ def read_csv_records(spark: SparkSession, path: str, multiline: bool = True) ->
     is_header = (F.col("start") == 0) & (F.col("record_0") == 1) & ~is_blank
     end = F.struct("file", "start", "split", "record_0", "is_open_0", "record_1", "is_open_1")
     lines, seen = stage_observing(
-        lines, headers=F.collect_set(F.when(is_header, line)), ends=F.collect_list(F.when(F.col("is_last"), end))
+        lines,
+        headers=F.collect_set(F.when(is_header, line)),
+        ends=F.collect_list(F.when(F.col("is_last"), end)),
+        has_pieces=F.max("is_open_0"),
     )
     headers = {tuple(next(csv.reader([header]))) for header in seen["headers"]}
     if len(headers) > 1:
@@ -74,9 +77,10 @@ def read_csv_records(spark: SparkSession, path: str, multiline: bool = True) ->
     placed = lines.join(F.broadcast(spark.createDataFrame(_composed(seen["ends"]))), "split")
     record, is_piece = (F.expr(f"if(begins_inside, {name}_1, {name}_0)") for name in ("record", "is_piece"))
     numbered = placed.where(record > F.col("header_record")).withColumn("line_no", F.col("before") + record)
-    pieces = numbered.where(is_piece).groupBy("line_no")
-    mended = pieces.agg(F.array_join(F.sort_array(F.collect_list(F.struct("start", "place", "value")))["value"], "\n"))
-    records = numbered.where(~is_piece & ~is_blank).select("line_no", "value").union(mended)
+    records = numbered.where(~is_piece & ~is_blank).select("line_no", "value")
+    if seen["has_pieces"]:
+        in_order = F.sort_array(F.collect_list(F.struct("start", "place", "value")))["value"]
+        records = records.union(numbered.where(is_piece).groupBy("line_no").agg(F.array_join(in_order, "\n")))
 
     layout = ", ".join(f"c{at} string" for at in range(max(len(header), 1)))
     cells = F.from_csv(F.regexp_replace("value", r"\r\z", ""), layout, _CSV)
