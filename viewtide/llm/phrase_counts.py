@@ -30,9 +30,10 @@ _NORMAL_FORM = bytes.maketrans(
 )
 _BYTES_AT_ONCE = 8 << 20
 _COUNT_BYTES_HELD = 32 << 20
-_INPUT_BYTES_PER_BUCKET = 8 << 20
+_INPUT_BYTES_PER_BUCKET = 4 << 20
 _BITS_PER_PHRASE = 32
 _MOST_BITS = 1 << 28
+_COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.string(), "count": pa.int64()})
 
 
 class _Words:
@@ -50,6 +51,7 @@ class _Words:
         langs = texts["lang"].cast("string").combine_chunks().dictionary_encode()
 
         self.spellings, self.langs = words.dictionary, langs.dictionary
+        self.lang_hashes = mix(np.array([zlib.crc32(lang.encode()) for lang in self.langs.to_pylist()], np.uint64))
         self.spelling_ids = words.indices.to_numpy()
         self.lang_ids = np.repeat(langs.indices.to_numpy(), np.diff(np.searchsorted(starts, offsets)))
         # Whether a word and the next lie in one piece.
@@ -58,9 +60,8 @@ class _Words:
 
     def phrases(self, max_words: int, screens: list["_Screen"]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length, the first words and the hashes of the phrases that pass the screens with all their parts."""
-        of_langs = np.array([zlib.crc32(lang.encode()) for lang in self.langs.to_pylist()], np.uint64)
         of_words = _hash_strings(self.spellings).take(self.spelling_ids)
-        firsts, hashes = np.arange(len(of_words)), of_langs.take(self.lang_ids)
+        firsts, hashes = np.arange(len(of_words)), self.lang_hashes.take(self.lang_ids)
         for length in range(1, max_words + 1):
             hashes = mix(hashes + of_words.take(firsts + (length - 1)))
             for screen in screens:
@@ -96,37 +97,55 @@ def count_phrases(docs: DataFrame, min_count: int, max_words: int) -> DataFrame:
     screens = []
     for lengths in filter(None, (range(1, min(max_words, 2) + 1), range(3, max_words + 1))):
         screens.append(_screen(texts, lengths, min_count, screens))
-    shared = docs.sparkSession.sparkContext.broadcast(screens)
+    shared, n_buckets = docs.sparkSession.sparkContext.broadcast(screens), _bucket_count(texts)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = (_exact_counts(_Words(part), max_words, shared.value) for part in gathered(batches, _BYTES_AT_ONCE))
         # A frequent phrase is in most parts of a task's texts. Adding them up here reports it only once.
-        for held in gathered(chain.from_iterable(counts), _COUNT_BYTES_HELD):
-            sums = held.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
-            yield from sums.rename_columns({"count_sum": "count"}).to_batches()
+        for sums in map(_summed, gathered(chain.from_iterable(counts), _COUNT_BYTES_HELD)):
+            sums = sums.sort_by("hash")
+            buckets, runs = _bucket_runs(sums["hash"].to_numpy(), n_buckets)
+            packed = [sums[run].drop_columns("hash").combine_chunks().to_batches()[0].serialize() for run in runs]
+            yield pa.record_batch([buckets, pa.array(map(bytes, packed), pa.binary())], ["bucket", "counts"])
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        reports = (pa.ipc.read_record_batch(report.as_buffer(), _COUNTS) for report in bucket["counts"])
+        return _summed(pa.Table.from_batches(reports)).filter(pc.field("count") >= min_count)
+
+    buckets = texts.mapInArrow(scatter, "bucket long, counts binary").groupBy("bucket")
+    return stage(buckets.applyInArrow(add_up, "lang string, phrase string, count long"))
+
+
+def _summed(counts: pa.Table) -> pa.Table:
+    keys = [name for name in counts.column_names if name != "count"]
+    return counts.group_by(keys, use_threads=False).aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+
+
+def _bucket_count(texts: DataFrame) -> int:
+    """Counts travel as packed arrays, by buckets of their hashes. There are enough for each to fit a task's memory."""
+    return min(max(shuffle_partitions(texts.sparkSession), estimated_bytes(texts) // _INPUT_BYTES_PER_BUCKET), 1 << 30)
+
 
-    partial = texts.mapInArrow(count, "lang string, phrase string, count long")
-    totals = partial.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    return stage(totals.where(F.col("count") >= min_count))
+def _bucket_runs(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, list[slice]]:
+    """The buckets of sorted hashes, and where each one's lie."""
+    buckets = ((hashes >> 32) * n_buckets >> 32).view(np.int64)
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    return buckets[starts], [slice(*run) for run in pairwise([*starts.tolist(), len(hashes)])]
 
 
 def _screen(texts: DataFrame, lengths: range, min_count: int, earlier: list[_Screen]) -> _Screen:
-    """One screening pass. Hashes travel as packed arrays by bucket; a task adds up its own repeats first."""
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(list(earlier))
-    n_buckets = min(max(shuffle_partitions(spark), estimated_bytes(texts) // _INPUT_BYTES_PER_BUCKET), 1 << 30)
+    """One screening pass. A task adds up its own repeats first, and sends 32 bits of each hash."""
+    shared, n_buckets = texts.sparkSession.sparkContext.broadcast(list(earlier)), _bucket_count(texts)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in gathered(batches, _BYTES_AT_ONCE):
             found = _Words(part).phrases(lengths[-1], shared.value)
             hashes = np.concatenate([hashes for length, _, hashes in found if length in lengths])
             hashes, counts = np.unique(hashes, return_counts=True)
-            buckets = ((hashes >> 32) * n_buckets >> 32).view(np.int64)
-            starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+            buckets, runs = _bucket_runs(hashes, n_buckets)
             columns = hashes.astype(np.uint32), np.minimum(counts, min_count).astype(np.min_scalar_type(min_count))
-            runs = [slice(*run) for run in pairwise([*starts, len(hashes)])]
             packed = (pa.array([column[run].tobytes() for run in runs], pa.binary()) for column in columns)
-            yield pa.record_batch([buckets[starts], *packed], ["bucket", "hashes", "counts"])
+            yield pa.record_batch([buckets, *packed], ["bucket", "hashes", "counts"])
 
     def add_up(bucket: pa.Table) -> pa.Table:
         hashes, counts = (bytes_of(bucket[name].combine_chunks()).values for name in ("hashes", "counts"))
@@ -149,19 +168,19 @@ def _screen(texts: DataFrame, lengths: range, min_count: int, earlier: list[_Scr
 
 def _exact_counts(words: _Words, max_words: int, screens: list[_Screen]) -> Iterator[pa.RecordBatch]:
     """Count by sorting. A phrase is known exactly by the number of its prefix and that of its last word."""
-    names = ["lang", "phrase", "count"]
+    names = [*_COUNTS.names, "hash"]
     totals = np.bincount(words.lang_ids, minlength=len(words.langs))
-    yield pa.record_batch([words.langs, pa.repeat("", len(totals)), totals], names)
+    yield pa.record_batch([words.langs, pa.repeat("", len(totals)), totals, words.lang_hashes], names)
     prefixes = words.lang_ids.astype(np.int64)
-    for length, firsts, _ in words.phrases(max_words, screens):
+    for length, firsts, hashes in words.phrases(max_words, screens):
         keys = prefixes[firsts] * len(words.spellings) + words.spelling_ids[firsts + (length - 1)]
         _, numbers, counts = np.unique(keys, return_inverse=True, return_counts=True)
         prefixes[firsts] = numbers
         examples = np.empty(len(counts), np.int64)
-        examples[numbers] = firsts
-        spelled = (words.spellings.take(words.spelling_ids[examples + at]) for at in range(length))
-        langs = words.langs.take(words.lang_ids[examples])
-        yield pa.record_batch([langs, pc.binary_join_element_wise(*spelled, " "), counts], names)
+        examples[numbers] = np.arange(len(firsts))
+        spelled = (words.spellings.take(words.spelling_ids[firsts[examples] + at]) for at in range(length))
+        langs = words.langs.take(words.lang_ids[firsts[examples]])
+        yield pa.record_batch([langs, pc.binary_join_element_wise(*spelled, " "), counts, hashes[examples]], names)
 
 
 def _hash_strings(strings: pa.Array) -> np.ndarray:
