@@ -40,6 +40,14 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(sample_dir) -> str:
+    """The small sample with nulls, repeated rows and repeated keys, which not every data folder has."""
+    if not (folder := Path(sample_dir).with_name("odd")).is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder called odd")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables(1).tables())

@@ -15,6 +15,11 @@ def test_sample_tables(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), statement(name), sample_dir)
 
 
+@pytest.mark.parametrize("name", [name for name in STATED if name.startswith(("ingest_poll", "build_", "archive_"))])
+def test_store_jobs_on_odd_tables(spark, odd_dir, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), statement(name), odd_dir)
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("name", STATED)
 def test_awkward_tables_with_salted_joins_in_another_time_zone(spark, configure, awkward_dir, name):
