@@ -1,10 +1,13 @@
 """Language identification."""
 
+from itertools import combinations
+
+import numpy as np
 import pytest
 
 from tests.llm.corpora import SYLLABLES, by_id, odd_rows, prose, table
 from tests.rows import values
-from viewtide.llm import queries
+from viewtide.llm import language, queries
 from viewtide.llm.language import fit_languages, identify_languages, keep_identified
 
 
@@ -13,6 +16,35 @@ def model(spark):
     return fit_languages(table(spark, [(n, prose(n, 400, lang), lang) for lang in SYLLABLES for n in range(5)]))
 
 
+def _best_subset(evidence: np.ndarray, penalty: float) -> dict[int, float]:
+    """Fit the shares of every set of languages to convergence, and take the set of highest penalised likelihood."""
+    fits = []
+    for subset in (subset for size in range(1, 5) for subset in combinations(range(4), size)):
+        likelihoods, shares = np.exp(evidence[list(subset)]), np.full(len(subset), 1 / len(subset))
+        for _ in range(200):
+            shares *= (likelihoods / (shares @ likelihoods)).mean(axis=1)
+        worth = np.log(shares @ likelihoods).sum() - penalty * np.log1p(evidence.shape[1]) * len(subset)
+        fits.append((worth, dict(zip(subset, shares))))
+    return max(fits, key=lambda fit: fit[0])[1]
+
+
+def test_the_chosen_languages_are_the_best_of_all_subsets():
+    draw, texts = np.random.default_rng(0), []
+    for _ in range(40):
+        spoken = draw.choice(4, draw.integers(20, 200), p=draw.dirichlet([0.3] * 4))
+        texts.append(np.where(np.arange(4)[:, None] == spoken, 0, -draw.uniform(5, 10, (4, len(spoken)))))
+    n_words = np.array([evidence.shape[1] for evidence in texts])
+    shares, _ = language._select_mixtures(np.hstack(texts).astype(np.float32), n_words, penalty=3)
+    for own, evidence in zip(shares.T, texts):
+        assert {at: own[at] for at in np.flatnonzero(own)} == pytest.approx(_best_subset(evidence, 3), abs=1e-3)
+    assert {1, 2, 3} <= set((shares > 0).sum(axis=0))
+
+
+def test_of_two_equally_likely_languages_the_first_by_name_leads(spark):
+    twins = fit_languages(table(spark, [(1, prose(1), "zz"), (2, prose(1), "bb")]))
+    assert values(identify_languages(table(spark, [(3, prose(3))]), twins), "lang_pred", "score") == [("bb", 0.5)]
+
+
 def test_held_out_accuracy(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents")
     rows = queries.language_mixtures(spark, sample_dir).join(docs.drop("text"), "doc_id").where("held_out").collect()

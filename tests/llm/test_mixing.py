@@ -1,12 +1,18 @@
 """Mixing sources to target weights."""
 
-from collections import Counter
+import json
+from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import odd_rows, prose, table
 from tests.rows import values
+from viewtide.llm.bpe import Tokenizer
 from viewtide.llm.mixing import Level, Recipe, allot_budgets, mix_sources
+from viewtide.llm.recipes import read_recipe
+from viewtide.llm.token_estimates import estimated_tokens
 
 
 def test_shortages_go_to_siblings_before_ancestors(spark):
@@ -34,6 +40,53 @@ def test_leaves_take_a_seeded_prefix_of_their_epochs(spark, without_broadcasts):
     assert chosen != mixed(docs, 2000, seed=2)
 
 
+def _plain_budgets(supplies: dict[tuple, int], weights: list[dict], budget: float, depth: int = 0) -> dict:
+    """Deal a node's budget out by weight, retire the children that cannot supply their share, and deal again."""
+    if depth == len(weights):
+        return dict.fromkeys(supplies, round(budget))
+    children, budgets = defaultdict(Counter), {}
+    for path, supply in supplies.items():
+        children[path[depth]][path] = supply
+    while children:
+        rate = budget / sum(weights[depth].get(name, 1) for name in children)
+        shares = {name: rate * weights[depth].get(name, 1) for name in children}
+        short = {name: below.total() for name, below in children.items() if below.total() < shares[name]}
+        for name, share in (short or shares).items():
+            budgets |= _plain_budgets(children.pop(name), weights, share, depth + 1)
+            budget -= share
+    return budgets
+
+
+def test_a_recipe_file_selects_what_recursive_budgets_and_sorted_prefixes_do(spark, tmp_path):
+    weights = [{"print": 2}, {"aa": 5}]
+    domains = {"column": "source", "groups": {"print": ["s0"]}, "other": "web", "weights": weights[0]}
+    languages = {"column": "lang", "weights": weights[1]}
+    recipe = {"levels": [domains, languages], "budget": 4001, "max_epochs": 3, "seed": 5}
+    (tmp_path / "recipe.json").write_text(json.dumps(recipe))
+    docs = table(spark, [(n, prose(n, 1 + n % 23), "ee" if n % 7 else "aa", f"s{n % 4}") for n in range(400)])
+
+    draws = F.array(*(F.xxhash64(F.lit(5), F.lit(n).cast("long"), F.xxhash64("doc_id", "text")) for n in range(3)))
+    leaves, expected = defaultdict(list), []
+    for doc_id, text, lang, source, own in docs.select("*", draws).collect():
+        uses = [(epoch, draw, doc_id, len(text.split()) + 1) for epoch, draw in enumerate(own)]
+        leaves["print" if source == "s0" else "web", lang] += uses
+    supplies = {path: sum(use[-1] for use in uses) for path, uses in leaves.items()}
+    for path, left in _plain_budgets(supplies, weights, 4001).items():
+        for epoch, _, doc_id, n_tokens in sorted(leaves[path]):
+            expected += [(doc_id, epoch)] * (n_tokens / 2 <= left)
+            left -= n_tokens
+    mixed = mix_sources(docs, read_recipe(spark, str(tmp_path / "recipe.json")))
+    assert values(mixed, "doc_id", "epoch") == sorted(expected)
+
+
+def test_estimated_tokens_are_near_the_real_ones_in_any_language(spark):
+    tokenizer, texts = Tokenizer.load(spark), [prose(1, 600, lang) for lang in ("aa", "ee", "oo")] + ["東京 😀" * 50, ""]
+    docs = table(spark, list(enumerate(texts)))
+    estimates = [n for _, n in values(docs.select("doc_id", estimated_tokens("text", tokenizer.ranks)))]
+    real = [len(ids) // 4 for ids in tokenizer.encode(pa.array(texts)).to_pylist()]
+    assert estimates == pytest.approx(real, rel=0.1)
+
+
 def test_odd_rows(odd_docs):
     levels = [Level("lang"), Level("source")]
     twice = mix_sources(odd_docs, Recipe(levels, budget=10**9))

@@ -1,5 +1,8 @@
 """Toxicity scoring. The insults here are nonsense words, made up for the tests."""
 
+import math
+
+import numpy as np
 import pytest
 
 from tests.llm.corpora import by_id, odd_rows, prose, table
@@ -58,3 +61,26 @@ def test_odd_rows(spark, odd_docs, model):
 def test_empty_tables(spark, no_docs, odd_docs, model):
     assert score_toxicity(no_docs, model).collect() == []
     assert set(values(score_toxicity(odd_docs, fit_toxicity(no_docs, table(spark, [], LABELS))), "score")) == {0.0}
+
+
+def test_weights_equal_those_of_scalar_ftrl():
+    draw, ftrl = np.random.default_rng(0), toxicity.Ftrl(alpha=0.5, l1=3.0, l2=0.1, epochs=2)
+    rows = [np.append(0, 1 + np.flatnonzero(draw.random(12) < 0.3)) for _ in range(200)]
+    labels = [1 in row or 2 in row for row in rows]
+    scales = [1.0, *toxicity._contrasts(rows, labels, 13)[1:]]
+    z, n = [0.0] * 13, [0.0] * 13
+
+    def weight(i: int) -> float:
+        l1 = ftrl.l1 if i else 0
+        rate = (ftrl.beta + math.sqrt(n[i])) / ftrl.alpha + ftrl.l2
+        return 0.0 if abs(z[i]) <= l1 else (math.copysign(l1, z[i]) - z[i]) / rate
+
+    for row, label in list(zip(rows, labels)) * ftrl.epochs:
+        error = 1 / (1 + math.exp(-sum(weight(i) * scales[i] for i in row))) - label
+        for i in row:
+            gradient = error * scales[i]
+            z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / ftrl.alpha * weight(i)
+            n[i] += gradient**2
+    learned = toxicity._learn(np.arange(-1, 12), rows, labels, ftrl)
+    assert learned == pytest.approx([weight(i) * scales[i] for i in range(13)])
+    assert min(learned[1:3]) > 3 and 0 in learned

@@ -166,7 +166,8 @@ def encode_documents(
 
     The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers as data loaders
     map them. ``round_trip`` also decodes them to ``decoded`` in the same pass. A null text counts
-    as empty and has no ids. Every row gives one row; columns of these names are replaced.
+    as empty and has no ids. Every row gives one row and no rows give none; columns of these names are
+    replaced. A text is encoded whole by one task, whose memory grows with the longest.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Tokenizer(tokenizer.ranks))
 

@@ -54,7 +54,8 @@ def mix_sources(
     Without ``tokens`` a text counts its words and an end mark. Any row counts at least one token, as
     null and empty texts do. Texts are never cut: a leaf's last one is taken if half of it fits.
     Null is a value of a level like any other, with the default weight. Rows of one leaf with the same
-    ``doc_id`` and text are taken or left together. If the whole tree runs short, so does the result.
+    ``doc_id`` and text are taken or left together, as are any whose 64-bit draws are equal. If the
+    whole tree runs short, so does the result, and no rows give none.
     """
     counted = F.regexp_count("text", F.lit(WORD)) + 1 if tokens is None else as_column(tokens)
     rows = docs.select(

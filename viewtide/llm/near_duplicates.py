@@ -45,6 +45,7 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     A row is kept if its id is the group's. A null or wordless text is linked with nothing, and a
     shorter text than a shingle is one shingle. Rows that repeat an id are judged each by its own
     text. A group whose ids are all null has a null id and is kept. Other columns play no part.
+    No rows give none. A task holds all the shingles of a text at once, so its memory grows with the longest.
     """
     grouped = _grouped(docs, likeness).withColumn("component_id", F.col("leader.doc_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))

@@ -76,6 +76,7 @@ def build_index(embeddings: DataFrame, max_sample: int = 16_384, max_centroids:
 
     Rows with a null ``vec_id``, and vectors that are null, zero or hold null or non-finite components,
     take no part. Of several vectors with one id the least stands. Short vectors are filled up with zeros.
+    Other columns play no part, and no rows give an index in which nothing is found.
     """
     vector = F.col("embedding").cast("array<double>")
     is_usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)

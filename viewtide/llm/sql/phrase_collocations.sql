@@ -21,12 +21,14 @@ contained AS (
   SELECT lang, words[i : j] AS words, max(f) AS longer
   FROM counts, range(1, 6) AS firsts(i), range(1, 6) AS lasts(j)
   WHERE i < j AND j <= len(words) AND j - i + 1 < len(words) GROUP BY ALL),
+halves AS MATERIALIZED (
+  SELECT *, words[1 : k] AS first, words[k + 1 :] AS rest FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts)),
 cuts AS (
   SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, tail.f AS r, n,
          ((1000 * c.f::HUGEINT * n) // (head.f::HUGEINT * tail.f))::BIGINT AS score
-  FROM counts c JOIN totals USING (lang) JOIN range(1, 5) AS places(k) ON k < len(c.words)
-  JOIN counts head ON head.lang = c.lang AND head.words = c.words[1 : k]
-  JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1 :]
+  FROM halves c JOIN totals USING (lang)
+  JOIN counts head ON head.lang = c.lang AND head.words = c.first
+  JOIN counts tail ON tail.lang = c.lang AND tail.words = c.rest
   LEFT JOIN contained ON contained.lang = c.lang AND contained.words = c.words
   WHERE coalesce(longer, 0) < c.f
   QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1)
