@@ -5,7 +5,7 @@
 Each stage is written as Parquet under the session's checkpoint folder and read back by the next,
 so a lost executor costs only its own tasks. All but the last return the columns that they were
 given, whatever those are called. No rows in give no rows out. No text is ever cut: each is handled
-whole by one task, which needs memory of up to about 50 times its size.
+whole by one task, whose memory grows in proportion to the longest.
 """
 
 import argparse

@@ -37,7 +37,7 @@ def mine_collocations(
 
     Words and pieces are those of ``count_phrases``. A null language is 'und', and a null or empty text has no words.
     Repeated rows count each time, no rows give none, and other columns play no part. A text is handled whole by one
-    task, which takes about 25 times its size in memory.
+    task, whose memory grows with the longest.
     """
     if min_count < 1 or max_words < 2:
         raise ValueError("a collocation has at least two words and occurs at least once")

@@ -32,7 +32,7 @@ def extract_main_text(pages: DataFrame, constant_share: float = 0.9) -> DataFram
 
     A page without a host or without peers is judged by its own text. Null or empty html gives an empty text.
     Repeated pages each get their row, no rows give none, and other columns play no part. A page is parsed whole by
-    one task, in memory of about ten times its size.
+    one task, whose memory grows with the largest.
     """
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     located = pages.select("page_id", "url", host.alias("host"), "html")

@@ -49,7 +49,7 @@ def count_masks(
     A filter is the condition on which a document fails, over its whole ``text`` and its ``words``, or ``REPEATS``,
     which looks across all parts. A null text or part counts as empty and a null condition as passed. Repeated rows
     count each time, and no rows give none. A document is good or toxic if any of its ``labels`` has ``quality`` or
-    ``toxic`` 1. Other columns play no part. A text's words are held at once, at about 15 times its size.
+    ``toxic`` 1. Other columns play no part. A task holds all the words of a text in memory at once.
     """
     texts = docs.select(
         "doc_id",

@@ -68,7 +68,7 @@ def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     A token that the model never counted is taken to be half as frequent as one seen once. A text
     that is null or has no token sums to 0 and has a null perplexity. Every row gives one row, and no
     rows give none. Columns of these three names are replaced, and all others stay. A text is handled
-    whole by one task, which takes about 40 bytes of memory for each of its characters.
+    whole by one task, which holds a few numbers for each of its characters.
     """
     return _with_scores(docs, tokenise(docs), model)
 

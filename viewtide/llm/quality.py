@@ -45,7 +45,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     A null or empty text counts 0 throughout and fails the fixed rules; a text that fails them has no
     distance. Null is a ``lang`` or ``source`` like any other, and repeated rows count each time. A small
     group leans on the wider ones, by a weight that changes smoothly with its size. No rows give none,
-    and other columns play no part. A text's words are held at once, at about 25 times its size.
+    and other columns play no part. A task holds all the words of a text at once, so its memory grows
+    with the longest.
     """
     judged = _judged(docs, F.col("doc_id"), rules)
     return judged.select(F.col("carried").alias("doc_id"), *STATISTICS, "base_failed", "kept", "distance")
