@@ -159,7 +159,8 @@ def test_nearest_sets_are_exact_even_when_stems_are_split(spark, kind):
     assert values(nearest_sets(table, k=5, min_shared=3, min_similarity=0.5, split_above=8)) == expected
 
 
-def test_nearest_sets_from_one_small_pool(spark):
+@pytest.mark.parametrize("split_above", [8, 1], ids=["one trial", "two trials"])
+def test_nearest_sets_from_one_small_pool(spark, split_above):
     chance = random.Random(8)
     sets = [set(chance.sample(range(30), 20)) for _ in range(150)]
     expected = []
@@ -167,7 +168,19 @@ def test_nearest_sets_from_one_small_pool(spark):
         closest = sorted((-len(own & other), other_id) for other_id, other in enumerate(sets) if other_id != own_id)
         expected += [(own_id, rank, other_id, -n, -n / (40 + n)) for rank, (n, other_id) in enumerate(closest[:5], 1)]
     table = frame(spark, enumerate(map(sorted, sets)), "id", "items")
-    assert values(nearest_sets(table, k=5, min_shared=3, min_similarity=0.5, split_above=8)) == expected
+    assert values(nearest_sets(table, k=5, min_shared=3, min_similarity=0.5, split_above=split_above)) == expected
+
+
+def test_nearest_sets_with_more_items_than_their_bitmaps_have_bits(spark):
+    chance = random.Random(9)
+    sets = [set(chance.sample(range(220), chance.randint(120, 200))) for _ in range(20)]
+    expected = []
+    for own_id, own in enumerate(sets):
+        others = [(i, len(own & other), len(own | other)) for i, other in enumerate(sets) if i != own_id]
+        related = sorted((-both / either, -both, i) for i, both, either in others if both >= either / 2)
+        expected += [(own_id, rank, i, -both, -ratio) for rank, (ratio, both, i) in enumerate(related[:5], start=1)]
+    table = frame(spark, enumerate(map(sorted, sets)), "id", "items")
+    assert values(nearest_sets(table, k=5, min_shared=3, min_similarity=0.5)) == expected
 
 
 def test_pagerank_solves_its_equation(spark):
@@ -191,3 +204,12 @@ def test_components_are_followed_along_long_chains(spark):
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star[1:]), tuple(pair), tuple(reversed(pair))]
     expected = sorted((node, min(part)) for part in (chain, star, pair) for node in part)
     assert values(connected_components(frame(spark, edges, "a", "b"))) == expected
+
+
+@pytest.mark.parametrize(("algorithm", "n_tables"), [(connected_components, 1), (pagerank, 2)])
+def test_a_graph_loop_leaves_only_the_tables_of_its_result(spark, configure, tmp_path, algorithm, n_tables):
+    chain = frame(spark, [(n, n + 1, 1) for n in range(6)], "a", "b", "weight")
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configure("spark.checkpoint.dir", str(tmp_path))
+    assert values(algorithm(chain), "node") == list(range(7))
+    assert len(list(tmp_path.glob("*/stage-*"))) == n_tables

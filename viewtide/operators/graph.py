@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.rows import union_all
 from viewtide.operators.skew import find_hot_keys, fits_broadcast, lookup, spread
-from viewtide.sources.scratch import stage
+from viewtide.sources.scratch import release, stage, stage_observing
 
 _STEPS_PER_STAGE = 4
 
@@ -17,25 +17,33 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, m
 
     Each score differs from its exact value by at most ``tolerance`` times that value.
     """
-    arcs = _both_ways(stage(edges.select("a", "b", "weight")))
+    edges = stage(edges.select("a", "b", "weight"))
+    arcs = _both_ways(edges)
     nodes = stage(arcs.groupBy("a").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
-    advance = _pagerank_step(arcs, nodes, damping)
+    advance, links = _pagerank_step(arcs, nodes, damping)
 
     # Scores average 1 until the end, so that the iteration does not need the number of nodes.
     scores = nodes.select("a", *(F.lit(1.0).alias(name) for name in ("score", "earlier", "boost")))
+    progress = {"residual": F.zeroifnull(F.max("residual")), "total": F.sum("earlier")}
+    superseded = edges
     for _ in range(0, max_steps, _STEPS_PER_STAGE):
         for _ in range(_STEPS_PER_STAGE):
             scores = advance(scores)
-        scores = stage(scores)
-        residual, total = scores.agg(F.zeroifnull(F.max("residual")), F.sum("earlier")).first()
-        if 2 * residual / (1 - damping) <= tolerance:
-            score = (F.col("earlier") / F.lit(total)).alias("score")
+        scores, reached = stage_observing(scores, **progress)
+        release(superseded)
+        superseded = scores
+        if 2 * reached["residual"] / (1 - damping) <= tolerance:
+            release(links)
+            score = (F.col("earlier") / F.lit(reached["total"])).alias("score")
             return nodes.join(scores, "a").select(F.col("a").alias("node"), "degree", "strength", score)
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps")
 
 
-def _pagerank_step(arcs: DataFrame, nodes: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
-    """A function that moves each ``score`` to ``earlier``, with its ``residual``, and computes the next.
+def _pagerank_step(
+    arcs: DataFrame, nodes: DataFrame, damping: float
+) -> tuple[Callable[[DataFrame], DataFrame], DataFrame]:
+    """A function that moves each ``score`` to ``earlier``, with its ``residual``, and computes the next; and the
+    staged table of links that it reads.
 
     A step overshoots by the ``boost`` of Chebyshev acceleration (Golub and Varga, 1961). An undirected
     graph has a real spectrum, on which this reaches the solution in under a third of the steps.
@@ -62,14 +70,15 @@ def _pagerank_step(arcs: DataFrame, nodes: DataFrame, damping: float) -> Callabl
         received = links.join(hubs.repeat(scores).hint(strategy), ["a", "_shard"])
         return received.groupBy(F.col("b").alias("a")).agg(*updates)
 
-    return advance
+    return advance, links
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it is connected to.
 
     This is the alternating star contraction of Kiveris et al. (SoCC 2014). Its number of passes
-    grows with the logarithm of a component's size, not with the length of its chains.
+    grows with the logarithm of a component's size, not with the length of its chains. Each pass frees
+    the tables of the one before, so scratch space holds at most three copies of the edges.
     """
     # From here on every edge points from its greater end, a, to its smaller end, b.
     pointers = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -79,7 +88,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = _with_smallest(_both_ways(pointers)).where("b > a")
         large = stage(large.select(F.col("b").alias("a"), F.col("smallest").alias("b")).distinct())
         small = _with_smallest(large).select(F.explode(F.array("a", "b")).alias("end"), "smallest")
-        pointers = stage(small.toDF("a", "b").where("a != b").distinct())
+        superseded, pointers = pointers, stage(small.toDF("a", "b").where("a != b").distinct())
+        release(superseded, large)
     return pointers.union(pointers.select("b", "b").distinct()).toDF("node", "component")
 
 

@@ -11,19 +11,25 @@ keep a popular stem from pairing up all of its sets:
 
 Under any other stem a pair's overlap is undercounted, so it never displaces a true neighbour. Hence
 only a set's best k under each stem need to leave the task that found them. Where a stem stays
-crowded, a trial against a few of its partners first shows how similar each set's k-th neighbour is at
-least. The full search then skips whatever cannot reach that bar.
+crowded, trials against ever more of its partners show how similar each set's k-th neighbour is at
+least. A set leaves the stems that cannot reach this rising *bar*. Under the others, a bitmap of each
+rest bounds a pair's overlap in a few instructions (Sandes, Teodoro and Melo, 2020), so that lists
+are intersected only for the few pairs that may still reach it.
 """
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.rows import top_k, union_all, with_computed
-from viewtide.operators.skew import lookup
-from viewtide.sources.scratch import stage
+from viewtide.operators.skew import lookup, spread
+from viewtide.sources.scratch import release, stage
 
-# A trial is worth its pass from this many times ``split_above`` partners under one stem.
+# A trial is worth its pass if some stem has this many times the partners that it tries.
 _TRIAL_FROM = 4
+_TRIAL_GROWTH = 16
+_BITMAP_WORDS = ("low_bits", "high_bits")
 
 
 def nearest_sets(
@@ -37,18 +43,50 @@ def nearest_sets(
     viable = (_most_shared() >= min_shared) & (_most_shared() / F.col("size") >= min_similarity)
     # One more than k, since a set may find itself among the partners.
     filings, most_partners = _file_under_stems(_rarest_first(sets), viable, k + 1, split_above)
-    partners = top_k(filings, ["stem", "rest", "size"], ["id"], k + 1, "place").select(
-        "stem", *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "rest"))
+    partners = _with_bitmap(top_k(filings, ["stem", "rest", "size"], ["id"], k + 1, "place")).select(
+        "stem", *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "rest", *_BITMAP_WORDS))
     )
-    probes = filings.withColumn("bar", F.lit(min_similarity))
-    if most_partners > _TRIAL_FROM * split_above:
+    trial_sizes = list(_trial_sizes(split_above, most_partners))
+    probes = _with_bitmap(spread(filings, "id") if trial_sizes else filings).withColumn("bar", F.lit(min_similarity))
+    if trial_sizes:
         partners = stage(partners)
-        few = top_k(partners, ["stem"], [F.xxhash64("stem", "other_id")], split_above, "place").drop("place")
-        bars = stage(_ranked(probes, few, k, min_shared).where(F.col("rank") == k).select("id", "similarity"))
-        probes = probes.join(bars, "id", "left").withColumn("bar", F.greatest("bar", "similarity")).drop("similarity")
+        probes = _with_raised_bars(probes, partners, trial_sizes, k, min_shared)
     return _ranked(probes, partners, k, min_shared).select("id", "rank", "other_id", "shared", "similarity")
 
 
+def _trial_sizes(smallest: int, most_partners: int) -> Iterator[int]:
+    size = max(smallest, 1)
+    while _TRIAL_FROM * size < most_partners:
+        yield size
+        size *= _TRIAL_GROWTH
+
+
+def _with_raised_bars(
+    probes: DataFrame, partners: DataFrame, trial_sizes: Sequence[int], k: int, min_shared: int
+) -> DataFrame:
+    """Try about so many partners of each stem in turn. A trial includes those before it, so no ``bar`` falls."""
+    crowds = stage(partners.groupBy("stem").count().where(F.col("count") > trial_sizes[0]))
+    draw = F.zeroifnull(F.pmod(F.xxhash64("stem", "other_id"), F.col("count")))
+    drawn = stage(lookup(partners, crowds, ["stem"], "left").withColumn("draw", draw).drop("count"))
+    raised, superseded = probes, crowds
+    for size in trial_sizes:
+        found = _ranked(raised, drawn.where(F.col("draw") < size), k, min_shared)
+        bars = stage(found.where(F.col("rank") == k).select("id", "similarity"))
+        raised = probes.join(bars, "id", "left").withColumn("bar", F.greatest("bar", "similarity")).drop("similarity")
+        release(superseded)
+        superseded = bars
+    release(drawn)
+    return raised
+
+
+def _with_bitmap(filings: DataFrame) -> DataFrame:
+    """Each item of the rest flips one bit, so two rests differ in at least as many items as their bitmaps in bits."""
+    word = f"pmod(shiftright(hash(item), 6), {len(_BITMAP_WORDS)})"
+    flips = (f"if({word} = {number}, shiftleft(1L, hash(item) & 63), 0L)" for number in range(len(_BITMAP_WORDS)))
+    words = (F.expr(f"aggregate(rest, 0L, (bits, item) -> bits ^ {flip})") for flip in flips)
+    return filings.withColumns(dict(zip(_BITMAP_WORDS, words)))
+
+
 def _ranked(probes: DataFrame, partners: DataFrame, k: int, min_shared: int) -> DataFrame:
     """Each set's best ``k`` among the partners of its stems that reach its ``bar``."""
 
@@ -56,7 +94,9 @@ def _ranked(probes: DataFrame, partners: DataFrame, k: int, min_shared: int) ->
         return shared / (F.col("size") + F.col("other_size") - shared)
 
     bar, shared = F.col("bar"), F.col("shared")
-    at_best = F.size("stem") + F.least(F.size("rest"), F.size("other_rest"))
+    own, other = F.size("rest"), F.size("other_rest")
+    differing = F.expr(" + ".join(f"bit_count({word} ^ other_{word})" for word in _BITMAP_WORDS))
+    at_best = F.size("stem") + F.least(own, other, F.shiftright(own + other - differing, 1))
     met = lookup(probes.where(_most_shared() / F.col("size") >= bar), partners, ["stem"]).where(
         (similarity(at_best) >= bar) & (F.col("id") != F.col("other_id"))
     )
