@@ -1,5 +1,7 @@
 """Nested video, channel and counter items as the store's flat columns, with its defaults."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,12 @@ from viewtide.schemas import CHANNEL_COLUMNS
 
 def flatten_videos(items: DataFrame) -> DataFrame:
     """The catalogue columns that a detail item supplies. Text is kept exactly as it came."""
-    return _flatten(
-        items,
+    return items.select(*_video_columns())
+
+
+@cache
+def _video_columns() -> tuple[Column, ...]:
+    return _flat_columns(
         video_id="id",
         published_at="snippet.publishedAt",
         channel_id="snippet.channelId",
@@ -41,8 +47,12 @@ def flatten_videos(items: DataFrame) -> DataFrame:
 
 def flatten_channels(items: DataFrame) -> DataFrame:
     """``channel_id`` and the catalogue's six channel columns."""
-    return _flatten(
-        items,
+    return items.select(*_channel_columns())
+
+
+@cache
+def _channel_columns() -> tuple[Column, ...]:
+    return _flat_columns(
         channel_id="id",
         subscriber_count=counter("item.statistics.subscriberCount"),
         channel_published_at="snippet.publishedAt",
@@ -55,8 +65,12 @@ def flatten_channels(items: DataFrame) -> DataFrame:
 
 def flatten_statistics(items: DataFrame) -> DataFrame:
     """A snapshot for each counter item, stamped with the time of its response."""
-    return _flatten(
-        items,
+    return items.select(*_snapshot_columns())
+
+
+@cache
+def _snapshot_columns() -> tuple[Column, ...]:
+    return _flat_columns(
         video_id="id",
         fetch_timestamp=ingest_timestamp("fetched_at"),
         view_count=counter("item.statistics.viewCount"),
@@ -65,10 +79,13 @@ def flatten_statistics(items: DataFrame) -> DataFrame:
     )
 
 
-def _flatten(items: DataFrame, **columns: str | Column) -> DataFrame:
-    """Replace ``item`` by columns, each given as a path within the item or as an expression."""
-    flat = {name: F.col(f"item.{how}") if isinstance(how, str) else how for name, how in columns.items()}
-    return items.withColumns(flat).select("response_id", "position", "poll_id", "fetched_at", *columns)
+def _flat_columns(**columns: str | Column) -> tuple[Column, ...]:
+    """Where an ``item`` came from, and columns that are each given as a path within it or as an expression.
+
+    Building them takes hundreds of calls into the JVM, so they are kept for a stream's later batches.
+    """
+    flat = ((F.col(f"item.{how}") if isinstance(how, str) else how).alias(name) for name, how in columns.items())
+    return *map(F.col, ("response_id", "position", "poll_id", "fetched_at")), *flat
 
 
 def video_details(responses: DataFrame) -> DataFrame:

@@ -140,19 +140,28 @@ def sound_items(responses: DataFrame, feed: Feed) -> DataFrame:
 
 def rejects(responses: DataFrame, feed: Feed) -> DataFrame:
     """One row per failed response (at position 0) and per defective item, with the evidence."""
+    examined = explode_items(responses, _items_to_examine(feed))
+    return examined.select(*_reject_columns(feed)).where("reason IS NOT NULL")
+
+
+@cache
+def _items_to_examine(feed: Feed) -> Column:
+    """A failed response is reported once, whatever items came with it."""
+    return F.when(F.col("error").isNotNull(), F.array(F.lit(None))).otherwise(first_page(feed))
+
+
+@cache
+def _reject_columns(feed: Feed) -> tuple[Column, ...]:
     failed = F.col("error").isNotNull()
-    # A failed response is reported once, whatever items came with it.
-    examined = explode_items(responses, F.when(failed, F.array(F.lit(None))).otherwise(first_page(feed)))
-    defects = examined.select(
+    return (
         F.lit(feed.name).alias("feed"),
-        "response_id",
+        F.col("response_id"),
         F.when(failed, 0).otherwise(F.col("position")).alias("position"),
-        "poll_id",
+        F.col("poll_id"),
         F.when(failed, "failed").otherwise(_defect_of_item(feed)).alias("reason"),
         F.when(failed, feed.failure_aborts_poll).otherwise(feed.defect_aborts_poll).alias("fatal"),
         F.coalesce("error", F.to_json("item")).alias("evidence"),
     )
-    return defects.where(F.col("reason").isNotNull())
 
 
 def split_rejects(responses: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:

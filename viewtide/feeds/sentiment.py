@@ -5,8 +5,9 @@ Sentiment Analysis of Social Media Text" (ICWSM 2014).
 """
 
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.text import WHITE_SPACE
@@ -40,7 +41,7 @@ def score_sentiment(
     The other columns of ``comments`` must identify a comment. ``lexicon`` has one row per
     lower-case ``token``, with its ``valence`` and its ``kind``: word, booster or negator.
     """
-    key = [name for name in comments.columns if name != "text"]
+    key = tuple(name for name in comments.columns if name != "text")
     tokens = comments.select(
         *key,
         F.col("text").rlike("[a-z]").alias("has_lower_case"),
@@ -52,18 +53,22 @@ def score_sentiment(
     # Only tokens that play a part are sorted. The first one stands in for a comment without any.
     is_first = F.coalesce("index", F.lit(0)) == 0
     active = looked_up.where(F.col("kind").isNotNull() | (F.col("token") == rules.contrast_word) | is_first)
+    return active.withColumn("strength", _word_strength(key, rules)).groupBy(*key).agg(_score(rules))
 
+
+# These two take hundreds of calls into the JVM to build, and a stream needs them for every batch.
+@cache
+def _score(rules: SentimentRules) -> Column:
+    """The sum of a comment's strengths, stressed by its exclamation marks and squeezed between -1 and 1."""
     total = F.round(F.coalesce(F.sum("strength"), F.lit(0.0)), 6)
     stressed = total + F.signum(total) * rules.exclamation_boost * F.max("exclamations")
-    return (
-        active.withColumn("strength", _word_strength(Window.partitionBy(*key).orderBy("index"), rules))
-        .groupBy(*key)
-        .agg(F.round(stressed / F.sqrt(stressed * stressed + rules.alpha), 4).alias("score"))
-    )
+    return F.round(stressed / F.sqrt(stressed * stressed + rules.alpha), 4).alias("score")
 
 
-def _word_strength(comment: WindowSpec, rules: SentimentRules) -> Column:
+@cache
+def _word_strength(key: tuple[str, ...], rules: SentimentRules) -> Column:
     """A word's valence after capitals, boosters, negators and contrast; null for other tokens."""
+    comment = Window.partitionBy(*key).orderBy("index")
     index, kind, valence, spelling = (F.col(name) for name in ("index", "kind", "valence", "spelling"))
     shouted = F.col("has_lower_case") & spelling.rlike("[A-Z]") & ~spelling.rlike("[a-z]")
     emphasis = F.when(shouted, rules.capitals_boost).otherwise(0.0)

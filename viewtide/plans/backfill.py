@@ -6,6 +6,7 @@ The jobs take the exports as frames of raw cells with a ``line_no``, as ``read_l
 import logging
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from viewtide.functions.numbers import whole_number
 from viewtide.functions.times import ingest_timestamp, parse_utc
 from viewtide.operators.rows import dedupe_first, union_all, with_computed
 from viewtide.sources.csv_records import read_csv_records
+from viewtide.sources.overlap import side_by_side
 from viewtide.sources.scratch import stage
 from viewtide.sources.store import CATALOGUE, HISTORY, LEGACY, LEGACY_REJECTS, Load, Store
 from viewtide.sources.tables import conform
@@ -66,9 +68,16 @@ def import_legacy(store: Store, master: DataFrame, daily: DataFrame, added_at: d
     """Load both exports whole. One id that is already stored refuses it all with ``CatalogueKeyError``."""
     load = Load(store, LEGACY)
     master = stage(null_missing_cells(master))
-    load.append_videos(legacy_videos(master, added_at))
-    load.append_statistics(conform_legacy_statistics(null_missing_cells(daily)))
-    load.append(LEGACY_REJECTS, _set_aside(master, "master", _lacks_id()))
+    videos = load.checked_videos(legacy_videos(master, added_at))
+
+    def append_master() -> None:
+        load.append(CATALOGUE, videos, is_arranged=True)
+        load.append(LEGACY_REJECTS, _set_aside(master, "master", _lacks_id()))
+
+    def append_daily() -> None:
+        load.append_statistics(conform_legacy_statistics(null_missing_cells(daily)))
+
+    side_by_side(store.spark, append_master, append_daily)
     load.publish()
     imported = Imported(load.appended[CATALOGUE], load.appended[HISTORY])
     log.info("imported %d videos and %d snapshots", *imported)
@@ -126,7 +135,12 @@ def export_records(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 def null_missing_cells(export: DataFrame) -> DataFrame:
     """Turn every spelling of a missing cell into null."""
     cells = [name for name in export.columns if name != "line_no"]
-    return export.withColumns({name: _unless_missing(F.col(name)) for name in cells})
+    return export.withColumns({name: _cell(name) for name in cells})
+
+
+@cache
+def _cell(name: str) -> Column:
+    return _unless_missing(F.col(name))
 
 
 def legacy_videos(master: DataFrame, added_at: datetime | None = None) -> DataFrame:
@@ -143,8 +157,12 @@ def rename_legacy_master(master: DataFrame) -> DataFrame:
 
 def apply_legacy_defaults(videos: DataFrame, added_at: datetime) -> DataFrame:
     """Set ``LEGACY_DEFAULTS`` and ``added_at``, over any export column of the same name."""
-    constants = {name: F.lit(value).cast(schemas.VIDEOS[name].dataType) for name, value in LEGACY_DEFAULTS.items()}
-    return videos.withColumns(constants | {"added_at": ingest_timestamp(F.lit(added_at))})
+    return videos.withColumns(_typed_defaults() | {"added_at": ingest_timestamp(F.lit(added_at))})
+
+
+@cache
+def _typed_defaults() -> dict[str, Column]:
+    return {name: F.lit(value).cast(schemas.VIDEOS[name].dataType) for name, value in LEGACY_DEFAULTS.items()}
 
 
 def conform_legacy_statistics(daily: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from viewtide import schemas
 from viewtide.feeds.polls import PollBatch
 from viewtide.feeds.responses import Landed, all_rejects, select_requested
 from viewtide.sources.observed import measure
+from viewtide.sources.overlap import side_by_side
 from viewtide.sources.store import CATALOGUE, FEED_REJECTS, POLL_LOG, POLLED, Load, Store
 from viewtide.sources.tables import empty_table
 
@@ -15,6 +16,7 @@ def ingest_polls(store: Store, markers: DataFrame, landed: Landed, lexicon: Data
     """Apply the marked polls that the store has not logged yet, and return their log rows.
 
     All of them go in as one load. If the job stops, the store is as it was: just run it again.
+    The catalogue is written while the history and the log are, since neither side reads the other.
     """
     load, pending = Load(store, POLLED), markers.select("poll_id")
     span = _span(pending)
@@ -26,20 +28,29 @@ def ingest_polls(store: Store, markers: DataFrame, landed: Landed, lexicon: Data
     # The range reaches the Parquet scans, which then skip the row groups of polls that are long done.
     landed = {feed: rows.where(F.col("poll_id").between(*span)) for feed, rows in landed.items()}
 
-    n_known = load.row_count(CATALOGUE)
-    batch = write_new_videos(load, pending, landed, lexicon)
-    log = load.append(POLL_LOG, batch.ingest_counts(load.append_statistics(batch.snapshots()), n_known))
+    n_known, batch = load.row_count(CATALOGUE), _validated(load, pending, landed)
+    _, log = side_by_side(
+        store.spark,
+        lambda: _append_videos(load, batch, lexicon),
+        lambda: load.append(POLL_LOG, batch.ingest_counts(load.append_statistics(batch.snapshots()), n_known)),
+    )
     load.publish()
     return log
 
 
-def write_new_videos(load: Load, polls: DataFrame, landed: Landed, lexicon: DataFrame) -> PollBatch:
+def write_new_videos(load: Load, polls: DataFrame, landed: Landed, lexicon: DataFrame) -> DataFrame:
     """The first half of an ingest: validate the polls, keep their rejects and append their videos."""
+    return _append_videos(load, _validated(load, polls, landed), lexicon)
+
+
+def _validated(load: Load, polls: DataFrame, landed: Landed) -> PollBatch:
     rejects = load.append(FEED_REJECTS, select_requested(all_rejects(landed), polls.select("poll_id")))
-    batch = PollBatch(polls, landed, rejects, load.video_ids)
+    return PollBatch(polls, landed, rejects, load.video_ids)
+
+
+def _append_videos(load: Load, batch: PollBatch, lexicon: DataFrame) -> DataFrame:
     # The batch has one row for each id that its probe of the catalogue did not find, so the key needs no second check.
-    load.append(CATALOGUE, batch.catalogue_rows(lexicon))
-    return batch
+    return load.append(CATALOGUE, batch.catalogue_rows(lexicon))
 
 
 def _span(polls: DataFrame) -> tuple[int, int] | None:

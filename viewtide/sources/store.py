@@ -116,6 +116,7 @@ class Load:
     """Changes to a store that stay invisible until ``publish``. Each append returns its rows as read back.
 
     ``parts`` and ``receipts`` are those of the manifest to come, and ``appended`` counts the new rows by table.
+    Appends to different tables may run at the same time.
     """
 
     def __init__(self, store: Store, origin: str):
@@ -136,6 +137,10 @@ class Load:
 
     def append_videos(self, videos: DataFrame) -> DataFrame:
         """Append to the catalogue in the order of the ids, or write nothing and raise if that would break its key."""
+        return self.append(CATALOGUE, self.checked_videos(videos), is_arranged=True)
+
+    def checked_videos(self, videos: DataFrame) -> DataFrame:
+        """The videos arranged in ranges of ids, or ``CatalogueKeyError`` if they would break the catalogue's key."""
         ids, is_broken = videos.groupBy("video_id").count(), F.col("video_id").isNull() | (F.col("count") > 1)
         example = F.min(F.when(is_broken, F.col("video_id")))
         found = measure(ids, n_rows=F.count("*"), n_bad=F.count_if(is_broken), example=example)
@@ -145,7 +150,7 @@ class Load:
         if found["n_bad"]:
             complaint = "{n_bad} video ids are null, repeated or already stored, such as {example!r}"
             raise CatalogueKeyError(complaint.format(**found))
-        return self.append(CATALOGUE, _in_id_ranges(videos, found["n_rows"]), is_arranged=True)
+        return _in_id_ranges(videos, found["n_rows"])
 
     def append_statistics(self, snapshots: DataFrame) -> DataFrame:
         """Append to the history, which has no key: repeats and orphans are accepted."""
