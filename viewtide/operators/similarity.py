@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.rows import top_k, union_all, with_computed
 from viewtide.operators.skew import lookup, spread
-from viewtide.sources.scratch import release, stage
+from viewtide.sources.scratch import release, stage, stage_observing
 
 # A trial is worth its pass if some stem has this many times the partners that it tries.
 _TRIAL_FROM = 4
@@ -132,19 +132,34 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 
 def _file_under_stems(sets: DataFrame, viable: Column, kept_per_kind: int, split_above: int) -> tuple[DataFrame, int]:
-    """All filings, and the most partners of a crowded stem that could not be split."""
-    settled, most_partners = [], 0
+    """All filings, and the most partners of a crowded stem that was not split.
+
+    Splitting ends once the stems that gain nothing by it hold half of the work: no further pass could then halve it.
+    """
+    pays = F.col("split") < F.col("work")
+    balance = {
+        "open_work": F.zeroifnull(F.sum(F.when(pays, F.col("work")))),
+        "fixed_work": F.zeroifnull(F.sum(F.when(~pays, F.col("work")))),
+        "partners": F.zeroifnull(F.max(F.when(~pays, F.col("partners")))),
+    }
+    settled, most_partners, fixed_work = [], 0, 0.0
     filings = _lengthen_stems(sets, viable)
     while True:
-        crowded = stage(_workload(filings, kept_per_kind).where(F.col("partners") > split_above))
-        if crowded.isEmpty():
+        crowded = _workload(filings, kept_per_kind).where(F.col("partners") > split_above)
+        crowded, largest = stage_observing(crowded, partners=F.max("partners"))
+        if not largest["partners"]:
+            release(crowded)
             return union_all([*settled, filings]), most_partners
         longer = _lengthen_stems(lookup(filings, crowded.select("stem"), ["stem"], "left_semi"), viable)
         parent = F.slice("stem", 1, F.size("stem") - 1)
         work_if_split = _workload(longer, kept_per_kind).groupBy(parent.alias("stem")).agg(F.sum("work").alias("split"))
-        weighed = stage(crowded.join(work_if_split, "stem"))
-        splits = weighed.where("split < work").select("stem", "split")
-        most_partners = max(most_partners, weighed.where("split >= work").agg(F.max("partners")).first()[0] or 0)
+        weighed, totals = stage_observing(crowded.join(work_if_split, "stem"), **balance)
+        fixed_work += totals["fixed_work"]
+        if totals["open_work"] <= fixed_work:
+            release(crowded, longer, weighed)
+            return union_all([*settled, filings]), max(most_partners, largest["partners"])
+        release(crowded)
+        splits, most_partners = weighed.where(pays).select("stem", "split"), max(most_partners, totals["partners"])
 
         # A stem that is split stays only for the pairs that share nothing beyond it.
         rest = F.when(F.col("split").isNull(), F.col("rest")).otherwise(_no_items())
