@@ -5,7 +5,8 @@ import pytest
 from tests.executions import recorded
 from tests.rows import chart, comments, counters, details, marker, response, values, video
 from viewtide import schemas
-from viewtide.feeds.responses import read_feeds
+from viewtide.feeds.flatten import flatten_videos
+from viewtide.feeds.responses import VIDEOS, read_feeds, sound_items
 from viewtide.plans import queries
 from viewtide.plans.consolidation import consolidate_store
 from viewtide.plans.ingest import ingest_polls
@@ -99,6 +100,22 @@ def test_a_stop_between_the_two_writes_needs_no_repair(store, tables, tmp_path,
     assert_each_poll_landed_once(store)
 
 
+def test_a_stop_during_validation_publishes_nothing_that_was_discovered(store, tables, monkeypatch):
+    def stop(*_):
+        raise ConnectionError("the cluster went away")
+
+    before = store.manifest()
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Load, "append", stop)
+        ingest(store, tables)
+    assert store.manifest() == before
+
+
+def test_flattened_details_leave_the_optimizer_few_constraints(tables):
+    flat = flatten_videos(sound_items(tables.read(VIDEOS.table), VIDEOS))
+    assert flat._jdf.queryExecution().optimizedPlan().constraints().size() < len(flat.columns)
+
+
 def test_an_ingest_takes_few_spark_jobs(spark, sample_dir):
     with recorded(spark) as run:
         queries.ingest_polls(spark, sample_dir)

@@ -5,6 +5,10 @@ next is which videos are stored, and a video is stored by the first poll that bo
 has its details: a minimum per video.
 """
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +35,7 @@ from viewtide.operators.probe import rows_with_keys
 from viewtide.operators.rows import dedupe_first, dedupe_last, union_all
 from viewtide.operators.skew import lookup, spread
 from viewtide.session import shuffle_partitions
+from viewtide.sources.overlap import side_by_side
 from viewtide.sources.scratch import stage, stage_observing
 from viewtide.sources.tables import Tables
 
@@ -62,30 +67,42 @@ def unfinished_polls(markers: DataFrame, landed: Landed) -> DataFrame:
 def videos_to_add(tables: Tables) -> DataFrame:
     """The catalogue rows that ingesting a folder's finished polls would add. No store is touched."""
     landed = read_feeds(tables)
-    polls = PollBatch(tables.read("poll_markers"), landed, all_rejects(landed), tables.videos)
+    polls = PollBatch(tables.read("poll_markers"), landed, tables.videos)
     return polls.catalogue_rows(tables.lexicon)
 
 
+class _Discovery(NamedTuple):
+    """The polls' ``trending`` videos, aborted polls included, and the probe for the ids that are ``stored``."""
+
+    trending: DataFrame
+    stored: AbstractContextManager[DataFrame]
+
+
 class PollBatch:
     """Finished ``polls`` set against the ``known`` video ids. A poll with a fatal reject is aborted.
 
     Three tables are staged, each because it is read more than once: the polls' outcomes, their trending videos,
     and the videos that are stored or that they add. What else the log needs is observed while these are written.
+    The charts are read while the feeds are validated. ``keep_rejects`` may store the rejects and return them.
     """
 
-    def __init__(self, polls: DataFrame, landed: Landed, rejects: DataFrame, known: DataFrame):
+    def __init__(
+        self,
+        polls: DataFrame,
+        landed: Landed,
+        known: DataFrame,
+        keep_rejects: Callable[[DataFrame], DataFrame] = lambda rejects: rejects,
+    ):
         self._landed = landed
-        # The log's running total is taken in blocks of about equally many polls, each opening with the sum before it.
-        n_blocks = min(shuffle_partitions(polls.sparkSession), _MOST_BLOCKS)
-        starts = F.percentile_approx("poll_id", [block / n_blocks for block in range(n_blocks)])
-        self._outcomes, seen = stage_observing(_outcomes(polls, rejects), starts=starts)
-        self._block_starts = sorted(set(seen["starts"] or [0]))
+        (self._outcomes, self._block_starts), (self._trending, probe) = side_by_side(
+            polls.sparkSession,
+            lambda: _staged_outcomes(polls, keep_rejects(all_rejects(landed))),
+            lambda: self._discover(polls, known),
+        )
         self._applied = self._outcomes.where(F.col("status") == "applied").select("poll_id")
-        self._trending = stage(self._charted())
 
         sums = {str(start): F.count_if(F.col("poll_id") < start) for start in self._block_starts}
-        ids = union_all(rows.select("video_id") for rows in (self._trending, self._sightings(COUNTERS)))
-        with rows_with_keys(known.select("video_id"), ids) as stored:
+        with probe as stored:
             self._videos, added_before = stage_observing(self._first_arrivals(stored), **sums)
         self._added_before = [added_before[name] for name in sums]
         self._added = self._videos.where(F.col("poll_id").isNotNull())
@@ -118,14 +135,16 @@ class PollBatch:
         """
         trending = self._with_is_stored(self._trending).withColumn("new_count", ~F.col("is_stored"))
         counted = {
+            "n_applied": self._applied,
             "trending_count": trending,
             "videos_saved": self._added.select("poll_id"),
             "snapshots_saved": snapshots.select("poll_id"),
         }
         tallies = (
-            union_all([self._applied, *(rows.withColumn(name, F.lit(True)) for name, rows in counted.items())])
+            union_all(rows.withColumn(name, F.lit(True)) for name, rows in counted.items())
             .groupBy("poll_id")
             .agg(*(F.count_if(name).alias(name) for name in (*counted, "new_count", *_REGION_COUNTS.values())))
+            .where("n_applied > 0")
         )
         block = F.size(F.filter(F.lit(self._block_starts), lambda start: start <= F.col("poll_id"))) - 1
         in_block = F.sum("videos_saved").over(Window.partitionBy("block").orderBy("poll_id")) - F.col("videos_saved")
@@ -141,16 +160,21 @@ class PollBatch:
         """A feed's bare poll and video ids: a cheap census of its join keys."""
         return self._landed[feed].select("poll_id", F.explode("items.id").alias("video_id"))
 
-    def _charted(self) -> DataFrame:
-        """One row per applied poll and video on its charts, with a flag for each region."""
+    def _discover(self, polls: DataFrame, known: DataFrame) -> _Discovery:
+        trending = stage(self._charted(polls))
+        ids = union_all(rows.select("video_id") for rows in (trending, self._sightings(COUNTERS)))
+        return _Discovery(trending, rows_with_keys(known.select("video_id"), ids))
+
+    def _charted(self, polls: DataFrame) -> DataFrame:
+        """One row per poll and video on its charts, with a flag for each region."""
         in_region = (F.max(F.col("region") == region).alias(name) for region, name in _REGION_COUNTS.items())
         # The aggregate absorbs the copies of a chart, so they need no shuffle of their own.
         sightings = top_chart_entries(self._landed[CHARTS]).groupBy(*_SIGHTING).agg(*in_region)
-        return lookup(sightings, self._applied, ["poll_id"], "left_semi", census=self._landed[CHARTS])
+        return lookup(sightings, polls.select("poll_id"), ["poll_id"], "left_semi", census=self._landed[CHARTS])
 
     def _first_arrivals(self, stored: DataFrame) -> DataFrame:
         """Each ``stored`` id with no poll, and for any other the earliest details of a poll in which it trended."""
-        details = flatten_videos(sound_items(self._landed[VIDEOS], VIDEOS))
+        details = flatten_videos(sound_items(select_requested(self._landed[VIDEOS], self._applied), VIDEOS))
         details = lookup(details, self._trending.select(*_SIGHTING), _SIGHTING, "left_semi", self._sightings(VIDEOS))
         return dedupe_first(union_all([stored, details]), ["video_id"], ["poll_id", "response_id", "position"])
 
@@ -162,6 +186,14 @@ class PollBatch:
         return joined.select(*sightings.columns, is_stored.alias("is_stored"))
 
 
+def _staged_outcomes(polls: DataFrame, rejects: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The ``_outcomes``, and where blocks of about equally many polls start. The log's running total goes by these."""
+    n_blocks = min(shuffle_partitions(polls.sparkSession), _MOST_BLOCKS)
+    starts = F.percentile_approx("poll_id", [block / n_blocks for block in range(n_blocks)])
+    outcomes, seen = stage_observing(_outcomes(polls, rejects), starts=starts)
+    return outcomes, sorted(set(seen["starts"] or [0]))
+
+
 def _outcomes(polls: DataFrame, rejects: DataFrame) -> DataFrame:
     """The ``status`` of each distinct one of ``polls``."""
     marks = union_all([polls.select("poll_id", F.lit(True).alias("is_finished")), rejects.select("poll_id", "fatal")])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.feeds import charts, comments, discovery, flatten
 from viewtide.feeds.polls import PollBatch, unfinished_polls
-from viewtide.feeds.responses import all_rejects, read_feeds
+from viewtide.feeds.responses import read_feeds
 from viewtide.operators.rows import union_all
 from viewtide.sources.tables import Tables
 
@@ -56,5 +56,5 @@ def ingest_poll_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the ingest: the log row that each poll would get, unfinished polls included."""
     tables = Tables(spark, data_dir)
     markers, landed = tables.read("poll_markers"), read_feeds(tables)
-    batch = PollBatch(markers, landed, all_rejects(landed), tables.videos)
+    batch = PollBatch(markers, landed, tables.videos)
     return union_all([batch.ingest_counts(batch.snapshots(), tables.videos.count()), unfinished_polls(markers, landed)])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.numbers import is_counter
-from viewtide.operators.rows import arrival_lane, first_arrivals, union_all
+from viewtide.operators.rows import arrival_lane, first_arrivals, union_all, with_computed
 from viewtide.operators.skew import lookup
 from viewtide.schemas import TABLES
 from viewtide.sources.observed import measure
@@ -135,7 +135,8 @@ def page_is_sound(feed: Feed) -> Column:
 def sound_items(responses: DataFrame, feed: Feed) -> DataFrame:
     """One row per usable ``item`` of a successful response, with its ``position`` from 1."""
     items = explode_items(responses.where(F.col("error").isNull()), first_page(feed))
-    return items.where(_defect_of_item(feed).isNull()).drop("error")
+    # From a filter on the fields themselves, the optimizer would infer one for every subset of their later aliases.
+    return with_computed(items, "defect", _defect_of_item(feed)).where("defect IS NULL").drop("error", "defect")
 
 
 def rejects(responses: DataFrame, feed: Feed) -> DataFrame:

@@ -1,7 +1,7 @@
 """Finding a batch's keys in a large table at a cost that follows the batch, not the table."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +20,24 @@ _PUSHDOWN_SETTINGS = {
 }
 
 
-@contextmanager
-def rows_with_keys(table: DataFrame, keys: DataFrame) -> Iterator[DataFrame]:
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> AbstractContextManager[DataFrame]:
     """The rows of ``table`` that match the one text column of ``keys``. Write or collect them within the block.
 
     Up to ``MOST_PUSHED_KEYS`` distinct keys become a filter that the scan hands to Parquet, which skips the files,
     row groups and pages whose ranges hold none of them. More are joined, by broadcast while their stored size is
     within the session's limit. Only beyond that is the table shuffled. The rows are the same in all three cases.
+    The keys are read by this call, so the block may be entered later and by another thread.
     """
     (name,) = keys.columns
     wanted, totals = stage_observing(keys.dropna().distinct(), n=F.count("*"))
     if totals["n"] > MOST_PUSHED_KEYS:
-        yield table.join(wanted, name, "left_semi")
-        return
+        return nullcontext(table.join(wanted, name, "left_semi"))
     literals = sorted(f"string(X'{digits}')" for (digits,) in wanted.select(F.hex(name)).collect())
     lists = (", ".join(literals[at : at + _KEYS_PER_LIST]) for at in range(0, len(literals), _KEYS_PER_LIST))
-    with overridden(table.sparkSession, _PUSHDOWN_SETTINGS):
-        yield table.where(" OR ".join(f"{name} IN ({listed})" for listed in lists) or "false")
+    return _pushed_down(table.where(" OR ".join(f"{name} IN ({listed})" for listed in lists) or "false"))
+
+
+@contextmanager
+def _pushed_down(rows: DataFrame) -> Iterator[DataFrame]:
+    with overridden(rows.sparkSession, _PUSHDOWN_SETTINGS):
+        yield rows

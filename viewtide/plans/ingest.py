@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtide import schemas
 from viewtide.feeds.polls import PollBatch
-from viewtide.feeds.responses import Landed, all_rejects, select_requested
+from viewtide.feeds.responses import Landed, select_requested
 from viewtide.sources.observed import measure
 from viewtide.sources.overlap import side_by_side
 from viewtide.sources.store import CATALOGUE, FEED_REJECTS, POLL_LOG, POLLED, Load, Store
@@ -44,8 +44,10 @@ def write_new_videos(load: Load, polls: DataFrame, landed: Landed, lexicon: Data
 
 
 def _validated(load: Load, polls: DataFrame, landed: Landed) -> PollBatch:
-    rejects = load.append(FEED_REJECTS, select_requested(all_rejects(landed), polls.select("poll_id")))
-    return PollBatch(polls, landed, rejects, load.video_ids)
+    def keep(rejects: DataFrame) -> DataFrame:
+        return load.append(FEED_REJECTS, select_requested(rejects, polls.select("poll_id")))
+
+    return PollBatch(polls, landed, load.video_ids, keep)
 
 
 def _append_videos(load: Load, batch: PollBatch, lexicon: DataFrame) -> DataFrame:
