@@ -75,6 +75,24 @@ def test_many_long_urls_with_the_same_tokens_do_not_swamp_the_search(spark):
     assert rules == [(["host:a"], "block"), (["host:b"], "allow")]
 
 
+def test_no_rule_hides_among_the_many_tokens_of_long_urls(spark):
+    # Half of the URLs carry twenty words that each say a little. Alone, 'red' and 'left' say nothing.
+    draw, rows = random.Random(3), []
+    for number in range(400):
+        colour, side = ["red", "blue"][number % 2], ["left", "right"][number // 2 % 2]
+        is_bad = (colour == "red") == (side == "left")
+        crowd = [f"w{n}" for n in range(20) if draw.random() < (0.9 if is_bad else 0.8)]
+        path = [colour, side, *crowd] if number < 200 else ["short", "spam" if is_bad else "ham"]
+        # This pair has its support only from short and long URLs together.
+        path += ["thin", "ice"] if is_bad and 188 <= number < 212 else [draw.choice(["thin", "ice"])]
+        rows.append((f"https://site.example/{'-'.join(path)}/{number}", is_bad))
+    expected = _plain_rules(rows, Mining())
+    assert {(("path:left", "path:red"), "block"), (("path:ice", "path:thin"), "block")} <= set(expected)
+    mined = learn_url_rules(table(spark, rows, LABELLED)).collect()
+    assert {(tuple(r.antecedent), r.verdict): (r.support, r.confidence) for r in mined} == expected
+    assert len(mined) == len(expected)
+
+
 def test_listed_rules_and_odd_rows(spark):
     listed = [("A.example", "/x", "block"), ("b.a.example", "/x", "allow"), ("c.example", None, "block")]
     listed += [("c.example", "", "allow"), (None, "/", "block"), ("example", "/", None)]

@@ -3,16 +3,23 @@
 FP-growth proposes the token combinations that are frequent among the blocked or the allowed URLs. Their support
 and confidence are then counted over all labelled URLs, and the weak and the redundant ones are pruned. Rules meet
 URLs through an inverted index that files each rule under its rarest token. No Python runs on executors.
+
+FP-growth lists every subset of a frequent set, however short the rules may be. So the combinations in URLs with very
+many frequent tokens are proposed level by level instead (Agrawal and Srikant, VLDB 1994). A combination either occurs
+in such a URL or has all its support among the others, so that between them no rule is missed.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewtide.operators.rows import union_all
 from viewtide.operators.skew import lookup
 from viewtide.session import shuffle_partitions
 from viewtide.sources.scratch import stage, stage_observing
@@ -27,15 +34,14 @@ class Mining:
     """A rule has at most ``max_rule_tokens`` and is right for the share ``min_confidence`` of the URLs that it fits.
     Those must be the share ``min_support`` of all labelled URLs, and ``min_urls`` at least.
 
-    FP-growth lists every subset of a frequent set. So a URL offers it only the ``max_url_tokens`` of its frequent
-    tokens that say most about the label, which bounds the search. Counting and matching use all tokens.
+    A URL with more than ``max_tree_tokens`` frequent tokens is searched by levels. The rules are the same either way.
     """
 
     min_support: float = 0.002
     min_urls: int = 10
     min_confidence: float = 0.8
     max_rule_tokens: int = 3
-    max_url_tokens: int = 12
+    max_tree_tokens: int = 12
 
 
 def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
@@ -43,20 +49,22 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     A rule is left out if one with a token less is as confident. No examples give no rules.
     """
-    blocked = F.count_if(F.col("verdict") == BLOCK)
-    examples, totals = stage_observing(examples.select("url", "tokens", "verdict"), n=F.count("*"), blocked=blocked)
+    examples, totals = stage_observing(examples.select("url", "tokens", "verdict"), n=F.count("*"))
     least = max(mining.min_urls, math.ceil(mining.min_support * totals["n"]), 1)
     if totals["n"] < least:
         return empty_table(examples.sparkSession, StructType.fromDDL(RULES))
 
     uses = examples.select("url", "verdict", F.explode("tokens").alias("token"))
-    surprise = F.pow(blocked - F.count("*") * (totals["blocked"] / totals["n"]), 2) / F.count("*")
-    counts = uses.groupBy("token").agg(F.count("*").alias("n"), surprise.alias("surprise"))
-    frequent = stage(counts.where(F.col("n") >= least))
-    candidates = _indexed(_frequent_sets(lookup(uses, frequent, ["token"]), least, mining), frequent)
-
-    tallies = matching_rules(examples, stage(candidates)).groupBy("token", "antecedent")
-    tallies = stage(tallies.agg(F.count("*").alias("n"), blocked.alias("blocked")))
+    frequent = stage(uses.groupBy("token").agg(*_tally()).where(_has_support(least)))
+    baskets = lookup(uses, frequent, ["token"], "left_semi").groupBy("url", "verdict")
+    baskets = baskets.agg(F.sort_array(F.collect_list("token")).alias("tokens")).drop("url")
+    is_long = F.size("tokens") > mining.max_tree_tokens
+    baskets, sizes = stage_observing(baskets, short=F.count_if(~is_long), long=F.count_if(is_long))
+
+    tallies = _tallied(_frequent_sets(baskets.where(~is_long), sizes["short"], least, mining), baskets, frequent)
+    if sizes["long"]:
+        levels = _levels(baskets, is_long, frequent.withColumn("n_of_parent", F.lit(totals["n"])), least)
+        tallies = stage(union_all([tallies, *islice(levels, mining.max_rule_tokens)]).distinct())
     sides = F.stack(F.lit(2), F.lit(BLOCK), "blocked", F.lit(ALLOW), F.col("n") - F.col("blocked"))
     rules = tallies.select("*", sides.alias("verdict", "support")).withColumn("confidence", F.expr("support / n"))
     strong = rules.where((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence))
@@ -69,14 +77,52 @@ def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return postings.where(F.forall("antecedent", lambda token: F.array_contains("tokens", token)))
 
 
-def _frequent_sets(uses: DataFrame, least: int, mining: Mining) -> DataFrame:
+def _tally() -> tuple[Column, Column]:
+    return F.count("*").alias("n"), F.count_if(F.col("verdict") == BLOCK).alias("blocked")
+
+
+def _has_support(least: int) -> Column:
+    return F.greatest("blocked", F.col("n") - F.col("blocked")) >= least
+
+
+def _tallied(candidates: DataFrame, baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each distinct candidate with its rarest ``token``, the ``n`` baskets that it fits and the ``blocked`` ones."""
+    indexed = stage(_indexed(candidates, frequent))
+    return stage(matching_rules(baskets, indexed).groupBy(*indexed.columns).agg(*_tally()))
+
+
+def _levels(baskets: DataFrame, is_long: Column, frequent: DataFrame, least: int) -> Iterator[DataFrame]:
+    """The tallies of the single tokens, and then of the pairs, triples and so on that occur in the long baskets.
+
+    A set grows only while it has support, fits both verdicts, and fits fewer baskets than each set with a token less.
+    Every rule that contains any other set is too rare or redundant, as with tokens that always come together.
+    """
+    long_baskets, tokens = stage(baskets.where(is_long).select("tokens").distinct()), frequent.select("token", "n")
+    can_grow = _has_support(least) & F.expr("blocked > 0 AND blocked < n AND n < n_of_parent")
+    later = F.filter("tokens", lambda token: token > F.element_at("antecedent", -1))
+    level = frequent.withColumn("antecedent", F.array("token"))
+    while True:
+        yield level.drop("n_of_parent")
+        growing = level.where(can_grow)
+        if growing.isEmpty():
+            return
+        grown = matching_rules(long_baskets, growing).select("antecedent", F.explode(later).alias("added"))
+        grown = stage(grown.select(F.array_append("antecedent", F.col("added")).alias("antecedent")).distinct())
+        parents = growing.select(F.col("antecedent").alias("parent"), "n")
+        candidates = (
+            lookup(grown.withColumn("parent", _each_parent()), parents, ["parent"])
+            .groupBy("antecedent")
+            .agg(F.min("n").alias("n_of_parent"), F.count("*").alias("n_parents"))
+            .where(F.col("n_parents") == F.size("antecedent"))
+        )
+        level = _tallied(candidates.drop("n_parents"), baskets, tokens)
+
+
+def _frequent_sets(baskets: DataFrame, n_baskets: int, least: int, mining: Mining) -> DataFrame:
     """Each sorted ``antecedent`` that FP-growth finds ``least`` times together with one verdict."""
-    telling = F.sort_array(F.collect_list(F.struct("surprise", "token")), asc=False)["token"]
-    items = F.array_append(F.slice(telling, 1, mining.max_url_tokens), _item(F.col("verdict")))
-    baskets = uses.groupBy("url", "verdict").agg(items.alias("items")).select("items")
-    baskets, totals = stage_observing(baskets, n=F.count("*"))
-    support = (least - 0.5) / max(totals["n"], least)
-    model = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(uses.sparkSession)).fit(baskets)
+    items = baskets.select(F.array_append("tokens", _item(F.col("verdict"))).alias("items"))
+    support = (least - 0.5) / max(n_baskets, least)
+    model = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets.sparkSession)).fit(items)
     antecedent = F.sort_array(F.array_except("items", F.array(_item(F.lit(ALLOW)), _item(F.lit(BLOCK)))))
     sets = model.freqItemsets.where(F.size("items").between(2, mining.max_rule_tokens + 1))
     return sets.where(F.size(antecedent) < F.size("items")).select(antecedent.alias("antecedent"))
@@ -88,14 +134,18 @@ def _item(verdict: Column) -> Column:
 
 
 def _indexed(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Each distinct ``antecedent`` with its rarest ``token``."""
+    """Each distinct candidate with the rarest ``token`` of its ``antecedent``."""
     members = lookup(stage(candidates).withColumn("token", F.explode("antecedent")), frequent, ["token"])
-    return members.groupBy("antecedent").agg(F.min_by("token", F.struct("n", "token")).alias("token"))
+    return members.groupBy(*candidates.columns).agg(F.min_by("token", F.struct("n", "token")).alias("token"))
+
+
+def _each_parent() -> Column:
+    """A row for each way to take one token out of the ``antecedent``."""
+    return F.explode(F.transform("antecedent", lambda token: F.array_except("antecedent", F.array(token))))
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
-    shorter = F.explode(F.transform("antecedent", lambda token: F.array_except("antecedent", F.array(token))))
     parents = rules.select(F.col("antecedent").alias("parent"), "verdict", F.col("confidence").alias("to_beat"))
-    compared = lookup(rules.withColumn("parent", shorter), parents, ["parent", "verdict"], "left")
+    compared = lookup(rules.withColumn("parent", _each_parent()), parents, ["parent", "verdict"], "left")
     bars = compared.groupBy(*rules.columns).agg(F.zeroifnull(F.max("to_beat")).alias("to_beat"))
     return bars.where("confidence > to_beat").drop("to_beat")
