@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.llm.corpora import table, with_clashes
 from tests.rows import values
@@ -49,7 +50,29 @@ def test_cells_come_by_summed_distance():
     random = np.random.default_rng(2)
     books, query = list(random.normal(size=(2, 9, 3))), random.normal(size=6)
     distances = -np.add.outer(books[0] @ query[:3], books[1] @ query[3:]).ravel()
-    assert list(Grid(books, np.full(81, 2)).traverse(query)) == list(zip(np.argsort(distances), range(0, 162, 2)))
+    cells, passed, found = zip(*Grid(books, np.full(81, 2)).traverse(query))
+    assert list(zip(cells, passed)) == list(zip(np.argsort(distances), range(0, 162, 2)))
+    assert np.allclose(found, np.sort(distances))
+
+
+@pytest.mark.parametrize("n_entries", [1, 40, 10_000])
+@pytest.mark.parametrize("second_half", [1, 0])
+def test_the_reach_picks_the_cells_and_blocks_that_the_heap_visits(n_entries, second_half):
+    random = np.random.default_rng(4)
+    grid = Grid(list(random.normal(size=(2, 9, 3))), random.choice([0, 1, 3, 25], 81))
+    # Where its second half is zero, a query is equally far from all the cells of a row.
+    query, occupied = random.normal(size=6) * np.repeat([1, second_half], 3), np.flatnonzero(grid.sizes)
+    cells, reach = grid.nearest_cells(query, n_entries)
+    assert sorted(cells) == occupied[grid.distances(query[None], occupied)[0] <= reach].tolist()
+    assert grid.entries_before(query, cells)[-1] < min(n_entries, grid.sizes.sum()) <= grid.sizes[cells].sum()
+    places = np.flatnonzero(np.isin(np.repeat(np.arange(81), grid.sizes), cells))
+    assert grid.blocks_of_cells(cells, 7).tolist() == sorted(set(places // 7))
+
+
+def test_double_precision_is_kept(spark):
+    vectors = {1: [1.0, 1.0], 2: [1.0, 1.0 + 1e-12], 3: [1.0, 1.0 + 2e-12]}
+    index = build_index(table(spark, list(vectors.items()), "vec_id long, embedding array<double>"))
+    assert values(search(index, index.entries, 2, 3)) == _brute_force(vectors, vectors, 2)
 
 
 def test_a_full_cell_in_many_blocks_keeps_ties_in_order(spark, without_broadcasts):

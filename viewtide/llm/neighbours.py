@@ -3,7 +3,8 @@
 Each half of a vector is quantised with its own codebook, and the two centroids name its cell
 (Babenko and Lempitsky, CVPR 2012). A query's distance to a cell is the sum of its distances to
 those centroids, taken as negated inner products. A heap yields the cells nearest first until they
-hold enough entries, and those entries are ranked on the original vectors.
+hold enough entries, and those entries are ranked on the original vectors. The distance of the last
+cell is the query's reach: that one number tells any task which of its own cells the query visits.
 
 How many are enough depends on the data, so it is measured against brute force for a few queries.
 """
@@ -13,6 +14,8 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +24,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.workers import prepare_workers, with_derived
-from viewtide.operators.rows import top_k
+from viewtide.operators.rows import top_k, with_computed
 from viewtide.operators.skew import lookup
+from viewtide.session import shuffle_partitions
 from viewtide.sources.scratch import stage
 
 _HITS = "query_id long, vec_id long, score double"
 _HITS_SCHEMA = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+_ROUTE = "reach double, blocks array<long>"
 _ENTRIES_PER_CELL = 48
 _LLOYD_STEPS = 12
-_QUERIES_AT_ONCE = 256
+_SCORES_AT_ONCE = 1 << 21
+_FEWEST_BLOCK_ROWS = 1 << 13
+_MOST_BLOCK_COMPONENTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -39,28 +46,69 @@ class Grid:
     codebooks: list[np.ndarray]
     sizes: np.ndarray
 
-    def traverse(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Each occupied cell, nearest first, with the number of entries in the cells before it."""
-        distances = [-(book @ half) for book, half in zip(self.codebooks, np.array_split(query, 2))]
+    @property
+    def width(self) -> int:
+        return sum(book.shape[1] for book in self.codebooks)
+
+    def distances(self, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The distance from a query, or from each of several, to each of the cells."""
+        (down, across), (rows, columns) = self._half_distances(queries), np.divmod(cells, len(self.codebooks[1]))
+        return down[..., rows] + across[..., columns]
+
+    def traverse(self, query: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Each occupied cell, nearest first, with the number of entries in the cells before it and its distance."""
+        distances = self._half_distances(query)
         rows, columns = (np.argsort(half, kind="stable").tolist() for half in distances)
         down, across = (np.sort(half).tolist() for half in distances)
         heap, passed = [(down[0] + across[0], 0, 0)], 0
         while heap:
-            _, i, j = heapq.heappop(heap)
+            distance, i, j = heapq.heappop(heap)
             cell = rows[i] * len(columns) + columns[j]
             if size := self.sizes.item(cell):
-                yield cell, passed
+                yield cell, passed, distance
                 passed += size
             if j + 1 < len(columns):
                 heapq.heappush(heap, (down[i] + across[j + 1], i, j + 1))
             if j == 0 and i + 1 < len(rows):
                 heapq.heappush(heap, (down[i + 1] + across[0], i + 1, 0))
 
-    def nearest_cells(self, query: np.ndarray, n_entries: int) -> Iterator[int]:
-        for cell, passed in self.traverse(query):
-            if passed >= n_entries:
-                return
-            yield cell
+    def nearest_cells(self, query: np.ndarray, n_entries: int) -> tuple[np.ndarray, float]:
+        """The nearest cells that hold ``n_entries``, and any that tie with the last, with the reach to them all."""
+        cells, reach, rounding = [], -math.inf, 1e-12 * float(np.abs(query).sum() * self._largest_component)
+        for cell, passed, distance in self.traverse(query):
+            if passed < n_entries:
+                reach = distance + rounding
+            elif distance > reach:
+                break
+            cells.append(cell)
+        return np.array(cells, np.int64), reach
+
+    def entries_before(self, query: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For each of the cells, from the nearest on, the number of entries in cells that are nearer still."""
+        bars = np.sort(self.distances(query, cells))
+        places = np.searchsorted(bars, np.add.outer(*self._half_distances(query)).ravel(), "right")
+        return np.bincount(places, self.sizes, len(bars) + 1).cumsum()[:-1].astype(np.int64)
+
+    def block_of_entries(self, cells: np.ndarray, draws: np.ndarray, block_rows: int) -> np.ndarray:
+        """The cells lie end to end and are cut into blocks, so that small cells share one and a full cell has many."""
+        return (self._starts[cells] + draws % self.sizes[cells]) // block_rows
+
+    def blocks_of_cells(self, cells: np.ndarray, block_rows: int) -> np.ndarray:
+        """The distinct blocks that hold entries of these cells."""
+        firsts, lasts = (self.block_of_entries(cells, np.int64(draw), block_rows) for draw in (0, -1))
+        n_blocks = lasts.max(initial=0) + 2
+        return np.flatnonzero(np.cumsum(np.bincount(firsts, None, n_blocks) - np.bincount(lasts + 1, None, n_blocks)))
+
+    def _half_distances(self, queries: np.ndarray) -> list[np.ndarray]:
+        return [-(half @ book.T) for book, half in zip(self.codebooks, np.array_split(queries, 2, axis=-1))]
+
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        return np.cumsum(self.sizes) - self.sizes
+
+    @cached_property
+    def _largest_component(self) -> float:
+        return max(np.abs(book).max() for book in self.codebooks)
 
 
 @dataclass(frozen=True)
@@ -71,19 +119,23 @@ class MultiIndex:
     entries: DataFrame
 
 
-def build_index(embeddings: DataFrame, max_sample: int = 16_384, max_centroids: int = 512) -> MultiIndex:
+def build_index(embeddings: DataFrame, max_sample: int = 16_384, max_centroids: int = 2048) -> MultiIndex:
     """Index every ``embedding``. Only the codebooks are fitted on a sample, of at most ``max_sample`` vectors.
 
     Rows with a null ``vec_id``, and vectors that are null, zero or hold null or non-finite components,
     take no part. Of several vectors with one id the least stands. Short vectors are filled up with zeros.
     Other columns play no part, and no rows give an index in which nothing is found.
+
+    The codebooks grow with the root of the rows. ``max_centroids`` bounds what is broadcast, 8 bytes for each pair.
     """
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision is kept for storage and shuffles. It widens without loss where scores are computed.
+    component = "float" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "double"
+    vector, zero = F.col("embedding").cast(f"array<{component}>"), F.lit(0).cast(component)
     is_usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     usable = embeddings.where(F.col("vec_id").isNotNull() & is_usable)
     vectors = stage(usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(vector).alias("vector")))
     count, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(2))).first()
-    vectors = vectors.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), width - F.size("vector"))))
+    vectors = vectors.withColumn("vector", F.concat("vector", F.array_repeat(zero, width - F.size("vector"))))
 
     sample = _matrix(_draw(vectors, max_sample)["vector"]) if count else np.zeros((1, width))
     n_centroids = min(math.isqrt(count // _ENTRIES_PER_CELL) + 1, max_centroids, len(sample))
@@ -109,7 +161,7 @@ def candidates_for_recall(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _rerank(trials, pa.table(batch), k).to_batches()
+            yield from _rerank(trials, pa.table(batch), k, grid=None).to_batches()
 
     truth = _best(index.entries.mapInArrow(scan, _HITS), k)
     cells_of = defaultdict(list)
@@ -117,37 +169,44 @@ def candidates_for_recall(
         cells_of[query_id].append(cell)
     needed = []
     for trial in trials.to_pylist():
-        passed = dict(index.grid.traverse(np.array(trial["vector"])))
-        needed += [passed[cell] + 1 for cell in cells_of[trial["vec_id"]]]
+        cells = np.array(cells_of[trial["vec_id"]], np.int64)
+        needed.extend(index.grid.entries_before(np.array(trial["vector"]), cells) + 1)
     return int(np.quantile(needed or [0], recall, method="higher"))
 
 
-def search(index: MultiIndex, queries: DataFrame, k: int, n_candidates: int, block_rows: int = 8192) -> DataFrame:
+def search(
+    index: MultiIndex, queries: DataFrame, k: int, n_candidates: int, block_rows: int | None = None
+) -> DataFrame:
     """The ``k`` nearest entries found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     ``queries`` has a unique ``vec_id`` and a ``vector`` like those of the entries. The entry with a query's
     own id is left out, and ties go to the smaller id. With fewer than ``k`` entries all are returned.
-    A task meets about ``block_rows`` entries and queries at most, however full or popular a cell is.
+    A task meets about ``block_rows`` entries and queries at most, however full or popular a cell is. A query is
+    stored once and sent to each block that it visits, so by default blocks grow with the index, up to 32 MB.
     """
-    spark, sizes = queries.sparkSession, index.grid.sizes
+    spark = queries.sparkSession
     prepare_workers(spark)
+    block_rows = block_rows or _block_rows(index.grid, shuffle_partitions(spark))
     shared = spark.sparkContext.broadcast(index.grid)
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _route(batch, shared.value, max(n_candidates, k + 1), block_rows)
+    def route(vectors: pa.Array) -> tuple[list[float], list[np.ndarray]]:
+        grid, reaches, blocks = shared.value, [], []
+        for query in _matrix(vectors):
+            cells, reach = grid.nearest_cells(query, max(n_candidates, k + 1))
+            reaches.append(reach)
+            blocks.append(grid.blocks_of_cells(cells, block_rows))
+        return reaches, blocks
 
-    def rerank(probes: pa.Table, entries: pa.Table) -> pa.Table:
-        return _rerank(probes, entries, k)
+    @F.arrow_udf("long")
+    def block_of(cells: pa.Array, draws: pa.Array) -> pa.Array:
+        return pa.array(shared.value.block_of_entries(cells.to_numpy(), draws.to_numpy(), block_rows))
 
-    # The cells lie end to end and are cut into blocks, so that small cells share one and a full cell has many.
-    cells = pa.table({"cell": np.arange(len(sizes)), "start": np.cumsum(sizes) - sizes, "size": sizes})
-    block = F.floor((F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")) / block_rows).alias("block")
-    entries = index.entries.join(F.broadcast(spark.createDataFrame(cells)), "cell")
-    entries = entries.select(block, "vec_id", "vector", "cell")
+    def rerank(probes: pa.Table, entries: pa.Table) -> pa.Table:
+        return _rerank(probes, entries, k, shared.value)
 
-    routed = "block long, vec_id long, vector array<double>, cells array<int>"
-    probes = stage(queries.select("vec_id", "vector").mapInArrow(route, routed))
+    entries = with_computed(index.entries, "block", block_of("cell", F.xxhash64("vec_id")))
+    routes = with_derived(queries.select("vec_id", "vector"), F.col("vector"), route, _ROUTE)
+    probes = stage(routes).withColumn("block", F.explode("blocks")).drop("blocks")
     turns = stage(probes.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("n_turns")))
     probes = lookup(probes, turns, ["block"]).withColumn("turn", F.pmod(F.xxhash64("vec_id"), "n_turns"))
     turns = turns.select("block", F.explode(F.sequence(F.lit(0), F.col("n_turns") - 1)).alias("turn"))
@@ -155,6 +214,10 @@ def search(index: MultiIndex, queries: DataFrame, k: int, n_candidates: int, blo
     return _best(meetings.applyInArrow(rerank, _HITS), k)
 
 
+def _block_rows(grid: Grid, n_tasks: int) -> int:
+    return min(max(int(grid.sizes.sum()) // n_tasks, _FEWEST_BLOCK_ROWS), max(_MOST_BLOCK_COMPONENTS // grid.width, 1))
+
+
 def _best(hits: DataFrame, k: int) -> DataFrame:
     ranked = top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
@@ -165,11 +228,12 @@ def _draw(vectors: DataFrame, count: int) -> pa.Table:
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+    return pc.list_flatten(lists).to_numpy().astype(np.float64, copy=False).reshape(len(lists), -1)
 
 
 def _nearest_centroid(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return (points @ centroids.T - 0.5 * (centroids**2).sum(axis=1)).argmax(axis=1)
+    parts = np.array_split(points, len(points) * len(centroids) // _SCORES_AT_ONCE + 1)
+    return np.concatenate([(part @ centroids.T - 0.5 * (centroids**2).sum(axis=1)).argmax(axis=1) for part in parts])
 
 
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
@@ -183,42 +247,24 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
-def _route(queries: pa.RecordBatch, grid: Grid, n_entries: int, block_rows: int) -> Iterator[pa.RecordBatch]:
-    """A row for each query and block, with the cells that the query visits there."""
-    ends = np.cumsum(grid.sizes)
-    blocks_of = list(map(range, (ends - grid.sizes) // block_rows, (ends - 1) // block_rows + 1))
-    rows, blocks, cells = [], [], []
-    for row, query in enumerate(_matrix(queries["vector"])):
-        visits = defaultdict(list)
-        for cell in grid.nearest_cells(query, n_entries):
-            for block in blocks_of[cell]:
-                visits[block].append(cell)
-        rows += [row] * len(visits)
-        blocks += visits
-        cells += visits.values()
-        if rows and (len(rows) >= block_rows or row == len(queries) - 1):
-            visiting = queries.take(rows).add_column(0, "block", pa.array(blocks))
-            yield visiting.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
-            rows, blocks, cells = [], [], []
-
-
-def _rerank(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """Each probe's ``k`` best entries among its ``cells``, or among all if it has no such column."""
+def _rerank(probes: pa.Table, entries: pa.Table, k: int, grid: Grid | None) -> pa.Table:
+    """Each probe's ``k`` best entries in the cells within its ``reach``, or without a ``grid`` among all."""
     hits = [_HITS_SCHEMA.empty_table()]
     if not len(entries):
         return hits[0]
     entries = entries.sort_by([("cell", "ascending"), ("vec_id", "ascending")])
     ids, vectors, cells = entries["vec_id"].to_numpy(), _matrix(entries["vector"]), entries["cell"].to_numpy()
-    for start in range(0, len(probes), _QUERIES_AT_ONCE):
-        batch = probes.slice(start, _QUERIES_AT_ONCE)
+    largest, at_once = np.abs(vectors).max(), _SCORES_AT_ONCE // max(len(ids), _FEWEST_BLOCK_ROWS) + 1
+    for start in range(0, len(probes), at_once):
+        batch = probes.slice(start, at_once)
         query_ids, queries = batch["vec_id"].to_numpy(), _matrix(batch["vector"])
-        if "cells" in batch.column_names:
-            scores = _scores_in_cells(queries, batch["cells"].combine_chunks(), vectors, cells)
+        if grid:
+            scores = _scores_within_reach(grid, queries, batch["reach"].to_numpy(), vectors, cells)
         else:
             scores = queries @ vectors.T
         scores[query_ids[:, None] == ids] = -np.inf
         # A matrix product rounds differently from place to place, so close calls are summed again in order.
-        rounding = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
+        rounding = 1e-12 * np.abs(queries).sum(axis=1) * largest
         bars = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))] - rounding
         found_ids, found_scores = [], []
         for query, own, bar in zip(queries, scores, np.nan_to_num(bars)):
@@ -232,13 +278,14 @@ def _rerank(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     return pa.concat_tables(hits)
 
 
-def _scores_in_cells(queries: np.ndarray, visits: pa.ListArray, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Inner products by query and entry, computed only for the cells that each query visits."""
-    visited = visits.flatten().to_numpy()
-    order = np.argsort(visited)
-    wanted, firsts = np.unique(visited[order], return_index=True)
-    visitors = np.split(visits.value_parent_indices().to_numpy()[order], firsts[1:])
+def _scores_within_reach(
+    grid: Grid, queries: np.ndarray, reaches: np.ndarray, vectors: np.ndarray, cells: np.ndarray
+) -> np.ndarray:
+    """Inner products by query and entry, computed only for the cells that each query visits. ``cells`` is sorted."""
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    is_beyond = grid.distances(queries, cells[starts]).T > reaches
     scores = np.full((len(queries), len(vectors)), -np.inf)
-    for rows, start, end in zip(visitors, *np.searchsorted(cells, [wanted, wanted + 1])):
-        scores[rows, start:end] = queries[rows] @ vectors[start:end].T
+    for visitors, (start, end) in zip(map(np.flatnonzero, ~is_beyond), pairwise([*starts, len(cells)])):
+        if len(visitors):
+            scores[visitors, start:end] = queries[visitors] @ vectors[start:end].T
     return scores
