@@ -8,7 +8,7 @@ import pytest
 
 from tests.rows import values, video
 from viewtide import schemas
-from viewtide.plans.backfill import import_conflicts, import_legacy, merge_legacy
+from viewtide.plans.backfill import import_conflicts, import_legacy, merge_legacy, read_exports
 from viewtide.sources.store import CATALOGUE, HISTORY, LEGACY_REJECTS, CatalogueKeyError, Store
 from viewtide.sources.text_files import read_legacy_csv
 
@@ -38,11 +38,11 @@ def exports(spark, tmp_path):
         {"video_id": "z", "fetch_date": "someday", "view_count": "1"},
     ]
 
-    def read(name: str, rows: list[dict], schema):
-        columns = ["description", *reversed(schema.names[1:])]
-        return read_legacy_csv(spark, write_csv(tmp_path / name, rows, columns), schema)
+    def written(name: str, rows: list[dict], schema) -> str:
+        return write_csv(tmp_path / name, rows, ["description", *reversed(schema.names[1:])])
 
-    return read("master.csv", master, schemas.LEGACY_MASTER), read("daily.csv", daily, schemas.LEGACY_DAILY)
+    paths = written("master.csv", master, schemas.LEGACY_MASTER), written("daily.csv", daily, schemas.LEGACY_DAILY)
+    return read_exports(spark, *paths)
 
 
 @pytest.fixture
@@ -64,11 +64,11 @@ def test_import_into_an_empty_store(spark, exports, tmp_path):
     assert values(store.scan_table(LEGACY_REJECTS), "export", "line_no", "reason") == [("master", 2, "no_video_id")]
 
 
-def test_one_stored_id_refuses_the_import(store_in_use, exports):
-    before = store_in_use.manifest()
+def test_one_stored_id_refuses_the_import(store_in_use, exports, tmp_path):
+    before, written = store_in_use.manifest(), set(tmp_path.rglob("*"))
     with pytest.raises(CatalogueKeyError, match="'a'"):
         import_legacy(store_in_use, *exports)
-    assert store_in_use.manifest() == before
+    assert store_in_use.manifest() == before and set(tmp_path.rglob("*")) == written
     assert values(import_conflicts(store_in_use, exports[0])) == [("a", 2, 1, AWKWARD_TITLE, "stored")]
 
 

@@ -8,14 +8,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide import schemas
 from viewtide.analytics import queries as analytics
 from viewtide.features import queries as features
 from viewtide.feeds import queries as feeds
 from viewtide.models import queries as models
 from viewtide.plans import queries as plans
 from viewtide.plans.archive import archive_lost_videos
-from viewtide.plans.backfill import import_legacy, merge_legacy
+from viewtide.plans.backfill import import_legacy, merge_legacy, read_exports
 from viewtide.plans.consolidation import consolidate_store
 from viewtide.plans.landing import parse_landing, partition_feeds
 from viewtide.plans.migration import migrate_database
@@ -24,7 +23,7 @@ from viewtide.session import build_session
 from viewtide.sources.outputs import published, roll_back, write_table
 from viewtide.sources.store import CatalogueKeyError, Store
 from viewtide.sources.tables import Tables
-from viewtide.sources.text_files import read_landing_lines, read_legacy_csv
+from viewtide.sources.text_files import read_landing_lines
 from viewtide.streaming import queries as streaming
 from viewtide.streaming.job import read_stream
 from viewtide.streaming.polls import PollIngest
@@ -69,8 +68,7 @@ def _parse_landing(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _import_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """backfill a store from the two old CSV exports"""
     store = Store(spark, arguments.store).create_tables()
-    videos = read_legacy_csv(spark, arguments.videos, schemas.LEGACY_MASTER)
-    daily = read_legacy_csv(spark, arguments.daily, schemas.LEGACY_DAILY, not arguments.split_daily)
+    videos, daily = read_exports(spark, arguments.videos, arguments.daily, not arguments.split_daily)
     if arguments.merge:
         merge_legacy(store, videos, daily)
     else:

@@ -1,6 +1,6 @@
 """Backfill from the two old CSV exports: a master list of videos and their daily counts.
 
-The jobs take the exports as frames of raw cells with a ``line_no``, as ``read_legacy_csv`` gives them.
+The jobs take the exports as frames of raw cells with a ``line_no``, as ``read_exports`` gives them.
 """
 
 import logging
@@ -19,9 +19,10 @@ from viewtide.functions.times import ingest_timestamp, parse_utc
 from viewtide.operators.rows import dedupe_first, union_all, with_computed
 from viewtide.sources.csv_records import read_csv_records
 from viewtide.sources.overlap import side_by_side
-from viewtide.sources.scratch import stage
+from viewtide.sources.scratch import stage, stage_observing
 from viewtide.sources.store import CATALOGUE, HISTORY, LEGACY, LEGACY_REJECTS, Load, Store
 from viewtide.sources.tables import conform
+from viewtide.sources.text_files import read_legacy_csv
 
 log = logging.getLogger(__name__)
 
@@ -64,15 +65,32 @@ class Imported(NamedTuple):
     snapshots: int
 
 
+def read_exports(
+    spark: SparkSession, master_path: str, daily_path: str, multiline_daily: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The master and the daily export, scanned side by side. Without ``multiline_daily`` a daily line is a record."""
+    return side_by_side(
+        spark,
+        lambda: read_legacy_csv(spark, master_path, schemas.LEGACY_MASTER),
+        lambda: read_legacy_csv(spark, daily_path, schemas.LEGACY_DAILY, multiline_daily),
+    )
+
+
 def import_legacy(store: Store, master: DataFrame, daily: DataFrame, added_at: datetime | None = None) -> Imported:
-    """Load both exports whole. One id that is already stored refuses it all with ``CatalogueKeyError``."""
-    load = Load(store, LEGACY)
-    master = stage(null_missing_cells(master))
-    videos = load.checked_videos(legacy_videos(master, added_at))
+    """Load both exports whole. One id that is already stored refuses it all with ``CatalogueKeyError``.
+
+    A refusal comes before anything is written to the store. After that, no table waits for another.
+    """
+    load, master = Load(store, LEGACY), null_missing_cells(master)
+    load.require_unstored(master)
 
     def append_master() -> None:
-        load.append(CATALOGUE, videos, is_arranged=True)
-        load.append(LEGACY_REJECTS, _set_aside(master, "master", _lacks_id()))
+        lines, totals = stage_observing(master, n=F.count("video_id"))
+        side_by_side(
+            store.spark,
+            lambda: load.append_new_videos(legacy_videos(lines, added_at), totals["n"]),
+            lambda: load.append(LEGACY_REJECTS, _set_aside(lines, "master", _lacks_id())),
+        )
 
     def append_daily() -> None:
         load.append_statistics(conform_legacy_statistics(null_missing_cells(daily)))

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from viewtide import schemas
 from viewtide.feeds.responses import read_feeds
 from viewtide.operators.rows import union_all
-from viewtide.plans.backfill import merge_legacy
+from viewtide.plans.backfill import merge_legacy, read_exports
 from viewtide.plans.exports import write_corpus, write_store_features
 from viewtide.plans.ingest import ingest_polls
 from viewtide.plans.landing import ingest_landing
 from viewtide.sources import files
 from viewtide.sources.store import CATALOGUE, HISTORY, LEGACY, POLLED, STORED, Store
 from viewtide.sources.tables import Tables
-from viewtide.sources.text_files import read_landing_lines, read_legacy_csv
+from viewtide.sources.text_files import read_landing_lines
 
 JOBS = ("create", "ingest", "backfill", "features", "corpus")
 
@@ -86,8 +86,7 @@ class Refresh:
         """Insert what the old exports have and the store lacks. If neither export exists, say so and go on."""
         spark, inputs, raw = self._spark, self._inputs, self._raw
         if raw.videos_csv and (files.exists(spark, raw.videos_csv) or files.exists(spark, raw.daily_csv)):
-            master = read_legacy_csv(spark, raw.videos_csv, schemas.LEGACY_MASTER)
-            return merge_legacy(self.store, master, read_legacy_csv(spark, raw.daily_csv, schemas.LEGACY_DAILY))
+            return merge_legacy(self.store, *read_exports(spark, raw.videos_csv, raw.daily_csv))
         if inputs and not raw.videos_csv and (inputs.has("legacy_master") or inputs.has("legacy_daily")):
             return merge_legacy(self.store, inputs.read("legacy_master"), inputs.read("legacy_daily"))
         log.warning("skipping the backfill: there are no old exports")

@@ -137,20 +137,22 @@ class Load:
 
     def append_videos(self, videos: DataFrame) -> DataFrame:
         """Append to the catalogue in the order of the ids, or write nothing and raise if that would break its key."""
-        return self.append(CATALOGUE, self.checked_videos(videos), is_arranged=True)
-
-    def checked_videos(self, videos: DataFrame) -> DataFrame:
-        """The videos arranged in ranges of ids, or ``CatalogueKeyError`` if they would break the catalogue's key."""
         ids, is_broken = videos.groupBy("video_id").count(), F.col("video_id").isNull() | (F.col("count") > 1)
         example = F.min(F.when(is_broken, F.col("video_id")))
         found = measure(ids, n_rows=F.count("*"), n_bad=F.count_if(is_broken), example=example)
-        if not found["n_bad"] and any(part.rows != 0 for part in self._parts_of(CATALOGUE)):
+        _refuse_ids(found["n_bad"], found["example"])
+        self.require_unstored(videos)
+        return self.append_new_videos(videos, found["n_rows"])
+
+    def require_unstored(self, videos: DataFrame) -> None:
+        """Raise ``CatalogueKeyError`` if the catalogue has one of these ids. While it is empty, nothing is read."""
+        if any(part.rows != 0 for part in self._parts_of(CATALOGUE)):
             with rows_with_keys(self.video_ids, videos.select("video_id")) as clashes:
-                found |= measure(clashes, n_bad=F.count("*"), example=F.min("video_id"))
-        if found["n_bad"]:
-            complaint = "{n_bad} video ids are null, repeated or already stored, such as {example!r}"
-            raise CatalogueKeyError(complaint.format(**found))
-        return _in_id_ranges(videos, found["n_rows"])
+                _refuse_ids(**measure(clashes, n_bad=F.count("*"), example=F.min("video_id")))
+
+    def append_new_videos(self, videos: DataFrame, most_rows: int) -> DataFrame:
+        """``append_videos`` for ids that are known to be distinct and unstored. ``most_rows`` only sizes the files."""
+        return self.append(CATALOGUE, _in_id_ranges(videos, most_rows), is_arranged=True)
 
     def append_statistics(self, snapshots: DataFrame) -> DataFrame:
         """Append to the history, which has no key: repeats and orphans are accepted."""
@@ -240,6 +242,11 @@ class Load:
         return part
 
 
+def _refuse_ids(n_bad: int, example: str | None) -> None:
+    if n_bad:
+        raise CatalogueKeyError(f"{n_bad} video ids are null, repeated or already stored, such as {example!r}")
+
+
 def _in_id_ranges(videos: DataFrame, n_rows: int) -> DataFrame:
     return videos.repartitionByRange(max(math.ceil(n_rows / _VIDEOS_PER_FILE), 1), "video_id")
 
