@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 
 from tests.rows import chart, counters, details, marker, values, video
 from viewtide.cli import main
-from viewtide.plans.refresh import JobFailedError, Refresh
+from viewtide.plans.refresh import JobFailedError, RawFiles, Refresh, exported_videos
 from viewtide.schemas import TABLES
 from viewtide.sources.outputs import published
 from viewtide.sources.store import HISTORY, Store
@@ -98,6 +98,30 @@ def test_a_refresh_from_raw_lines_alone_skips_the_backfill(spark, inputs, tmp_pa
     assert values(spark.read.parquet(capsys.readouterr().out.strip()), "video_id", "view_count") == [("a", 7)]
 
 
+def test_a_refresh_from_raw_lines_and_csv_exports_worked_by_hand(spark, inputs, tmp_path):
+    # Made-up exports with a stale line for the polled video, a video without snapshots and a repeated header.
+    master = [
+        ",".join(TABLES["legacy_master"].names[1:]),
+        'old,"Old, ""one""",c,C,2023-10-01,1,pop|12" vinyl,60,5',
+        "a,Stale,c,C,2023-10-01,1,pop,60,5",
+        "unseen,Unseen,c,C,2023-10-01,1,pop,60,5",
+    ]
+    header = "video_id,fetch_date,view_count,like_count,comment_count"
+    daily = [header, "old,2023-10-03,4,,", header, "old,2023-10-05,5.0,,", "old,2023-10-05,99,,", "a,someday,80,,"]
+    for name, lines in {"master": master, "daily": daily}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    land(tmp_path / "landing", 7, "a")
+    exports = f"{tmp_path}/master.csv", f"{tmp_path}/daily.csv"
+    raw = RawFiles(f"{tmp_path}/landing", inputs.path("sentiment_lexicon"), *exports)
+    jobs = Refresh(spark, None, f"{tmp_path}/out", raw)
+    results = jobs.run()
+    # By snapshot the peaks are 5, 5 and 7, which puts the edges at 5, 6 and 6.6.
+    assert values(exported_videos(jobs.store, results["features"], results["corpus"])) == [
+        ("a", "poll", 1, 7, 0, 1, "Viral", "a title "),
+        ("old", "legacy", 2, 5, 4, 0, "Standard", "old one pop 12 vinyl"),
+    ]
+
+
 def test_following_starts_a_new_store_from_the_given_catalogue(spark, make_tables, tmp_path):
     given = make_tables(videos=[video("a")], poll_markers=[marker(1)], counter_responses=[counters(1, {"a": "5"})])
     for name in TABLES:
