@@ -11,6 +11,7 @@ from tests.rows import chart, counters, details, marker, values, video
 from tests.test_streaming import land
 from viewtide import schemas
 from viewtide.features.table import build_features
+from viewtide.feeds.responses import CHARTS, read_feeds
 from viewtide.operators import probe
 from viewtide.operators.probe import rows_with_keys
 from viewtide.operators.rows import union_all
@@ -145,6 +146,18 @@ def test_a_batch_of_polls_opens_only_its_own_range_of_the_feeds(spark, make_tabl
     assert (len(run.scans("/videos.parquet")), run.scans("/poll_log/")) == (1, [])
 
 
+def test_polls_with_ids_far_apart_share_folders_and_are_all_found(make_tables, tmp_path):
+    polls = [number * 3_600_000 for number in range(-20, 100)]
+    flat = make_tables(chart_responses=[chart(poll, "a") for poll in polls], poll_markers=list(map(marker, polls)))
+    landing = partition_feeds(flat, f"{tmp_path}/landing")
+    assert len(landing.read("chart_responses").inputFiles()) <= 8
+    for batch, most_files in [(polls, 8), (polls[40:80], 4), (polls[7:8], 1), ([polls[0], polls[-1]], 2)]:
+        in_batch = F.col("poll_id").isin(batch)
+        found = read_feeds(landing, flat.read("poll_markers").where(in_batch))[CHARTS]
+        assert values(found.where(in_batch), "poll_id") == batch
+        assert len(found.inputFiles()) <= most_files
+
+
 def test_a_delivery_opens_only_the_ranges_of_its_polls(spark, make_tables, tmp_path):
     output = Tables(spark, str(tmp_path))
     for poll_id in (0, POLLS_PER_RANGE):

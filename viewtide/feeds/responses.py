@@ -11,8 +11,7 @@ from viewtide.functions.numbers import is_counter
 from viewtide.operators.rows import arrival_lane, first_arrivals, union_all, with_computed
 from viewtide.operators.skew import lookup
 from viewtide.schemas import TABLES
-from viewtide.sources.observed import measure
-from viewtide.sources.poll_ranges import ResponseTable, poll_range
+from viewtide.sources.poll_ranges import ResponseTable, poll_spans
 from viewtide.sources.tables import Tables
 
 
@@ -83,8 +82,8 @@ def read_feeds(tables: Tables, polls: DataFrame | None = None) -> Landed:
     stored = {feed: ResponseTable(tables.spark, tables.path(feed.table), TABLES[feed.table]) for feed in FEEDS}
     if polls is None or not any(table.has_ranges() for table in stored.values()):
         return {feed: tables.read(feed.table) for feed in FEEDS}
-    ranges = measure(polls.select("poll_id"), ranges=F.collect_set(poll_range()))["ranges"]
-    return {feed: table.read(ranges) for feed, table in stored.items()}
+    spans = poll_spans(polls)
+    return {feed: table.read(spans) for feed, table in stored.items()}
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:

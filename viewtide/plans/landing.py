@@ -15,7 +15,7 @@ from viewtide.operators.rows import dedupe_first
 from viewtide.operators.skew import lookup
 from viewtide.plans.ingest import ingest_polls
 from viewtide.sources.observed import measure
-from viewtide.sources.poll_ranges import ResponseTable, poll_range
+from viewtide.sources.poll_ranges import ResponseTable, poll_spans
 from viewtide.sources.scratch import stage, stage_observing
 from viewtide.sources.store import Store
 from viewtide.sources.tables import Tables, conform, empty_table
@@ -65,17 +65,18 @@ def _append_delivery(parsed: DataFrame, output: Tables) -> tuple[DataFrame, Land
     """
     line, is_sound = F.col("line_id"), F.col("poll_id").isNotNull()
     last_lines = {feed.name: F.max(F.when(is_sound & (F.col("feed") == feed.name), line)) for feed in FEEDS}
-    polls = {"first_poll": F.min("poll_id"), "last_poll": F.max("poll_id"), "ranges": F.collect_set(poll_range())}
+    polls = {"first_poll": F.min("poll_id"), "last_poll": F.max("poll_id")}
     parsed, seen = stage_observing(parsed, first_line=F.zeroifnull(F.min(line)), **last_lines, **polls)
     in_delivery, landed = F.col("poll_id").between(F.lit(seen["first_poll"]), F.lit(seen["last_poll"])), {}
+    spans = poll_spans(parsed)
     for feed in FEEDS:
         table, last_line = _responses(output, feed), seen[feed.name]
         first_id = table.reserve_ids(0 if last_line is None else last_line - seen["first_line"] + 1)
         if last_line is not None:
-            known = table.read(seen["ranges"]).where(in_delivery)
+            known = table.read(spans).where(in_delivery)
             fresh = dedupe_first(sound_lines(parsed, feed), ["digest"], ["line_id"]).join(known, "digest", "left_anti")
-            table.append(fresh.withColumn("response_id", line - seen["first_line"] + first_id))
-        landed[feed] = table.read(seen["ranges"])
+            table.append(fresh.withColumn("response_id", line - seen["first_line"] + first_id), spans)
+        landed[feed] = table.read(spans)
     _quarantine(corrupt_lines(parsed), output)
     return parsed, landed
 

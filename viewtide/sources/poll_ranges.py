@@ -1,11 +1,14 @@
-"""Response tables with a folder for each range of polls, so that a batch of polls opens only its own files.
+"""Response tables in folders by ranges of polls, so that a batch of polls opens only its own files.
 
-Such a table keeps ``poll_range=<poll_id // POLLS_PER_RANGE>`` folders beside a ``_ranges`` folder, whose newest entry
-says which response ids are taken. Tables without it are flat. They work everywhere too, but all their footers are read.
+A poll's range is ``poll_id // POLLS_PER_RANGE``. Ids may lie far apart, as clock times do, so a folder
+``poll_range=<first>`` holds a whole span of ranges, cut to suit the rows. Beside these folders lies ``_ranges``, whose
+newest entry says which response ids are taken and how far each folder of several ranges reaches. Tables without it are
+flat. They work everywhere too, but all their footers are read.
 """
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,15 @@ from viewtide.sources.tables import POLL_RANGE, conform, empty_table
 
 _RANGE_BITS = 6
 POLLS_PER_RANGE = 1 << _RANGE_BITS
+_FEW_SPANS, _MOST_SPANS = 8, 1024
+_ROWS_PER_SPAN = 100_000
+
+
+class Span(NamedTuple):
+    """The ranges from ``first`` to ``last``, both included."""
+
+    first: int
+    last: int
 
 
 def poll_range() -> Column:
@@ -25,6 +37,23 @@ def poll_range() -> Column:
     return F.shiftright("poll_id", _RANGE_BITS)
 
 
+def poll_spans(rows: DataFrame) -> list[Span]:
+    """Disjoint spans, in order, that hold every ``poll_id`` of ``rows``.
+
+    A few ranges get one each. More are cut into spans of about equally many rows, however the ids are spaced.
+    """
+    ranges = rows.select(poll_range().alias(POLL_RANGE)).dropna()
+    if len(few := ranges.distinct().take(_FEW_SPANS + 1)) <= _FEW_SPANS:
+        return sorted(Span(number, number) for (number,) in few)
+    shares = ", ".join(f"{step / _MOST_SPANS}D" for step in range(_MOST_SPANS))
+    quantiles = F.percentile_approx(POLL_RANGE, F.expr(f"array({shares})"))
+    n_rows, first, last, cuts = ranges.agg(F.count("*"), F.min(POLL_RANGE), F.max(POLL_RANGE), quantiles).first()
+    n_spans = min(max(n_rows // _ROWS_PER_SPAN, _FEW_SPANS), _MOST_SPANS)
+    chosen = (cuts[step * _MOST_SPANS // n_spans] for step in range(1, n_spans))
+    starts = sorted({first, *(cut for cut in chosen if first < cut <= last)})
+    return [Span(start, following - 1) for start, following in zip(starts, [*starts[1:], last + 1])]
+
+
 @dataclass(frozen=True)
 class ResponseTable:
     """The responses of one feed at ``path``. A table that is new gets ranges; a flat one stays flat."""
@@ -36,12 +65,9 @@ class ResponseTable:
     def has_ranges(self) -> bool:
         return files.exists(self.spark, f"{self.path}/_ranges")
 
-    def read(self, ranges: Collection[int]) -> DataFrame:
-        """At least the responses of the given ranges. No other range is opened or even listed."""
-        paths = [self.path]
-        if self.has_ranges():
-            folders = (f"{self.path}/{POLL_RANGE}={number}" for number in sorted(ranges))
-            paths = [folder for folder in folders if files.exists(self.spark, folder)]
+    def read(self, spans: Sequence[Span]) -> DataFrame:
+        """At least the responses of the given spans. No folder outside them is opened."""
+        paths = self._folders(spans) if self.has_ranges() else [self.path]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
     def reserve_ids(self, count: int) -> int:
@@ -51,17 +77,50 @@ class ResponseTable:
         """
         if files.exists(self.spark, self.path) and not self.has_ranges():
             return measure(self.read(()).select("response_id"), last=F.zeroifnull(F.max("response_id")))["last"] + 1
-        number, entry = newest_entry(self.spark, f"{self.path}/_ranges")
-        last = entry["last_response_id"] if entry else 0
-        publish_entry(self.spark, f"{self.path}/_ranges", number + 1, {"last_response_id": last + count})
+        number, entry = self._newest_entry()
+        last = entry["last_response_id"]
+        publish_entry(self.spark, f"{self.path}/_ranges", number + 1, entry | {"last_response_id": last + count})
         return last + 1
 
-    def append(self, responses: DataFrame) -> None:
-        """Add responses whose ids have been reserved."""
+    def append(self, responses: DataFrame, spans: Sequence[Span] | None = None) -> None:
+        """Add responses whose ids have been reserved. ``poll_spans`` that are known to hold them all save a scan."""
         rows = conform(responses, self.schema)
         if self.has_ranges():
-            # Rebalancing gives each range few files, yet splits one that is too large for a task.
-            ranged = rows.withColumn(POLL_RANGE, poll_range()).hint("rebalance", POLL_RANGE)
+            spans = poll_spans(rows) if spans is None else spans
+            self._widen_folders(spans)
+            starts = F.lit([span.first for span in spans]).cast("array<long>")
+            folder = F.array_max(F.filter(starts, lambda start: start <= poll_range()))
+            # Rebalancing gives each folder few files, yet splits one that is too large for a task.
+            ranged = rows.withColumn(POLL_RANGE, folder).hint("rebalance", POLL_RANGE)
+            # Within a file, a filter on the polls then skips the row groups and pages of all others.
+            ranged = ranged.sortWithinPartitions(POLL_RANGE, "poll_id")
             ranged.write.partitionBy(POLL_RANGE).mode("append").parquet(self.path)
         else:
             rows.write.mode("append").parquet(self.path)
+
+    def _newest_entry(self) -> tuple[int, dict]:
+        number, entry = newest_entry(self.spark, f"{self.path}/_ranges")
+        return number, {"last_response_id": 0, "reach": []} | (entry or {})
+
+    def _widen_folders(self, spans: Sequence[Span]) -> None:
+        """Publish the folders' reach ahead of their rows, so that a run that stops hides none of them."""
+        number, entry = self._newest_entry()
+        reach = dict(entry["reach"])
+        if wider := {first: last for first, last in spans if last > reach.get(first, first)}:
+            entry["reach"] = sorted((reach | wider).items())
+            publish_entry(self.spark, f"{self.path}/_ranges", number + 1, entry)
+
+    def _folders(self, spans: Sequence[Span]) -> list[str]:
+        """The folders that overlap one of ``spans``. For single ranges the table is not even listed."""
+        reach, prefix = dict(self._newest_entry()[1]["reach"]), f"{POLL_RANGE}="
+        if all(first == last for first, last in spans):
+            starts = {*reach, *(span.first for span in spans)}
+        else:
+            names = (name.removeprefix(prefix) for name in files.names_in(self.spark, self.path))
+            starts = {int(name) for name in names if name.removeprefix("-").isdecimal()}
+        folders = (
+            f"{self.path}/{prefix}{start}"
+            for start in sorted(starts)
+            if any(start <= last and first <= reach.get(start, start) for first, last in spans)
+        )
+        return [folder for folder in folders if files.exists(self.spark, folder)]
