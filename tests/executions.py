@@ -20,7 +20,7 @@ class Executions:
     def scans(self, path_part: str) -> list[str]:
         return [line for plan in self.plans for line in plan.splitlines() if "FileScan" in line and path_part in line]
 
-    def shuffles_rows_of(self, path_part: str) -> bool:
+    def shuffles_rows_of(self, path_part: str, scan: str = "FileScan") -> bool:
         """Whether a scan of such a path feeds a shuffle before any join or aggregate has reduced it."""
         for plan in self.plans:
             ancestors = []
@@ -28,7 +28,7 @@ class Executions:
                 depth = re.match(r"[ :+|-]*", line).end()
                 ancestors = [(above, step) for above, step in ancestors if above < depth] + [(depth, line[depth:])]
                 steps = [step for _, step in ancestors if re.search(r"Exchange |Join |Aggregate\(", step)]
-                if "FileScan" in line and path_part in line and steps and steps[-1].startswith("Exchange"):
+                if scan in line and path_part in line and steps and steps[-1].startswith("Exchange"):
                     return True
         return False
 

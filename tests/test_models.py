@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, run_sql
+from tests.executions import recorded
 from tests.rows import snapshot, values, video
 from viewtide.functions.metrics import BUCKETS
 from viewtide.models import explanation, generation, growth, outcomes, queries, text
@@ -184,6 +185,18 @@ def test_long_suggestions_are_complete(make_tables, tmp_path):
     assert values(generation.suggest_texts(chain, corpus)) == [("a", None, title, "one")]
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_further_word_does_not_shuffle_the_chain_again(spark, make_tables, tmp_path):
+    title = " ".join(f"word{n}" for n in range(20))
+    corpus = make_tables(videos=[video(f"v{n}", title=title, tags="one") for n in range(300)]).videos
+    chain = generation.write_word_chain(corpus, str(tmp_path / "chain"))
+    with recorded(spark) as run:
+        texts = generation.suggest_texts(chain, corpus)
+    assert values(texts, "suggested_title", "suggested_tags") == [(title, "one")] * 300
+    assert any("InMemoryTableScan" in plan for plan in run.plans)
+    assert not run.shuffles_rows_of("next_total", scan="InMemoryTableScan")
+
+
 def test_suggestions_follow_the_odds_of_their_category(make_tables, tmp_path):
     titles = ["Red fox"] * 60 + ["red HEN runs!"] * 20
     corpus = [video(f"v{n}", category_id="1", title=title, tags="pets") for n, title in enumerate(titles)]

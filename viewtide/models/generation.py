@@ -2,7 +2,8 @@
 
 Every time a word followed another in the corpus, it earns a ticket in that state's lottery. Drawing
 the next word is then a join on the ticket number, for all texts at once and for a vocabulary of any
-size. Tickets are filed in slots of fixed size, so even the busiest state spreads over many tasks.
+size. The tickets of all states are numbered through and filed in slots of fixed size, so even the
+busiest state spreads over many tasks. The slots stay where they are, and only the texts travel.
 """
 
 from collections.abc import Callable
@@ -13,17 +14,18 @@ from pyspark.sql import functions as F
 from viewtide.functions.text import clean_text, words
 from viewtide.operators.ordered import Running, with_preceding
 from viewtide.operators.rows import union_all
-from viewtide.operators.skew import find_hot_keys, lookup
+from viewtide.operators.skew import find_hot_keys, held_by_key, lookup
 from viewtide.sources.outputs import write_table
-from viewtide.sources.scratch import stage
+from viewtide.sources.scratch import stage, stage_observing
 
 FIELDS = ("title", "tags")
 
 # Cleaning leaves no empty word, so the empty string can mark both ends of a text.
 _EDGE = ""
-_TICKETS_PER_SLOT = 16
+_TICKETS_PER_SLOT = 256
 _WORDS_PER_STAGE = 8
 _STATE = ["style", "field", "word"]
+_PRIZE = ("next", "next_base", "next_total")
 
 
 def write_word_chain(videos: DataFrame, path: str) -> DataFrame:
@@ -45,11 +47,10 @@ def write_word_chain(videos: DataFrame, path: str) -> DataFrame:
         aggregates={"first_ticket": Running(F.sum, "tickets")},
         split=find_hot_keys(counts, _STATE),
     ).fillna(0)
-    lotteries = counts.groupBy("style", "field", F.col("word").alias("next")).agg(F.sum("tickets").alias("next_total"))
-    last_ticket = F.col("first_ticket") + F.col("tickets") - 1
-    slots = F.explode(F.sequence(_slot(F.col("first_ticket")), _slot(last_ticket)))
-    chain = lookup(numbered, lotteries, ["style", "field", "next"], census=counts).withColumn("slot", slots)
-    return write_table(chain, path)
+    lotteries = stage(_lotteries(counts))
+    following = lotteries.withColumnsRenamed({"word": "next", "base": "next_base", "total": "next_total"})
+    chain = lookup(numbered, lotteries.drop("total"), _STATE, census=counts)
+    return write_table(lookup(chain, following, ["style", "field", "next"], census=counts), path)
 
 
 def suggest_texts(chain: DataFrame, videos: DataFrame, seed: int = 1) -> DataFrame:
@@ -59,57 +60,80 @@ def suggest_texts(chain: DataFrame, videos: DataFrame, seed: int = 1) -> DataFra
     the chain does not know borrows the style of the largest one. The same video, chain and seed
     always give the same texts.
     """
-    drafts = _openings(chain, videos).withColumns({"word": F.lit(_EDGE), "text": F.lit(""), "step": F.lit(0)})
-    extend, finished = _word_drawer(chain, seed), []
-    while not finished or not drafts.isEmpty():
-        for _ in range(_WORDS_PER_STAGE):
-            drafts = extend(drafts)
-        drafts = stage(drafts)
-        finished.append(drafts.where("word IS NULL"))
-        drafts = drafts.where("word IS NOT NULL")
+    openings = _openings(chain, videos).withColumns({"text": F.lit(""), "step": F.lit(0)})
+    drafts, finished, is_open = stage(openings), [], F.col("base") >= 0
+    with held_by_key(_filed(chain), ["slot"], _packed) as slots:
+        extend, left = _word_drawer(slots, seed), {}
+        while not finished or left["n_open"]:
+            for _ in range(_WORDS_PER_STAGE):
+                drafts = extend(drafts)
+            drafts, left = stage_observing(drafts, n_open=F.count_if(is_open))
+            finished.append(drafts.where(~is_open))
+            drafts = drafts.where(is_open)
     texts = (F.max(F.when(F.col("field") == name, F.trim("text"))).alias(f"suggested_{name}") for name in FIELDS)
     suggestions = union_all(finished).groupBy("video_id").agg(*texts)
     return videos.select("video_id", "category_id").join(suggestions, "video_id", "left")
 
 
-def _word_drawer(chain: DataFrame, seed: int) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds one word to every draft, or clears its ``word`` once it has ended."""
-    ticket = F.pmod(F.xxhash64("video_id", "draft.field", "step", F.lit(seed)), F.col("total"))
-    wins = [
-        *(F.col(f"draft.{name}") == F.col(f"chain.{name}") for name in _STATE),
-        _slot(ticket) == F.col("slot"),
-        (ticket - F.col("first_ticket")).between(0, F.col("tickets") - 1),
-    ]
-    goes_on = F.col("next") != _EDGE
+def _lotteries(counts: DataFrame) -> DataFrame:
+    """Each state's ``total`` of tickets, and the ``base`` at which they begin among those of all states."""
+    totals, place = stage(counts.groupBy(*_STATE).agg(F.sum("tickets").alias("total"))), F.hash(*_STATE)
+    running = {"base": Running(F.sum, "total")}
+    return with_preceding(totals, [], [place, *_STATE], F.shiftright(place, 22), running).fillna(0)
+
+
+def _filed(chain: DataFrame) -> DataFrame:
+    """Each word pair once for every ``slot`` that has some of its tickets, with their ``offset`` in it."""
+    first = F.col("base") + F.col("first_ticket")
+    filed = chain.withColumn("slot", F.explode(F.sequence(_slot(first), _slot(first + F.col("tickets") - 1))))
+    offset = F.greatest(first - F.col("slot") * _TICKETS_PER_SLOT, F.lit(0)).cast("short")
+    return filed.select("slot", offset.alias("offset"), *_PRIZE)
+
+
+def _packed(filed: DataFrame) -> DataFrame:
+    """One row per slot, in order, with a list in place of each other column."""
+    pairs = filed.groupBy("slot").agg(F.sort_array(F.collect_list(F.struct("offset", *_PRIZE))).alias("pairs"))
+    return pairs.select("slot", *(f"pairs.{name}" for name in ("offset", *_PRIZE))).sortWithinPartitions("slot")
+
+
+def _word_drawer(slots: DataFrame, seed: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds one word to every draft, or makes its ``base`` negative once it has ended."""
+    ticket = F.col("base") + F.pmod(F.xxhash64("video_id", "field", "step", F.lit(seed)), F.col("total"))
+    placed = [F.col("*"), _slot(ticket).alias("slot"), (ticket % _TICKETS_PER_SLOT).alias("drawn")]
+    winner = F.array_size(F.filter("offset", lambda offset: offset <= F.col("drawn"))) - 1
+    word, base, total = (F.get(name, F.col("winner")) for name in _PRIZE)
     extended = [
-        F.when(goes_on, F.col("next")).alias("word"),
+        F.col("video_id"),
+        F.col("field"),
         # A finished text matches nothing, and a huge lottery scatters such texts over the tasks.
-        F.when(goes_on, F.col("next_total")).otherwise(1 << 40).alias("total"),
-        F.concat_ws(" ", "text", "next").alias("text"),
+        F.when(word != _EDGE, base).otherwise(-(1 << 40)).alias("base"),
+        F.when(word != _EDGE, total).otherwise(1 << 40).alias("total"),
+        F.concat_ws(" ", "text", word).alias("text"),
         (F.col("step") + 1).alias("step"),
     ]
+    slots = slots.hint("merge")
 
     def extend(drafts: DataFrame) -> DataFrame:
-        drawn = drafts.alias("draft").join(chain.alias("chain"), wins, "left")
-        return drawn.select("video_id", "draft.style", "draft.field", *extended)
+        return drafts.select(*placed).join(slots, "slot", "left").withColumn("winner", winner).select(*extended)
 
     return extend
 
 
 def _openings(chain: DataFrame, videos: DataFrame) -> DataFrame:
-    """Per video and field: the ``style`` to write in, and the ``total`` of its first word's lottery."""
+    """Per video and field: the ``base`` and ``total`` of its first word's lottery, in the style to write in."""
     totals = stage(
         chain.where(F.col("word") == _EDGE)
-        .groupBy("style", "field")
+        .groupBy("style", "field", "base")
         .agg(F.max(F.col("first_ticket") + F.col("tickets")).alias("total"))
     )
-    largest = totals.groupBy("field").agg(F.max(F.struct("total", "style")).alias("largest"))
+    lottery = F.struct("total", "style", "base")
+    largest = totals.groupBy("field").agg(F.max(lottery).alias("largest"))
     wanted = videos.select("video_id", _style(), F.explode(F.lit(list(FIELDS))).alias("field"))
-    chosen = F.when(F.col("total").isNull(), F.col("largest")).otherwise(F.struct("total", "style"))
+    chosen = F.when(F.col("total").isNull(), F.col("largest")).otherwise(lottery)
     return (
         lookup(lookup(wanted, totals, ["style", "field"], "left"), largest, ["field"])
         .withColumn("chosen", chosen)
-        .select("video_id", "field", "chosen.*")
+        .select("video_id", "field", "chosen.base", "chosen.total")
     )
 
 

@@ -73,4 +73,5 @@ def generate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     seen = stage(corpus_videos(tables.videos, tables.snapshots).select("video_id", "category_id", *generation.FIELDS))
     chain = generation.write_word_chain(seen, scratch_path(spark, "word-chain"))
-    return generation.suggest_texts(chain, tables.videos.join(observed_ids(tables.snapshots), "video_id", "left_anti"))
+    new = tables.videos.select("video_id", "category_id").join(observed_ids(tables.snapshots), "video_id", "left_anti")
+    return generation.suggest_texts(chain, stage(new))

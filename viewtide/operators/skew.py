@@ -1,14 +1,15 @@
 """Keeping tasks evenly loaded: finding the keys that would overload one, and joining in spite of them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.session import shuffle_partitions
+from viewtide.session import overridden, shuffle_partitions
 
 _SHARDS_PER_PARTITION = 4
 _SKETCH_SIZES = range(1 << 13, 1_000_001)
@@ -111,6 +112,26 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, *key) if estimated_bytes(rows) < cores * _SMALL_SPLIT_BYTES else rows
 
 
+@contextmanager
+def held_by_key(
+    table: DataFrame, key: Sequence[str], arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> Iterator[DataFrame]:
+    """Keep a stored ``table`` on the executors, partitioned by ``key``, for a loop that joins it again and again.
+
+    Within the block, such a join shuffles only its other side. ``arrange`` may first group or sort by the key.
+    The loop's shuffles are sized by the table and not adaptively, which would plan all later steps anew after each one.
+    """
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    n_partitions = cores * (estimated_bytes(table) // (cores * _SMALL_SPLIT_BYTES) + 1)
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(n_partitions)}):
+        held = arrange(table.repartition(*key)).persist()
+        try:
+            yield held
+        finally:
+            held.unpersist()
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
     """Let a task read many splits, so that the number of sketches to merge does not grow with the data."""
     spark = rows.sparkSession
