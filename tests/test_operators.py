@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.executions import recorded
 from tests.rows import values
 from viewtide.operators.graph import connected_components, pagerank
 from viewtide.operators.ordered import Running, magnitude_block, with_even_blocks, with_preceding
@@ -198,6 +199,17 @@ def test_pagerank_solves_its_equation(spark):
     assert list(degrees) == list((weights > 0).sum(axis=0)) and list(strengths) == list(weights.sum(axis=0))
 
 
+def test_more_pagerank_steps_send_no_more_tables_to_the_driver(spark):
+    chain, runs = frame(spark, [(n, n + 1, 1) for n in range(6)], "a", "b", "weight"), []
+    for tolerance in (10, 0.01):
+        with recorded(spark) as run:
+            pagerank(chain, tolerance=tolerance)
+        runs.append(run.plans)
+    few, many = runs
+    assert len(many) > len(few)
+    assert "".join(many).count("BroadcastExchange") == "".join(few).count("BroadcastExchange")
+
+
 def test_components_are_followed_along_long_chains(spark):
     nodes = random.Random(7).sample(range(400), 400)
     chain, star, pair = nodes[:300], nodes[300:398], nodes[398:]

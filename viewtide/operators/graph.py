@@ -1,12 +1,13 @@
 """Iterative algorithms on undirected graphs, given as one row per edge with the ends ``a`` and ``b``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.rows import union_all
-from viewtide.operators.skew import find_hot_keys, fits_broadcast, lookup, spread
+from viewtide.operators.skew import find_hot_keys, held_by_key, lookup
 from viewtide.sources.scratch import release, stage, stage_observing
 
 _STEPS_PER_STAGE = 4
@@ -20,30 +21,28 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, m
     edges = stage(edges.select("a", "b", "weight"))
     arcs = _both_ways(edges)
     nodes = stage(arcs.groupBy("a").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
-    advance, links = _pagerank_step(arcs, nodes, damping)
 
     # Scores average 1 until the end, so that the iteration does not need the number of nodes.
     scores = nodes.select("a", *(F.lit(1.0).alias(name) for name in ("score", "earlier", "boost")))
     progress = {"residual": F.zeroifnull(F.max("residual")), "total": F.sum("earlier")}
     superseded = edges
-    for _ in range(0, max_steps, _STEPS_PER_STAGE):
-        for _ in range(_STEPS_PER_STAGE):
-            scores = advance(scores)
-        scores, reached = stage_observing(scores, **progress)
-        release(superseded)
-        superseded = scores
-        if 2 * reached["residual"] / (1 - damping) <= tolerance:
-            release(links)
-            score = (F.col("earlier") / F.lit(reached["total"])).alias("score")
-            return nodes.join(scores, "a").select(F.col("a").alias("node"), "degree", "strength", score)
+    with _pagerank_step(arcs, nodes, damping) as advance:
+        for _ in range(0, max_steps, _STEPS_PER_STAGE):
+            for _ in range(_STEPS_PER_STAGE):
+                scores = advance(scores)
+            scores, reached = stage_observing(scores, **progress)
+            release(superseded)
+            superseded = scores
+            if 2 * reached["residual"] / (1 - damping) <= tolerance:
+                score = (F.col("earlier") / F.lit(reached["total"])).alias("score")
+                return nodes.join(scores, "a").select(F.col("a").alias("node"), "degree", "strength", score)
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps")
 
 
-def _pagerank_step(
-    arcs: DataFrame, nodes: DataFrame, damping: float
-) -> tuple[Callable[[DataFrame], DataFrame], DataFrame]:
-    """A function that moves each ``score`` to ``earlier``, with its ``residual``, and computes the next; and the
-    staged table of links that it reads.
+@contextmanager
+def _pagerank_step(arcs: DataFrame, nodes: DataFrame, damping: float) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For the length of a block, a function that moves each ``score`` to ``earlier``, with its ``residual``, and
+    computes the next.
 
     A step overshoots by the ``boost`` of Chebyshev acceleration (Golub and Varga, 1961). An undirected
     graph has a real spectrum, on which this reaches the solution in under a third of the steps.
@@ -52,8 +51,7 @@ def _pagerank_step(
     passed_on = lookup(arcs, nodes, ["a"]).select("a", "b", share.alias("share"))
     hubs = find_hot_keys(arcs, ["a"])
     # A link without a share carries a node's own values to the next step, which saves a join.
-    links = stage(spread(hubs.deal(union_all([passed_on, nodes.select("a", F.col("a").alias("b"))])), "b"))
-    strategy = "broadcast" if fits_broadcast(nodes) else "shuffle_hash"
+    links = stage(hubs.deal(union_all([passed_on, nodes.select("a", F.col("a").alias("b"))])))
 
     def own(name: str) -> Column:
         return F.max(F.when(F.col("share").isNull(), F.col(name)))
@@ -66,11 +64,15 @@ def _pagerank_step(
         (1 / (1 - damping**2 / 4 * F.when(own("boost") == 1, 2).otherwise(own("boost")))).alias("boost"),
     ]
 
-    def advance(scores: DataFrame) -> DataFrame:
-        received = links.join(hubs.repeat(scores).hint(strategy), ["a", "_shard"])
-        return received.groupBy(F.col("b").alias("a")).agg(*updates)
+    with held_by_key(links, ["a", "_shard"]) as held:
 
-    return advance, links
+        def advance(scores: DataFrame) -> DataFrame:
+            # Broadcast scores would all pass through the driver, and do so anew in every step.
+            received = held.join(hubs.repeat(scores).hint("shuffle_hash"), ["a", "_shard"])
+            return received.groupBy(F.col("b").alias("a")).agg(*updates)
+
+        yield advance
+    release(links)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
