@@ -5,7 +5,7 @@ The jobs take the exports as frames of raw cells with a ``line_no``, as ``read_e
 
 import logging
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import cache
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from viewtide import schemas
 from viewtide.features.snapshots import timed_snapshots
 from viewtide.functions.numbers import whole_number
-from viewtide.functions.times import ingest_timestamp, parse_utc
+from viewtide.functions.times import DAY, ingest_timestamp, parse_utc
 from viewtide.operators.rows import dedupe_first, union_all, with_computed
 from viewtide.sources.csv_records import read_csv_records
 from viewtide.sources.overlap import side_by_side
@@ -123,11 +123,17 @@ def merge_legacy(store: Store, master: DataFrame, daily: DataFrame, added_at: da
     known = load.video_ids
     master, daily = null_missing_cells(master), null_missing_cells(daily)
 
-    load.append_videos(legacy_videos(master, added_at).join(known, "video_id", "left_anti"))
-    inserted = load.append_statistics(_absent_snapshots(daily, store.scan_table(HISTORY)))
-    untimed = _lacks_id().when(parse_utc("fetch_date").isNull(), "bad_fetch_date")
-    unusable = _set_aside(master, "master", _lacks_id()).unionByName(_set_aside(daily, "daily", untimed))
-    load.append(LEGACY_REJECTS, unusable.join(store.scan_table(LEGACY_REJECTS), unusable.columns, "left_anti"))
+    def append_videos() -> None:
+        # Checking the key, choosing the files' ranges and writing each read these rows.
+        load.append_videos(stage(legacy_videos(master, added_at).join(known, "video_id", "left_anti")))
+
+    def append_rejects_and_snapshots() -> DataFrame:
+        untimed = _lacks_id().when(parse_utc("fetch_date").isNull(), "bad_fetch_date")
+        unusable = _set_aside(master, "master", _lacks_id()).unionByName(_set_aside(daily, "daily", untimed))
+        load.append(LEGACY_REJECTS, unusable.join(store.scan_table(LEGACY_REJECTS), unusable.columns, "left_anti"))
+        return load.append_statistics(_absent_snapshots(daily, store.scan_table(HISTORY)))
+
+    _, inserted = side_by_side(store.spark, append_videos, append_rejects_and_snapshots)
     load.publish()
     return _merge_report(master, daily, inserted, known)
 
@@ -198,10 +204,25 @@ def _absent_snapshots(daily: DataFrame, history: DataFrame) -> DataFrame:
     # Only the stretch of the history that the export covers needs to be shuffled.
     micros = F.unix_micros("fetched_at")
     first, last = exported.agg(F.min(micros), F.max(micros)).first()
-    stored = timed_snapshots(history).where(micros.between(F.lit(first), F.lit(last))).select(*moment).distinct()
+    if first is None:
+        return exported
+    nearby = history.where(_is_dated_near("fetch_timestamp", first, last))
+    stored = timed_snapshots(nearby).where(micros.between(first, last)).select(*moment).distinct()
     return exported.join(stored, moment, "left_anti")
 
 
+def _is_dated_near(text: str, first: int, last: int) -> Column:
+    """A filter for the scan that passes all time text between two instants, in microseconds, without parsing it.
+
+    Valid text begins with its local date, which is at most a day from the UTC date.
+    """
+
+    def day(number: int) -> str:
+        return date.fromordinal(min(max(date(1970, 1, 1).toordinal() + number, 1), date.max.toordinal())).isoformat()
+
+    return F.col(text).between(day(first // DAY - 1), f"{day(last // DAY + 1)}~")
+
+
 def _merge_report(master: DataFrame, daily: DataFrame, inserted: DataFrame, known: DataFrame) -> DataFrame:
     sources = {"master_lines": master, "daily_lines": daily, "snapshots_inserted": inserted}
     tallies = (

@@ -4,15 +4,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from viewtide import schemas
 from viewtide.features.table import build_corpus, build_features
 from viewtide.sources.outputs import replace_table, replace_text
 from viewtide.sources.scratch import stage
 from viewtide.sources.store import CATALOGUE, Store
 
+# A video's texts come again in each of its rows, which lie side by side. Zstandard folds such runs for far less than
+# it costs to look every copy up in a dictionary and to compare it with its page's extremes.
+_FEATURE_ENCODING = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.size.statistics.enabled": "false",
+} | {
+    f"{setting}#{field.name}": "false"
+    for setting in ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
+    for field in schemas.VIDEOS
+    if field.dataType == schemas.TEXT and field.name not in ("video_id", "published_at", "channel_published_at")
+}
+
 
 def write_features(videos: DataFrame, snapshots: DataFrame, path: str, bucketed: Sequence[DataFrame] = ()) -> DataFrame:
     """Publish the feature table as Parquet and return it as read back."""
-    return replace_table(build_features(videos, snapshots, bucketed), path)
+    return replace_table(build_features(videos, snapshots, bucketed), path, **_FEATURE_ENCODING)
 
 
 def write_store_features(store: Store, path: str) -> DataFrame:
