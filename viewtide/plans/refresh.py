@@ -15,6 +15,8 @@ from viewtide.plans.exports import write_corpus, write_store_features
 from viewtide.plans.ingest import ingest_polls
 from viewtide.plans.landing import ingest_landing
 from viewtide.sources import files
+from viewtide.sources.overlap import side_by_side
+from viewtide.sources.scratch import stage
 from viewtide.sources.store import CATALOGUE, HISTORY, LEGACY, POLLED, STORED, Store
 from viewtide.sources.tables import Tables
 from viewtide.sources.text_files import read_landing_lines
@@ -86,7 +88,9 @@ class Refresh:
         """Insert what the old exports have and the store lacks. If neither export exists, say so and go on."""
         spark, inputs, raw = self._spark, self._inputs, self._raw
         if raw.videos_csv and (files.exists(spark, raw.videos_csv) or files.exists(spark, raw.daily_csv)):
-            return merge_legacy(self.store, *read_exports(spark, raw.videos_csv, raw.daily_csv))
+            master, daily = read_exports(spark, raw.videos_csv, raw.daily_csv)
+            # The merge reads each export several times, and a filter would parse a record once for each use of a cell.
+            return merge_legacy(self.store, *side_by_side(spark, lambda: stage(master), lambda: stage(daily)))
         if inputs and not raw.videos_csv and (inputs.has("legacy_master") or inputs.has("legacy_daily")):
             return merge_legacy(self.store, inputs.read("legacy_master"), inputs.read("legacy_daily"))
         log.warning("skipping the backfill: there are no old exports")
