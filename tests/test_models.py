@@ -6,14 +6,17 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, run_sql
 from tests.executions import recorded
 from tests.rows import snapshot, values, video
 from viewtide.functions.metrics import BUCKETS
-from viewtide.models import explanation, generation, growth, outcomes, queries, text
+from viewtide.models import explanation, generation, growth, outcomes, queries, text, topics
 from viewtide.models.training import is_held_out
 from viewtide.sources.scratch import stage
 from viewtide.sources.tables import Tables
@@ -178,6 +181,50 @@ def test_rare_words_and_more_words_than_buckets_all_count(spark):
     assert set(" ".join(result.topic_terms).split()) <= set(" ".join(records).split())
 
 
+def test_topics_are_inferred_in_batches_and_each_mix_only_once(spark):
+    corpus = spark.createDataFrame(pd.DataFrame({"video_id": range(60), "record": ["goal team", "song band"] * 30}))
+    with recorded(spark) as run:
+        assert len(text.corpus_topics(corpus, topics=2, passes=3).collect()) == 120
+    assert sum("MapInArrow" in plan and "InMemoryTableScan" in plan for plan in run.plans) == 3
+    assert "".join(run.plans).count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize(("n_documents", "batch_rows"), [(2, 10_000), (300, 10_000), (300, 2)])
+def test_topics_and_mixes_equal_those_of_spark_ml(spark, configure, n_documents, batch_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    chance = np.random.default_rng(3)
+    texts = [np.unique(n % 4 * 20 + chance.integers(0, 30, n % 13)).tolist() for n in range(n_documents)]
+    rows = [(words, Vectors.sparse(90, words, [1.0] * len(words))) for words in texts]
+    documents = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), ["words", "features"])
+    model = LDA(
+        k=4,
+        maxIter=10,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        learningDecay=0.01,
+        docConcentration=[0.5],
+        optimizeDocConcentration=False,
+        topicConcentration=0.5,
+        seed=7,
+    ).fit(documents)
+
+    weights = topics.fit_topics(documents, n_words=90, n_topics=4, passes=10, seed=7)
+
+    assert weights == pytest.approx(model.topicsMatrix().toArray(), rel=1e-9)
+    mixes = model.transform(topics.with_topic_mix(documents, weights)).collect()
+    assert len(mixes) == n_documents
+    for row in mixes:
+        assert row.mix == pytest.approx(list(row.topicDistribution) if row.words else [0.25] * 4, rel=1e-9)
+
+
+def test_one_long_document_does_not_widen_every_block():
+    texts = [[1]] * 3000 + [list(range(5000)), []]
+    blocks = list(topics._blocks(pa.array(texts), n_ids=5001, n_topics=12))
+    found = {row: words[words < 5000].tolist() for rows, ids in blocks for row, words in zip(rows, ids, strict=True)}
+    assert found == dict(enumerate(texts))
+    assert sum(ids.size for _, ids in blocks) < 50_000
+
+
 def test_long_suggestions_are_complete(make_tables, tmp_path):
     title = " ".join(f"word{n}" for n in range(15))
     corpus = make_tables(videos=[video("a", title=title, tags="one")]).videos

@@ -2,14 +2,13 @@
 
 import numpy as np
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.text import words
 from viewtide.models.inputs import CorpusWords
+from viewtide.models.topics import fit_topics, with_topic_mix
 from viewtide.models.training import SupervisedModel
 from viewtide.operators.skew import spread
 from viewtide.schemas import DOUBLE, INT, TEXT, record
@@ -55,27 +54,14 @@ def corpus_topics(
         return empty_table(corpus.sparkSession, record(video_id=TEXT, topic_id=INT, topic_terms=TEXT, weight=DOUBLE))
 
     counts = spread(counter.transform(hashed).drop("words"), "video_id")
-    # With the whole corpus in every pass and next to no decay, the online optimizer is batch
-    # variational Bayes. The smooth priors keep such short records from locking into their first topic.
-    model = LDA(
-        k=topics,
-        maxIter=passes,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        learningDecay=0.01,
-        docConcentration=[0.5],
-        optimizeDocConcentration=False,
-        topicConcentration=0.5,
-        seed=seed,
-    ).fit(counts)
-
-    terms = _named(_telling_buckets(model.topicsMatrix().toArray(), vocabulary), documents, n_buckets)
-    # The model gives a blank record no weight at all; it gets an even mix instead.
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / topics] * topics))
+    numbered = counts.select("video_id", F.unwrap_udt("features")["indices"].alias("words"))
+    weights = fit_topics(numbered, len(vocabulary), topics, passes, seed)
+
+    terms = _named(_telling_buckets(weights, vocabulary), documents, n_buckets)
+    # No mix is empty. An inner explode would test for that, and infer every mix a second time to do so.
     return (
-        model.transform(counts)
-        .withColumn("mix", vector_to_array(F.col("topicDistribution")))
-        .select("video_id", F.posexplode(mix).alias("topic_id", "weight"))
+        with_topic_mix(numbered, weights)
+        .select("video_id", F.posexplode_outer("mix").alias("topic_id", "weight"))
         .select("video_id", "topic_id", F.lit(terms)[F.col("topic_id")].alias("topic_terms"), "weight")
     )
 
